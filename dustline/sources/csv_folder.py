@@ -1,0 +1,129 @@
+"""Folders of CSV files in which every file has a header of its own.
+
+Spark's CSV reader binds columns by position, so one pass over a folder would swap the columns of
+a file that orders them differently. Here each record becomes a map from its own file's column
+names to its cells: any mix of headers is read in one scan, without a shuffle.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dustline.functions.sql import evaluated_once, exprs, literal
+from dustline.session import cut_lineage
+from dustline.sources.folders import is_packed, read_files, read_large_files
+
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+LINES_PER_PIECE = 50_000
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_LINE_END = r"\r?\n"
+_FINAL_RETURN = r"\r\z"
+_CELL_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_WRAPPED_IN_QUOTES = r'(?s)\A"(.*)"\z'
+_IS_CSV = "endswith(file_name, '.csv')"
+
+
+def read_csv_files(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The folder's files, cut into lines as ``split_lines`` describes.
+
+    A file above ``whole_file_bytes`` is never held by one task. It comes as several rows, each
+    with the header, a stretch of the lines and the number of ``records_before`` that stretch.
+    """
+    files = split_lines(read_files(spark, folder, max_bytes=whole_file_bytes))
+    if is_packed(folder):
+        return files
+    lines = read_large_files(spark, folder, whole_file_bytes)
+    return files if lines.isEmpty() else files.unionByName(_pieces(lines))
+
+
+def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record of the folder's CSV files, as ``csv_records`` describes."""
+    return csv_records(read_csv_files(spark, folder))
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by its ``header`` names and its other non-empty ``lines``.
+
+    In the header, a name that is empty or repeats an earlier one is null. A file whose name does
+    not end in ``.csv`` has ``is_csv`` false, no header and no lines.
+    """
+    text = f"substr(content, IF(startswith(content, {literal(_BYTE_ORDER_MARK)}), 2, 1))"
+    all_lines = f"IF({_IS_CSV}, array_remove(split({text}, {literal(_LINE_END)}), ''), array())"
+    return files.select("*", evaluated_once(all_lines=F.expr(all_lines))).selectExpr(
+        "file_name",
+        "landed_at",
+        f"{_IS_CSV} AS is_csv",
+        f"{_header('get(all_lines, 0)')} AS header",
+        "0 AS records_before",
+        "slice(all_lines, 2, size(all_lines)) AS lines",
+    )
+
+
+def csv_records(csv_files: DataFrame) -> DataFrame:
+    """One row per record: ``file_name``, ``landed_at``, ``record_no``, ``line`` and ``cells``.
+
+    ``cells`` has a key for every named column of the file. Empty and lacking cells are null.
+    """
+    pairs = f"zip_with(header, {_cells('line')}, (name, cell) -> (name, IF(cell = '', NULL, cell)))"
+    cells = F.expr(f"map_from_entries(filter({pairs}, pair -> pair.name IS NOT NULL))")
+    lines = csv_files.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (line_index, line)")
+    record_no = F.expr("records_before + line_index + 1 AS record_no")
+    return lines.select("file_name", "landed_at", record_no, "line", evaluated_once(cells=cells))
+
+
+def cell(name: str) -> str:
+    """SQL for a record's cell under the column ``name``."""
+    return f"cells[{literal(name)}]"
+
+
+def has_column(name: str) -> Column:
+    """True for a file whose header has the column."""
+    return F.expr(f"coalesce(array_contains(header, {literal(name)}), false)")
+
+
+def _cells(line: str) -> str:
+    unquoted = f"""replace(regexp_replace(raw, {literal(_WRAPPED_IN_QUOTES)}, '$1'), '""', '"')"""
+    raw_cells = f"regexp_extract_all({line} || ',', {literal(_CELL_AND_COMMA)})"
+    with_quotes = f"transform({raw_cells}, raw -> {unquoted})"
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+
+
+def _header(line: str) -> str:
+    counts = "name != '' AND array_position(names, name) = place + 1"
+    usable_names = f"transform(names, (name, place) -> IF({counts}, name, NULL))"
+    return f"transform(array({_cells(line)}), names -> {usable_names})[0]"
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Regroup the lines of large files into stretches that know their header and their place."""
+    pieces = cut_lineage(
+        lines.withColumn("line", F.regexp_replace("line", _FINAL_RETURN, ""))
+        .groupBy(
+            "file_name",
+            "landed_at",
+            F.expr(f"struct(block_start, line_id DIV {LINES_PER_PIECE} AS stretch) AS piece"),
+        )
+        .agg(F.expr(f"collect_list(IF({_IS_CSV} AND line != '', (line_id, line), NULL)) AS lines"))
+        .withColumn("lines", F.expr("sort_array(lines).line"))
+    )
+    so_far = "OVER (PARTITION BY file_name ORDER BY piece ROWS UNBOUNDED PRECEDING)"
+    places = pieces.selectExpr(
+        "file_name", "piece", "size(lines) AS line_count", "get(lines, 0) AS first_line"
+    ).selectExpr(
+        "file_name",
+        "piece",
+        f"sum(line_count) {so_far} - line_count AS lines_before",
+        f"first(first_line, true) {so_far} AS header_line",
+    )
+    return pieces.join(places, ["file_name", "piece"]).select(
+        "file_name",
+        "landed_at",
+        *exprs(
+            f"{_IS_CSV} AS is_csv",
+            f"{_header('header_line')} AS header",
+            "int(greatest(lines_before - 1, 0)) AS records_before",
+            "IF(lines_before = 0, slice(lines, 2, size(lines)), lines) AS lines",
+        ),
+    )

@@ -1,0 +1,68 @@
+"""Small operations on any file system that Spark can write to."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+
+def verbatim(path: str) -> str:
+    """``path`` for Spark's readers, which would take brackets and braces as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports it for the files it reads."""
+        return self._files.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
+
+    def has(self, pattern: str) -> bool:
+        """Whether any name in this folder matches a glob pattern."""
+        return len(self._matches(pattern)) > 0
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = self._path.suffix(".draft")
+        stream = self._files.create(draft, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._path):
+            raise OSError(f"could not create {self.qualified()}")
+
+    def remove(self) -> None:
+        """Remove a staging file or folder that the running job has created itself."""
+        self._files.delete(self._path, True)
+
+    def _matches(self, pattern: str) -> Sequence:
+        folder = self._hadoop_path(verbatim(self._path.toString()))
+        return self._files.globStatus(self._hadoop_path(folder, pattern)) or []
