@@ -37,6 +37,7 @@ SOURCES = tuple(STARTING_SIGNATURES)
 _GRID_STEPS = 12
 _LEARNING_STEPS = 500
 _MIXING_STEPS = 100
+_PUREST_SHARE = 0.02
 _TINY = 1e-12
 _SIGNATURE_SCHEMA = "source string, " + ", ".join(f"{name} double" for name in SPECIES)
 
@@ -149,4 +150,19 @@ def _factorize(observed: np.ndarray, signatures: np.ndarray) -> np.ndarray:
     for _ in range(_LEARNING_STEPS):
         amounts = _improved(amounts, observed, signatures)
         signatures = _improved(signatures.T, observed.T, amounts.T).T
-    return signatures
+    return _tightened(amounts, signatures)
+
+
+def _tightened(amounts: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """Move each signature to the air in which its source is purest.
+
+    Exaggerated signatures fit equally well, so the fit alone does not settle them.
+    """
+    parts = amounts * signatures.sum(axis=1)
+    purities = parts / (parts.sum(axis=1, keepdims=True) + _TINY)
+    anchors = []
+    for part, purity in zip(parts.T, purities.T):
+        order = np.argsort(-purity)
+        purest = order[np.cumsum(part[order]) - part[order] <= _PUREST_SHARE * part.sum()]
+        anchors.append(amounts[purest].sum(axis=0) @ signatures)
+    return np.array(anchors) / (np.sum(anchors, axis=1, keepdims=True) + _TINY)

@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +52,10 @@ def fit_least_squares(
 
 
 def fit_logistic(
-    examples: DataFrame, features: Sequence[str], label: str, ridge: float = 0.005
+    examples: DataFrame, features: Sequence[str], label: str, ridge: float = 0.02
 ) -> LinearModel:
     """Logistic ridge regression; the model's score is the log of the odds."""
-    estimator = LogisticRegression(family="binomial", regParam=ridge, tol=1e-5)
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=ridge, tol=1e-4)
     return _fit(estimator, examples, features, label, "1")
 
 

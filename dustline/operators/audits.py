@@ -10,14 +10,22 @@ from dustline.functions.numbers import disagree, parse_number
 from dustline.functions.sql import evaluated_once, exprs, literal
 from dustline.functions.time_text import parse_instant
 from dustline.operators.dedup import dedup_first
-from dustline.operators.exports import NODE, NODE_DEVICE_COLUMN, time_column, union_sources, usable
-from dustline.operators.joins import group_aggregates, join_by_lane, lookup
+from dustline.operators.exports import (
+    NODE,
+    NODE_DEVICE_COLUMN,
+    export_cells,
+    time_column,
+    union_sources,
+    usable,
+)
+from dustline.operators.joins import lookup
 from dustline.schema import DEFAULT_SITE, METRICS, Site
-from dustline.sources.csv_folder import csv_records, has_column
+from dustline.sources.csv_folder import has_column
 from dustline.sources.responses import flatten_responses
 
 PROBLEMS = ("bad_time", "ambiguous_time", "no_device")
 
+_LANES = 1024
 _FILE = ["source", "file_name"]
 _SOURCE_KEY = ["source", "device", "ts"]
 
@@ -29,30 +37,33 @@ def winning_records(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Every other record, with its ``line``, the ``reason`` and the record that a duplicate lost to."""
-    unusable = records.where("problem IS NOT NULL").selectExpr(
-        *_FILE, "record_no", "problem AS reason", "line"
+    # Joining by lane as well spreads both a much-copied record and the records without a key.
+    laned = records.selectExpr("*", f"pmod(xxhash64(file_name, record_no), {_LANES}) AS lane")
+    winners = (
+        laned.where("problem IS NULL")
+        .groupBy(*_SOURCE_KEY)
+        .agg(
+            *exprs(
+                "min(struct(file_name, record_no)) AS winner",
+                "count(*) AS copies",
+                "collect_set(lane) AS lanes",
+            )
+        )
+        .where("copies > 1")
+        .selectExpr(*_SOURCE_KEY, "winner", "explode(lanes) AS lane")
     )
-    candidates = records.where("problem IS NULL")
-    lane = F.expr("pmod(xxhash64(file_name, record_no), 1024)")
-    contests = group_aggregates(
-        candidates,
-        _SOURCE_KEY,
-        lane,
-        exprs("min(struct(file_name, record_no)) AS winner", "count(*) AS copies"),
-    ).where("copies > 1")
-    duplicates = (
-        join_by_lane(candidates, contests, _SOURCE_KEY, lane)
-        .where("struct(file_name, record_no) != winner")
+    return (
+        laned.join(winners, [*_SOURCE_KEY, "lane"], "left")
+        .where("problem IS NOT NULL OR struct(file_name, record_no) != winner")
         .selectExpr(
             *_FILE,
             "record_no",
-            "'duplicate' AS reason",
+            "coalesce(problem, 'duplicate') AS reason",
             "winner.file_name AS kept_file",
             "winner.record_no AS kept_record_no",
             "line",
         )
     )
-    return duplicates.unionByName(unusable, allowMissingColumns=True)
 
 
 def file_statuses(files: Mapping[str, DataFrame], site: Site = DEFAULT_SITE) -> DataFrame:
@@ -120,8 +131,7 @@ def profile_columns(files: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     in_records = (
-        union_sources({source: csv_records(some) for source, some in files.items()})
-        .selectExpr("source", "explode(cells) AS (column_name, cell)")
+        export_cells(files)
         .withColumn("number", parse_number("cell"))
         .groupBy(*column)
         .agg(

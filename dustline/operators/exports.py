@@ -1,23 +1,24 @@
 """Bringing the three kinds of CSV export into one form.
 
-The ``normalize_*`` functions take CSV records and drop none. They add ``source``, ``device``,
-``time_text``, ``ts``, the five metrics, the other cells as ``extras``, and the ``problem`` that
-makes a record unusable, if there is one.
+``normalize_node``, ``normalize_outdoor`` and ``normalize_room`` turn CSV files into records and
+drop none. A record has its origin, ``device``, ``time_text``, ``ts`` and the ``outcome`` of reading
+that time, the five metrics, its other cells as ``extras``, and the ``problem`` that makes it
+unusable, if there is one.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.air import fahrenheit
 from dustline.functions.devices import device_from_file_name, has_device
 from dustline.functions.numbers import parse_number
-from dustline.functions.sql import evaluated_once, literal, literals
+from dustline.functions.sql import evaluated_once, literal
 from dustline.functions.time_text import localize, parse_instant, parse_wall_clock
 from dustline.schema import DEFAULT_SITE, FIELD_NAMES, METRICS, Site
-from dustline.sources.csv_folder import cell, csv_records
+from dustline.sources.csv_folder import csv_records, has_column
 
 NODE, OUTDOOR, ROOM = "node", "outdoor", "room"
 
@@ -40,36 +41,34 @@ def time_column(source: str, site: Site = DEFAULT_SITE) -> str:
     return {NODE: "time", OUTDOOR: "time_stamp", ROOM: f"timestamp({site.zone})"}[source]
 
 
-def normalize_node(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def normalize_node(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Node exports hold several devices, in UTC. A file's Celsius column beats its Fahrenheit."""
-    metrics = _metrics(NODE_COLUMNS)
-    has_celsius = F.expr(f"map_contains_key(cells, {literal(NODE_CELSIUS_COLUMN)})")
-    metrics["temp_f"] = F.when(has_celsius, fahrenheit("temp_c")).otherwise(metrics["temp_f"])
-    located = parse_instants(records, time_column(NODE, site)).withColumns(
-        {
-            "device": F.expr(f"nullif({cell(NODE_DEVICE_COLUMN)}, 'None')"),
-            "temp_c": parse_number(cell(NODE_CELSIUS_COLUMN)),
-        }
+    columns = {"time_text": time_column(NODE, site), "device": NODE_DEVICE_COLUMN, **NODE_COLUMNS}
+    files = files.withColumn("in_celsius", has_column(NODE_CELSIUS_COLUMN))
+    records = csv_records(files, {**columns, "temp_c": NODE_CELSIUS_COLUMN}).selectExpr(
+        "* EXCEPT (device, temp_f)",
+        "nullif(device, 'None') AS device",
+        "IF(in_celsius, temp_c, temp_f) AS temp_f",
     )
-    used = [*NODE_COLUMNS.values(), NODE_DEVICE_COLUMN, NODE_CELSIUS_COLUMN]
-    return _common_form(located, NODE, site, metrics, used)
+    converted = F.when(F.col("in_celsius"), fahrenheit("temp_f")).otherwise(F.col("temp_f"))
+    return _common_form(_with_metrics(parse_instants(records)).withColumn("temp_f", converted))
 
 
-def normalize_outdoor(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def normalize_outdoor(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Outdoor exports all belong to the site's outdoor sensor, and their times carry an offset."""
-    timed = parse_instants(records, time_column(OUTDOOR, site))
-    located = timed.withColumn("device", F.lit(site.outdoor_device))
-    used = list(OUTDOOR_COLUMNS.values())
-    return _common_form(located, OUTDOOR, site, _metrics(OUTDOOR_COLUMNS), used)
+    files = files.withColumn("device", F.lit(site.outdoor_device))
+    records = csv_records(files, {"time_text": time_column(OUTDOOR, site), **OUTDOOR_COLUMNS})
+    return _common_form(_with_metrics(parse_instants(records)))
 
 
-def normalize_room(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def normalize_room(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Room exports are named after their monitor and keep wall-clock time.
 
     The monitor's own score becomes ``aqi`` as it is, and is not comparable with a node's index.
     """
-    used = list(ROOM_COLUMNS.values())
-    return _common_form(locate_room_records(records, site), ROOM, site, _metrics(ROOM_COLUMNS), used)
+    files = files.withColumn("device", device_from_file_name("file_name"))
+    records = csv_records(files, {"time_text": time_column(ROOM, site), **ROOM_COLUMNS})
+    return _common_form(_with_metrics(localize_wall_clock(records, site)))
 
 
 NORMALIZERS = {NODE: normalize_node, OUTDOOR: normalize_outdoor, ROOM: normalize_room}
@@ -80,40 +79,29 @@ def normalize_responses(rows: DataFrame) -> DataFrame:
     others = [field for field in FIELD_NAMES if field not in (*METRICS, "temp_c")]
     cells = ", ".join(f"{literal(FIELD_NAMES[field])}, string({field})" for field in others)
     return (
-        rows.where(has_device())
-        .select("*", evaluated_once(ts=parse_instant("time_text")))
+        parse_instants(rows.where(has_device()))
         .where("ts IS NOT NULL")
         .withColumn("temp_f", fahrenheit("temp_c"))
         .selectExpr("*", f"map_filter(map({cells}), (name, cell) -> cell IS NOT NULL) AS extras")
-        .drop("time_text", "temp_c", *others)
+        .drop("time_text", "outcome", "temp_c", *others)
     )
 
 
-def parse_instants(records: DataFrame, column: str) -> DataFrame:
-    """Add a cell as ``time_text``, the instant ``ts`` that it names, and the ``outcome``."""
-    return (
-        records.selectExpr("*", f"{cell(column)} AS time_text")
-        .select("*", evaluated_once(ts=parse_instant("time_text")))
-        .selectExpr("*", "IF(ts IS NULL, 'invalid', 'ok') AS outcome")
-    )
+def parse_instants(rows: DataFrame) -> DataFrame:
+    """Add the instant ``ts`` that ``time_text`` names, and the ``outcome``: ok or invalid."""
+    timed = rows.select("*", evaluated_once(ts=parse_instant("time_text")))
+    return timed.selectExpr("*", "IF(ts IS NULL, 'invalid', 'ok') AS outcome")
 
 
-def localize_wall_clock(records: DataFrame, column: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def localize_wall_clock(rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Like ``parse_instants`` for local clock readings; see ``localize`` for the outcomes."""
     return (
-        records.selectExpr("*", f"{cell(column)} AS time_text")
-        .withColumn("wall_clock", parse_wall_clock("time_text"))
+        rows.withColumn("wall_clock", parse_wall_clock("time_text"))
         .select("*", evaluated_once(placed=localize("wall_clock", site.zone)))
         .selectExpr("* EXCEPT (wall_clock, placed)", "placed.*")
     )
 
 
-def locate_room_records(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Give room records their ``device``, their ``ts`` and the clock's ``outcome``."""
-    timed = localize_wall_clock(records, time_column(ROOM, site), site)
-    return timed.withColumn("device", device_from_file_name("file_name"))
-
-
 def union_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack one table per kind of export, adding the kind as ``source``."""
     labeled = (rows.withColumn("source", F.lit(source)) for source, rows in tables.items())
@@ -122,46 +110,39 @@ def union_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def normalize_exports(files: Mapping[str, DataFrame], site: Site = DEFAULT_SITE) -> DataFrame:
     """All records of the CSV files of each kind of export, in the common form."""
-    return union_sources(
-        {source: NORMALIZERS[source](csv_records(some), site) for source, some in files.items()}
-    )
+    return union_sources({source: NORMALIZERS[source](some, site) for source, some in files.items()})
 
 
 def usable(records: DataFrame) -> DataFrame:
     """The normalized records that have both a device and an instant."""
-    return records.where("problem IS NULL").drop("problem", "line", "time_text")
+    return records.where("problem IS NULL").drop("problem", "line", "time_text", "outcome")
 
 
 def export_cells(files: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per non-empty cell of a named column, as text."""
-    records = union_sources({source: csv_records(some) for source, some in files.items()})
-    return records.selectExpr(
-        "source", "file_name", "record_no", "explode(cells) AS (column_name, cell)"
-    ).where("cell IS NOT NULL")
+    """One row per record and named column of its file, with the ``cell`` as text; null if empty."""
+    records = union_sources({source: csv_records(some, {}) for source, some in files.items()})
+    return records.selectExpr("source", "file_name", "record_no", "explode(extras) AS (column_name, cell)")
 
 
-def _metrics(columns: Mapping[str, str]) -> dict[str, Column]:
-    return {
-        metric: parse_number(cell(columns[metric])) if metric in columns else F.expr("double(NULL)")
-        for metric in METRICS
-    }
+def _with_metrics(records: DataFrame) -> DataFrame:
+    present = records.columns
+    return records.withColumns(
+        {name: parse_number(name) if name in present else F.expr("double(NULL)") for name in METRICS}
+    )
 
 
-def _common_form(
-    located: DataFrame, source: str, site: Site, metrics: dict[str, Column], used: Sequence[str]
-) -> DataFrame:
-    mapped = literals([time_column(source, site), *used])
-    return located.withColumns(metrics).selectExpr(
-        f"{literal(source)} AS source",
+def _common_form(records: DataFrame) -> DataFrame:
+    return records.selectExpr(
         "file_name",
         "landed_at",
         "record_no",
         "line",
         "device",
         "time_text",
+        "outcome",
         "ts",
         *METRICS,
-        f"map_filter(cells, (name, cell) -> cell IS NOT NULL AND name NOT IN ({mapped})) AS extras",
+        "extras",
         """CASE WHEN outcome = 'invalid' THEN 'bad_time'
                 WHEN outcome = 'ambiguous' THEN 'ambiguous_time'
                 WHEN device IS NULL THEN 'no_device' END AS problem""",

@@ -62,7 +62,7 @@ def answer_metric_requests(
     requests: DataFrame, readings: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """For each good single-metric request, its device's and the outdoor hour-of-day means."""
-    asked = _with_positions(requests).where(f"metric IN ({literals(METRIC_COLUMNS)})")
+    asked = _with_positions(requests).where(f"device != '' AND metric IN ({literals(METRIC_COLUMNS)})")
     outdoor_id = literal(site.outdoor_device)
     limits = _position_limits(readings)
     hour_means = ", ".join(

@@ -9,13 +9,8 @@ from dustline.functions.sql import exprs
 from dustline.functions.times import DAY, HOUR, bucket_number, bucket_start, further_apart
 
 
-def reporting_sessions(points: DataFrame, max_gap: timedelta = HOUR) -> DataFrame:
-    """Each device's runs of points with no gap above ``max_gap``. Every row counts as a point."""
-    return join_sessions(daily_sessions(points, max_gap), ["device"], max_gap)
-
-
 def daily_sessions(points: DataFrame, max_gap: timedelta = HOUR) -> DataFrame:
-    """Sessions within each UTC ``day``.
+    """Each device's runs of points with no gap above ``max_gap``, within each UTC ``day``.
 
     Points in one bucket of ``max_gap`` are always in one session, so they are counted before the
     shuffle and the window sees a row per bucket, however often the device reports.

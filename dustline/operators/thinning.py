@@ -77,12 +77,10 @@ def roll_up_old_readings(readings: DataFrame, cutoff: str | datetime) -> DataFra
         raise ValueError(f"the cutoff must be on a full UTC hour, not {cutoff}")
     if "grain" not in readings.columns:
         readings = readings.selectExpr(
-            "device",
-            "ts",
+            "*",
             "'raw' AS grain",
             "1L AS readings",
             *(f"bigint(isnotnull({name})) AS {name}_count" for name in METRICS),
-            *METRICS,
             "pm_2_5 AS pm_2_5_max",
         )
     # A lone mean is passed on as it is, so that repeating the roll-up cannot change its last bit.
@@ -104,7 +102,7 @@ def roll_up_old_readings(readings: DataFrame, cutoff: str | datetime) -> DataFra
             )
         )
     )
-    return hours.unionByName(readings.where(~is_old).select(*hours.columns))
+    return hours.unionByName(readings.where(~is_old), allowMissingColumns=True)
 
 
 def _flat_segments(

@@ -21,15 +21,8 @@ from dustline.schema import FIELDS
 from dustline.session import cut_lineage
 from dustline.sources.flat_csv import read_flat_csv, write_flat_csv
 from dustline.sources.partitioned import write_table
-from dustline.sources.paths import Location
 from dustline.sources.responses import failed_responses, flatten_responses, read_responses
-from dustline.sources.tables import (
-    no_rows,
-    read_extract_requests,
-    read_measurement,
-    read_points,
-    read_table,
-)
+from dustline.sources.tables import read_extract_requests, read_measurement, read_output, read_points
 
 log = logging.getLogger(__name__)
 
@@ -105,20 +98,17 @@ def extract_history_by_day(
     manifest = f"{output}/{MANIFEST}"
     sizes = cut_lineage(points.groupBy("export_date").agg(F.expr("count(*) AS points")))
 
-    def recorded() -> DataFrame:
-        if not Location(spark, manifest).exists():
-            return no_rows(spark, _MANIFEST_SCHEMA)
-        return read_table(spark, manifest, _MANIFEST_SCHEMA)
-
-    pending = sorted(day for day, _ in sizes.join(recorded(), sizes.columns, "left_anti").collect())
+    recorded = read_output(spark, manifest, _MANIFEST_SCHEMA)
+    pending = sorted(day for day, _ in sizes.join(recorded, sizes.columns, "left_anti").collect())
     for start in range(0, len(pending), dates_per_step):
         dates = pending[start : start + dates_per_step]
         rows = bucket_mean(_on_dates(points, dates), tags=("export_date", "device"))
         exports = _write_exports(rows, output, "export_date", keep_others=True)
         entries = sizes.where(_is_among(dates)).join(exports, "export_date", "left")
-        entries.write.mode("append").parquet(manifest)
+        write_table(entries, manifest, "append")
         log.info("exported %d dates, up to %s", len(dates), dates[-1])
-    return recorded().join(sizes, sizes.columns, "left_semi").where("row_count > 0").drop("points")
+    recorded = read_output(spark, manifest, _MANIFEST_SCHEMA)
+    return recorded.join(sizes, sizes.columns, "left_semi").where("row_count > 0").drop("points")
 
 
 def responses_to_flat_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:

@@ -27,6 +27,7 @@ from dustline.sources.store import as_store_rows, open_store, shards_for, write_
 log = logging.getLogger(__name__)
 
 CORRECTION = "correction"
+LEGACY = "legacy"
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,13 @@ def load_legacy_files(
     return write_by_device(rows, output, shards_for(spark, folder))
 
 
+def migrate_legacy_files(spark: SparkSession, folder: str, store_path: str) -> None:
+    """Merge a folder of ``<device>.csv`` files into the store. Stored rows win, then the first record."""
+    store = open_store(spark, store_path, shards_for(spark, folder))
+    with cached(as_store_rows(dedup_first(read_legacy_files(spark, folder)), origin=LEGACY)) as rows:
+        store.insert_missing(rows, READING_KEY)
+
+
 def _without_shadowed_outdoor(rows: DataFrame, site: Site) -> DataFrame:
     """Rooms are rebuilt last, so a room monitor with the outdoor id displaces the outdoor export."""
     if rows.where(is_outdoor(site) & F.expr(f"origin = {literal(ROOM)}")).isEmpty():

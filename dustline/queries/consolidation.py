@@ -6,11 +6,9 @@ from dustline.functions.sql import literal
 from dustline.functions.times import local_time
 from dustline.operators import exports
 from dustline.operators.exports import NODE, OUTDOOR, ROOM
-from dustline.operators.series import Series, Total
 from dustline.plans import ingest, upkeep
 from dustline.queries.study import Study
 from dustline.schema import DEFAULT_SITE, METRICS, READING_COLUMNS
-from dustline.sources.csv_folder import read_csv_records
 from dustline.sources.device_csv import read_device_csv
 from dustline.sources.partitioned import write_table
 from dustline.sources.store import IMPORTED, read_store, with_extra_numbers
@@ -21,7 +19,7 @@ ROLL_UP_CUTOFF = "2024-10-01T00:00:00Z"
 
 def scan_export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All export folders as one long table of named cells, whatever each file's header."""
-    return exports.export_cells(Study(spark, data_dir).export_files())
+    return exports.export_cells(Study(spark, data_dir).export_files()).where("cell IS NOT NULL")
 
 
 def parse_export_instants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +31,8 @@ def parse_export_instants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def localize_room_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every room record's device and instant, and what the clock changes did to it."""
-    records = read_csv_records(spark, Study(spark, data_dir).export_path(ROOM))
-    located = exports.locate_room_records(records)
-    return located.select("file_name", "record_no", "device", "outcome", "ts")
+    records = Study(spark, data_dir).export_records(ROOM)
+    return records.select("file_name", "record_no", "device", "outcome", "ts")
 
 
 def union_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +94,16 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_legacy_device_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-device CSV files of retired devices, loaded into one table."""
     study = Study(spark, data_dir)
-    return ingest.load_legacy_files(spark, study.path("legacy_device_files"), study.output("legacy"))
+    table = ingest.load_legacy_files(spark, study.path("legacy_device_files"), study.output("legacy"))
+    return table.select("device", "record_no", "ts", *METRICS)
+
+
+def migrate_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after taking over the per-device CSV files, with the origin of each row."""
+    study = Study(spark, data_dir)
+    store = study.working_store()
+    ingest.migrate_legacy_files(spark, study.path("legacy_device_files"), store)
+    return read_store(spark, store).select(*READING_COLUMNS, "origin")
 
 
 def export_device_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +111,7 @@ def export_device_files(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     output = study.output("device-files")
     upkeep.export_device_files(spark, study.readings_path, output)
-    series = Series.over_time(read_device_csv(spark, output))
-    numbered = series.with_totals(before={"earlier": Total("sum", "1")})
-    return numbered.selectExpr("device", "earlier + 1 AS record_no", "time_text", *METRICS)
+    return read_device_csv(spark, output).drop("ts")
 
 
 def refresh_daily_averages(spark: SparkSession, data_dir: str) -> DataFrame:

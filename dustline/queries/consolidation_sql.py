@@ -83,6 +83,13 @@ LOAD_LEGACY_DEVICE_FILES = f"""
     SELECT file_name[:-5] AS device, record_no, {INSTANT} AS ts, {_numbers(METRIC_NAMES)}
     FROM {with_clock("(SELECT *, c['time'] AS time_text FROM records)")} WHERE clock IS NOT NULL"""
 
+MIGRATE_LEGACY_STORE = f"""
+    WITH {READINGS}
+    SELECT *, 'stored' AS origin FROM readings
+    UNION ALL
+    SELECT {READING}, 'legacy' FROM ({LOAD_LEGACY_DEVICE_FILES}) ANTI JOIN readings USING (device, ts)
+    QUALIFY record_no = min(record_no) OVER (PARTITION BY device, ts)"""
+
 EXPORT_DEVICE_FILES = f"""
     WITH {READINGS}
     SELECT device, row_number() OVER (PARTITION BY device ORDER BY ts) AS record_no,

@@ -170,7 +170,8 @@ TIME_COLUMN = """CASE source WHEN 'node' THEN 'time' WHEN 'outdoor' THEN 'time_s
 
 def _metric(node: str, outdoor: str | None, room: str) -> str:
     outdoor_cell = f"c['{outdoor}']" if outdoor else "NULL"
-    return number(f"CASE source WHEN 'node' THEN c['{node}'] WHEN 'room' THEN c['{room}'] ELSE {outdoor_cell} END")
+    cell = f"CASE source WHEN 'node' THEN c['{node}'] WHEN 'room' THEN c['{room}'] ELSE {outdoor_cell} END"
+    return number(cell)
 
 
 # Since 2007, New York skips 02:00 on March's second Sunday and repeats 01:00 on November's first.

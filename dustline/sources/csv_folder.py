@@ -1,14 +1,16 @@
 """Folders of CSV files in which every file has a header of its own.
 
 Spark's CSV reader binds columns by position, so one pass over a folder would swap the columns of
-a file that orders them differently. Here each record becomes a map from its own file's column
-names to its cells: any mix of headers is read in one scan, without a shuffle.
+a file that orders them differently. Here the places of the wanted columns are looked up once in
+each file's header and travel with its records: any mix of headers is read in one scan.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.sql import evaluated_once, exprs, literal
+from dustline.functions.sql import evaluated_once, exprs, literal, literals
 from dustline.session import cut_lineage
 from dustline.sources.folders import is_packed, read_files, read_large_files
 
@@ -18,9 +20,9 @@ LINES_PER_PIECE = 50_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE_END = r"\r?\n"
 _FINAL_RETURN = r"\r\z"
-_CELL_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_WRAPPED_IN_QUOTES = r'(?s)\A"(.*)"\z'
+_CELL_AND_COMMA = r'"([^"]*+(?:""[^"]*+)*+)",|([^,]*+),'
 _IS_CSV = "endswith(file_name, '.csv')"
+_LINE_COLUMNS = ("is_csv", "header", "records_before", "lines")
 
 
 def read_csv_files(
@@ -38,11 +40,6 @@ def read_csv_files(
     return files if lines.isEmpty() else files.unionByName(_pieces(lines))
 
 
-def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the folder's CSV files, as ``csv_records`` describes."""
-    return csv_records(read_csv_files(spark, folder))
-
-
 def split_lines(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``header`` names and its other non-empty ``lines``.
 
@@ -61,21 +58,38 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def csv_records(csv_files: DataFrame) -> DataFrame:
-    """One row per record: ``file_name``, ``landed_at``, ``record_no``, ``line`` and ``cells``.
+def csv_records(csv_files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row per record, with its file's other columns, its ``record_no`` and its ``line``.
 
-    ``cells`` has a key for every named column of the file. Empty and lacking cells are null.
+    ``columns`` maps result columns to the header names whose cells they hold, as text. ``extras``
+    maps every other name in the file's header to its cell. Empty and lacking cells are null.
     """
-    pairs = f"zip_with(header, {_cells('line')}, (name, cell) -> (name, IF(cell = '', NULL, cell)))"
-    cells = F.expr(f"map_from_entries(filter({pairs}, pair -> pair.name IS NOT NULL))")
-    lines = csv_files.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (line_index, line)")
-    record_no = F.expr("records_before + line_index + 1 AS record_no")
-    return lines.select("file_name", "landed_at", record_no, "line", evaluated_once(cells=cells))
 
+    def place(name: str) -> str:
+        return f"int(array_position(header, {name})) - 1"
+
+    def cell(at: str) -> str:
+        return f"IF(get(cells, {at}) = '', NULL, get(cells, {at}))"
 
-def cell(name: str) -> str:
-    """SQL for a record's cell under the column ``name``."""
-    return f"cells[{literal(name)}]"
+    others = f"array_except(array_compact(header), array({literals(columns.values())}))"
+    carried = [name for name in csv_files.columns if name not in _LINE_COLUMNS]
+    return (
+        csv_files.selectExpr(
+            "*",
+            *(f"{place(literal(name))} AS place_of_{column}" for column, name in columns.items()),
+            f"{others} AS other_names",
+            f"transform({others}, name -> {place('name')}) AS other_places",
+        )
+        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (line_index, line)")
+        .select("*", evaluated_once(cells=F.expr(_cells("line"))))
+        .selectExpr(
+            *carried,
+            "records_before + line_index + 1 AS record_no",
+            "line",
+            *(f"{cell(f'place_of_{column}')} AS {column}" for column in columns),
+            f"map_from_arrays(other_names, transform(other_places, at -> {cell('at')})) AS extras",
+        )
+    )
 
 
 def has_column(name: str) -> Column:
@@ -84,9 +98,9 @@ def has_column(name: str) -> Column:
 
 
 def _cells(line: str) -> str:
-    unquoted = f"""replace(regexp_replace(raw, {literal(_WRAPPED_IN_QUOTES)}, '$1'), '""', '"')"""
-    raw_cells = f"regexp_extract_all({line} || ',', {literal(_CELL_AND_COMMA)})"
-    with_quotes = f"transform({raw_cells}, raw -> {unquoted})"
+    # A line feed cannot occur in a line, so it can stand in for the commas that separate cells.
+    unwrapped = f"regexp_replace({line} || ',', {literal(_CELL_AND_COMMA)}, '$1$2\\n')"
+    with_quotes = f"""split(replace({unwrapped}, '""', '"'), '\\n')"""
     return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 

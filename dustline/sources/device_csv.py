@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from dustline.functions.devices import file_stem
 from dustline.functions.numbers import parse_number
-from dustline.functions.sql import evaluated_once, quoted
+from dustline.functions.sql import evaluated_once, literal, quoted
 from dustline.functions.time_text import format_local_time, parse_instant
+from dustline.operators.series import Series, Total
 from dustline.schema import DEFAULT_SITE, METRIC_NAMES, METRICS, READING_KEY, Site
-from dustline.sources.csv_folder import cell, csv_records, read_csv_files
+from dustline.sources.csv_folder import csv_records, read_csv_files
 from dustline.sources.flat_csv import ROWS_PER_FILE, STANDARD_CSV
 from dustline.sources.paths import verbatim
 
+# Spark numbers a file by the task that wrote it, and then by its turn within that task.
+_PART = r"part-([0-9]+).*c([0-9]+)\.csv"
+
 
 def sort_by_time(readings: DataFrame) -> DataFrame:
     """Ascending time within each device. A large device spans consecutive partitions."""
@@ -34,13 +38,26 @@ def write_device_csv(readings: DataFrame, folder: str, site: Site = DEFAULT_SITE
 
 
 def read_device_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings that ``write_device_csv`` wrote, with each time as written in ``time_text``."""
+    """The readings that ``write_device_csv`` wrote.
+
+    ``time_text`` is the time as written, and ``record_no`` counts through a device's files.
+    """
     values = ", ".join(f"{metric} double" for metric in METRICS)
-    reader = spark.read.schema(f"time_text string, {values}, device string").options(**STANDARD_CSV)
-    # Spark writes an empty partition value as it writes null, and a reading always has a device.
-    device = F.expr("coalesce(device, '') AS device")
-    return reader.csv(verbatim(folder)).select(
-        device, evaluated_once(ts=parse_instant("time_text")), "time_text", *METRICS
+    reader = spark.read.schema(f"time_text string, {values}, device string")
+    task, turn = (f"bigint(regexp_extract(_metadata.file_name, {literal(_PART)}, {i}))" for i in (1, 2))
+    # Multi-line files are not split, so ids ascend within each. An empty id is written like a null.
+    records = reader.csv(verbatim(folder), multiLine=True, **STANDARD_CSV).selectExpr(
+        "coalesce(device, '') AS device",
+        f"shiftleft({task}, 32) + {turn} AS file_no",
+        "monotonically_increasing_id() AS line_id",
+        "time_text",
+        *METRICS,
+    )
+    return (
+        Series.cut_by(records, ["device"], ["line_id"], F.col("file_no"))
+        .with_totals(before={"earlier": Total("sum", "1")})
+        .withColumn("ts", parse_instant("time_text"))
+        .selectExpr("device", "earlier + 1 AS record_no", "ts", "time_text", *METRICS)
     )
 
 
@@ -54,12 +71,11 @@ def read_legacy_files(
     files = read_csv_files(spark, folder)
     if devices is not None:
         files = files.where(F.col("file_name").isin([f"{device}.csv" for device in devices]))
-    values = {column: parse_number(cell(name)) for column, name in METRIC_NAMES.items()}
+    columns = {"time_text": "time", "stale_device": "device", **METRIC_NAMES}
     return (
-        csv_records(files)
-        .withColumns({"device": file_stem("file_name"), "time_text": F.expr(cell("time"))})
+        csv_records(files.withColumn("device", file_stem("file_name")), columns)
         .select("*", evaluated_once(ts=parse_instant("time_text")))
         .where("ts IS NOT NULL")
-        .withColumns(values)
-        .select("device", "record_no", "ts", *METRICS)
+        .withColumns({metric: parse_number(metric) for metric in METRICS})
+        .select("device", "record_no", "ts", *METRICS, "extras", "file_name", "landed_at")
     )

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dustline.session import estimated_bytes
 from dustline.sources.paths import Location, verbatim
 from dustline.sources.tables import read_table, small_table, stream_table
 
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 FILE_COLUMNS = ("file_name", "landed_at", "content")
 FILE_SCHEMA = "file_name string, landed_at timestamp, content string"
 
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 128 * 1024
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Spark reports file names percent-encoded, but leaves "+" alone, which url_decode reads as a space.
@@ -81,8 +84,9 @@ def _unpacked(table: DataFrame) -> DataFrame:
 
 def _use_all_cores(files: DataFrame) -> DataFrame:
     """Spread a packed folder that compresses so well that a few tasks would parse all of it."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
+    cores, size = files.sparkSession.sparkContext.defaultParallelism, estimated_bytes(files)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return files.repartition(tasks) if tasks > size // _SMALLEST_SPLIT + 1 else files
 
 
 def _depth_of_files(spark: SparkSession, folder: str) -> int:

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,20 +20,29 @@ from dustline.sources.tables import no_rows, read_table
 
 log = logging.getLogger(__name__)
 
-# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-_FILTERABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small write into many folders is bound by creating files, so it should not run in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
 _STAGED = "_staged-"
 _READY = "_ready.json"
 _PUBLISHED = "_published"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return what it now holds."""
-    with overridden(rows.sparkSession, _FILTERABLE_TIMES):
-        rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Replace the Parquet table at ``path``, or append to it, and return what it now holds."""
+    with overridden(rows.sparkSession, _WRITE_SETTINGS):
+        _writer(rows, mode).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    # All writes are attempt 0 by default, so one would also publish what a killed one left behind.
+    return rows.write.mode(mode).option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are spread over folders, and how they are sorted within a file."""
@@ -65,9 +74,9 @@ class Layout:
             .hint("rebalance", self.column)
             .sortWithinPartitions(self.column, *self.order)
         )
-        writer = arranged.write.mode(mode).partitionBy(self.column)
+        writer = _writer(arranged, mode).partitionBy(self.column)
         writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        with overridden(rows.sparkSession, _FILTERABLE_TIMES):
+        with overridden(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(path)
 
 
