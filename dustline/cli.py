@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.functions.times import DAY, HOUR, MILLISECOND, MINUTE
@@ -19,7 +20,7 @@ from dustline.queries import live as live_runs
 from dustline.schema import DEFAULT_SITE, FIELDS, Site
 from dustline.session import build_session
 from dustline.sources.partitioned import write_table
-from dustline.sources.store import import_readings, read_store
+from dustline.sources.store import import_readings, open_store, read_store
 from dustline.sources.tables import stream_points
 from dustline.streaming import ingest as watch
 from dustline.streaming import live
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         options.site = Site(options.zone, options.outdoor_device)
         result = options.command(spark or build_session(), options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
     if result is not None and options.save:
         write_table(result, options.save)
@@ -108,6 +109,11 @@ def _import_devices(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest.migrate_legacy_files(spark, options.folder, options.store)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that repeated ingests leave in the store."""
+    open_store(spark, options.store).compact()
+
+
 def _export_devices(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the store as CSV per device."""
     upkeep.export_device_files(spark, options.store, options.output, options.devices, options.site)
@@ -214,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     add("correct", _correct, "folder", "store")
     add("import-table", _import_table, "table", "store")
     add("import-devices", _import_devices, "folder", "store")
+    add("compact", _compact, "store")
     add("export-devices", _export_devices, "store", "output").add_argument("--devices", nargs="+")
 
     add("devices", _devices, "store")

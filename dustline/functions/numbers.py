@@ -20,10 +20,21 @@ def finite(value: str) -> Column:
     return F.expr(_finite(value))
 
 
+def _decimal(text: str) -> str:
+    return f"double(IF({text} RLIKE {literal(_DECIMAL_TEXT)}, {text}, NULL))"
+
+
 def parse_number(text: str) -> Column:
     """Finite decimal text as a double. Anything else, such as ``None`` or ``<1``, is null."""
-    number = _finite(f"try_cast({text} AS double)")
-    return F.expr(f"IF({text} RLIKE {literal(_DECIMAL_TEXT)}, {number}, NULL)")
+    return finite(_decimal(text))
+
+
+def parse_numbers(texts: str) -> Column:
+    """``parse_number`` for each element of an array.
+
+    A dozen separate columns would generate a method too long for the JVM to compile.
+    """
+    return F.expr(f"transform(transform({texts}, text -> {_decimal('text')}), number -> {_finite('number')})")
 
 
 def ratio(numerator: str, denominator: str) -> Column:

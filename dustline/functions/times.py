@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dustline.functions.sql import literal
+from dustline.functions.sql import exprs, literal
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
@@ -45,6 +45,11 @@ def further_apart(start: str, end: str, limit: timedelta) -> Column:
     return F.expr(f"unix_micros({end}) - unix_micros({start}) > {micros(limit)}")
 
 
+def time_extent() -> list[Column]:
+    """Aggregates for the earliest and latest ``ts``, as ``first_micros`` and ``last_micros``."""
+    return exprs("unix_micros(min(ts)) AS first_micros", "unix_micros(max(ts)) AS last_micros")
+
+
 def _on_wall_clock(ts: str, zone: str) -> str:
     return f"from_utc_timestamp({ts}, {literal(zone)})"
 

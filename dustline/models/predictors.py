@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Protocol
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,6 @@ from dustline.functions.times import HOUR, bucket_number, local_date, micros
 from dustline.models.linear import LinearModel, fit_least_squares, fit_logistic
 from dustline.operators.dedup import distinct_points
 from dustline.operators.filters import pm25_values, to_date, to_instant
-from dustline.operators.series import Series, Total
 from dustline.schema import DEFAULT_SITE, DUST_COUNTS, Site
 
 
@@ -152,7 +152,9 @@ class UnhealthyDayForecast:
             "avg(pow(probability - int(exceeded), 2)) AS brier_score",
             "avg(pow(base_rate - int(exceeded), 2)) AS base_rate_brier_score",
         )
-        return errors.withColumn("roc_auc", _area_under_roc(predictions).scalar())
+        ranking = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+        area = ranking.evaluate(predictions.selectExpr("probability", "double(exceeded) AS label"))
+        return errors.withColumn("roc_auc", F.lit(area))
 
 
 @dataclass(frozen=True)
@@ -198,14 +200,3 @@ class MassFromCounts:
             "avg(abs(estimated - measured)) AS mean_absolute_error",
             "avg(abs(median - measured)) AS median_mean_absolute_error",
         )
-
-
-def _area_under_roc(predictions: DataFrame) -> DataFrame:
-    """The chance that an exceeded day outranks another, ties counting half."""
-    levels = predictions.groupBy(F.lit(0).alias("everything"), "probability").agg(
-        *exprs("count_if(exceeded) AS hits", "count_if(NOT exceeded) AS misses")
-    )
-    series = Series.cut_by(levels, ["everything"], ["probability"], F.expr("int(probability * 1000)"))
-    return series.with_totals(before={"lower": Total("sum", "misses")}).selectExpr(
-        "try_divide(sum(hits * (lower + misses / 2)), double(sum(hits)) * sum(misses))"
-    )

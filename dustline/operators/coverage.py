@@ -101,13 +101,10 @@ def plan_backfill(points: DataFrame, readings: DataFrame) -> DataFrame:
 
 def late_arrival_profile(points: DataFrame) -> DataFrame:
     """Per device: redeliveries, points too late for a routine fetch, and points out of order."""
-    deliveries = (
-        points.groupBy("point_id", "device", "ts", "received_at")
-        .agg(F.expr("count(*) AS deliveries"))
-        .selectExpr("struct(device) AS sender", "ts", "received_at", "deliveries")
-    )
+    delivered = points.selectExpr("point_id", "struct(device) AS sender", "ts", "received_at")
+    once = delivered.groupBy(*delivered.columns).agg(F.expr("count(*) AS deliveries"))
     # Points of one instant are ordered by arrival, so only a later instant can have overtaken one.
-    series = Series.over_time(deliveries, ["sender"], ["ts", "received_at"])
+    series = Series.over_time(once, ["sender"], ["ts", "received_at"], as_dense_as=delivered)
     return (
         series.with_totals(onward={"earliest_arrival": Total("min", "received_at")})
         .selectExpr("*", "sender.device", "unix_micros(received_at) - unix_micros(ts) AS delay")

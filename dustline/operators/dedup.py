@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from dustline.operators.joins import never_broadcast
 from dustline.schema import READING_KEY
 
 FILE_ORDER = ("file_name", "record_no")
@@ -30,7 +31,7 @@ def missing_rows(
     incoming: DataFrame, existing: DataFrame, key: Sequence[str] = READING_KEY
 ) -> DataFrame:
     """The incoming rows whose key does not exist yet."""
-    return incoming.join(existing.select(*key), list(key), "left_anti")
+    return incoming.join(never_broadcast(existing.select(*key)), list(key), "left_anti")
 
 
 def merge_keep_existing(

@@ -8,9 +8,8 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from dustline.functions.sql import exprs, literal, quoted
+from dustline.functions.sql import evaluated_once, exprs, literal, quoted
 from dustline.functions.time_text import parse_instant
 from dustline.functions.times import DAY, HOUR, MILLISECOND, micros
 from dustline.operators.buckets import bucket_aggregate, bucket_mean
@@ -90,8 +89,8 @@ def resolve_extract_requests(requests: DataFrame) -> DataFrame:
     form = literal(rf"\A{LOOKBACK_FORM}\z")
     count = f"try_cast(regexp_extract(lookback, {form}, 1) AS bigint)"
     length = f"{count} * IF(endswith(lookback, 'h'), {micros(HOUR)}, {micros(DAY)})"
-    bounds = {"opens": parse_instant("range_start"), "closes": parse_instant("range_end")}
-    return requests.withColumns(bounds).selectExpr(
+    bounds = evaluated_once(opens=parse_instant("range_start"), closes=parse_instant("range_end"))
+    return requests.select("*", bounds).selectExpr(
         "extract_id",
         "issued_at",
         f"coalesce(IF(lookback = '0', opens < closes, {length} IS NOT NULL), false) AS is_valid",
@@ -108,7 +107,7 @@ def extract_for_requests(points: DataFrame, resolved: DataFrame) -> DataFrame:
     """
     placed = points.selectExpr("*", "unix_micros(ts) AS position")
     matches = range_join(placed, resolved.where("is_valid"), [], micros(DAY), time_span(points))
-    visible = matches.where(F.expr("received_at <= issued_at"))
+    visible = matches.where("received_at <= issued_at")
     return bucket_mean(visible, tags=("extract_id", "device"))
 
 

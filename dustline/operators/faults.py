@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.functions.sql import exprs, literal
+from dustline.functions.sql import evaluated_once, exprs, literal
 from dustline.functions.times import HOUR, elapsed, further_apart
 from dustline.operators.filters import pm25_values
 from dustline.operators.series import Series
@@ -27,7 +27,7 @@ def with_broken_rules(points: DataFrame) -> DataFrame:
     checks = ", ".join(
         f"IF({broken}, array({literal(name)}), array())" for name, broken in POINT_RULES.items()
     )
-    return points.selectExpr("*", f"concat({checks}) AS broken_rules")
+    return points.select("*", evaluated_once(broken_rules=F.expr(f"concat({checks})")))
 
 
 def stuck_sensor_runs(

@@ -1,8 +1,10 @@
 """Selecting rows by time. Bounds become plain instants, so that the filters reach the scan."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import chain, pairwise
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -117,6 +119,26 @@ def filter_local_dates(
     return filter_points(rows, TimeRange.of_local_dates(start_date, end_date, site))
 
 
+def covering_ranges(
+    extents: Iterable[tuple[int, int]], reach: timedelta = timedelta(0), at_most: int = 32
+) -> list[tuple[int, int]]:
+    """A few closed ranges of microseconds that hold everything within ``reach`` of the extents.
+
+    The extents must not overlap. Only the widest gaps between them are left out.
+    """
+    extents = sorted((first - micros(reach), last + micros(reach)) for first, last in extents)
+    gaps = [(last, first) for (_, last), (first, _) in pairwise(extents) if first > last]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: at_most - 1])
+    ends = [extents[0][0], *chain(*widest), extents[-1][1]] if extents else []
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def filter_ranges(rows: DataFrame, ranges: Iterable[tuple[int, int]]) -> DataFrame:
+    """The rows in any of the ``covering_ranges``."""
+    inside = (f"ts >= timestamp_micros({first}) AND ts <= timestamp_micros({last})" for first, last in ranges)
+    return rows.where(" OR ".join(inside) or "false")
+
+
 def pm25_values(readings: DataFrame) -> DataFrame:
     """``device``, ``ts`` and ``pm_2_5`` of the readings that have a PM2.5 value."""
     return readings.where("pm_2_5 IS NOT NULL").selectExpr("device", "ts", "pm_2_5")

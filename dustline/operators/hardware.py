@@ -18,7 +18,7 @@ def boot_sessions(points: DataFrame) -> DataFrame:
     """Runs of points with one restart count, and how fast the battery ran down in each."""
     counted = points.where("device IS NOT NULL AND boot IS NOT NULL")
     series = Series.over_time(
-        distinct_points(counted, "device", "ts", "boot", "v_bat"), order=_POINT_ORDER
+        distinct_points(counted, "device", "ts", "boot", "v_bat"), order=_POINT_ORDER, as_dense_as=counted
     )
     battery = "IF(v_bat IS NULL, NULL, struct(ts, point_id, v_bat))"
     sessions = (
@@ -47,7 +47,7 @@ def display_name_history(points: DataFrame) -> DataFrame:
     """Each node's stays under one display name. A stay is valid until the next one begins."""
     named = points.where("device IS NOT NULL AND display_name IS NOT NULL")
     series = Series.over_time(
-        distinct_points(named, "device", "ts", "display_name"), order=_POINT_ORDER
+        distinct_points(named, "device", "ts", "display_name"), order=_POINT_ORDER, as_dense_as=named
     )
     moved = F.expr("display_name != previous_display_name")
     stays = (

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dustline.functions.sql import exprs
+from dustline.functions.times import time_extent
 
 
 def lookup(aggregated: DataFrame) -> DataFrame:
@@ -17,9 +17,17 @@ def lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the readings.
+
+    Sorted keys compress so well that Spark's estimate would have it broadcast millions of them.
+    """
+    return rows.hint("merge")
+
+
 def time_span(rows: DataFrame) -> tuple[int, int]:
     """The first and last ``ts`` in microseconds since the epoch; zeros if there are no rows."""
-    first, last = rows.agg(*exprs("unix_micros(min(ts))", "unix_micros(max(ts))")).first()
+    first, last = rows.agg(*time_extent()).first()
     return first or 0, last or 0
 
 

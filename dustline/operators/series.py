@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.sql import exprs
-from dustline.functions.times import DAY, MINUTE, bucket_number, micros
+from dustline.functions.times import DAY, MILLISECOND, MINUTE, bucket_number, micros
 from dustline.session import cut_lineage, estimated_bytes
 
 SLICE_ROWS_SETTING = "spark.dustline.sliceRows"
 DEFAULT_SLICE_ROWS = 2_000_000
 
 _SLICE = "_slice"
+_NARROWEST_SLICE = 100 * MILLISECOND
 _SAMPLES_PER_SLICE = 200
 _MOST_CROWDED_DAYS = 100_000
 _STORED_BYTES_PER_ROW = 8
@@ -53,10 +54,28 @@ class Series:
 
     @classmethod
     def over_time(
-        cls, rows: DataFrame, keys: Sequence[str] = ("device",), order: Sequence[str] = ("ts",)
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str] = ("device",),
+        order: Sequence[str] = ("ts",),
+        as_dense_as: DataFrame | None = None,
     ) -> "Series":
-        """Series ordered by an instant first, cut into UTC days and finer where a day is crowded."""
-        return cls(_with_time_slices(rows, keys, order[0]), keys, order)
+        """Series ordered by an instant first, cut into UTC days and finer where a day is crowded.
+
+        A large input is sampled at once to find those days. ``as_dense_as`` is a cheaper stand-in to
+        sample, such as the rows before they were deduplicated.
+        """
+        ts, day = order[0], micros(DAY)
+        crowded = _crowded_days(rows if as_dense_as is None else as_dense_as, keys, ts)
+        width = str(day)
+        if crowded is not None:
+            rows = rows.withColumn("_day", bucket_number(ts, DAY))
+            rows = rows.join(F.broadcast(crowded), [*keys, "_day"], "left")
+            width = f"coalesce(_width, {day})"
+        # Without the coalesce, joins infer a null filter for one pass only, and the two passes no
+        # longer share their shuffle.
+        start = F.expr(f"coalesce(unix_micros({ts}) - pmod(unix_micros({ts}), {day}) % {width}, 0)")
+        return cls(rows.withColumn(_SLICE, start).drop("_day", "_width"), keys, order)
 
     @classmethod
     def cut_by(
@@ -201,28 +220,14 @@ def slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _with_time_slices(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Label each row with the start of its slice, in microseconds."""
-    day = micros(DAY)
-    width = str(day)
-    if estimated_bytes(rows) > slice_rows(rows) * _STORED_BYTES_PER_ROW:
-        crowded = cut_lineage(_crowded_days(rows, keys, ts))
-        if not crowded.isEmpty():
-            rows = rows.withColumn("_day", bucket_number(ts, DAY))
-            rows = rows.join(F.broadcast(crowded), [*keys, "_day"], "left")
-            width = f"coalesce(_width, {day})"
-    # Without the coalesce, joins infer a null filter for one pass only, and the two passes no
-    # longer share their shuffle.
-    start = f"coalesce(unix_micros({ts}) - pmod(unix_micros({ts}), {day}) % {width}, 0)"
-    return rows.withColumn(_SLICE, F.expr(start)).drop("_day", "_width")
-
-
-def _crowded_days(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """The days on which a series has too many rows for one slice, and a width that suits each.
+def _crowded_days(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame | None:
+    """The days, if any, on which a series has too many rows for one slice, and a width for each.
 
     The width follows the busiest minute in a sample. The limit bounds the broadcast; a day beyond
     it is still computed exactly, as one slice, and holds a negligible share of all rows.
     """
+    if estimated_bytes(rows) <= slice_rows(rows) * _STORED_BYTES_PER_ROW:
+        return None
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows(rows))
     sample = rows.select(*keys, ts).sample(per_slice / slice_rows(rows), seed=0)
     minutes = sample.groupBy(
@@ -230,7 +235,8 @@ def _crowded_days(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     ).agg(*exprs("count(*) AS _seen", f"unix_micros(max({ts})) - unix_micros(min({ts})) AS _span"))
     width = f"IF(_seen > {per_slice}, _span, {micros(MINUTE)}L) * {per_slice} DIV _seen"
     days = minutes.groupBy(*keys, "_day").agg(
-        *exprs("sum(_seen) AS _total", f"greatest(min({width}), 1) AS _width")
+        *exprs("sum(_seen) AS _total", f"greatest(min({width}), {micros(_NARROWEST_SLICE)}) AS _width")
     )
-    crowded = days.where(f"_total > {per_slice}")
-    return crowded.orderBy(F.desc("_total")).limit(_MOST_CROWDED_DAYS).drop("_total")
+    crowded = days.where(f"_total > {per_slice}").orderBy(F.desc("_total")).limit(_MOST_CROWDED_DAYS)
+    crowded = cut_lineage(crowded.drop("_total"))
+    return None if crowded.isEmpty() else crowded

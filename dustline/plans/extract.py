@@ -26,8 +26,9 @@ from dustline.sources.tables import read_extract_requests, read_measurement, rea
 
 log = logging.getLogger(__name__)
 
-FAILED_RESPONSES = "_failed"
-MANIFEST = "_manifest"
+# Readers of an export pass over folders whose names start with an underscore.
+FAILED_RESPONSES = "_about/failed"
+MANIFEST = "_about/manifest"
 
 _MANIFEST_SCHEMA = (
     "export_date date, points bigint, row_count bigint, devices bigint, "
@@ -114,7 +115,7 @@ def extract_history_by_day(
 def responses_to_flat_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Flatten a folder of saved answers into one export, and return its rows with their origin.
 
-    Malformed and failed answers are set aside in the export's ``_failed`` table.
+    Malformed and failed answers are set aside in the export's ``_about/failed`` table.
     """
     responses = read_responses(spark, folder)
     rows = flatten_responses(responses).drop("landed_at")

@@ -17,6 +17,7 @@ from dustline.functions.sql import exprs, literal
 from dustline.operators.audits import file_statuses, winning_records
 from dustline.operators.dedup import NEWEST_FIRST, dedup_first
 from dustline.operators.exports import NODE, OUTDOOR, ROOM, normalize_exports, usable
+from dustline.operators.joins import never_broadcast
 from dustline.schema import DEFAULT_SITE, READING_KEY, Site
 from dustline.session import cached, cut_lineage
 from dustline.sources.csv_folder import read_csv_files
@@ -114,8 +115,8 @@ def upsert_corrections(spark: SparkSession, folder: str, store_path: str) -> Ing
     run_id = uuid.uuid4().hex
 
     with cached(dedup_first(usable(normalize_exports(files)), NEWEST_FIRST)) as newest:
-        stored = store.read_around(newest).selectExpr(*READING_KEY, f"{literal(CORRECTION)} AS origin")
-        labeled = newest.join(stored, list(READING_KEY), "left").fillna(NODE, ["origin"])
+        stored = store.read_rivals(newest).selectExpr(*READING_KEY, f"{literal(CORRECTION)} AS origin")
+        labeled = newest.join(never_broadcast(stored), list(READING_KEY), "left").fillna(NODE, ["origin"])
         rows = cut_lineage(as_store_rows(labeled, run_id=run_id))
     store.upsert(rows, READING_KEY)
     return IngestReport(file_statuses(files).where("status != 'ok'"), _written_by(store, run_id))

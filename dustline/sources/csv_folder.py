@@ -14,7 +14,7 @@ from dustline.functions.sql import evaluated_once, exprs, literal, literals
 from dustline.session import cut_lineage
 from dustline.sources.folders import is_packed, read_files, read_large_files
 
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 LINES_PER_PIECE = 50_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"

@@ -13,7 +13,7 @@ from dustline.operators.series import Series, Total
 from dustline.schema import DEFAULT_SITE, METRIC_NAMES, METRICS, READING_KEY, Site
 from dustline.sources.csv_folder import csv_records, read_csv_files
 from dustline.sources.flat_csv import ROWS_PER_FILE, STANDARD_CSV
-from dustline.sources.paths import verbatim
+from dustline.sources.tables import read_table
 
 # Spark numbers a file by the task that wrote it, and then by its turn within that task.
 _PART = r"part-([0-9]+).*c([0-9]+)\.csv"
@@ -42,16 +42,16 @@ def read_device_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     ``time_text`` is the time as written, and ``record_no`` counts through a device's files.
     """
-    values = ", ".join(f"{metric} double" for metric in METRICS)
-    reader = spark.read.schema(f"time_text string, {values}, device string")
+    values = ", ".join(f"{quoted(name)} double" for name in METRIC_NAMES.values())
+    schema = f"time string, {values}, device string"
     task, turn = (f"bigint(regexp_extract(_metadata.file_name, {literal(_PART)}, {i}))" for i in (1, 2))
     # Multi-line files are not split, so ids ascend within each. An empty id is written like a null.
-    records = reader.csv(verbatim(folder), multiLine=True, **STANDARD_CSV).selectExpr(
+    records = read_table(spark, folder, schema, "csv", multiLine=True, **STANDARD_CSV).selectExpr(
         "coalesce(device, '') AS device",
         f"shiftleft({task}, 32) + {turn} AS file_no",
         "monotonically_increasing_id() AS line_id",
-        "time_text",
-        *METRICS,
+        "time AS time_text",
+        *(f"{quoted(name)} AS {column}" for column, name in METRIC_NAMES.items()),
     )
     return (
         Series.cut_by(records, ["device"], ["line_id"], F.col("file_no"))

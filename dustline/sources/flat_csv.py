@@ -9,9 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dustline.functions.sql import literal, quoted
 from dustline.schema import FIELD_NAMES
-from dustline.sources.paths import verbatim
+from dustline.sources.paths import Location
+from dustline.sources.tables import read_table
 
-ROWS_PER_FILE = 250_000
+ROWS_PER_FILE = 200_000
 
 # Standard CSV, where Spark's default is to escape with backslashes and to trim cells.
 STANDARD_CSV = {
@@ -36,15 +37,13 @@ def write_flat_csv(
     With ``split_by``, each value of that column is an export of its own in a subfolder, and
     ``keep_others`` leaves the exports of values that do not occur as they are.
     """
+    Location(rows.sparkSession, folder).require_replaceable("csv", split_by)
     split = [split_by] if split_by else []
     if split:
         rows = rows.hint("rebalance", *split)
     if "ts" in rows.columns:
         rows = rows.sortWithinPartitions(*split, *rows.columns[: rows.columns.index("ts") + 1])
-    cells = (
-        f"{_as_written(field)} AS {quoted(_HEADER_NAMES.get(field.name, field.name))}"
-        for field in rows.schema
-    )
+    cells = (f"{_as_written(field)} AS {quoted(_header_name(field))}" for field in rows.schema)
     writer = rows.selectExpr(*cells).write.mode("overwrite").partitionBy(*split)
     writer.options(
         **STANDARD_CSV,
@@ -57,9 +56,13 @@ def write_flat_csv(
 
 def read_flat_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of an export that was written from rows of this schema."""
-    reader = spark.read.schema(schema).options(**STANDARD_CSV, nullValue=_NULL_TEXT, multiLine=True)
-    cells = (f"{_as_read(field)} AS {quoted(field.name)}" for field in schema)
-    return reader.csv(verbatim(folder)).selectExpr(*cells)
+    in_file = StructType([StructField(_header_name(field), field.dataType) for field in schema])
+    cells = read_table(spark, folder, in_file, "csv", **STANDARD_CSV, nullValue=_NULL_TEXT, multiLine=True)
+    return cells.selectExpr(*(f"{_as_read(field)} AS {quoted(field.name)}" for field in schema))
+
+
+def _header_name(field: StructField) -> str:
+    return _HEADER_NAMES.get(field.name, field.name)
 
 
 def _looks_null(name: str) -> str:
@@ -73,6 +76,6 @@ def _as_written(field: StructField) -> str:
 
 
 def _as_read(field: StructField) -> str:
-    name = quoted(field.name)
+    name = quoted(_header_name(field))
     is_text = isinstance(field.dataType, StringType)
     return f"IF({_looks_null(name)}, substr({name}, 2), {name})" if is_text else name

@@ -43,7 +43,7 @@ def read_files(
     ``max_bytes`` leaves a directory's larger files to ``read_large_files``.
     """
     if is_packed(folder):
-        return _use_all_cores(_unpacked(read_table(spark, folder, packed_schema)))
+        return spread_files(_unpacked(read_table(spark, folder, packed_schema)))
     _warn_of_hidden_files(spark, folder)
     listing = spark.read.load(verbatim(folder), "binaryFile", recursiveFileLookup=True)
     scan = listing if max_bytes is None else listing.where(f"_metadata.file_size <= {max_bytes}")
@@ -78,17 +78,17 @@ def stream_files(
     return _whole_files(reader.load(verbatim(folder), "binaryFile", _BINARY_SCHEMA), folder)
 
 
-def _unpacked(table: DataFrame) -> DataFrame:
-    return table.select(*table.columns[: len(FILE_COLUMNS)]).toDF(*FILE_COLUMNS)
-
-
-def _use_all_cores(files: DataFrame) -> DataFrame:
+def spread_files(files: DataFrame) -> DataFrame:
     """Spread a packed folder that compresses so well that a few tasks would parse all of it."""
     cores, size = files.sparkSession.sparkContext.defaultParallelism, estimated_bytes(files)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return files.repartition(tasks) if tasks > size // _SMALLEST_SPLIT + 1 else files
 
 
+def _unpacked(table: DataFrame) -> DataFrame:
+    return table.select(*table.columns[: len(FILE_COLUMNS)]).toDF(*FILE_COLUMNS)
+
+
 def _depth_of_files(spark: SparkSession, folder: str) -> int:
     return len([part for part in Location(spark, folder).qualified().split("/") if part]) + 1
 

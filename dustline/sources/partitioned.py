@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dustline.functions.sql import literals
-from dustline.functions.times import utc_date
+from dustline.functions.times import time_extent, utc_date
 from dustline.operators.dedup import missing_rows
+from dustline.operators.filters import covering_ranges, filter_ranges
 from dustline.operators.joins import lookup
 from dustline.session import overridden
 from dustline.sources.paths import Location
@@ -26,6 +27,7 @@ _WRITE_SETTINGS = {
     # A small write into many folders is bound by creating files, so it should not run in one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
+_SMALL_FILE_BYTES = 8 * 1024 * 1024
 _STAGED = "_staged-"
 _READY = "_ready.json"
 _PUBLISHED = "_published"
@@ -33,6 +35,7 @@ _PUBLISHED = "_published"
 
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Replace the Parquet table at ``path``, or append to it, and return what it now holds."""
+    Location(rows.sparkSession, path).require_replaceable("parquet")
     with overridden(rows.sparkSession, _WRITE_SETTINGS):
         _writer(rows, mode).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
@@ -68,6 +71,7 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str, mode: str, keep_others: bool = False) -> None:
         """Write in this layout. With ``keep_others``, overwriting spares folders without rows."""
+        Location(rows.sparkSession, path).require_replaceable("parquet", self.column)
         # Rebalancing gives a small folder one file and lets many tasks share a crowded one.
         arranged = (
             rows.withColumn(self.column, self.value)
@@ -97,15 +101,31 @@ class PartitionedTable:
 
     def is_new(self) -> bool:
         """True until the first row is written."""
-        return not Location(self.spark, self.path).has(f"{self.layout.column}=*")
+        return not Location(self.spark, self.path).count(f"{self.layout.column}=*")
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan().drop(self.layout.column)
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of the named folders."""
+        column = self.layout.column
+        if self.is_new() or (partitions is not None and not partitions):
+            return no_rows(self.spark, self.schema)
+        rows = read_table(self.spark, self.path, f"{self.schema}, {column} {self.layout.data_type}")
+        return (rows.where(f"string({column}) IN ({literals(partitions)})") if partitions else rows).drop(column)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The contents of those folders only that ``rows`` belong in."""
-        return self._read_partitions(self._partitions_of(rows))
+        return self.read(self._partitions_of(rows))
+
+    def read_rivals(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that lie in the folders of ``rows`` and in the stretches of time they cover.
+
+        Each append covers a short time, so for a routine fetch this skips nearly every file.
+        """
+        placed = rows.withColumns({"folder": self.layout.value, "day": utc_date("ts")})
+        found = placed.groupingSets([["folder"], ["day"]], "folder", "day").agg(*time_extent())
+        found = found.selectExpr("string(folder) AS folder", "first_micros", "last_micros").collect()
+        partitions = [folder for folder, _, _ in found if folder is not None]
+        days = [(first, last) for folder, first, last in found if folder is None]
+        return filter_ranges(self.read(partitions), covering_ranges(days))
 
     def append(self, rows: DataFrame) -> None:
         """Add new files; no existing file is touched."""
@@ -113,7 +133,10 @@ class PartitionedTable:
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not there yet. Doing so again adds nothing."""
-        self.append(rows if self.is_new() else missing_rows(rows, self.read_around(rows), key))
+        if not self.is_new():
+            stored = self.read_rivals(rows) if "ts" in key else self.read_around(rows)
+            rows = missing_rows(rows, stored, key)
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in the place of all rows that share a value of ``key`` with one of them."""
@@ -123,25 +146,39 @@ class PartitionedTable:
         """Remove the rows that equal a row of ``scope`` in its columns, and add ``rows``.
 
         ``rows`` must lie within the scope. Folders outside it are neither read nor written.
-        Spark swaps folders one by one, so their new contents are staged in full beforehand.
         """
         if self.is_new():
             self.append(rows)
             return
         partitions = self._partitions_of(scope)
+        kept = self.read(partitions).join(lookup(scope), scope.columns, "left_anti")
+        self._rewrite(partitions, kept.unionByName(rows.selectExpr(*self.columns)))
+
+    def compact(self, max_small_files: int = 8) -> None:
+        """Rewrite the folders in which appends have piled up more small files than that."""
+        if self.is_new():
+            return
+        small = self.read().where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
+        files = small.select(self.layout.value.alias("folder"), "_metadata.file_name").distinct()
+        crowded = files.groupBy("folder").count().where(f"count > {max_small_files}")
+        partitions = [name for (name,) in crowded.selectExpr("string(folder)").collect()]
+        self._rewrite(partitions, self.read(partitions))
+
+    def _rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Spark swaps folders one by one, so their new contents are staged in full beforehand."""
         if not partitions:
             return
-        kept = self._read_partitions(partitions).join(lookup(scope), scope.columns, "left_anti")
         staged = f"{self.path}/{_STAGED}{uuid.uuid4().hex}"
-        write_table(kept.unionByName(rows.selectExpr(*self.columns)), staged)
+        write_table(rows, f"{staged}/rows")
         ready = Location(self.spark, f"{staged}/{_READY}")
         ready.create_text(json.dumps(partitions))
         self._publish(staged, partitions)
+        # The marker goes first, so that a half-removed copy can never be published again.
         ready.remove()
         Location(self.spark, staged).remove()
 
     def _publish(self, staged: str, partitions: Sequence[str]) -> None:
-        rows = read_table(self.spark, staged, self.schema)
+        rows = read_table(self.spark, f"{staged}/rows", self.schema)
         self.layout.write(rows, self.path, "overwrite", keep_others=True)
         for emptied in set(partitions) - set(self._partitions_of(rows)):
             write_table(rows.limit(0), f"{self.path}/{self.layout.column}={emptied}")
@@ -156,17 +193,6 @@ class PartitionedTable:
                 published.create_text("")
                 log.warning("completed the change of a stopped run; %s is no longer needed", staged)
 
-    def _scan(self) -> DataFrame:
-        schema = f"{self.schema}, {self.layout.column} {self.layout.data_type}"
-        if self.is_new():
-            return no_rows(self.spark, schema)
-        return read_table(self.spark, self.path, schema)
-
-    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        column = self.layout.column
-        wanted = f"string({column}) IN ({literals(partitions)})" if partitions else "false"
-        return self._scan().where(wanted).drop(column)
-
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """Folder names, so never more than Spark lists anyway when it opens the table."""
         names = rows.select(self.layout.value.alias("name")).distinct().selectExpr("string(name)")

@@ -37,9 +37,15 @@ class Location:
         """The names in this folder that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
-    def has(self, pattern: str) -> bool:
-        """Whether any name in this folder matches a glob pattern."""
-        return len(self._matches(pattern)) > 0
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        return len(self._matches(pattern))
+
+    def require_replaceable(self, extension: str, partition_column: str | None = None) -> None:
+        """Refuse a path that holds anything but an earlier output, since overwriting clears it."""
+        own = self.count(f"{partition_column}=*" if partition_column else f"part-*.{extension}")
+        if self.is_file() or self.count("[!_.]*") > own:
+            raise ValueError(f"{self.qualified()} holds other data, so it is not overwritten")
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

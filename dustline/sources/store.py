@@ -19,6 +19,7 @@ from dustline.sources.paths import Location
 from dustline.sources.tables import read_readings, read_table, with_finite
 
 BYTES_PER_SHARD = 256 * 1024 * 1024
+MAX_DEFAULT_SHARDS = 65_536
 
 # Beside the metrics: the record's other cells by name, the kind of input and the record that the
 # row came from, and the batch run that wrote it.
@@ -39,7 +40,7 @@ _SHARD_COUNT_FILE = "_shards"
 def shards_for(spark: SparkSession, *inputs: str) -> int:
     """A shard for every core, and enough to keep each small if the store is as big as the inputs."""
     size = sum(Location(spark, path).size() for path in inputs)
-    return max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_SHARD))
+    return min(max(spark.sparkContext.defaultParallelism, size // BYTES_PER_SHARD), MAX_DEFAULT_SHARDS)
 
 
 def sharded_layout(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from dustline.functions.numbers import finite
 from dustline.functions.sql import quoted
 from dustline.schema import FIELDS, METRICS, POINT_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from dustline.session import overridden
 from dustline.sources.paths import Location, verbatim
 
 REPORT_REQUEST_SCHEMA = (
@@ -26,9 +27,14 @@ def with_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: finite(quoted(name)) for name in columns})
 
 
-def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """A Parquet file or folder."""
-    return spark.read.schema(schema).parquet(verbatim(path))
+def read_table(
+    spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet", **options: object
+) -> DataFrame:
+    """A file, or a folder with any partition folders in it."""
+    # By default Spark starts a task for every folder that it lists, and that takes most of the time.
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return spark.read.load(verbatim(path), file_format, schema, **options)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

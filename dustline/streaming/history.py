@@ -4,10 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dustline.functions.times import DAY, micros
+from dustline.functions.times import DAY, micros, time_extent, utc_date
+from dustline.operators.filters import covering_ranges, filter_ranges
 from dustline.operators.joins import lookup
 from dustline.session import cached
 from dustline.sources.partitioned import Layout, PartitionedTable
@@ -39,18 +41,13 @@ class PointBatch:
 
 
 def run_with_history(
-    points: DataFrame,
-    update: Callable[[PointBatch], None],
-    state: str,
-    every: str | None = None,
-    reach: timedelta = timedelta(0),
+    points: DataFrame, update: Callable[[PointBatch], None], reach: timedelta, state: str, every: str | None
 ) -> StreamingQuery:
     """Keep the points that have a device in ``state``, and call ``update`` for each micro-batch.
 
-    The history covers the UTC dates that lie within ``reach`` of a point of the batch. A copy has
-    the time of its original, so only those dates are searched for it, however late it comes.
+    The history is complete within ``reach`` of every point of the batch. A copy has the time of its
+    original, so only that stretch is searched for it, however late it comes.
     """
-    offsets = ", ".join(map(str, [*range(-micros(reach), micros(reach), micros(DAY)), micros(reach)]))
 
     def on_batch(batch: DataFrame) -> None:
         schema = ", ".join(f"{name} {kind}" for name, kind in batch.dtypes)
@@ -58,9 +55,13 @@ def run_with_history(
         with cached(batch.distinct()) as arrived:
             is_first = kept.is_new()
             kept.insert_missing(arrived, POINT_KEY)
-            nearby = arrived.selectExpr("ts", f"explode(array({offsets})) AS offset").selectExpr(
-                "timestamp_micros(unix_micros(ts) + offset) AS ts"
-            )
-            update(PointBatch(arrived, arrived if is_first else kept.read_around(nearby)))
+            update(PointBatch(arrived, arrived if is_first else _near(kept, arrived, reach)))
 
     return run_batches(points.where("device IS NOT NULL"), on_batch, state, every)
+
+
+def _near(kept: PartitionedTable, arrived: DataFrame, reach: timedelta) -> DataFrame:
+    days = arrived.groupBy(utc_date("ts").alias("day")).agg(*time_extent())
+    ranges = covering_ranges(days.drop("day").collect(), reach)
+    numbers = {no for first, last in ranges for no in range(first // micros(DAY), last // micros(DAY) + 1)}
+    return filter_ranges(kept.read([str(np.datetime64(no, "D")) for no in sorted(numbers)]), ranges)

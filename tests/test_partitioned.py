@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from dustline.sources.partitioned import Layout, PartitionedTable
+from dustline.functions.times import DAY
+from dustline.sources.flat_csv import write_flat_csv
+from dustline.sources.partitioned import Layout, PartitionedTable, write_table
 from tests.support import assert_rows, at, data_files, frame, write_parquet
 
 SCHEMA = "device string, ts timestamp, value bigint"
@@ -47,6 +49,33 @@ def test_a_folder_can_be_emptied(spark, table):
     assert_rows(table.read(), START[:2])
 
 
+def test_compaction_merges_only_crowded_folders(spark, table):
+    added = [("c", MONDAY, 4), ("d", MONDAY, 5)]
+    for row in added:
+        table.append(frame(spark, SCHEMA, [row]))
+    untouched = data_files(f"{table.path}/utc_date=2024-10-08")
+    table.compact(max_small_files=2)
+    assert_rows(table.read(), START + added)
+    assert untouched < data_files(table.path) and len(data_files(table.path)) == 2
+
+
+def test_one_old_row_does_not_widen_the_search_to_all_time_between(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, Layout.by_device(shards=1))
+    rows = [("a", MONDAY + days * DAY, days) for days in range(50)]
+    table.append(frame(spark, SCHEMA, rows))
+    assert_rows(table.read_rivals(frame(spark, SCHEMA, rows[::49])), rows[::49])
+    assert_rows(table.read_rivals(frame(spark, SCHEMA, rows)), rows)
+
+
+def test_other_data_is_never_overwritten(spark, tmp_path, table):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt", table.path):
+        for write in (write_table, write_flat_csv):
+            with pytest.raises(ValueError, match="other data"):
+                write(frame(spark, SCHEMA, START), str(path))
+    assert_rows(table.read(), START)
+
+
 def test_a_stop_while_folders_are_swapped_loses_nothing(spark, table, monkeypatch):
     def stop_halfway(layout, rows, path, mode, keep_others):
         shutil.rmtree(f"{path}/utc_date=2024-10-07")
