@@ -1,6 +1,6 @@
 """Safe building blocks for SQL expression text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def any_present(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
+def is_among(text: str, choices: Sequence[str]) -> Column:
+    """``Column.isin`` for text, in one call to the JVM however many choices there are."""
+    return F.expr(f"({text}) IN ({literals(choices)})" if choices else "false")
+
+
 def evaluated_once(**columns: Column) -> Column:
     """Costly columns, for use in ``select``, that later filters read instead of recomputing.
 

@@ -4,9 +4,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustline.functions.sql import is_among
 from dustline.functions.times import DAY, utc_date
 from dustline.operators.buckets import bucket_mean
 from dustline.operators.extract import (
@@ -105,7 +106,7 @@ def extract_history_by_day(
         dates = pending[start : start + dates_per_step]
         rows = bucket_mean(_on_dates(points, dates), tags=("export_date", "device"))
         exports = _write_exports(rows, output, "export_date", keep_others=True)
-        entries = sizes.where(_is_among(dates)).join(exports, "export_date", "left")
+        entries = sizes.where(_is_one_of(dates)).join(exports, "export_date", "left")
         write_table(entries, manifest, "append")
         log.info("exported %d dates, up to %s", len(dates), dates[-1])
     recorded = read_output(spark, manifest, _MANIFEST_SCHEMA)
@@ -132,11 +133,11 @@ def _write_exports(rows: DataFrame, output: str, export: str, keep_others: bool
     return describe_exports(read_flat_csv(rows.sparkSession, output, rows.schema), export)
 
 
-def _is_among(dates: Sequence[date]) -> str:
-    return "export_date IN ({})".format(", ".join(f"DATE '{day}'" for day in dates))
+def _is_one_of(dates: Sequence[date]) -> Column:
+    return is_among("export_date", [day.isoformat() for day in dates])
 
 
 def _on_dates(points: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The range lets the scan skip data; the list leaves out the dates in between."""
     enclosed = filter_time_range(points, f"{dates[0]} 00:00", f"{dates[-1] + DAY} 00:00")
-    return enclosed.where(_is_among(dates))
+    return enclosed.where(_is_one_of(dates))

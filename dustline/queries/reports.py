@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.operators import fleet, reports, requests
-from dustline.plans import report
+from dustline.operators.exports import ROOM
+from dustline.plans import ingest, report
 from dustline.plans.report import Selection
 from dustline.queries.study import Study
+from dustline.sources.store import read_store, with_extra_numbers
 from dustline.sources.tables import read_report_requests
 
 REPORT_PERIOD = Selection("2024-03-06", "2024-11-08")
@@ -38,6 +40,14 @@ def indoor_outdoor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.hourly_report(spark, Study(spark, data_dir).readings_path, REPORT_PERIOD)
 
 
+def room_co2_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room monitor's CO2 by hour of day: a report on a column that only the room exports have."""
+    study = Study(spark, data_dir)
+    store = study.output("store")
+    ingest.ingest_room_exports(spark, study.export_path(ROOM), store)
+    return reports.hourly_profile(with_extra_numbers(read_store(spark, store), co2="co2"), ["co2"])
+
+
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report metrics by hour of day, for every device over its whole history."""
     return reports.hourly_profile(Study(spark, data_dir).readings())

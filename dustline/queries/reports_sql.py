@@ -4,6 +4,7 @@ from dustline.queries.extracts_sql import export_rows
 from dustline.queries.shared_sql import (
     CATEGORIES,
     DAILY,
+    EXPORTS,
     HAS_DEVICE,
     HEAT_INDEX,
     HOURLY,
@@ -18,6 +19,7 @@ from dustline.queries.shared_sql import (
     by_level,
     each,
     local_midnight,
+    number,
     summary,
 )
 
@@ -66,6 +68,11 @@ INDOOR_OUTDOOR_HOURLY = f"""
     SELECT device, metric, local_hour, inside.mean AS indoor_mean, outside.mean AS outdoor_mean
     FROM inside FULL JOIN outside USING (device, metric, local_hour)"""
 
+ROOM_CO2_PROFILE = f"""
+    WITH {EXPORTS}
+    SELECT device, {LOCAL_HOUR} AS local_hour, count(*) AS readings, avg({number("c['co2']")}) AS co2
+    FROM winners WHERE source = 'room' GROUP BY ALL"""
+
 HOURLY_PROFILE = f"""
     WITH {_ENRICHED}
     SELECT device, hour_of_day AS local_hour, count(*) AS readings, {_MEANS}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.devices import file_stem
 from dustline.functions.numbers import parse_number
-from dustline.functions.sql import evaluated_once, literal, quoted
+from dustline.functions.sql import evaluated_once, is_among, literal, quoted
 from dustline.functions.time_text import format_local_time, parse_instant
 from dustline.operators.series import Series, Total
 from dustline.schema import DEFAULT_SITE, METRIC_NAMES, METRICS, READING_KEY, Site
@@ -70,7 +70,7 @@ def read_legacy_files(
     """
     files = read_csv_files(spark, folder)
     if devices is not None:
-        files = files.where(F.col("file_name").isin([f"{device}.csv" for device in devices]))
+        files = files.where(is_among("file_name", [f"{device}.csv" for device in devices]))
     columns = {"time_text": "time", "stale_device": "device", **METRIC_NAMES}
     return (
         csv_records(files.withColumn("device", file_stem("file_name")), columns)

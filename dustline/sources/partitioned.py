@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dustline.functions.sql import literals
+from dustline.functions.sql import is_among
 from dustline.functions.times import time_extent, utc_date
 from dustline.operators.dedup import missing_rows
 from dustline.operators.filters import covering_ranges, filter_ranges
@@ -48,47 +48,57 @@ def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are spread over folders, and how they are sorted within a file."""
+    """How a table's rows are spread over folders, and how they are sorted within a file.
+
+    A *partition* holds the rows with one ``value``, which is computed from their key. ``split_by``
+    divides it into subfolders by further columns, whose values must be plain words.
+    """
 
     column: str
     data_type: str
     value: Column
     order: Sequence[str]
+    split_by: Sequence[str] = ()
 
     @staticmethod
     def shard_of(device: str, shards: int) -> Column:
         return F.expr(f"pmod(xxhash64({device}), {shards})")
 
     @classmethod
-    def by_device(cls, shards: int, time_column: str = "ts") -> "Layout":
-        """Each device in one of ``shards`` folders, in time order."""
-        return cls("shard", "bigint", cls.shard_of("device", shards), ("device", time_column))
+    def by_device(cls, shards: int, time_column: str = "ts", split_by: Sequence[str] = ()) -> "Layout":
+        """Each device in one of ``shards`` partitions, in time order."""
+        return cls("shard", "bigint", cls.shard_of("device", shards), ("device", time_column), split_by)
 
     @classmethod
     def by_day(cls, time_column: str = "ts") -> "Layout":
-        """One folder per UTC date, in time order."""
-        return cls("utc_date", "date", utc_date(time_column), (time_column, "device"))
+        """One partition per UTC date, in time order."""
+        return cls("utc_date", "date", utc_date(time_column), (time_column,))
+
+    @property
+    def levels(self) -> list[str]:
+        return [self.column, *self.split_by]
+
+    @property
+    def folder(self) -> str:
+        """SQL for the path of a stored row's folder within the table."""
+        return " || '/' || ".join(f"'{name}=' || string({name})" for name in self.levels)
 
     def write(self, rows: DataFrame, path: str, mode: str, keep_others: bool = False) -> None:
         """Write in this layout. With ``keep_others``, overwriting spares folders without rows."""
         Location(rows.sparkSession, path).require_replaceable("parquet", self.column)
         # Rebalancing gives a small folder one file and lets many tasks share a crowded one.
-        arranged = (
-            rows.withColumn(self.column, self.value)
-            .hint("rebalance", self.column)
-            .sortWithinPartitions(self.column, *self.order)
-        )
-        writer = _writer(arranged, mode).partitionBy(self.column)
-        writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        arranged = rows.withColumn(self.column, self.value).hint("rebalance", *self.levels)
+        writer = _writer(arranged.sortWithinPartitions(*self.levels, *self.order), mode).partitionBy(*self.levels)
         with overridden(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(path)
+            writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
 
 
 class PartitionedTable:
     """A table that jobs change a few folders at a time. It takes one writer at a time.
 
     Any Parquet reader can read it. Opening it completes a change that a stopped run had staged.
-    Rows handed to its methods may be evaluated twice, so cache them if they are costly.
+    Rows handed to its methods are evaluated more than once, so cache them if they are costly. All that
+    is collected of them is folder names, of which Spark holds a list anyway when it opens the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout) -> None:
@@ -103,29 +113,30 @@ class PartitionedTable:
         """True until the first row is written."""
         return not Location(self.spark, self.path).count(f"{self.layout.column}=*")
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of the named folders."""
-        column = self.layout.column
-        if self.is_new() or (partitions is not None and not partitions):
-            return no_rows(self.spark, self.schema)
-        rows = read_table(self.spark, self.path, f"{self.schema}, {column} {self.layout.data_type}")
-        return (rows.where(f"string({column}) IN ({literals(partitions)})") if partitions else rows).drop(column)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read_where(F.lit(True))
+
+    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+        """The rows of the partitions with these values."""
+        return self._read_where(is_among(f"string({self.layout.column})", values))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The contents of those folders only that ``rows`` belong in."""
-        return self.read(self._partitions_of(rows))
+        """The contents of those partitions only that ``rows`` belong in."""
+        homes = rows.select(self.layout.value).distinct().collect()
+        return self.read_partitions([str(home) for (home,) in homes])
 
     def read_rivals(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that lie in the folders of ``rows`` and in the stretches of time they cover.
+        """The stored rows that lie in the partitions of ``rows`` and in the stretches of time they cover.
 
         Each append covers a short time, so for a routine fetch this skips nearly every file.
         """
-        placed = rows.withColumns({"folder": self.layout.value, "day": utc_date("ts")})
-        found = placed.groupingSets([["folder"], ["day"]], "folder", "day").agg(*time_extent())
-        found = found.selectExpr("string(folder) AS folder", "first_micros", "last_micros").collect()
-        partitions = [folder for folder, _, _ in found if folder is not None]
-        days = [(first, last) for folder, first, last in found if folder is None]
-        return filter_ranges(self.read(partitions), covering_ranges(days))
+        placed = rows.withColumns({"home": self.layout.value, "day": utc_date("ts")})
+        extents = placed.groupingSets([["home"], ["day"]], "home", "day").agg(*time_extent())
+        found = extents.selectExpr("string(home)", "first_micros", "last_micros").collect()
+        homes = [home for home, _, _ in found if home is not None]
+        days = [(first, last) for home, first, last in found if home is None]
+        return filter_ranges(self.read_partitions(homes), covering_ranges(days))
 
     def append(self, rows: DataFrame) -> None:
         """Add new files; no existing file is touched."""
@@ -145,43 +156,56 @@ class PartitionedTable:
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Remove the rows that equal a row of ``scope`` in its columns, and add ``rows``.
 
-        ``rows`` must lie within the scope. Folders outside it are neither read nor written.
+        ``rows`` must lie within the scope. Only the folders that the scope reaches are rewritten.
         """
         if self.is_new():
             self.append(rows)
             return
-        partitions = self._partitions_of(scope)
-        kept = self.read(partitions).join(lookup(scope), scope.columns, "left_anti")
-        self._rewrite(partitions, kept.unionByName(rows.selectExpr(*self.columns)))
+        rows, affected = rows.selectExpr(*self.columns), scope
+        if self.layout.split_by:
+            affected = self.read_around(scope).join(lookup(scope), scope.columns, "left_semi").unionByName(rows)
+        folders = self._folders_of(affected)
+        if folders:
+            kept = self._read_folders(folders).join(lookup(scope), scope.columns, "left_anti")
+            self._rewrite(folders, kept.unionByName(rows))
 
     def compact(self, max_small_files: int = 8) -> None:
         """Rewrite the folders in which appends have piled up more small files than that."""
         if self.is_new():
             return
-        small = self.read().where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
-        files = small.select(self.layout.value.alias("folder"), "_metadata.file_name").distinct()
+        small = self._scan().where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
+        files = small.selectExpr(f"{self.layout.folder} AS folder", "_metadata.file_name").distinct()
         crowded = files.groupBy("folder").count().where(f"count > {max_small_files}")
-        partitions = [name for (name,) in crowded.selectExpr("string(folder)").collect()]
-        self._rewrite(partitions, self.read(partitions))
+        folders = [folder for folder, _ in crowded.collect()]
+        if folders:
+            self._rewrite(folders, self._read_folders(folders))
 
-    def _rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
+    def _scan(self) -> DataFrame:
+        schema = f"{self.schema}, {self.layout.column} {self.layout.data_type}"
+        return no_rows(self.spark, schema) if self.is_new() else read_table(self.spark, self.path, schema)
+
+    def _read_where(self, condition: Column) -> DataFrame:
+        return self._scan().where(condition).selectExpr(*self.columns)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return self._read_where(is_among(self.layout.folder, folders))
+
+    def _rewrite(self, folders: Sequence[str], rows: DataFrame) -> None:
         """Spark swaps folders one by one, so their new contents are staged in full beforehand."""
-        if not partitions:
-            return
         staged = f"{self.path}/{_STAGED}{uuid.uuid4().hex}"
         write_table(rows, f"{staged}/rows")
         ready = Location(self.spark, f"{staged}/{_READY}")
-        ready.create_text(json.dumps(partitions))
-        self._publish(staged, partitions)
+        ready.create_text(json.dumps(folders))
+        self._publish(staged, folders)
         # The marker goes first, so that a half-removed copy can never be published again.
         ready.remove()
         Location(self.spark, staged).remove()
 
-    def _publish(self, staged: str, partitions: Sequence[str]) -> None:
+    def _publish(self, staged: str, folders: Sequence[str]) -> None:
         rows = read_table(self.spark, f"{staged}/rows", self.schema)
         self.layout.write(rows, self.path, "overwrite", keep_others=True)
-        for emptied in set(partitions) - set(self._partitions_of(rows)):
-            write_table(rows.limit(0), f"{self.path}/{self.layout.column}={emptied}")
+        for emptied in set(folders) - set(self._folders_of(rows)):
+            write_table(rows.drop(*self.layout.split_by).limit(0), f"{self.path}/{emptied}")
 
     def _publish_leftovers(self) -> None:
         for name in Location(self.spark, self.path).names(f"{_STAGED}*"):
@@ -193,7 +217,6 @@ class PartitionedTable:
                 published.create_text("")
                 log.warning("completed the change of a stopped run; %s is no longer needed", staged)
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """Folder names, so never more than Spark lists anyway when it opens the table."""
-        names = rows.select(self.layout.value.alias("name")).distinct().selectExpr("string(name)")
-        return sorted(name for (name,) in names.collect())
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        homes = rows.select(self.layout.value.alias(self.layout.column), *self.layout.split_by)
+        return ["/".join(map("{}={}".format, self.layout.levels, home)) for home in homes.distinct().collect()]

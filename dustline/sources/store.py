@@ -1,9 +1,12 @@
 """The store: one reading per device and instant, with the origin of each.
 
 Devices are hashed into shards, and files are sorted by device and time. Reading one device opens
-one folder and skips the other devices' row groups, yet a fleet of small devices does not become a
+one shard and skips the other devices' row groups, yet a fleet of small devices does not become a
 fleet of small files. The number of shards is fixed when the store is created; a very large number
-gives every device a folder of its own.
+gives every device a shard of its own.
+
+Within a shard, each origin has its own folder. Rebuilding the room monitors therefore leaves the
+files that came from the nodes and from the outdoor sensor untouched, and likewise for them.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.functions.numbers import parse_number
-from dustline.functions.sql import literal
+from dustline.functions.sql import is_among, literal
 from dustline.schema import METRICS, READING_COLUMNS, READING_SCHEMA
 from dustline.sources.partitioned import Layout, PartitionedTable
 from dustline.sources.paths import Location
@@ -43,19 +46,19 @@ def shards_for(spark: SparkSession, *inputs: str) -> int:
     return min(max(spark.sparkContext.defaultParallelism, size // BYTES_PER_SHARD), MAX_DEFAULT_SHARDS)
 
 
-def sharded_layout(
-    spark: SparkSession, path: str, shards: int | None = None, time_column: str = "ts"
-) -> Layout:
-    """The layout of the table at ``path``. ``shards`` counts only if the table is new."""
+def shard_count(spark: SparkSession, path: str, if_new: int | None = None) -> int:
+    """The number of shards of the table at ``path``. For a new table, it is recorded now."""
     record = Location(spark, f"{path}/{_SHARD_COUNT_FILE}")
     if not record.exists():
-        record.create_text(str(shards or shards_for(spark)))
-    return Layout.by_device(int(record.read_text()), time_column)
+        Location(spark, path).require_replaceable("parquet", "shard")
+        record.create_text(str(if_new or shards_for(spark)))
+    return int(record.read_text())
 
 
 def open_store(spark: SparkSession, path: str, shards: int | None = None) -> PartitionedTable:
-    """Open the store for writing, creating it if it does not exist."""
-    return PartitionedTable(spark, path, STORE_SCHEMA, sharded_layout(spark, path, shards))
+    """Open the store for writing, creating it with ``shards`` shards if it does not exist."""
+    layout = Layout.by_device(shard_count(spark, path, shards), split_by=["origin"])
+    return PartitionedTable(spark, path, STORE_SCHEMA, layout)
 
 
 def as_store_rows(readings: DataFrame, **constants: str) -> DataFrame:
@@ -79,7 +82,7 @@ def write_by_device(rows: DataFrame, path: str, shards: int) -> DataFrame:
     """Replace the table at ``path`` by one in the store's layout, and return what it holds."""
     spark = rows.sparkSession
     Layout.by_device(shards).write(rows, path, "overwrite")
-    sharded_layout(spark, path, shards)
+    shard_count(spark, path, shards)
     return read_table(spark, path, rows.schema).drop("shard")
 
 
@@ -90,7 +93,7 @@ def read_store(spark: SparkSession, path: str, devices: Sequence[str] | None = N
     """
     rows = read_table(spark, path, f"{STORE_SCHEMA}, shard bigint")
     if devices is not None:
-        rows = rows.where(F.col("device").isin(list(devices)))
+        rows = rows.where(is_among("device", devices))
         record = Location(spark, f"{path}/{_SHARD_COUNT_FILE}")
         if devices and record.exists():
             shards = int(record.read_text())

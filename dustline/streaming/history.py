@@ -4,11 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dustline.functions.times import DAY, micros, time_extent, utc_date
+from dustline.functions.times import DAY, EPOCH, micros, time_extent, utc_date
 from dustline.operators.filters import covering_ranges, filter_ranges
 from dustline.operators.joins import lookup
 from dustline.session import cached
@@ -64,4 +63,5 @@ def _near(kept: PartitionedTable, arrived: DataFrame, reach: timedelta) -> DataF
     days = arrived.groupBy(utc_date("ts").alias("day")).agg(*time_extent())
     ranges = covering_ranges(days.drop("day").collect(), reach)
     numbers = {no for first, last in ranges for no in range(first // micros(DAY), last // micros(DAY) + 1)}
-    return filter_ranges(kept.read([str(np.datetime64(no, "D")) for no in sorted(numbers)]), ranges)
+    dates = [(EPOCH + number * DAY).date().isoformat() for number in sorted(numbers)]
+    return filter_ranges(kept.read_partitions(dates), ranges)

@@ -9,7 +9,7 @@ from dustline.operators.dedup import merge_keep_existing
 from dustline.plans import ingest, upkeep
 from dustline.schema import POINT_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from dustline.sources.partitioned import PartitionedTable
-from dustline.sources.store import import_readings, load_device, read_store
+from dustline.sources.store import import_readings, load_device, open_store, read_store
 from dustline.sources.tables import read_readings
 from tests.awkward_study import NODE_FILES, OUTDOOR_FILES, ROOM_FILES
 from tests.support import assert_rows, at, data_files, frame, rows_of, write_files, write_parquet
@@ -54,6 +54,17 @@ def test_outdoor_exports_replace_exactly_one_device(spark, tmp_path, store):
     assert_rows(levels(spark, store), [*rebuilt, STORED[1], STORED[3]])
 
 
+def test_rebuilding_rooms_touches_no_file_of_the_other_kinds(spark, tmp_path):
+    store = str(tmp_path / "store")
+    open_store(spark, store, shards=1)
+    kinds = {"node": NODE_EXPORT, "outdoor": OUTDOOR_FILES, "room": ROOM_FILES}
+    folders = [write_files(tmp_path / kind, files) for kind, files in kinds.items()]
+    ingest.consolidate(spark, store, *folders)
+    before = data_files(store)
+    ingest.ingest_room_exports(spark, folders[-1], store)
+    assert {file.parent.name for file in before & data_files(store)} == {"origin=node", "origin=outdoor"}
+
+
 def test_a_device_without_usable_records_keeps_its_rows(spark, tmp_path, store):
     folder = write_files(tmp_path / "in", {"room.csv": "timestamp(America/New_York),time_stamp\njunk,junk\n"})
     before = data_files(store)
