@@ -9,12 +9,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.sql import literal, quoted
+from dustline.functions.sql import quoted
 from dustline.sources.partitioned import write_table
-from dustline.sources.tables import read_table
+from dustline.sources.tables import read_table, small_table
 
 INTERCEPT = "(intercept)"
 
+_MODEL_SCHEMA = "term string, weight double"
+
 # Fewer digits than the order of Spark's additions can disturb, so a rerun saves the same model.
 _SAVED_DIGITS = 7
 
@@ -34,13 +36,11 @@ class LinearModel:
         return F.expr(" + ".join(terms) or "double(NULL)")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        pairs = ", ".join(f"{literal(name)}, '{weight}'" for name, weight in self.weights.items())
-        terms = f"explode(CAST(map({pairs}) AS map<string, double>)) AS (term, weight)"
-        write_table(spark.sql(f"SELECT {terms}"), path)
+        write_table(small_table(spark, list(self.weights.items()), _MODEL_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        return cls(dict(read_table(spark, path, "term string, weight double").collect()))
+        return cls(dict(read_table(spark, path, _MODEL_SCHEMA).collect()))
 
 
 def fit_least_squares(

@@ -18,8 +18,9 @@ from dustline.operators.exports import (
     union_sources,
     usable,
 )
-from dustline.operators.joins import lookup
+from dustline.operators.joins import counted_lookup
 from dustline.schema import DEFAULT_SITE, METRICS, Site
+from dustline.session import cut_lineage
 from dustline.sources.csv_folder import has_column
 from dustline.sources.responses import flatten_responses
 
@@ -182,9 +183,9 @@ def merge_conflicts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 def rebuild_impact(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """What each source's ``winning_records`` would lose, add and change by replacing a device."""
-    rebuilt = incoming.selectExpr("source", "device").distinct()
-    before = _prefixed(stored).join(lookup(rebuilt), "device").selectExpr("*", "1 AS was_stored")
-    after = incoming.selectExpr(*_SOURCE_KEY, *METRICS, "1 AS comes_in")
+    after = cut_lineage(incoming.selectExpr(*_SOURCE_KEY, *METRICS, "1 AS comes_in"))
+    rebuilt = counted_lookup(after.selectExpr("source", "device").distinct())
+    before = _prefixed(stored).join(rebuilt, "device").selectExpr("*", "1 AS was_stored")
     compared = before.join(after, _SOURCE_KEY, "full").withColumns(
         {
             "differs": disagree(*((f"stored_{metric}", metric) for metric in METRICS)),

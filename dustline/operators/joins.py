@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dustline.functions.times import time_extent
+from dustline.session import cut_lineage
 
 
 def lookup(aggregated: DataFrame) -> DataFrame:
@@ -17,6 +19,15 @@ def lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def counted_lookup(keys: DataFrame, broadcast_up_to: int = 200_000) -> DataFrame:
+    """``lookup`` for a list of keys that is counted at once.
+
+    Adaptive execution decides only after shuffling the other side too; a short list spares it that.
+    """
+    keys = cut_lineage(keys)
+    return F.broadcast(keys) if keys.count() <= broadcast_up_to else lookup(keys)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a side of a join that grows with the readings.
 

@@ -6,13 +6,12 @@ ends in ``.parquet``. Packing is how millions of small downloads are best kept o
 """
 
 import logging
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.session import estimated_bytes
 from dustline.sources.paths import Location, verbatim
-from dustline.sources.tables import read_table, small_table, stream_table
+from dustline.sources.tables import file_stream, read_table, small_table, stream_table
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +22,9 @@ _SMALLEST_SPLIT = 4 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 128 * 1024
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Spark reports file names percent-encoded, but leaves "+" alone, which url_decode reads as a space.
-_FILE_DETAILS = (
-    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-    "_metadata.file_modification_time AS landed_at",
-)
+# Spark reports paths percent-encoded, but leaves "+" alone, which url_decode reads as a space.
+_FILE_NAME = "url_decode(replace(substring_index({}, '/', -1), '+', '%2B')) AS file_name"
+_FILE_DETAILS = (_FILE_NAME.format("_metadata.file_path"), "_metadata.file_modification_time AS landed_at")
 
 
 def is_packed(folder: str) -> bool:
@@ -45,7 +42,7 @@ def read_files(
     if is_packed(folder):
         return spread_files(_unpacked(read_table(spark, folder, packed_schema)))
     _warn_of_hidden_files(spark, folder)
-    listing = spark.read.load(verbatim(folder), "binaryFile", recursiveFileLookup=True)
+    listing = read_table(spark, folder, _BINARY_SCHEMA, "binaryFile", recursiveFileLookup=True)
     scan = listing if max_bytes is None else listing.where(f"_metadata.file_size <= {max_bytes}")
     return _whole_files(scan, folder).unionByName(_empty_files(listing, folder))
 
@@ -70,11 +67,10 @@ def stream_files(
     packed_schema: str = FILE_SCHEMA,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The folder's files as they land. A file is taken in however old its time stamp is."""
+    """The folder's files as they land."""
     if is_packed(folder):
         return _unpacked(stream_table(spark, folder, packed_schema, files_per_batch))
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **options)
+    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     return _whole_files(reader.load(verbatim(folder), "binaryFile", _BINARY_SCHEMA), folder)
 
 
@@ -89,13 +85,9 @@ def _unpacked(table: DataFrame) -> DataFrame:
     return table.select(*table.columns[: len(FILE_COLUMNS)]).toDF(*FILE_COLUMNS)
 
 
-def _depth_of_files(spark: SparkSession, folder: str) -> int:
-    return len([part for part in Location(spark, folder).qualified().split("/") if part]) + 1
-
-
-def _top_level(scan: DataFrame, folder: str) -> DataFrame:
-    depth = _depth_of_files(scan.sparkSession, folder)
-    return scan.where(f"size(split(_metadata.file_path, '/+')) = {depth}")
+def _top_level(files: DataFrame, folder: str, path: str = "_metadata.file_path") -> DataFrame:
+    steps = [step for step in Location(files.sparkSession, folder).qualified().split("/") if step]
+    return files.where(f"size(split({path}, '/+')) = {len(steps) + 1}")
 
 
 def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
@@ -103,18 +95,12 @@ def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
     return _top_level(scan, folder).selectExpr(*_FILE_DETAILS, text)
 
 
-def _empty_files(listing: DataFrame, folder: str) -> DataFrame:
+def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
     """Files of no bytes, which Spark lists but does not scan. They have no time."""
-    spark = listing.sparkSession
-    depth = _depth_of_files(spark, folder)
-    paths = ([part for part in path.split("/") if part] for path in listing.inputFiles())
-    names = [(unquote(parts[-1]),) for parts in paths if len(parts) == depth]
-    scanned = _top_level(listing, folder).selectExpr(*_FILE_DETAILS)
-    return (
-        small_table(spark, names, "file_name string")
-        .join(scanned, "file_name", "left_anti")
-        .selectExpr("file_name", "timestamp(NULL) AS landed_at", "'' AS content")
-    )
+    paths = small_table(scan.sparkSession, list(zip(scan.inputFiles())), "path string")
+    listed = _top_level(paths, folder, "path").selectExpr(_FILE_NAME.format("path"))
+    unscanned = listed.join(_top_level(scan, folder).selectExpr(*_FILE_DETAILS), "file_name", "left_anti")
+    return unscanned.selectExpr("file_name", "timestamp(NULL) AS landed_at", "'' AS content")
 
 
 def _warn_of_hidden_files(spark: SparkSession, folder: str) -> None:

@@ -14,8 +14,7 @@ from dustline.functions.sql import is_among
 from dustline.functions.times import time_extent, utc_date
 from dustline.operators.dedup import missing_rows
 from dustline.operators.filters import covering_ranges, filter_ranges
-from dustline.operators.joins import lookup
-from dustline.session import overridden
+from dustline.session import cached, overridden
 from dustline.sources.paths import Location
 from dustline.sources.tables import no_rows, read_table
 
@@ -161,13 +160,15 @@ class PartitionedTable:
         if self.is_new():
             self.append(rows)
             return
-        rows, affected = rows.selectExpr(*self.columns), scope
-        if self.layout.split_by:
-            affected = self.read_around(scope).join(lookup(scope), scope.columns, "left_semi").unionByName(rows)
-        folders = self._folders_of(affected)
-        if folders:
-            kept = self._read_folders(folders).join(lookup(scope), scope.columns, "left_anti")
-            self._rewrite(folders, kept.unionByName(rows))
+        rows = rows.selectExpr(*self.columns)
+        # Once the scope is cached Spark knows its true size, and broadcasts it only if that is small.
+        with cached(scope):
+            affected = scope
+            if self.layout.split_by:
+                affected = self.read_around(scope).join(scope, scope.columns, "left_semi").unionByName(rows)
+            if folders := self._folders_of(affected):
+                kept = self._read_folders(folders).join(scope, scope.columns, "left_anti")
+                self._rewrite(folders, kept.unionByName(rows))
 
     def compact(self, max_small_files: int = 8) -> None:
         """Rewrite the folders in which appends have piled up more small files than that."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from dustline.functions.numbers import finite
@@ -38,10 +39,10 @@ def read_table(
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows as a table whose size the optimizer knows."""
+    """A few rows, such as a model's parameters, as a table of one partition."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -56,6 +57,12 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_table(spark, path, schema).selectExpr(*StructType.fromDDL(schema).names)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes in every new file, however old its time stamp."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -65,8 +72,7 @@ def stream_table(
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(pattern)
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:

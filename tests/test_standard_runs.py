@@ -1,10 +1,12 @@
 """Every standard run against the SQL that states its result."""
 
+import math
+
 import pytest
 
 from dustline.cli import STANDARD_RUNS
 from dustline.queries import analysis_sql, consolidation_sql, extracts_sql, live_sql, quality_sql, reports_sql
-from tests.support import assert_matches_sql, generated, write_study
+from tests.support import assert_matches_sql, generated, rows_of, write_study
 
 SQL = {
     name: getattr(module, name.upper())
@@ -25,6 +27,12 @@ def test_matches_sql_on_awkward_data(strained, awkward, name):
     assert_matches_sql(STANDARD_RUNS[name](strained, awkward), awkward, SQL[name])
 
 
+@pytest.mark.parametrize("name", [name for name in STANDARD_RUNS if name not in SQL])
+def test_the_other_runs_give_finite_numbers_on_awkward_data(strained, awkward, name):
+    rows = rows_of(STANDARD_RUNS[name](strained, awkward))
+    assert rows and all(math.isfinite(cell) for row in rows for cell in row if isinstance(cell, float))
+
+
 @pytest.mark.parametrize("name", STANDARD_RUNS)
 def test_no_input_gives_no_rows(spark, tmp_path, name):
     assert STANDARD_RUNS[name](spark, write_study(tmp_path)).collect() == []
