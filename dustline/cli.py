@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from dustline.schema import DEFAULT_SITE, FIELDS, Site
 from dustline.session import build_session
 from dustline.sources.partitioned import write_table
 from dustline.sources.store import import_readings, open_store, read_store
-from dustline.sources.tables import stream_points
+from dustline.sources.tables import stream_points, stream_readings
 from dustline.streaming import ingest as watch
 from dustline.streaming import live
 
@@ -39,6 +40,7 @@ _LIVE_TABLES = {
     "status": live.keep_device_status,
     "alerts": live.keep_pm25_alerts,
     "sessions": live.keep_reporting_sessions,
+    "daily-report": live.keep_daily_report,
 }
 _ROWS_SHOWN = 50
 
@@ -151,8 +153,16 @@ def _watch_rooms(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch_points(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from a folder in which Parquet files of points land."""
-    points = stream_points(spark, options.points)
-    _LIVE_TABLES[options.table](points, options.output, options.state, options.every).awaitTermination()
+    job = _LIVE_TABLES[options.table]
+    if job is live.keep_daily_report:
+        job = partial(job, site=options.site)
+    job(stream_points(spark, options.points), options.output, options.state, options.every).awaitTermination()
+
+
+def _watch_indoor_outdoor(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep hourly indoor and outdoor PM2.5 current from a folder of points and one of outdoor readings."""
+    feeds = stream_points(spark, options.points), stream_readings(spark, options.outdoor)
+    live.keep_indoor_outdoor(*feeds, options.output, options.state, options.every, options.site).awaitTermination()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -234,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     watching_points.add_argument("--table", choices=_LIVE_TABLES, default="readings")
     for watching in (
         watching_points,
+        add("watch-indoor-outdoor", _watch_indoor_outdoor, "points", "outdoor", "output", "state"),
         add("watch-responses", _watch_responses, "folder", "store", "state"),
         add("watch-rooms", _watch_rooms, "folder", "store", "state"),
     ):

@@ -57,7 +57,7 @@ class SourceModel:
         return small_table(spark, rows, _SIGNATURE_SCHEMA)
 
     def contributions(self) -> Column:
-        """The PM2.5 that each source accounts for in an hour, judged by the species it has."""
+        """The PM2.5 that each source accounts for in an hour, going by the species it has."""
         scale, signatures = self.scale, self.signatures / self.scale
 
         @F.pandas_udf("array<double>")

@@ -54,7 +54,7 @@ def answer_report_requests(
         "request_id",
         f"{status} AS status",
         "IF(status = 'ok', readings, NULL) AS readings",
-        *(f"IF(metric = {literal(SUMMARY)}, {name}, NULL) AS {name}" for name in statistics),
+        *(f"IF(status = 'ok' AND metric = {literal(SUMMARY)}, {name}, NULL) AS {name}" for name in statistics),
     )
 
 

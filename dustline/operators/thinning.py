@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, starmap
 from operator import itemgetter
 
 import pyarrow as pa
@@ -48,7 +48,8 @@ def compress_series(readings: DataFrame, max_error: float = 2.0) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
+        rows = chain.from_iterable(starmap(zip, columns))
         segments = (
             (device, *segment)
             for (_, device), day in groupby(rows, key=itemgetter(0, 1))

@@ -27,8 +27,8 @@ def _differ(a: str, b: str) -> str:
     return f"(({a} IS NULL) <> ({b} IS NULL) OR abs({a} - {b}) > 0.000001)"
 
 
-_JUDGED = f"""{EXPORTS},
-    judged AS (
+_FATES = f"""{EXPORTS},
+    fates AS (
         SELECT source, exports.file_name, exports.record_no, device, ts,
             winners.file_name AS kept_file, winners.record_no AS kept_record_no,
             CASE WHEN exports.outcome = 'invalid' THEN 'bad_time'
@@ -40,12 +40,12 @@ _JUDGED = f"""{EXPORTS},
         FROM exports LEFT JOIN winners USING (source, device, ts))"""
 
 QUARANTINE_EXPORT_RECORDS = f"""
-    WITH {_JUDGED}
+    WITH {_FATES}
     SELECT source, file_name, record_no, reason, kept_file, kept_record_no
-    FROM judged WHERE reason <> 'kept'"""
+    FROM fates WHERE reason <> 'kept'"""
 
 AUDIT_EXPORT_FILES = f"""
-    WITH {_JUDGED},
+    WITH {_FATES},
     names AS (SELECT source, file_name, list(column_name) AS header FROM headers GROUP BY ALL)
     SELECT source, file_name,
         CASE WHEN NOT ends_with(file_name, '.csv') THEN 'ignored'
@@ -59,7 +59,7 @@ AUDIT_EXPORT_FILES = f"""
         count(*) FILTER (reason = 'kept') AS kept,
         count(DISTINCT device) FILTER (reason = 'kept') AS devices,
         min(ts) FILTER (reason = 'kept') AS first_ts, max(ts) FILTER (reason = 'kept') AS last_ts
-    FROM files LEFT JOIN names USING (source, file_name) LEFT JOIN judged USING (source, file_name)
+    FROM files LEFT JOIN names USING (source, file_name) LEFT JOIN fates USING (source, file_name)
     GROUP BY source, file_name, header"""
 
 PROFILE_EXPORT_COLUMNS = f"""

@@ -110,7 +110,8 @@ _REQUESTS = f"""{_ENRICHED},
 ANSWER_REPORT_REQUESTS = f"""
     WITH {_REQUESTS},
     sizes AS (SELECT request_id, count(*) AS size FROM selected GROUP BY ALL),
-    summaries AS ({summary("(SELECT * FROM selected WHERE metric = 'summary')", "request_id")})
+    asked AS (SELECT * FROM checked WHERE status = 'ok' AND metric = 'summary'),
+    summaries AS ({summary("selected SEMI JOIN asked USING (request_id)", "request_id")})
     SELECT request_id, status, CASE WHEN status = 'ok' THEN size END AS readings,
         summaries.* EXCLUDE (request_id, readings)
     FROM checked LEFT JOIN sizes USING (request_id) LEFT JOIN summaries USING (request_id)"""

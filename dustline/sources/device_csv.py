@@ -33,7 +33,7 @@ def write_device_csv(readings: DataFrame, folder: str, site: Site = DEFAULT_SITE
     lines = sort_by_time(readings).withColumn("time", format_local_time("ts", site.zone))
     writer = lines.selectExpr("device", "time", *cells).write.partitionBy("device")
     writer.options(
-        **STANDARD_CSV, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="dynamic"
+        **STANDARD_CSV, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="DYNAMIC"
     ).csv(folder, mode="overwrite")
 
 

@@ -50,7 +50,7 @@ def write_flat_csv(
         **_UTC_TIMES,
         nullValue=_NULL_TEXT,
         maxRecordsPerFile=ROWS_PER_FILE,
-        partitionOverwriteMode="dynamic" if keep_others else "static",
+        partitionOverwriteMode="DYNAMIC" if keep_others else "STATIC",
     ).csv(folder)
 
 

@@ -14,6 +14,7 @@ from dustline.functions.sql import is_among
 from dustline.functions.times import time_extent, utc_date
 from dustline.operators.dedup import missing_rows
 from dustline.operators.filters import covering_ranges, filter_ranges
+from dustline.operators.joins import never_broadcast
 from dustline.session import cached, overridden
 from dustline.sources.paths import Location
 from dustline.sources.tables import no_rows, read_table
@@ -89,7 +90,7 @@ class Layout:
         arranged = rows.withColumn(self.column, self.value).hint("rebalance", *self.levels)
         writer = _writer(arranged.sortWithinPartitions(*self.levels, *self.order), mode).partitionBy(*self.levels)
         with overridden(rows.sparkSession, _WRITE_SETTINGS):
-            writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
+            writer.option("partitionOverwriteMode", "DYNAMIC" if keep_others else "STATIC").parquet(path)
 
 
 class PartitionedTable:
@@ -148,6 +149,21 @@ class PartitionedTable:
             rows = missing_rows(rows, stored, key)
         self.append(rows)
 
+    def keep_lowest(self, rows: DataFrame, key: Sequence[str], rank: str) -> None:
+        """Add the rows whose key is new, and those with a lower ``rank`` (SQL) than the row that has it.
+
+        The key must include ``ts``. Unless a stored row is beaten, this only appends.
+        """
+        if self.is_new():
+            self.append(rows)
+            return
+        rivals = never_broadcast(self.read_rivals(rows).selectExpr(*key, f"{rank} AS rival"))
+        with cached(rows.join(rivals, list(key), "left").where(f"rival IS NULL OR {rank} < rival")) as winners:
+            if winners.where("rival IS NOT NULL").isEmpty():
+                self.append(winners)
+            else:
+                self.upsert(winners, key)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in the place of all rows that share a value of ``key`` with one of them."""
         self.replace(rows.select(*key).distinct(), rows)
@@ -194,13 +210,12 @@ class PartitionedTable:
     def _rewrite(self, folders: Sequence[str], rows: DataFrame) -> None:
         """Spark swaps folders one by one, so their new contents are staged in full beforehand."""
         staged = f"{self.path}/{_STAGED}{uuid.uuid4().hex}"
-        write_table(rows, f"{staged}/rows")
-        ready = Location(self.spark, f"{staged}/{_READY}")
-        ready.create_text(json.dumps(folders))
-        self._publish(staged, folders)
-        # The marker goes first, so that a half-removed copy can never be published again.
-        ready.remove()
-        Location(self.spark, staged).remove()
+        with Location(self.spark, staged).temporary():
+            write_table(rows, f"{staged}/rows")
+            # The marker comes last and goes first, so that only a whole copy is ever published.
+            with Location(self.spark, f"{staged}/{_READY}").temporary() as ready:
+                ready.create_text(json.dumps(folders))
+                self._publish(staged, folders)
 
     def _publish(self, staged: str, folders: Sequence[str]) -> None:
         rows = read_table(self.spark, f"{staged}/rows", self.schema)

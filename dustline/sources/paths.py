@@ -1,7 +1,8 @@
 """Small operations on any file system that Spark can write to."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,8 +66,12 @@ class Location:
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self.qualified()}")
 
-    def remove(self) -> None:
-        """Remove a staging file or folder that the running job has created itself."""
+    @contextmanager
+    def temporary(self) -> Iterator["Location"]:
+        """Claim this path, which must not exist yet, and remove it once the block has succeeded."""
+        if self.exists():
+            raise FileExistsError(self.qualified())
+        yield self
         self._files.delete(self._path, True)
 
     def _matches(self, pattern: str) -> Sequence:

@@ -33,8 +33,8 @@ _MISSING = [None, math.nan, math.inf, -math.inf]
 _LANDED = at("2024-11-11T00:00")
 
 
-def write_awkward_study(folder: Path) -> str:
-    chance = random.Random(7)
+def write_awkward_study(folder: Path, seed: int = 7) -> str:
+    chance = random.Random(seed)
     return write_study(
         folder,
         stored_readings=_readings(chance),
@@ -108,6 +108,7 @@ def _report_requests(chance: random.Random) -> list[tuple]:
     bad_days = [None, "", "2024-02-30", "2024-3-06", " 2024-03-06", "2024-03-06\n", "2024-03-06T00:00"]
     metrics = ["summary"] * 4 + ["pm.2.5", "pm.10", "tempF", "rh", "aqi", "heat_index", "RH", "pm_2_5", None]
     rows = [("lone", "2024-10-07", "2024-10-07", "summary"), ("no dust", "2024-10-06", "2024-10-07", "rh")] * 2
+    rows += [("", "2024-01-01", "2025-01-01", metric) for metric in ("summary", "rh")]
     for _ in range(150):
         dates = sorted(chance.choices(days, k=2), reverse=chance.random() < 0.1)
         if chance.random() < 0.2:

@@ -20,6 +20,31 @@ def test_from_points_to_a_report(spark, tmp_path, capsys):
     assert not spark.read.parquet(f"{tmp_path}/hours").where("indoor_mean > 3").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "commands",
+    [
+        ["extract-requests {points} {data}/extract_requests.parquet {out}"],
+        ["extract-history {points} {out}"],
+        ["flatten {data}/query_responses.parquet {out}"],
+        ["correct {data}/node_export_files.parquet {out}", "compact {out}"],
+        ["import-devices {data}/legacy_device_files.parquet {work}", "export-devices {work} {out}"],
+        ["import-table {readings} {work}", "report {work} 2024-03-01 2024-12-01 --view daily --save {out}"],
+        ["watch-points {points} {out} {work} --table daily-report --zone Asia/Tokyo"],
+        ["watch-indoor-outdoor {points} {readings} {out} {work}"],
+        ["watch-responses {data}/query_responses.parquet {out} {work}"],
+        ["watch-rooms {data}/room_export_files.parquet {out} {work}"],
+        ["run peak_hour {data} --save {out}"],
+    ],
+    ids=lambda commands: commands[0].split()[0],
+)
+def test_commands_write_their_output(spark, tmp_path, commands):
+    data = generated("sf0.001")
+    inputs = {"points": f"{data}/sensor_points.parquet", "readings": f"{data}/stored_readings.parquet"}
+    for command in commands:
+        main(command.format(data=data, out=tmp_path / "out", work=tmp_path / "work", **inputs).split(), spark)
+    assert data_files(tmp_path / "out")
+
+
 def test_labeled_aggregates_and_fill(spark, tmp_path):
     options = "--range 2024-10-07T00:00Z 2024-10-08T00:00Z --select rh peak=max(pm_2_5) --tags --every 6h --fill 0"
     main(["extract", f"{generated('sf0.001')}/sensor_points.parquet", str(tmp_path), *options.split()], spark)

@@ -1,4 +1,4 @@
-"""Reading real folders, and round trips through each written format."""
+"""Reading real folders, and reading back each written format."""
 
 import logging
 from datetime import timedelta
@@ -64,7 +64,7 @@ def test_text_that_is_not_utf8_does_not_stop_a_folder(spark, tmp_path):
     assert_rows(cells, [("temp(\N{REPLACEMENT CHARACTER}F)", "1"), ("rh", "2")])
 
 
-def test_answers_are_judged_whole(spark, tmp_path, awkward):
+def test_only_whole_answers_count(spark, tmp_path, awkward):
     responses = read_responses(spark, write_files(tmp_path, RESPONSES))
     statuses = dict.fromkeys(RESPONSES, "malformed")
     statuses.update(dict.fromkeys(["a.json", "b.json", "c.json"], "ok"))
