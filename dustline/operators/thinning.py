@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dustline.functions.sql import exprs
 from dustline.functions.times import DAY, HOUR, bucket_number, bucket_start, micros
 from dustline.operators.filters import pm25_values, to_instant
-from dustline.schema import METRICS
+from dustline.schema import METRICS, POOLED_TYPE
 
 _SEGMENT_SCHEMA = "device string, first_ts bigint, last_ts bigint, readings bigint, pm_level double"
 _SEGMENT_COLUMNS = [field.split()[0] for field in _SEGMENT_SCHEMA.split(", ")]
@@ -69,41 +69,37 @@ def compress_series(readings: DataFrame, max_error: float = 2.0) -> DataFrame:
 
 
 def roll_up_old_readings(readings: DataFrame, cutoff: str | datetime) -> DataFrame:
-    """Replace readings before the cutoff by hourly means, and keep later ones as they are.
+    """Replace a store's readings before the cutoff by hourly means, and keep later ones as they are.
 
-    Every mean carries its count, so the result can be rolled up again with a later cutoff.
+    An hourly row has the origin ``hourly``. Its counts are in ``pooled``, so it can be rolled up again.
     """
     limit = micros(to_instant(cutoff))
     if limit % micros(HOUR):
         raise ValueError(f"the cutoff must be on a full UTC hour, not {cutoff}")
-    if "grain" not in readings.columns:
-        readings = readings.selectExpr(
-            "*",
-            "'raw' AS grain",
-            "1L AS readings",
-            *(f"bigint(isnotnull({name})) AS {name}_count" for name in METRICS),
-            "pm_2_5 AS pm_2_5_max",
-        )
     # A lone mean is passed on as it is, so that repeating the roll-up cannot change its last bit.
-    pooled = (
-        f"IF(count({m}) = 1, max({m}), try_divide(sum({m} * {m}_count), sum({m}_count))) AS {m}"
-        for m in METRICS
+    hour_means = (
+        f"IF(count({m}) = 1, max({m}), try_divide(sum({m} * {m}_count), sum({m}_count))) AS {m}" for m in METRICS
     )
+    counts = ", ".join(f"sum({name}_count)" for name in METRICS)
+    pooled = f"CAST(struct(sum(readings), {counts}, max(pm_2_5_max)) AS {POOLED_TYPE}) AS pooled"
     is_old = F.expr(f"ts < timestamp_micros({limit})")
     hours = (
-        readings.where(is_old)
+        with_counts(readings.where(is_old))
         .groupBy("device", bucket_start("ts", HOUR).alias("ts"))
-        .agg(
-            *exprs(
-                "'hour' AS grain",
-                "sum(readings) AS readings",
-                *(f"sum({name}_count) AS {name}_count" for name in METRICS),
-                *pooled,
-                "max(pm_2_5_max) AS pm_2_5_max",
-            )
-        )
+        .agg(*exprs(*hour_means, pooled, "'hourly' AS origin"))
+    )
+    return readings.where(~is_old).unionByName(hours, allowMissingColumns=True)
+
+
+def with_counts(readings: DataFrame) -> DataFrame:
+    """Add to a store's rows their ``grain``, and the counts and highest PM2.5 of what they stand for."""
+    return readings.selectExpr(
+        "*",
+        "IF(pooled IS NULL, 'raw', 'hour') AS grain",
+        "coalesce(pooled.readings, 1) AS readings",
+        *(f"coalesce(pooled.{name}_count, int(isnotnull({name}))) AS {name}_count" for name in METRICS),
+        "coalesce(pooled.pm_2_5_max, pm_2_5) AS pm_2_5_max",
     )
-    return hours.unionByName(readings.where(~is_old), allowMissingColumns=True)
 
 
 def _flat_segments(

@@ -105,7 +105,7 @@ def extract_history_by_day(
     for start in range(0, len(pending), dates_per_step):
         dates = pending[start : start + dates_per_step]
         rows = bucket_mean(_on_dates(points, dates), tags=("export_date", "device"))
-        exports = _write_exports(rows, output, "export_date", keep_others=True)
+        exports = _write_exports(rows, output, "export_date", keep_others=True).where(_is_one_of(dates))
         entries = sizes.where(_is_one_of(dates)).join(exports, "export_date", "left")
         write_table(entries, manifest, "append")
         log.info("exported %d dates, up to %s", len(dates), dates[-1])

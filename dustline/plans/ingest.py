@@ -23,7 +23,7 @@ from dustline.session import cached, cut_lineage
 from dustline.sources.csv_folder import read_csv_files
 from dustline.sources.device_csv import read_legacy_files
 from dustline.sources.partitioned import PartitionedTable, write_table
-from dustline.sources.store import as_store_rows, open_store, shards_for, write_by_device
+from dustline.sources.store import IMPORTED, as_store_rows, open_store, shards_for, write_store
 
 log = logging.getLogger(__name__)
 
@@ -125,9 +125,12 @@ def upsert_corrections(spark: SparkSession, folder: str, store_path: str) -> Ing
 def load_legacy_files(
     spark: SparkSession, folder: str, output: str, devices: Sequence[str] | None = None
 ) -> DataFrame:
-    """Write a folder of ``<device>.csv`` files as one table that reports can read, and return it."""
-    rows = read_legacy_files(spark, folder, devices)
-    return write_by_device(rows, output, shards_for(spark, folder))
+    """Write a folder of ``<device>.csv`` files as one table that reports can read, and return it.
+
+    The table is laid out like a store, but keeps repeated records.
+    """
+    rows = as_store_rows(read_legacy_files(spark, folder, devices), origin=LEGACY)
+    return write_store(rows, output, shards_for(spark, folder))
 
 
 def migrate_legacy_files(spark: SparkSession, folder: str, store_path: str) -> None:
@@ -145,5 +148,7 @@ def _without_shadowed_outdoor(rows: DataFrame, site: Site) -> DataFrame:
 
 
 def _written_by(store: PartitionedTable, run_id: str) -> DataFrame:
-    written = store.read().where(f"run_id = {literal(run_id)}").groupBy("device", "origin")
-    return written.agg(*exprs("count(*) AS readings", "min(ts) AS first_ts", "max(ts) AS last_ts"))
+    written = store.read().where(f"origin != {literal(IMPORTED)} AND run_id = {literal(run_id)}")
+    return written.groupBy("device", "origin").agg(
+        *exprs("count(*) AS readings", "min(ts) AS first_ts", "max(ts) AS last_ts")
+    )

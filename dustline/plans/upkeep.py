@@ -18,8 +18,8 @@ from dustline.session import cut_lineage
 from dustline.sources.device_csv import write_device_csv
 from dustline.sources.partitioned import Layout, PartitionedTable, write_table
 from dustline.sources.paths import Location
-from dustline.sources.store import as_store_rows, open_store, read_store, shards_for, write_by_device
-from dustline.sources.tables import read_measurement, read_points
+from dustline.sources.store import as_store_rows, open_store, read_store, shards_for, write_store
+from dustline.sources.tables import read_points
 
 DAILY_SCHEMA = (
     "device string, local_date date, readings bigint, "
@@ -75,14 +75,15 @@ def refresh_daily_averages(
 
 
 def roll_up_store(spark: SparkSession, source: str, target: str, cutoff: str | datetime) -> DataFrame:
-    """Write a store, or an earlier result, to ``target`` with old readings thinned to hours.
+    """Write a store to ``target`` with its old readings thinned to hours, and return the new store.
 
-    The source is left as it is; switch over to the target once it has been checked.
+    The source is left as it is; switch over to the target once it has been checked. Reports count an
+    hourly mean as one reading, and an old export that is merged again adds its readings a second time.
     """
     if Location(spark, source).qualified() == Location(spark, target).qualified():
         raise ValueError("the thinned store must be written beside its source, not over it")
-    thinned = roll_up_old_readings(read_measurement(spark, source), cutoff)
-    return write_by_device(thinned, target, shards_for(spark, source))
+    thinned = roll_up_old_readings(read_store(spark, source), cutoff)
+    return write_store(thinned, target, shards_for(spark, source))
 
 
 def export_device_files(

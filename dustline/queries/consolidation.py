@@ -6,6 +6,7 @@ from dustline.functions.sql import literal
 from dustline.functions.times import local_time
 from dustline.operators import exports
 from dustline.operators.exports import NODE, OUTDOOR, ROOM
+from dustline.operators.thinning import with_counts
 from dustline.plans import ingest, upkeep
 from dustline.queries.study import Study
 from dustline.schema import DEFAULT_SITE, METRICS, READING_COLUMNS
@@ -126,4 +127,4 @@ def roll_up_old_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store with the spring and summer campaigns thinned to hourly means."""
     study = Study(spark, data_dir)
     thinned = upkeep.roll_up_store(spark, study.readings_path, study.output("thinned"), ROLL_UP_CUTOFF)
-    return thinned.select("device", "ts", "grain", "readings", "pm_2_5_count", *METRICS, "pm_2_5_max")
+    return with_counts(thinned).select("device", "ts", "grain", "readings", "pm_2_5_count", *METRICS, "pm_2_5_max")

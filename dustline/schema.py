@@ -39,6 +39,11 @@ POINT_SCHEMA = (
 )
 READING_SCHEMA = "device string, ts timestamp, " + ", ".join(f"{name} double" for name in METRICS)
 
+# What is known of the readings behind an hourly mean that has replaced them.
+POOLED_TYPE = "struct<readings: bigint, {}, pm_2_5_max: double>".format(
+    ", ".join(f"{name}_count: bigint" for name in METRICS)
+)
+
 
 @dataclass(frozen=True)
 class Site:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.numbers import parse_number
 from dustline.functions.sql import is_among, literal
-from dustline.schema import METRICS, READING_COLUMNS, READING_SCHEMA
+from dustline.schema import METRICS, POOLED_TYPE, READING_COLUMNS, READING_KEY, READING_SCHEMA
 from dustline.sources.partitioned import Layout, PartitionedTable
 from dustline.sources.paths import Location
 from dustline.sources.tables import read_readings, read_table, with_finite
@@ -25,7 +25,7 @@ BYTES_PER_SHARD = 256 * 1024 * 1024
 MAX_DEFAULT_SHARDS = 65_536
 
 # Beside the metrics: the record's other cells by name, the kind of input and the record that the
-# row came from, and the batch run that wrote it.
+# row came from, the batch run that wrote it, and the counts of a row that is an hourly mean.
 _DETAILS = {
     "extras": "map<string, string>",
     "origin": "string",
@@ -33,6 +33,7 @@ _DETAILS = {
     "landed_at": "timestamp",
     "record_no": "int",
     "run_id": "string",
+    "pooled": POOLED_TYPE,
 }
 STORE_SCHEMA = ", ".join([READING_SCHEMA, *(f"{name} {kind}" for name, kind in _DETAILS.items())])
 IMPORTED = "stored"
@@ -57,8 +58,7 @@ def shard_count(spark: SparkSession, path: str, if_new: int | None = None) -> in
 
 def open_store(spark: SparkSession, path: str, shards: int | None = None) -> PartitionedTable:
     """Open the store for writing, creating it with ``shards`` shards if it does not exist."""
-    layout = Layout.by_device(shard_count(spark, path, shards), split_by=["origin"])
-    return PartitionedTable(spark, path, STORE_SCHEMA, layout)
+    return PartitionedTable(spark, path, STORE_SCHEMA, _store_layout(shard_count(spark, path, shards)))
 
 
 def as_store_rows(readings: DataFrame, **constants: str) -> DataFrame:
@@ -75,21 +75,21 @@ def import_readings(spark: SparkSession, table: str, path: str, shards: int | No
     """Add a Parquet table with one reading per device and instant to the store."""
     store = open_store(spark, path, shards or shards_for(spark, table))
     rows = as_store_rows(read_readings(spark, table), origin=IMPORTED)
-    store.insert_missing(rows, ("device", "ts"))
+    store.insert_missing(rows, READING_KEY)
 
 
-def write_by_device(rows: DataFrame, path: str, shards: int) -> DataFrame:
-    """Replace the table at ``path`` by one in the store's layout, and return what it holds."""
-    spark = rows.sparkSession
-    Layout.by_device(shards).write(rows, path, "overwrite")
+def write_store(readings: DataFrame, path: str, shards: int) -> DataFrame:
+    """Replace the whole store at ``path`` by readings that have an ``origin``, and return what it holds."""
+    spark = readings.sparkSession
+    _store_layout(shards).write(as_store_rows(readings), path, "overwrite")
     shard_count(spark, path, shards)
-    return read_table(spark, path, rows.schema).drop("shard")
+    return read_store(spark, path)
 
 
 def read_store(spark: SparkSession, path: str, devices: Sequence[str] | None = None) -> DataFrame:
     """All columns of the store, for all devices or the given ones. Unknown ids give no rows.
 
-    A plain table of readings is read the same way; its details are null.
+    A plain table of readings is read the same way; its rows count as imported.
     """
     rows = read_table(spark, path, f"{STORE_SCHEMA}, shard bigint")
     if devices is not None:
@@ -99,7 +99,7 @@ def read_store(spark: SparkSession, path: str, devices: Sequence[str] | None = N
             shards = int(record.read_text())
             homes = [Layout.shard_of(literal(device), shards) for device in devices]
             rows = rows.where(F.col("shard").isin(homes))
-    return with_finite(rows.drop("shard"), METRICS)
+    return with_finite(rows.drop("shard").fillna(IMPORTED, ["origin"]), METRICS)
 
 
 def load_device(spark: SparkSession, path: str, device: str) -> DataFrame:
@@ -112,3 +112,7 @@ def with_extra_numbers(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns(
         {column: parse_number(f"extras[{literal(name)}]") for column, name in columns.items()}
     )
+
+
+def _store_layout(shards: int) -> Layout:
+    return Layout.by_device(shards, split_by=["origin"])

@@ -6,6 +6,7 @@ import pytest
 
 from dustline import Site
 from dustline.operators.dedup import merge_keep_existing
+from dustline.operators.thinning import with_counts
 from dustline.plans import ingest, upkeep
 from dustline.schema import POINT_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from dustline.sources.partitioned import PartitionedTable
@@ -144,7 +145,7 @@ def test_daily_means_catch_up_once(spark, tmp_path, store, already_merged):
 
 def test_rolling_up_again_changes_nothing_and_can_go_further(spark, tmp_path, awkward):
     def roll(source, name, cutoff):
-        return upkeep.roll_up_store(spark, source, str(tmp_path / name), cutoff)
+        return with_counts(upkeep.roll_up_store(spark, source, str(tmp_path / name), cutoff)).drop("pooled")
 
     readings, once = f"{awkward}/stored_readings.parquet", str(tmp_path / "once")
     assert rows_of(roll(readings, "once", "2024-07-01 00:00")) == rows_of(roll(once, "twice", "2024-07-01 00:00"))
@@ -155,6 +156,15 @@ def test_rolling_up_again_changes_nothing_and_can_go_further(spark, tmp_path, aw
         roll(once, "once", "2024-07-01 00:00")
 
 
+def test_a_thinned_store_goes_on_taking_exports(spark, tmp_path, store):
+    thinned, again = str(tmp_path / "thinned"), str(tmp_path / "again")
+    upkeep.roll_up_store(spark, store, thinned, "2024-11-01 00:00")
+    late = write_files(tmp_path / "late", {"a.csv": "device,time,pm.2.5\nd1,2024-10-07 12:30,5\n"})
+    ingest.consolidate(spark, thinned, late, write_files(tmp_path / "outdoor", OUTDOOR_FILES))
+    hours = with_counts(upkeep.roll_up_store(spark, thinned, again, "2024-11-01 00:00")).where("device = 'd1'")
+    assert_rows(hours.select("ts", "readings", "pm_2_5", "pm_2_5_max"), [(NOON, 2, 3.0, 5.0)])
+
+
 def test_validation_puts_each_point_in_one_table(spark, tmp_path):
     good = {"point_id": 1, "device": "a", "rh": 100.0, "pm_1_0": 9.0}
     bad = {"point_id": 2, "device": "", "rh": 100.5}
