@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.sql import evaluated_once, exprs
 from dustline.operators.dedup import distinct_points
-from dustline.operators.joins import lookup
+from dustline.operators.joins import counted_lookup
 
 SCORED_FIELDS = ("pm_2_5", "temp_c", "rh", "v_bat")
 
@@ -27,7 +27,7 @@ def score_point_anomalies(
     """
     complete = points.where(" AND ".join(f"{name} IS NOT NULL" for name in ("device", *fields)))
     complete = distinct_points(complete, "device", "ts", *fields)
-    scored = complete.join(lookup(_device_models(complete, fields)), "device")
+    scored = complete.join(counted_lookup(_device_models(complete, fields)), "device")
     # Forward substitution turns the standard scores into independent ones.
     whitened = (
         f"(({name} - mean_{i}) / spread_{i}"

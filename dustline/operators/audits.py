@@ -18,7 +18,7 @@ from dustline.operators.exports import (
     union_sources,
     usable,
 )
-from dustline.operators.joins import counted_lookup
+from dustline.operators.joins import counted_lookup, never_broadcast
 from dustline.schema import DEFAULT_SITE, METRICS, Site
 from dustline.session import cut_lineage
 from dustline.sources.csv_folder import has_column
@@ -171,7 +171,7 @@ def merge_conflicts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per shared device, instant and ``metric`` on which the two sides disagree."""
     pairs = ", ".join(f"{literal(metric)}, stored_{metric}, {metric}" for metric in METRICS)
     return (
-        incoming.join(_prefixed(stored), ["device", "ts"])
+        incoming.join(never_broadcast(_prefixed(stored)), ["device", "ts"])
         .selectExpr(
             "device",
             "ts",

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dustline.functions.times import time_extent
 from dustline.session import cut_lineage
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare the aggregated side of a join whose other side may have hot keys.
@@ -19,13 +21,13 @@ def lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
-def counted_lookup(keys: DataFrame, broadcast_up_to: int = 200_000) -> DataFrame:
-    """``lookup`` for a list of keys that is counted at once.
+def counted_lookup(aggregated: DataFrame) -> DataFrame:
+    """``lookup`` for a side that is computed and counted at once, and broadcast only if it is short.
 
-    Adaptive execution decides only after shuffling the other side too; a short list spares it that.
+    Adaptive execution decides only after shuffling the other side too; this spares it that.
     """
-    keys = cut_lineage(keys)
-    return F.broadcast(keys) if keys.count() <= broadcast_up_to else lookup(keys)
+    aggregated = cut_lineage(aggregated)
+    return F.broadcast(aggregated) if aggregated.count() <= MAX_BROADCAST_ROWS else lookup(aggregated)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

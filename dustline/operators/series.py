@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.sql import exprs
 from dustline.functions.times import DAY, MILLISECOND, MINUTE, bucket_number, micros
+from dustline.operators.joins import never_broadcast
 from dustline.session import cut_lineage, estimated_bytes
 
 SLICE_ROWS_SETTING = "spark.dustline.sliceRows"
@@ -140,7 +141,7 @@ class Series:
                 *exprs(*(f"{fn}({of}) AS {name}" for name, (fn, of) in totals.items()))
             )
             others = (f"{fn}({n}) {outside(n)} AS _out_{n}" for n, (fn, _) in totals.items())
-            rows = rows.join(per_slice.selectExpr(*self._slice_key, *others), self._slice_key)
+            rows = self._join_per_slice(rows, per_slice.selectExpr(*self._slice_key, *others))
         combined = (
             _COMBINED[fn].format(f"_in_{name}", f"_out_{name}" if self.is_cut else "NULL")
             + f" AS {name}"
@@ -182,9 +183,8 @@ class Series:
         edges = with_step(local.where("_opens OR _closes"), self._window(self.keys, self.order))
         amounts = edges.selectExpr("*", "IF(_opens, _step, _inside) AS amount")
         starts = (accumulate or add_up)(amounts).where("_opens")
-        return local.join(starts.selectExpr(*self._slice_key, "carried"), self._slice_key).selectExpr(
-            *self._columns, f"carried + _inside AS {name}"
-        )
+        carried = self._join_per_slice(local, starts.selectExpr(*self._slice_key, "carried"))
+        return carried.selectExpr(*self._columns, f"carried + _inside AS {name}")
 
     def with_run_number(self, name: str, breaks: Column, previous: Sequence[str]) -> DataFrame:
         """Number runs of rows from 1, starting a new run wherever ``breaks`` is true.
@@ -204,6 +204,10 @@ class Series:
     def _slice_key(self) -> list[str]:
         return [_SLICE, *self.keys]
 
+    def _join_per_slice(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """The window has left ``rows`` partitioned and sorted by slice, so they are merged in place."""
+        return never_broadcast(rows).join(per_slice, self._slice_key)
+
     def _in_slice(self, frame: str = "", direction: str = "ASC") -> str:
         return self._window(self._slice_key, self.order, frame, direction)
 

@@ -14,6 +14,7 @@ from dustline.models.apportionment import SOURCES, SPECIES
 from dustline.models.neighbors import nearest_neighbors
 from dustline.models.offsets import device_offsets
 from dustline.models.predictors import MassFromCounts, NextHourForecast, UnhealthyDayForecast
+from dustline.operators import joins
 from dustline.plans import learn
 from dustline.queries import learning
 from dustline.queries.shared_sql import DAILY, DISTINCT_POINTS, HOURLY, INDOOR, LOCAL_HOUR, VALUES
@@ -134,8 +135,9 @@ def test_offsets_are_passed_along_rooms_that_barely_overlap(spark):
     assert dict(found.select("device", "pm_offset").collect()) == pytest.approx(offsets, abs=1e-4)
 
 
-@pytest.mark.parametrize("which", ["generated", "awkward"])
-def test_anomaly_scores_are_mahalanobis_distances(spark, awkward, which):
+@pytest.mark.parametrize(("which", "max_broadcast"), [("generated", 1000), ("awkward", 0)])
+def test_anomaly_scores_are_mahalanobis_distances(spark, awkward, monkeypatch, which, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
     study = Study(spark, awkward if which == "awkward" else generated("sf0.01"))
     sql = f"WITH {DISTINCT_POINTS} SELECT point_id, device, {', '.join(SCORED_FIELDS)} FROM points"
     expected = []
