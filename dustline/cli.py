@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.functions.times import DAY, HOUR, MILLISECOND, MINUTE
+from dustline.operators.exports import NODE, OUTDOOR, ROOM
 from dustline.operators.extract import FILL_MODES, Extract
 from dustline.operators.filters import DEFAULT_LOOKBACK, TimeRange
 from dustline.operators.reports import format_summary, list_devices
-from dustline.plans import extract, ingest, report, upkeep
+from dustline.plans import audit, extract, ingest, report, upkeep
 from dustline.queries import analysis, consolidation, extracts, learning, quality, reports
 from dustline.queries import live as live_runs
 from dustline.schema import DEFAULT_SITE, FIELDS, Site
@@ -23,8 +24,8 @@ from dustline.session import build_session
 from dustline.sources.partitioned import write_table
 from dustline.sources.store import import_readings, open_store, read_store
 from dustline.sources.tables import stream_points, stream_readings
-from dustline.streaming import ingest as watch
 from dustline.streaming import live
+from dustline.streaming import ingest as watch
 
 STANDARD_RUNS = {
     name: run
@@ -96,6 +97,18 @@ def _consolidate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _reported(ingest.consolidate(spark, options.store, *folders, options.site))
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Account for every file and record of the export folders."""
+    if options.quarantine:
+        audit.write_rejected_records(spark, _export_folders(options), options.quarantine, options.site)
+    return audit.audit_files(spark, _export_folders(options), options.site)
+
+
+def _rebuild_impact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show what rebuilding devices from their exports would lose, without doing it."""
+    return audit.rebuild_impact(spark, _export_folders(options), options.store, options.site)
+
+
 def _correct(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Apply node exports as corrections that replace stored rows."""
     return _reported(ingest.upsert_corrections(spark, options.folder, options.store))
@@ -116,6 +129,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     open_store(spark, options.store).compact()
 
 
+def _roll_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the store with the readings before a cutoff thinned to hourly means."""
+    upkeep.roll_up_store(spark, options.store, options.output, options.cutoff)
+
+
 def _export_devices(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the store as CSV per device."""
     upkeep.export_device_files(spark, options.store, options.output, options.devices, options.site)
@@ -172,6 +190,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return STANDARD_RUNS[options.name](spark, options.data_dir)
 
 
+def _export_folders(options: argparse.Namespace) -> dict[str, str]:
+    return {source: folder for source in (NODE, OUTDOOR, ROOM) if (folder := getattr(options, source, None))}
+
+
 def _reported(outcome: ingest.IngestReport) -> DataFrame:
     if not outcome.skipped_files.isEmpty():
         print("Skipped files:")
@@ -224,13 +246,20 @@ def _parser() -> argparse.ArgumentParser:
     add("extract-history", _extract_history, "points", "output")
     add("flatten", _flatten, "folder", "output")
 
-    consolidating = add("consolidate", _consolidate, "store")
-    for source in ("node", "outdoor", "room"):
-        consolidating.add_argument(f"--{source}", metavar="FOLDER", help=f"folder of {source} exports")
+    auditing = add("audit", _audit)
+    auditing.add_argument("--quarantine", metavar="PATH", help="also write the rejected records there")
+    for reading_exports, sources in (
+        (auditing, (NODE, OUTDOOR, ROOM)),
+        (add("rebuild-impact", _rebuild_impact, "store"), (OUTDOOR, ROOM)),
+        (add("consolidate", _consolidate, "store"), (NODE, OUTDOOR, ROOM)),
+    ):
+        for source in sources:
+            reading_exports.add_argument(f"--{source}", metavar="FOLDER", help=f"folder of {source} exports")
     add("correct", _correct, "folder", "store")
     add("import-table", _import_table, "table", "store")
     add("import-devices", _import_devices, "folder", "store")
     add("compact", _compact, "store")
+    add("roll-up", _roll_up, "store", "output", "cutoff")
     add("export-devices", _export_devices, "store", "output").add_argument("--devices", nargs="+")
 
     add("devices", _devices, "store")

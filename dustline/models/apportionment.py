@@ -103,9 +103,7 @@ def learn_sources(hours: DataFrame) -> SourceModel:
     return SourceModel(signatures * scale / np.maximum(mass, _TINY)[:, None], scale)
 
 
-def apportion(
-    hours: DataFrame, model: SourceModel, readings: DataFrame, site: Site = DEFAULT_SITE
-) -> DataFrame:
+def apportion(hours: DataFrame, model: SourceModel, readings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per room and source: its part of the room's mean PM2.5, and how it follows the outdoor air.
 
     Each hour's measured PM2.5 is split in proportion to the model, so the parts add up to it.

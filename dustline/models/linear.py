@@ -51,17 +51,13 @@ def fit_least_squares(
     return _fit(estimator, examples, features, label, weight)
 
 
-def fit_logistic(
-    examples: DataFrame, features: Sequence[str], label: str, ridge: float = 0.02
-) -> LinearModel:
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, ridge: float = 0.02) -> LinearModel:
     """Logistic ridge regression; the model's score is the log of the odds."""
     estimator = GeneralizedLinearRegression(family="binomial", regParam=ridge, tol=1e-4)
     return _fit(estimator, examples, features, label, "1")
 
 
-def _fit(
-    estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str, weight: str
-) -> LinearModel:
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str, weight: str) -> LinearModel:
     if examples.isEmpty():
         return LinearModel({})
     fitted = estimator.fit(

@@ -25,9 +25,7 @@ _SAMPLE_PER_CELL = 12
 _MATCH_SCHEMA = "device string, neighbor string, distance double"
 
 
-def nearest_neighbors(
-    profiles: DataFrame, k: int = 3, recall: float = 0.98, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def nearest_neighbors(profiles: DataFrame, k: int = 3, recall: float = 0.98, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The ``k`` devices with the nearest ``profile`` for each ``device``, at their true distances.
 
     About ``recall`` of the true neighbors are found, and the others are replaced by the next best.
@@ -38,9 +36,7 @@ def nearest_neighbors(
         return _ranked(profiles.selectExpr("device", "device AS neighbor", "0D AS distance"), 0)
     cells = min(math.ceil(math.sqrt(total) / 4), MAX_CELLS)
     shuffled = profiles.orderBy(F.xxhash64("device"), "device")
-    sample = pd.DataFrame(
-        shuffled.take(CHECKED_VECTORS + cells * _SAMPLE_PER_CELL), columns=profiles.columns
-    )
+    sample = pd.DataFrame(shuffled.take(CHECKED_VECTORS + cells * _SAMPLE_PER_CELL), columns=profiles.columns)
     centers = _cell_centers(_stacked(sample), cells, k)
     # Of many devices with the very same profile, only the first few can be anyone's neighbors.
     copy_no = "row_number() OVER (PARTITION BY profile ORDER BY device) AS copy_no"
@@ -81,9 +77,7 @@ def _in_nearest_cells(profiles: DataFrame, centers: np.ndarray, count: int) -> D
     return profiles.withColumn("cell", F.explode(nearest_cells("profile")))
 
 
-def _probes_needed(
-    checked: pd.DataFrame, filed: DataFrame, centers: np.ndarray, k: int, recall: float
-) -> int:
+def _probes_needed(checked: pd.DataFrame, filed: DataFrame, centers: np.ndarray, k: int, recall: float) -> int:
     """How many cells the checked vectors must search to find ``recall`` of their true neighbors."""
     if len(centers) == 1:
         return 1
@@ -98,9 +92,7 @@ def _probes_needed(
 
 def _tiled(seekers: DataFrame, filed: DataFrame, tile_rows: int) -> DataFrame:
     """Cut each cell's seekers and members into parts, so that every two parts meet in one tile."""
-    visits = cut_lineage(
-        seekers.selectExpr("*", "true AS seeks").unionByName(filed.selectExpr("*", "false AS seeks"))
-    )
+    visits = cut_lineage(seekers.selectExpr("*", "true AS seeks").unionByName(filed.selectExpr("*", "false AS seeks")))
     parts = visits.groupBy("cell").agg(
         *exprs(
             f"count_if(seeks) DIV {tile_rows} + 1 AS seeker_parts",

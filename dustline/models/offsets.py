@@ -27,9 +27,7 @@ log = logging.getLogger(__name__)
 _MAX_STEPS = 1_000
 
 
-def device_offsets(
-    readings: DataFrame, site: Site = DEFAULT_SITE, tolerance: float = 0.005
-) -> DataFrame:
+def device_offsets(readings: DataFrame, site: Site = DEFAULT_SITE, tolerance: float = 0.005) -> DataFrame:
     """Each indoor device's ``pm_offset``. The offsets average 0.
 
     No device's mean residual is larger than ``tolerance``.
@@ -48,9 +46,7 @@ def device_offsets(
         .sort_by("hour")
     )
     hours, sizes, excess = (column.to_numpy() for column in calendar.columns)
-    levels = _conjugate_gradients(
-        lambda trial: _excess_per_hour(devices, hours, trial), excess, sizes, tolerance
-    )
+    levels = _conjugate_gradients(lambda trial: _excess_per_hour(devices, hours, trial), excess, sizes, tolerance)
 
     @F.pandas_udf("double")
     def mean_level(measured: pd.Series) -> pd.Series:
@@ -79,9 +75,7 @@ def _excess_per_hour(devices: DataFrame, hours: np.ndarray, levels: np.ndarray)
             totals += np.bincount(places, levels[places] - own_means[owners], len(hours))
         yield pa.record_batch({"hour": hours, "excess": totals})
 
-    parts = devices.selectExpr("series.hour AS hours").mapInArrow(
-        partial_sums, "hour bigint, excess double"
-    )
+    parts = devices.selectExpr("series.hour AS hours").mapInArrow(partial_sums, "hour bigint, excess double")
     totals = parts.groupBy("hour").agg(F.expr("sum(excess) AS excess")).toArrow()
     return totals.sort_by("hour")["excess"].to_numpy()
 

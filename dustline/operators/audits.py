@@ -9,20 +9,13 @@ from dustline.functions.devices import has_device
 from dustline.functions.numbers import disagree, parse_number
 from dustline.functions.sql import evaluated_once, exprs, literal
 from dustline.functions.time_text import parse_instant
+from dustline.operators.csv_text import has_column
 from dustline.operators.dedup import dedup_first
-from dustline.operators.exports import (
-    NODE,
-    NODE_DEVICE_COLUMN,
-    export_cells,
-    time_column,
-    union_sources,
-    usable,
-)
+from dustline.operators.exports import NODE, NODE_DEVICE_COLUMN, export_cells, time_column, union_sources, usable
 from dustline.operators.joins import counted_lookup, never_broadcast
+from dustline.operators.responses import flatten_responses
 from dustline.schema import DEFAULT_SITE, METRICS, Site
 from dustline.session import cut_lineage
-from dustline.sources.csv_folder import has_column
-from dustline.sources.responses import flatten_responses
 
 PROBLEMS = ("bad_time", "ambiguous_time", "no_device")
 

@@ -41,9 +41,7 @@ def bucket_mean(
     return bucket_aggregate(points, {name: f"avg({quoted(name)})" for name in fields}, every, tags)
 
 
-def field_means(
-    points: DataFrame, fields: Sequence[str] = FIELDS, tags: Sequence[str] = ("device",)
-) -> DataFrame:
+def field_means(points: DataFrame, fields: Sequence[str] = FIELDS, tags: Sequence[str] = ("device",)) -> DataFrame:
     """The number of ``points`` and each field's mean per tag set that has any value."""
     totals = points.groupBy(*tags).agg(F.expr("count(*) AS points"), *means(fields))
     return totals.where(any_present(fields))

@@ -41,9 +41,7 @@ def reporting_gaps(readings: DataFrame, longer_than: timedelta = HOUR) -> DataFr
     )
 
 
-def daily_completeness(
-    readings: DataFrame, site: Site = DEFAULT_SITE, required_share: float = 0.75
-) -> DataFrame:
+def daily_completeness(readings: DataFrame, site: Site = DEFAULT_SITE, required_share: float = 0.75) -> DataFrame:
     """How many hours of each local date have a PM2.5 value, over each device's whole span."""
     # One bit per hour since midnight counts distinct hours without a second shuffle.
     seen = (

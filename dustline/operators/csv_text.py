@@ -1,4 +1,4 @@
-"""Folders of CSV files in which every file has a header of its own.
+"""CSV files in which every file has a header of its own.
 
 Spark's CSV reader binds columns by position, so one pass over a folder would swap the columns of
 a file that orders them differently. Here the places of the wanted columns are looked up once in
@@ -7,14 +7,12 @@ each file's header and travel with its records: any mix of headers is read in on
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.sql import evaluated_once, exprs, literal, literals
 from dustline.session import cut_lineage
-from dustline.sources.folders import is_packed, read_files, read_large_files
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
 LINES_PER_PIECE = 50_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -25,21 +23,6 @@ _IS_CSV = "endswith(file_name, '.csv')"
 _LINE_COLUMNS = ("is_csv", "header", "records_before", "lines")
 
 
-def read_csv_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The folder's files, cut into lines as ``split_lines`` describes.
-
-    A file above ``whole_file_bytes`` is never held by one task. It comes as several rows, each
-    with the header, a stretch of the lines and the number of ``records_before`` that stretch.
-    """
-    files = split_lines(read_files(spark, folder, max_bytes=whole_file_bytes))
-    if is_packed(folder):
-        return files
-    lines = read_large_files(spark, folder, whole_file_bytes)
-    return files if lines.isEmpty() else files.unionByName(_pieces(lines))
-
-
 def split_lines(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``header`` names and its other non-empty ``lines``.
 
@@ -58,6 +41,43 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def gather_lines(lines: DataFrame) -> DataFrame:
+    """What ``split_lines`` gives, for files that are too large for one row and were read line by line.
+
+    Such a file comes as several rows, each with the header, a stretch of the lines and the number of
+    ``records_before`` that stretch.
+    """
+    pieces = cut_lineage(
+        lines.withColumn("line", F.regexp_replace("line", _FINAL_RETURN, ""))
+        .groupBy(
+            "file_name",
+            "landed_at",
+            F.expr(f"struct(block_start, line_id DIV {LINES_PER_PIECE} AS stretch) AS piece"),
+        )
+        .agg(F.expr(f"collect_list(IF({_IS_CSV} AND line != '', (line_id, line), NULL)) AS lines"))
+        .withColumn("lines", F.expr("sort_array(lines).line"))
+    )
+    so_far = "OVER (PARTITION BY file_name ORDER BY piece ROWS UNBOUNDED PRECEDING)"
+    places = pieces.selectExpr(
+        "file_name", "piece", "size(lines) AS line_count", "get(lines, 0) AS first_line"
+    ).selectExpr(
+        "file_name",
+        "piece",
+        f"sum(line_count) {so_far} - line_count AS lines_before",
+        f"first(first_line, true) {so_far} AS header_line",
+    )
+    return pieces.join(places, ["file_name", "piece"]).select(
+        "file_name",
+        "landed_at",
+        *exprs(
+            f"{_IS_CSV} AS is_csv",
+            f"{_header('header_line')} AS header",
+            "int(greatest(lines_before - 1, 0)) AS records_before",
+            "IF(lines_before = 0, slice(lines, 2, size(lines)), lines) AS lines",
+        ),
+    )
+
+
 def csv_records(csv_files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per record, with its file's other columns, its ``record_no`` and its ``line``.
 
@@ -108,36 +128,3 @@ def _header(line: str) -> str:
     counts = "name != '' AND array_position(names, name) = place + 1"
     usable_names = f"transform(names, (name, place) -> IF({counts}, name, NULL))"
     return f"transform(array({_cells(line)}), names -> {usable_names})[0]"
-
-
-def _pieces(lines: DataFrame) -> DataFrame:
-    """Regroup the lines of large files into stretches that know their header and their place."""
-    pieces = cut_lineage(
-        lines.withColumn("line", F.regexp_replace("line", _FINAL_RETURN, ""))
-        .groupBy(
-            "file_name",
-            "landed_at",
-            F.expr(f"struct(block_start, line_id DIV {LINES_PER_PIECE} AS stretch) AS piece"),
-        )
-        .agg(F.expr(f"collect_list(IF({_IS_CSV} AND line != '', (line_id, line), NULL)) AS lines"))
-        .withColumn("lines", F.expr("sort_array(lines).line"))
-    )
-    so_far = "OVER (PARTITION BY file_name ORDER BY piece ROWS UNBOUNDED PRECEDING)"
-    places = pieces.selectExpr(
-        "file_name", "piece", "size(lines) AS line_count", "get(lines, 0) AS first_line"
-    ).selectExpr(
-        "file_name",
-        "piece",
-        f"sum(line_count) {so_far} - line_count AS lines_before",
-        f"first(first_line, true) {so_far} AS header_line",
-    )
-    return pieces.join(places, ["file_name", "piece"]).select(
-        "file_name",
-        "landed_at",
-        *exprs(
-            f"{_IS_CSV} AS is_csv",
-            f"{_header('header_line')} AS header",
-            "int(greatest(lines_before - 1, 0)) AS records_before",
-            "IF(lines_before = 0, slice(lines, 2, size(lines)), lines) AS lines",
-        ),
-    )

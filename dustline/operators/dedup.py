@@ -11,9 +11,7 @@ FILE_ORDER = ("file_name", "record_no")
 NEWEST_FIRST = ("landed_at DESC", "file_name DESC", "record_no DESC")
 
 
-def dedup_first(
-    rows: DataFrame, order: Sequence[str] = FILE_ORDER, key: Sequence[str] = READING_KEY
-) -> DataFrame:
+def dedup_first(rows: DataFrame, order: Sequence[str] = FILE_ORDER, key: Sequence[str] = READING_KEY) -> DataFrame:
     """The first whole row per key, even if a later one has fewer gaps.
 
     Spark applies this rank limit before the shuffle too, so copies do not pile up in one task.
@@ -27,16 +25,12 @@ def distinct_points(points: DataFrame, *columns: str) -> DataFrame:
     return points.selectExpr("point_id", *columns).distinct()
 
 
-def missing_rows(
-    incoming: DataFrame, existing: DataFrame, key: Sequence[str] = READING_KEY
-) -> DataFrame:
+def missing_rows(incoming: DataFrame, existing: DataFrame, key: Sequence[str] = READING_KEY) -> DataFrame:
     """The incoming rows whose key does not exist yet."""
     return incoming.join(never_broadcast(existing.select(*key)), list(key), "left_anti")
 
 
-def merge_keep_existing(
-    existing: DataFrame, incoming: DataFrame, order: Sequence[str] = FILE_ORDER
-) -> DataFrame:
+def merge_keep_existing(existing: DataFrame, incoming: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Existing readings, plus the first incoming one for each new device and instant."""
     added = missing_rows(dedup_first(incoming, order), existing)
     return existing.unionByName(added, allowMissingColumns=True)

@@ -17,8 +17,8 @@ from dustline.functions.devices import device_from_file_name, has_device
 from dustline.functions.numbers import parse_number
 from dustline.functions.sql import evaluated_once, literal
 from dustline.functions.time_text import localize, parse_instant, parse_wall_clock
+from dustline.operators.csv_text import csv_records, has_column
 from dustline.schema import DEFAULT_SITE, FIELD_NAMES, METRICS, Site
-from dustline.sources.csv_folder import csv_records, has_column
 
 NODE, OUTDOOR, ROOM = "node", "outdoor", "room"
 

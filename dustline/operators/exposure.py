@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from dustline.functions.air import MODERATE_LIMIT, pm25_category
 from dustline.functions.devices import is_indoor
 from dustline.functions.sql import exprs
-from dustline.functions.times import (
-    DAY,
-    HOUR,
-    bucket_number,
-    further_apart,
-    local_date,
-    micros,
-    midnight,
-)
+from dustline.functions.times import DAY, HOUR, bucket_number, further_apart, local_date, micros, midnight
 from dustline.operators.buckets import daily_pm25
 from dustline.operators.filters import pm25_values
 from dustline.operators.ranks import with_streak
@@ -135,9 +127,7 @@ def time_weighted_exposure(
     )
 
 
-def heat_spells(
-    readings: DataFrame, site: Site = DEFAULT_SITE, hot: float = 90, hot_share: float = 0.25
-) -> DataFrame:
+def heat_spells(readings: DataFrame, site: Site = DEFAULT_SITE, hot: float = 90, hot_share: float = 0.25) -> DataFrame:
     """Runs of dates on which at least ``hot_share`` of a room's heat index values reach ``hot``."""
     hot_days = (
         with_heat_index(readings.where(is_indoor(site)))

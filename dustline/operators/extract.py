@@ -16,7 +16,7 @@ from dustline.operators.buckets import bucket_aggregate, bucket_mean
 from dustline.operators.fill import fill_constant, fill_linear, fill_null, fill_previous
 from dustline.operators.filters import LOOKBACK_FORM, TimeRange, filter_points
 from dustline.operators.joins import range_join, time_span
-from dustline.schema import FIELD_NAMES, FIELDS
+from dustline.schema import FIELDS, FIELD_NAMES
 
 FILL_MODES = {"none": None, "null": fill_null, "previous": fill_previous, "linear": fill_linear}
 
@@ -119,9 +119,7 @@ def _filler(fill: str | float) -> Callable[..., DataFrame] | None:
     return FILL_MODES[fill]
 
 
-def _aggregates(
-    select: Sequence[str | tuple[str, str | Column]], columns: Sequence[str]
-) -> dict[str, str | Column]:
+def _aggregates(select: Sequence[str | tuple[str, str | Column]], columns: Sequence[str]) -> dict[str, str | Column]:
     aggregates = {}
     for item in select:
         if isinstance(item, str):

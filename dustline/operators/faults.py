@@ -24,15 +24,11 @@ POINT_RULES = {
 
 def with_broken_rules(points: DataFrame) -> DataFrame:
     """Add the names of the ``POINT_RULES`` that each point breaks, as ``broken_rules``."""
-    checks = ", ".join(
-        f"IF({broken}, array({literal(name)}), array())" for name, broken in POINT_RULES.items()
-    )
+    checks = ", ".join(f"IF({broken}, array({literal(name)}), array())" for name, broken in POINT_RULES.items())
     return points.select("*", evaluated_once(broken_rules=F.expr(f"concat({checks})")))
 
 
-def stuck_sensor_runs(
-    readings: DataFrame, at_least: timedelta = 4 * HOUR, max_gap: timedelta = HOUR
-) -> DataFrame:
+def stuck_sensor_runs(readings: DataFrame, at_least: timedelta = 4 * HOUR, max_gap: timedelta = HOUR) -> DataFrame:
     """Long runs of exactly the same PM2.5 value, with no gap above ``max_gap`` inside."""
     breaks = F.expr("pm_2_5 != previous_pm_2_5") | further_apart("previous_ts", "ts", max_gap)
     return (
@@ -52,9 +48,7 @@ def stuck_sensor_runs(
     )
 
 
-def pm25_spikes(
-    readings: DataFrame, reach: int = 3, min_jump: float = 10, min_spreads: float = 6
-) -> DataFrame:
+def pm25_spikes(readings: DataFrame, reach: int = 3, min_jump: float = 10, min_spreads: float = 6) -> DataFrame:
     """Readings far from the median of themselves and ``reach`` neighbors on each side.
 
     This is a Hampel filter: a spike is more than ``min_jump`` from the ``local_median``, and more

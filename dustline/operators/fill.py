@@ -18,9 +18,7 @@ from dustline.operators.filters import TimeRange
 from dustline.operators.series import Series, Total, slice_rows
 
 
-def fill_null(
-    buckets: DataFrame, every: timedelta, span: TimeRange, tags: Sequence[str] = ("device",)
-) -> DataFrame:
+def fill_null(buckets: DataFrame, every: timedelta, span: TimeRange, tags: Sequence[str] = ("device",)) -> DataFrame:
     """Empty buckets are null."""
     return _fill(buckets, every, span, tags, lambda before, after: "NULL")
 
@@ -43,9 +41,7 @@ def fill_previous(
     return _fill(buckets, every, span, tags, lambda before, after: f"{before}.value")
 
 
-def fill_linear(
-    buckets: DataFrame, every: timedelta, span: TimeRange, tags: Sequence[str] = ("device",)
-) -> DataFrame:
+def fill_linear(buckets: DataFrame, every: timedelta, span: TimeRange, tags: Sequence[str] = ("device",)) -> DataFrame:
     """Empty buckets lie on the line between their neighbors; without both they are null."""
 
     def on_line(before: str, after: str) -> str:

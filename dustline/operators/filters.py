@@ -43,9 +43,7 @@ class TimeRange:
         return cls(end - to_lookback(lookback), end)
 
     @classmethod
-    def of_local_dates(
-        cls, start_date: str | date, end_date: str | date, site: Site = DEFAULT_SITE
-    ) -> "TimeRange":
+    def of_local_dates(cls, start_date: str | date, end_date: str | date, site: Site = DEFAULT_SITE) -> "TimeRange":
         """From the midnight that opens one date to the midnight that *opens* the other, inclusive.
 
         This is the range of a report, which therefore holds almost nothing of its end date.
@@ -88,9 +86,7 @@ def to_lookback(value: str | timedelta) -> timedelta:
     return int(match[1]) * (HOUR if match[2] == "h" else DAY)
 
 
-def filter_points(
-    rows: DataFrame, span: TimeRange | None = None, condition: str | Column | None = None
-) -> DataFrame:
+def filter_points(rows: DataFrame, span: TimeRange | None = None, condition: str | Column | None = None) -> DataFrame:
     """The rows that lie in the range and meet the condition. Either may be left out."""
     if span is not None:
         start, end = micros(span.start), micros(span.end)

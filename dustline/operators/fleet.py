@@ -59,9 +59,7 @@ def worst_devices_per_day(readings: DataFrame, site: Site = DEFAULT_SITE, top: i
     )
 
 
-def fleet_hourly_bands(
-    readings: DataFrame, site: Site = DEFAULT_SITE, limit: float = MODERATE_LIMIT
-) -> DataFrame:
+def fleet_hourly_bands(readings: DataFrame, site: Site = DEFAULT_SITE, limit: float = MODERATE_LIMIT) -> DataFrame:
     """Exact percentiles of the rooms' mean PM2.5 in each UTC hour, beside the outdoor level."""
     bands = exact_percentiles(
         hourly_pm25(readings.where(is_indoor(site))),

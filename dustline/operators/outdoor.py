@@ -18,9 +18,7 @@ from dustline.schema import DEFAULT_SITE, Site
 MIN_PAIRS = 12
 
 
-def outdoor_asof(
-    readings: DataFrame, site: Site = DEFAULT_SITE, max_age: timedelta = HOUR
-) -> DataFrame:
+def outdoor_asof(readings: DataFrame, site: Site = DEFAULT_SITE, max_age: timedelta = HOUR) -> DataFrame:
     """Each indoor reading with the latest outdoor one that has PM2.5 and is not too old.
 
     Both sides are sorted into one timeline, along which the outdoor reading is carried forward.

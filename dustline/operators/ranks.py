@@ -14,9 +14,7 @@ _BANDS_PER_E_FOLD = 8
 def with_position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number all rows from 1 in a unique ``order``, each range of the order in its own task."""
     # Range boundaries come from a sample, so they are pinned before two passes rely on them.
-    ranged = cut_lineage(
-        rows.repartitionByRange(*order).selectExpr("*", "0 AS _all", "spark_partition_id() AS _part")
-    )
+    ranged = cut_lineage(rows.repartitionByRange(*order).selectExpr("*", "0 AS _all", "spark_partition_id() AS _part"))
     series = Series.cut_by(ranged, ["_all"], order, F.col("_part"))
     counted = series.with_totals(before={"_earlier": Total("sum", "1")})
     return counted.selectExpr("* EXCEPT (_all, _part, _earlier)", f"_earlier + 1 AS {name}")
@@ -61,9 +59,7 @@ def exact_percentiles(
     counted = rows.groupBy(*keys, value).agg(F.expr("count(*) AS weight"))
     band = F.expr(f"int(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E_FOLD})")
     weight = Total("sum", "weight")
-    ranked = Series.cut_by(counted, keys, [value], band).with_totals(
-        before={"below": weight}, onward={"rest": weight}
-    )
+    ranked = Series.cut_by(counted, keys, [value], band).with_totals(before={"below": weight}, onward={"rest": weight})
     percentiles = (interpolated_percentile(value, p).alias(name) for name, p in shares.items())
     return (
         ranked.selectExpr("*", "below + rest AS size")

@@ -128,9 +128,7 @@ def summarize(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_pm25_category(statistics, "pm_2_5_mean").selectExpr(*keys, *SUMMARY_COLUMNS)
 
 
-def summary_stats(
-    readings: DataFrame, site: Site = DEFAULT_SITE, keys: Sequence[str] = ("device",)
-) -> DataFrame:
+def summary_stats(readings: DataFrame, site: Site = DEFAULT_SITE, keys: Sequence[str] = ("device",)) -> DataFrame:
     """PM2.5 statistics, peak hour and category, and the other metrics' means, in one scan."""
     return summarize(hour_totals(readings, keys, site), keys)
 

@@ -11,13 +11,7 @@ from dustline.functions.sql import literal, literals
 from dustline.functions.time_text import parse_date
 from dustline.functions.times import DAY, micros
 from dustline.operators.joins import lookup, range_join, time_span
-from dustline.operators.reports import (
-    METRIC_COLUMNS,
-    SUMMARY_COLUMNS,
-    hour_totals,
-    pool_hour_totals,
-    summarize,
-)
+from dustline.operators.reports import METRIC_COLUMNS, SUMMARY_COLUMNS, hour_totals, pool_hour_totals, summarize
 from dustline.schema import DEFAULT_SITE, Site
 
 SUMMARY = "summary"
@@ -30,9 +24,7 @@ _RANGE = ["first_position", "last_position"]
 _SELECTION = ["device", *_RANGE]
 
 
-def answer_report_requests(
-    requests: DataFrame, readings: DataFrame, site: Site = DEFAULT_SITE
-) -> DataFrame:
+def answer_report_requests(requests: DataFrame, readings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """A ``status`` for every request, and the summary for each good one that asks for it.
 
     The status is the first that applies of ``incomplete``, ``bad_date``, ``no_data``,
@@ -58,9 +50,7 @@ def answer_report_requests(
     )
 
 
-def answer_metric_requests(
-    requests: DataFrame, readings: DataFrame, site: Site = DEFAULT_SITE
-) -> DataFrame:
+def answer_metric_requests(requests: DataFrame, readings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """For each good single-metric request, its device's and the outdoor hour-of-day means."""
     asked = _with_positions(requests).where(f"device != '' AND metric IN ({literals(METRIC_COLUMNS)})")
     outdoor_id = literal(site.outdoor_device)
@@ -111,9 +101,7 @@ def _position_limits(readings: DataFrame) -> tuple[int, int]:
     return (first - 1) * _POSITIONS_PER_DAY, (last + 2) * _POSITIONS_PER_DAY
 
 
-def _selected_totals(
-    selections: DataFrame, readings: DataFrame, site: Site, limits: tuple[int, int]
-) -> DataFrame:
+def _selected_totals(selections: DataFrame, readings: DataFrame, site: Site, limits: tuple[int, int]) -> DataFrame:
     """Totals per selection and hour of day."""
     clock = f"unix_micros(from_utc_timestamp(ts, {literal(site.zone)}))"
     placed = readings.selectExpr(

@@ -79,9 +79,7 @@ class Series:
         return cls(rows.withColumn(_SLICE, start).drop("_day", "_width"), keys, order)
 
     @classmethod
-    def cut_by(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column
-    ) -> "Series":
+    def cut_by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column) -> "Series":
         """Series cut where ``slices`` changes. It must never decrease along the order."""
         return cls(rows.withColumn(_SLICE, slices), keys, order)
 
@@ -212,9 +210,7 @@ class Series:
         return self._window(self._slice_key, self.order, frame, direction)
 
     @staticmethod
-    def _window(
-        partition: Sequence[str], order: Sequence[str], frame: str = "", direction: str = "ASC"
-    ) -> str:
+    def _window(partition: Sequence[str], order: Sequence[str], frame: str = "", direction: str = "ASC") -> str:
         ordering = ", ".join(f"{column} {direction}" for column in order)
         return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {frame})"
 

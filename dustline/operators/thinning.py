@@ -102,9 +102,7 @@ def with_counts(readings: DataFrame) -> DataFrame:
     )
 
 
-def _flat_segments(
-    values: Iterable[tuple[int, float]], max_error: float
-) -> Iterator[tuple[int, int, int, float]]:
+def _flat_segments(values: Iterable[tuple[int, float]], max_error: float) -> Iterator[tuple[int, int, int, float]]:
     """First time, last time, size and level of each segment of a non-empty series."""
     values = iter(values)
     first, level = next(values)

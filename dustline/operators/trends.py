@@ -31,9 +31,7 @@ def smooth_pm25(readings: DataFrame) -> DataFrame:
     powers of two in range and makes the sum an ordinary running total within each day.
     """
     hour, day = micros(HOUR), micros(DAY)
-    scaled = pm25_values(readings).selectExpr(
-        "*", f"pow(2, (pmod(unix_micros(ts), {day}) - {day}) / {hour}) AS scale"
-    )
+    scaled = pm25_values(readings).selectExpr("*", f"pow(2, (pmod(unix_micros(ts), {day}) - {day}) / {hour}) AS scale")
     kept = f"coalesce(pow(0.5, (unix_micros(ts) - unix_micros(previous_ts)) / {hour}), 0)"
     term = F.expr(f"(1 - {kept}) * pm_2_5 * scale")
     summed = Series.over_time(scaled).with_step_sum("total", term, ["ts"], _carry_with_decay)
@@ -56,9 +54,7 @@ def _carry_with_decay(edges: DataFrame) -> DataFrame:
     )
 
 
-def level_shifts(
-    readings: DataFrame, site: Site = DEFAULT_SITE, min_shift: float = 10, min_days: int = 3
-) -> DataFrame:
+def level_shifts(readings: DataFrame, site: Site = DEFAULT_SITE, min_shift: float = 10, min_days: int = 3) -> DataFrame:
     """Periods of different daily PM2.5 level in each room, found by binary segmentation.
 
     Only a device's daily means are gathered, so the calendar bounds what a task holds for it.

@@ -18,11 +18,12 @@ from dustline.operators.extract import (
     resolve_extract_requests,
 )
 from dustline.operators.filters import DEFAULT_LOOKBACK, TimeRange, filter_time_range
+from dustline.operators.responses import failed_responses, flatten_responses
 from dustline.schema import FIELDS
 from dustline.session import cut_lineage
 from dustline.sources.flat_csv import read_flat_csv, write_flat_csv
+from dustline.sources.folders import read_responses
 from dustline.sources.partitioned import write_table
-from dustline.sources.responses import failed_responses, flatten_responses, read_responses
 from dustline.sources.tables import read_extract_requests, read_measurement, read_output, read_points
 
 log = logging.getLogger(__name__)
@@ -88,9 +89,7 @@ def run_extract_requests(spark: SparkSession, table: str, requests: str, output:
     )
 
 
-def extract_history_by_day(
-    spark: SparkSession, table: str, output: str, dates_per_step: int = 92
-) -> DataFrame:
+def extract_history_by_day(spark: SparkSession, table: str, output: str, dates_per_step: int = 92) -> DataFrame:
     """Write one export per UTC date to ``export_date=<date>/``, and return the manifest.
 
     After each step the manifest records its dates with their numbers of points. A later run

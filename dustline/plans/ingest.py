@@ -6,7 +6,7 @@ downloads of a device's history, so they replace it.
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from dustline.operators.exports import NODE, OUTDOOR, ROOM, normalize_exports, u
 from dustline.operators.joins import never_broadcast
 from dustline.schema import DEFAULT_SITE, READING_KEY, Site
 from dustline.session import cached, cut_lineage
-from dustline.sources.csv_folder import read_csv_files
 from dustline.sources.device_csv import read_legacy_files
+from dustline.sources.folders import read_export_folders
 from dustline.sources.partitioned import PartitionedTable, write_table
 from dustline.sources.store import IMPORTED, as_store_rows, open_store, shards_for, write_store
 
@@ -47,11 +47,6 @@ class IngestReport:
         )
 
 
-def read_export_folders(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, DataFrame]:
-    """The CSV files of each kind of export."""
-    return {source: read_csv_files(spark, folder) for source, folder in folders.items()}
-
-
 def consolidate(
     spark: SparkSession,
     store_path: str,
@@ -66,8 +61,6 @@ def consolidate(
     """
     given = {NODE: node_folder, OUTDOOR: outdoor_folder, ROOM: room_folder}
     folders = {source: folder for source, folder in given.items() if folder}
-    if not folders:
-        raise ValueError("name at least one export folder")
     files = read_export_folders(spark, folders)
     store = open_store(spark, store_path, shards_for(spark, *folders.values()))
     run_id = uuid.uuid4().hex
@@ -98,9 +91,7 @@ def ingest_outdoor_exports(
     return consolidate(spark, store_path, outdoor_folder=folder, site=site)
 
 
-def ingest_room_exports(
-    spark: SparkSession, folder: str, store_path: str, site: Site = DEFAULT_SITE
-) -> IngestReport:
+def ingest_room_exports(spark: SparkSession, folder: str, store_path: str, site: Site = DEFAULT_SITE) -> IngestReport:
     """Rebuild each room monitor that has usable records in the folder."""
     return consolidate(spark, store_path, room_folder=folder, site=site)
 
@@ -122,9 +113,7 @@ def upsert_corrections(spark: SparkSession, folder: str, store_path: str) -> Ing
     return IngestReport(file_statuses(files).where("status != 'ok'"), _written_by(store, run_id))
 
 
-def load_legacy_files(
-    spark: SparkSession, folder: str, output: str, devices: Sequence[str] | None = None
-) -> DataFrame:
+def load_legacy_files(spark: SparkSession, folder: str, output: str, devices: Sequence[str] | None = None) -> DataFrame:
     """Write a folder of ``<device>.csv`` files as one table that reports can read, and return it.
 
     The table is laid out like a store, but keeps repeated records.

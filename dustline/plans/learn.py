@@ -43,9 +43,7 @@ def find_room_types(readings: DataFrame, centers: str, site: Site = DEFAULT_SITE
     return rooms.drop("center")
 
 
-def apportion_dust(
-    points: DataFrame, readings: DataFrame, signatures: str, site: Site = DEFAULT_SITE
-) -> DataFrame:
+def apportion_dust(points: DataFrame, readings: DataFrame, signatures: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Learn and write the sources' signatures, and split each room's PM2.5 among the sources."""
     hours = cut_lineage(room_hours(points, site))
     model = learn_sources(hours)

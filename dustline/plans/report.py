@@ -75,9 +75,7 @@ def hourly_report(
     return reports.indoor_outdoor_hourly(readings, metrics, selection.site)
 
 
-def points_to_report(
-    spark: SparkSession, table: str, store: str, output: str, selection: Selection
-) -> DataFrame:
+def points_to_report(spark: SparkSession, table: str, store: str, output: str, selection: Selection) -> DataFrame:
     """Extract all points to ``export/``, merge that into the store, and write ``summary/``.
 
     Each stage gives the same result when repeated, so a stopped run is simply started again.

@@ -12,10 +12,10 @@ from dustline.operators.exports import NODE, normalize_exports
 from dustline.operators.faults import with_broken_rules
 from dustline.operators.reports import REPORT_COLUMNS, daily_averages
 from dustline.operators.thinning import roll_up_old_readings
-from dustline.plans.ingest import read_export_folders
 from dustline.schema import DEFAULT_SITE, READING_KEY, Site
 from dustline.session import cut_lineage
 from dustline.sources.device_csv import write_device_csv
+from dustline.sources.folders import read_export_folders
 from dustline.sources.partitioned import Layout, PartitionedTable, write_table
 from dustline.sources.paths import Location
 from dustline.sources.store import as_store_rows, open_store, read_store, shards_for, write_store
@@ -43,9 +43,7 @@ def open_daily_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, DAILY_SCHEMA, layout)
 
 
-def build_daily_averages(
-    spark: SparkSession, store_path: str, daily_path: str, site: Site = DEFAULT_SITE
-) -> None:
+def build_daily_averages(spark: SparkSession, store_path: str, daily_path: str, site: Site = DEFAULT_SITE) -> None:
     """Write the daily means of every device afresh."""
     days = daily_averages(read_store(spark, store_path), site).selectExpr("*", "false AS refreshed")
     open_daily_table(spark, daily_path).layout.write(days, daily_path, "overwrite")

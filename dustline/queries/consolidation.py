@@ -7,7 +7,7 @@ from dustline.functions.times import local_time
 from dustline.operators import exports
 from dustline.operators.exports import NODE, OUTDOOR, ROOM
 from dustline.operators.thinning import with_counts
-from dustline.plans import ingest, upkeep
+from dustline.plans import audit, ingest, upkeep
 from dustline.queries.study import Study
 from dustline.schema import DEFAULT_SITE, METRICS, READING_COLUMNS
 from dustline.sources.device_csv import read_device_csv
@@ -39,7 +39,7 @@ def localize_room_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all usable records as one table, and show it with the best-known extra columns."""
     study = Study(spark, data_dir)
-    table = write_table(exports.usable(study.export_records()), study.output("records"))
+    table = audit.write_usable_records(spark, study.export_folders(), study.output("records"))
     extras = {"tvoc": "TVOC", "t_dew_c": "tDewC", "v_bat": "vBat", "co2": "co2", "pressure": "pressure"}
     return with_extra_numbers(table, **extras).selectExpr(
         "source", "file_name", "record_no", *READING_COLUMNS, *extras, "extras['note'] AS note"

@@ -1,8 +1,8 @@
 """What the runs in ``consolidation`` return, as DuckDB SQL."""
 
 from dustline.queries.shared_sql import (
-    EXPORT_CELLS,
     EXPORTS,
+    EXPORT_CELLS,
     HEAT_INDEX,
     INSTANT,
     LOCAL_DATE,
@@ -16,7 +16,7 @@ from dustline.queries.shared_sql import (
     number,
     with_clock,
 )
-from dustline.schema import METRIC_NAMES, METRICS
+from dustline.schema import METRICS, METRIC_NAMES
 
 _STORED = f"{EXPORTS}, {READINGS}, stored AS (SELECT *, 'stored' AS origin FROM readings)"
 

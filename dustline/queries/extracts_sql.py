@@ -2,15 +2,7 @@
 
 from collections.abc import Sequence
 
-from dustline.queries.shared_sql import (
-    INSTANT,
-    POINTS,
-    RESPONSES,
-    UTC_DATE,
-    bucket,
-    each,
-    with_clock,
-)
+from dustline.queries.shared_sql import INSTANT, POINTS, RESPONSES, UTC_DATE, bucket, each, with_clock
 from dustline.schema import FIELDS
 
 _FORTNIGHT = "ts >= '2024-10-07 00:00:00+00' AND ts < '2024-10-21 23:59:59+00'"

@@ -3,24 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.operators import audits, coverage, faults, hardware
-from dustline.operators.exports import NODE, OUTDOOR, ROOM, normalize_exports
-from dustline.plans import upkeep
+from dustline.operators.exports import NODE, OUTDOOR, ROOM
+from dustline.plans import audit, upkeep
 from dustline.queries.study import Study
-from dustline.sources.partitioned import write_table
-from dustline.sources.responses import read_responses
+from dustline.sources.folders import read_responses
 
 
 def quarantine_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every record that consolidation drops to a quarantine table, and list the reasons."""
     study = Study(spark, data_dir)
-    rejected = audits.rejected_records(study.export_records())
-    return write_table(rejected, study.output("rejected-records")).drop("line")
+    return audit.write_rejected_records(spark, study.export_folders(), study.output("rejected")).drop("line")
 
 
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export file was usable, and what became of its records."""
-    files = Study(spark, data_dir).export_files()
-    return audits.audit_files(audits.file_statuses(files), normalize_exports(files))
+    return audit.audit_files(spark, Study(spark, data_dir).export_folders())
 
 
 def profile_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +41,13 @@ def validate_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that a merge ignores: node export values that differ from stored ones."""
     study = Study(spark, data_dir)
-    incoming = audits.winning_records(study.export_records(NODE))
-    return audits.merge_conflicts(incoming, study.readings())
+    return audit.merge_conflicts(spark, study.export_path(NODE), study.readings_path)
 
 
 def rebuild_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much history each outdoor and room device would lose, gain or change if rebuilt."""
     study = Study(spark, data_dir)
-    incoming = audits.winning_records(study.export_records(OUTDOOR, ROOM))
-    return audits.rebuild_impact(incoming, study.readings())
+    return audit.rebuild_impact(spark, study.export_folders(OUTDOOR, ROOM), study.readings_path)
 
 
 def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from dustline.queries.extracts_sql import export_rows
 from dustline.queries.shared_sql import (
     AFTER_GAP,
     DISTINCT_POINTS,
-    EXPORT_CELLS,
     EXPORTS,
+    EXPORT_CELLS,
     HAS_DEVICE,
     LOCAL_DATE,
     POINTS,

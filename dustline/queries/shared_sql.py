@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from dustline.schema import FIELD_NAMES, FIELDS, METRICS
+from dustline.schema import FIELDS, FIELD_NAMES, METRICS
 
 INDOOR = "NOT starts_with(device, '88439')"
 OUTDOOR = "device = '88439'"

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.operators.exports import NODE, OUTDOOR, ROOM, normalize_exports
-from dustline.plans.ingest import read_export_folders
 from dustline.session import new_work_folder
+from dustline.sources.folders import read_export_folders
 from dustline.sources.store import import_readings
 from dustline.sources.tables import read_points, read_readings
 
@@ -38,10 +38,12 @@ class Study:
     def readings(self) -> DataFrame:
         return read_readings(self.spark, self.readings_path)
 
+    def export_folders(self, *sources: str) -> dict[str, str]:
+        """The paths of the given kinds of export, or of all three."""
+        return {source: self.export_path(source) for source in sources or (NODE, OUTDOOR, ROOM)}
+
     def export_files(self, *sources: str) -> dict[str, DataFrame]:
-        """The CSV files of the given kinds of export, or of all three."""
-        folders = {source: self.export_path(source) for source in sources or (NODE, OUTDOOR, ROOM)}
-        return read_export_folders(self.spark, folders)
+        return read_export_folders(self.spark, self.export_folders(*sources))
 
     def export_records(self, *sources: str) -> DataFrame:
         return normalize_exports(self.export_files(*sources))

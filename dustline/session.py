@@ -22,9 +22,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("dustline")
     if master:

@@ -9,10 +9,11 @@ from dustline.functions.devices import file_stem
 from dustline.functions.numbers import parse_number
 from dustline.functions.sql import evaluated_once, is_among, literal, quoted
 from dustline.functions.time_text import format_local_time, parse_instant
+from dustline.operators.csv_text import csv_records
 from dustline.operators.series import Series, Total
-from dustline.schema import DEFAULT_SITE, METRIC_NAMES, METRICS, READING_KEY, Site
-from dustline.sources.csv_folder import csv_records, read_csv_files
+from dustline.schema import DEFAULT_SITE, METRICS, METRIC_NAMES, READING_KEY, Site
 from dustline.sources.flat_csv import ROWS_PER_FILE, STANDARD_CSV
+from dustline.sources.folders import read_csv_files
 from dustline.sources.tables import read_table
 
 # Spark numbers a file by the task that wrote it, and then by its turn within that task.
@@ -61,9 +62,7 @@ def read_device_csv(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_legacy_files(
-    spark: SparkSession, folder: str, devices: Sequence[str] | None = None
-) -> DataFrame:
+def read_legacy_files(spark: SparkSession, folder: str, devices: Sequence[str] | None = None) -> DataFrame:
     """Every record with a valid time in a folder of ``<device>.csv`` files, repeats included.
 
     The file name is the id, since a ``device`` column goes stale when a file is renamed.

@@ -29,9 +29,7 @@ _UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXX
 _BACKSLASH = literal("\\")
 
 
-def write_flat_csv(
-    rows: DataFrame, folder: str, split_by: str | None = None, keep_others: bool = False
-) -> None:
+def write_flat_csv(rows: DataFrame, folder: str, split_by: str | None = None, keep_others: bool = False) -> None:
     """Write ``rows`` as an export, replacing an earlier one in the same folder.
 
     With ``split_by``, each value of that column is an export of its own in a subfolder, and

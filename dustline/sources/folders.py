@@ -6,9 +6,12 @@ ends in ``.parquet``. Packing is how millions of small downloads are best kept o
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dustline.operators.csv_text import gather_lines, split_lines
+from dustline.operators.responses import parse_responses
 from dustline.session import estimated_bytes
 from dustline.sources.paths import Location, verbatim
 from dustline.sources.tables import file_stream, read_table, small_table, stream_table
@@ -17,6 +20,8 @@ log = logging.getLogger(__name__)
 
 FILE_COLUMNS = ("file_name", "landed_at", "content")
 FILE_SCHEMA = "file_name string, landed_at timestamp, content string"
+PACKED_RESPONSES_SCHEMA = "file_name string, fetched_at timestamp, body string"
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 128 * 1024
@@ -37,7 +42,7 @@ def read_files(
     """One row per file of the folder, without descending into subfolders.
 
     ``packed_schema`` declares a packed folder's name, time and text columns, in that order.
-    ``max_bytes`` leaves a directory's larger files to ``read_large_files``.
+    ``max_bytes`` leaves out a directory's larger files.
     """
     if is_packed(folder):
         return spread_files(_unpacked(read_table(spark, folder, packed_schema)))
@@ -47,18 +52,28 @@ def read_files(
     return _whole_files(scan, folder).unionByName(_empty_files(listing, folder))
 
 
-def read_large_files(spark: SparkSession, folder: str, min_bytes: int) -> DataFrame:
-    """The lines of a directory's files above ``min_bytes``, each file read by many tasks.
+def read_csv_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The folder's files, cut into lines as ``split_lines`` describes.
 
-    ``block_start`` and then ``line_id`` put the lines of one file in order.
+    A directory's file above ``whole_file_bytes`` is never held by one task.
     """
-    scan = spark.read.text(verbatim(folder), lineSep="\n", recursiveFileLookup=True)
-    return _top_level(scan.where(f"_metadata.file_size > {min_bytes}"), folder).selectExpr(
-        *_FILE_DETAILS,
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS line_id",
-        "make_valid_utf8(value) AS line",
-    )
+    files = split_lines(read_files(spark, folder, max_bytes=whole_file_bytes))
+    if is_packed(folder):
+        return files
+    lines = _lines_of_large_files(spark, folder, whole_file_bytes)
+    return files if lines.isEmpty() else files.unionByName(gather_lines(lines))
+
+
+def read_export_folders(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The CSV files of each kind of export."""
+    if not folders:
+        raise ValueError("name at least one export folder")
+    return {source: read_csv_files(spark, folder) for source, folder in folders.items()}
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of saved server answers, as ``parse_responses`` describes."""
+    return parse_responses(read_files(spark, folder, PACKED_RESPONSES_SCHEMA))
 
 
 def stream_files(
@@ -95,6 +110,20 @@ def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
     return _top_level(scan, folder).selectExpr(*_FILE_DETAILS, text)
 
 
+def _lines_of_large_files(spark: SparkSession, folder: str, min_bytes: int) -> DataFrame:
+    """The lines of a directory's files above ``min_bytes``, each file read by many tasks.
+
+    ``block_start`` and then ``line_id`` put the lines of one file in order.
+    """
+    scan = spark.read.text(verbatim(folder), lineSep="\n", recursiveFileLookup=True)
+    return _top_level(scan.where(f"_metadata.file_size > {min_bytes}"), folder).selectExpr(
+        *_FILE_DETAILS,
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS line_id",
+        "make_valid_utf8(value) AS line",
+    )
+
+
 def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
     """Files of no bytes, which Spark lists but does not scan. They have no time."""
     paths = small_table(scan.sparkSession, list(zip(scan.inputFiles())), "path string")

@@ -66,9 +66,7 @@ def as_store_rows(readings: DataFrame, **constants: str) -> DataFrame:
     details = {name: f"CAST(NULL AS {kind})" for name, kind in _DETAILS.items()}
     details.update({name: name for name in readings.columns if name in _DETAILS})
     details.update({name: literal(text) for name, text in constants.items()})
-    return readings.selectExpr(
-        *READING_COLUMNS, *(f"{value} AS {name}" for name, value in details.items())
-    )
+    return readings.selectExpr(*READING_COLUMNS, *(f"{value} AS {name}" for name, value in details.items()))
 
 
 def import_readings(spark: SparkSession, table: str, path: str, shards: int | None = None) -> None:
@@ -109,9 +107,7 @@ def load_device(spark: SparkSession, path: str, device: str) -> DataFrame:
 
 def with_extra_numbers(rows: DataFrame, **columns: str) -> DataFrame:
     """Turn cells kept in ``extras`` into numeric columns, as in ``tvoc="TVOC"``."""
-    return rows.withColumns(
-        {column: parse_number(f"extras[{literal(name)}]") for column, name in columns.items()}
-    )
+    return rows.withColumns({column: parse_number(f"extras[{literal(name)}]") for column, name in columns.items()})
 
 
 def _store_layout(shards: int) -> Layout:

@@ -63,9 +63,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or one such file, as a stream."""
     pattern = verbatim(path)
     if Location(spark, path).is_file():
@@ -97,9 +95,7 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return with_finite(read_table(spark, path, READING_SCHEMA), METRICS).select(*READING_COLUMNS)
 
 
-def stream_readings(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_readings(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Consolidated readings as they arrive."""
     return with_finite(stream_table(spark, path, READING_SCHEMA, files_per_batch), METRICS)
 

@@ -119,9 +119,7 @@ def _report_requests(chance: random.Random) -> list[tuple]:
 
 def _landed(files: dict[str, str]) -> list[tuple]:
     """Files that land in pairs, and against the order in which they are listed."""
-    return [
-        (name, _LANDED - timedelta(hours=place // 2), text) for place, (name, text) in enumerate(files.items())
-    ]
+    return [(name, _LANDED - timedelta(hours=place // 2), text) for place, (name, text) in enumerate(files.items())]
 
 
 _EXTRACT_SETTINGS = [

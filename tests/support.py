@@ -12,14 +12,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.schema import POINT_SCHEMA, READING_SCHEMA
-from dustline.sources.folders import FILE_SCHEMA
-from dustline.sources.responses import PACKED_SCHEMA
+from dustline.sources.folders import FILE_SCHEMA, PACKED_RESPONSES_SCHEMA
 from dustline.sources.tables import EXTRACT_REQUEST_SCHEMA, REPORT_REQUEST_SCHEMA
 
 TABLE_SCHEMAS = {
     "sensor_points": POINT_SCHEMA,
     "stored_readings": READING_SCHEMA,
-    "query_responses": PACKED_SCHEMA,
+    "query_responses": PACKED_RESPONSES_SCHEMA,
     "node_export_files": FILE_SCHEMA,
     "outdoor_export_files": FILE_SCHEMA,
     "room_export_files": FILE_SCHEMA,

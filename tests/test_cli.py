@@ -26,6 +26,9 @@ def test_from_points_to_a_report(spark, tmp_path, capsys):
         ["extract-requests {points} {data}/extract_requests.parquet {out}"],
         ["extract-history {points} {out}"],
         ["flatten {data}/query_responses.parquet {out}"],
+        ["audit --room {data}/room_export_files.parquet --quarantine {out}"],
+        ["rebuild-impact {readings} --outdoor {data}/outdoor_export_files.parquet --save {out}"],
+        ["roll-up {readings} {out} 2024-10-01T00:00Z"],
         ["correct {data}/node_export_files.parquet {out}", "compact {out}"],
         ["import-devices {data}/legacy_device_files.parquet {work}", "export-devices {work} {out}"],
         ["import-table {readings} {work}", "report {work} 2024-03-01 2024-12-01 --view daily --save {out}"],

@@ -7,14 +7,13 @@ import pytest
 
 from dustline.operators.audits import file_statuses, profile_columns
 from dustline.operators.exports import export_cells
+from dustline.operators.responses import flatten_responses
 from dustline.schema import READING_COLUMNS, READING_SCHEMA
 from dustline.session import overridden
 from dustline.sources import device_csv
-from dustline.sources.csv_folder import read_csv_files
 from dustline.sources.device_csv import read_device_csv, read_legacy_files, write_device_csv
 from dustline.sources.flat_csv import read_flat_csv, write_flat_csv
-from dustline.sources.folders import read_files
-from dustline.sources.responses import flatten_responses, read_responses
+from dustline.sources.folders import read_csv_files, read_files, read_responses
 from tests.awkward_study import LEGACY_FILES, NODE_FILES, ODD_IDS, RESPONSES
 from tests.support import assert_rows, at, data_files, frame, write_files
 
