@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dustline.functions.sql import evaluated_once, exprs, literal, quoted
 from dustline.functions.time_text import parse_instant
@@ -105,9 +106,11 @@ def extract_for_requests(points: DataFrame, resolved: DataFrame) -> DataFrame:
 
     A request sees only the points that the server had received when it was issued.
     """
-    placed = points.selectExpr("*", "unix_micros(ts) AS position")
+    # Packed, the fields are decoded before the join loop, which then stays small enough to compile quickly.
+    packed = evaluated_once(values=F.struct(*FIELDS))
+    placed = points.select(*exprs("device", "ts", "received_at", "unix_micros(ts) AS position"), packed)
     matches = range_join(placed, resolved.where("is_valid"), [], micros(DAY), time_span(points))
-    visible = matches.where("received_at <= issued_at")
+    visible = matches.where("received_at <= issued_at").selectExpr("extract_id", "device", "ts", "values.*")
     return bucket_mean(visible, tags=("extract_id", "device"))
 
 

@@ -15,18 +15,15 @@ from dustline.functions.times import time_extent, utc_date
 from dustline.operators.dedup import missing_rows
 from dustline.operators.filters import covering_ranges, filter_ranges
 from dustline.operators.joins import never_broadcast
-from dustline.session import cached, overridden
+from dustline.session import cached, estimated_bytes, overridden
 from dustline.sources.paths import Location
 from dustline.sources.tables import no_rows, read_table
 
 log = logging.getLogger(__name__)
 
-_WRITE_SETTINGS = {
-    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A small write into many folders is bound by creating files, so it should not run in one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
+# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+_FILTERABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_USUAL_TASK_BYTES = 64 * 1024 * 1024
 _SMALL_FILE_BYTES = 8 * 1024 * 1024
 _STAGED = "_staged-"
 _READY = "_ready.json"
@@ -36,7 +33,7 @@ _PUBLISHED = "_published"
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Replace the Parquet table at ``path``, or append to it, and return what it now holds."""
     Location(rows.sparkSession, path).require_replaceable("parquet")
-    with overridden(rows.sparkSession, _WRITE_SETTINGS):
+    with overridden(rows.sparkSession, _FILTERABLE_TIMES):
         _writer(rows, mode).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -46,6 +43,15 @@ def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     return rows.write.mode(mode).option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
 
 
+def _small_write_settings(rows: DataFrame) -> dict[str, str]:
+    """Smaller tasks for a write that would otherwise leave most cores waiting for its busiest folder."""
+    per_core = estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    if per_core < _USUAL_TASK_BYTES:
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(max(per_core, _SMALL_FILE_BYTES))
+    return settings
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are spread over folders, and how they are sorted within a file.
@@ -89,7 +95,7 @@ class Layout:
         # Rebalancing gives a small folder one file and lets many tasks share a crowded one.
         arranged = rows.withColumn(self.column, self.value).hint("rebalance", *self.levels)
         writer = _writer(arranged.sortWithinPartitions(*self.levels, *self.order), mode).partitionBy(*self.levels)
-        with overridden(rows.sparkSession, _WRITE_SETTINGS):
+        with overridden(rows.sparkSession, _FILTERABLE_TIMES | _small_write_settings(rows)):
             writer.option("partitionOverwriteMode", "DYNAMIC" if keep_others else "STATIC").parquet(path)
 
 

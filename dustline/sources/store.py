@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.numbers import parse_number
-from dustline.functions.sql import is_among, literal
+from dustline.functions.numbers import parse_numbers
+from dustline.functions.sql import is_among, literal, literals, quoted
 from dustline.schema import METRICS, POOLED_TYPE, READING_COLUMNS, READING_KEY, READING_SCHEMA
 from dustline.sources.partitioned import Layout, PartitionedTable
 from dustline.sources.paths import Location
@@ -107,7 +107,9 @@ def load_device(spark: SparkSession, path: str, device: str) -> DataFrame:
 
 def with_extra_numbers(rows: DataFrame, **columns: str) -> DataFrame:
     """Turn cells kept in ``extras`` into numeric columns, as in ``tvoc="TVOC"``."""
-    return rows.withColumns({column: parse_number(f"extras[{literal(name)}]") for column, name in columns.items()})
+    cells = f"transform(array({literals(columns.values())}), name -> extras[name])"
+    numbers = (f"_numbers[{place}] AS {quoted(column)}" for place, column in enumerate(columns))
+    return rows.withColumn("_numbers", parse_numbers(cells)).selectExpr("* EXCEPT (_numbers)", *numbers)
 
 
 def _store_layout(shards: int) -> Layout:

@@ -58,6 +58,7 @@ def test_a_directory_reads_like_its_packed_form(spark, tmp_path, awkward, whole_
 
 
 def test_text_that_is_not_utf8_does_not_stop_a_folder(spark, tmp_path):
+    # A file in the wrong encoding, made up for this test.
     (tmp_path / "latin.csv").write_bytes("temp(°F),rh\n1,2\n".encode("latin-1"))
     cells = export_cells({"room": read_csv_files(spark, str(tmp_path))}).select("column_name", "cell")
     assert_rows(cells, [("temp(\N{REPLACEMENT CHARACTER}F)", "1"), ("rh", "2")])
