@@ -5,37 +5,30 @@ edges follow. The graph shrinks by a constant factor, so even a long chain takes
 number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Iterator
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.operators.joins import lookup
-from dustline.session import cut_lineage
-
-EDGES_FOR_ONE_TASK = 100_000
+from dustline.operators.joins import never_broadcast
+from dustline.session import cut_lineage, scratch_tables
 
 
-def connected_components(edges: DataFrame, finish_below: int = EDGES_FOR_ONE_TASK) -> DataFrame:
-    """Label the string nodes of undirected edges ``a`` to ``b`` with one node of their component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of undirected edges ``a`` to ``b`` with one node of their component.
 
-    Returns ``node`` and ``component``; a node that is only linked to itself may be left out. Once
-    no more than ``finish_below`` edges remain, one task joins them up instead of further passes.
+    Returns ``node`` and ``component``. A node that is linked only to itself or to null is left out.
     """
-    edges = cut_lineage(_simplified(edges))
-    passes = []
-    for seed in count():
-        if edges.count() <= finish_below:
-            break
-        moves = cut_lineage(_moves(edges, seed))
-        passes.append(moves)
-        edges = cut_lineage(_simplified(_relabeled(_relabeled(edges, "a", moves), "b", moves)))
-    labels = edges.repartition(1).mapInPandas(_join_up, "node string, component string")
-    for moves in reversed(passes):
-        labels = cut_lineage(_relabeled(moves, "component", labels))
-    return labels
+    # Checkpoints would carry Spark's size estimates along, and those are cubed in every pass.
+    with scratch_tables(edges.sparkSession) as keep:
+        edges = keep(_simplified(edges))
+        passes = []
+        while not edges.isEmpty():
+            moves = keep(_moves(edges, seed=len(passes)))
+            passes.append(moves)
+            edges = keep(_simplified(_relabeled(_relabeled(edges, "a", moves), "b", moves)))
+        labels = passes.pop() if passes else edges.toDF("node", "component")
+        for moves in reversed(passes):
+            labels = _relabeled(moves, "component", labels)
+        return cut_lineage(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -49,22 +42,6 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabeled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labels = lookup(labels.selectExpr(f"node AS {column}", "component AS _label"))
+    labels = never_broadcast(labels.selectExpr(f"node AS {column}", "component AS _label"))
     joined = rows.join(labels, column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"]):
-            parents[root(a)] = root(b)
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.sql import exprs
 from dustline.functions.times import DAY, elapsed
-from dustline.operators.components import EDGES_FOR_ONE_TASK, connected_components
+from dustline.operators.components import connected_components
 from dustline.operators.dedup import distinct_points
 from dustline.operators.joins import lookup
 from dustline.operators.series import Series
@@ -71,13 +71,13 @@ def display_name_history(points: DataFrame) -> DataFrame:
     )
 
 
-def device_families(points: DataFrame, finish_below: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def device_families(points: DataFrame) -> DataFrame:
     """Group nodes that are connected, through any chain, by having had the same display name."""
     uses = cut_lineage(points.where("device IS NOT NULL").select("device", "display_name").distinct())
     # Linking every user of a name to one of them connects them all without forming pairs.
     names = uses.dropna().groupBy("display_name").agg(F.expr("min(device) AS anchor"))
     anchored = uses.join(lookup(names), "display_name", "left")
-    labels = connected_components(anchored.selectExpr("device AS a", "anchor AS b"), finish_below)
+    labels = connected_components(anchored.selectExpr("device AS a", "anchor AS b"))
     members = cut_lineage(
         anchored.groupBy("device")
         .agg(F.expr("count_if(device = anchor) AS names"))

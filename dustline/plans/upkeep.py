@@ -12,12 +12,12 @@ from dustline.operators.exports import NODE, normalize_exports
 from dustline.operators.faults import with_broken_rules
 from dustline.operators.reports import REPORT_COLUMNS, daily_averages
 from dustline.operators.thinning import roll_up_old_readings
+from dustline.paths import Location
 from dustline.schema import DEFAULT_SITE, READING_KEY, Site
 from dustline.session import cut_lineage
 from dustline.sources.device_csv import write_device_csv
 from dustline.sources.folders import read_export_folders
 from dustline.sources.partitioned import Layout, PartitionedTable, write_table
-from dustline.sources.paths import Location
 from dustline.sources.store import as_store_rows, open_store, read_store, shards_for, write_store
 from dustline.sources.tables import read_points
 

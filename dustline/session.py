@@ -1,12 +1,13 @@
 """Spark sessions, shared scratch space, and the lifetime of cached data."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dustline.paths import Location, verbatim
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # None of these changes a result, so the library also runs on a session built elsewhere.
@@ -31,16 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+    """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="dustline-")
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,6 +53,23 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that computes rows once into the shared folder, to be read until the block ends.
+
+    Unlike a checkpoint, such a table is compressed, is read column by column, and has a measured size.
+    """
+    folder = new_work_folder(spark, "scratch")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(verbatim(path))
+
+    with Location(spark, folder).temporary():
+        yield keep
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Blocks lost with an executor are recomputed."""

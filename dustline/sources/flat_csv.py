@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dustline.functions.sql import literal, quoted
+from dustline.paths import Location
 from dustline.schema import FIELD_NAMES
-from dustline.sources.paths import Location
 from dustline.sources.tables import read_table
 
 ROWS_PER_FILE = 200_000

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dustline.operators.csv_text import gather_lines, split_lines
 from dustline.operators.responses import parse_responses
+from dustline.paths import Location, verbatim
 from dustline.session import estimated_bytes
-from dustline.sources.paths import Location, verbatim
 from dustline.sources.tables import file_stream, read_table, small_table, stream_table
 
 log = logging.getLogger(__name__)

@@ -15,8 +15,8 @@ from dustline.functions.times import time_extent, utc_date
 from dustline.operators.dedup import missing_rows
 from dustline.operators.filters import covering_ranges, filter_ranges
 from dustline.operators.joins import never_broadcast
+from dustline.paths import Location
 from dustline.session import cached, estimated_bytes, overridden
-from dustline.sources.paths import Location
 from dustline.sources.tables import no_rows, read_table
 
 log = logging.getLogger(__name__)

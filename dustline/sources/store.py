@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from dustline.functions.numbers import parse_numbers
 from dustline.functions.sql import is_among, literal, literals, quoted
+from dustline.paths import Location
 from dustline.schema import METRICS, POOLED_TYPE, READING_COLUMNS, READING_KEY, READING_SCHEMA
 from dustline.sources.partitioned import Layout, PartitionedTable
-from dustline.sources.paths import Location
 from dustline.sources.tables import read_readings, read_table, with_finite
 
 BYTES_PER_SHARD = 256 * 1024 * 1024

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from dustline.functions.numbers import finite
 from dustline.functions.sql import quoted
+from dustline.paths import Location, verbatim
 from dustline.schema import FIELDS, METRICS, POINT_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from dustline.session import overridden
-from dustline.sources.paths import Location, verbatim
 
 REPORT_REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp, device string, "

@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dustline.operators.series import SLICE_ROWS_SETTING
-from dustline.session import build_session, overridden
+from dustline.session import SHARED_FOLDER_SETTING, build_session, overridden
 
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
@@ -22,6 +22,8 @@ def spark() -> SparkSession:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

@@ -77,10 +77,10 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
 
 
 def test_scratch_space_is_the_folder_that_the_session_names():
-    def cluster(setting):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
+    def session(setting):
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=print)
         return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
 
-    assert shared_folder(cluster("hdfs:///scratch/")) == "hdfs:///scratch"
+    assert shared_folder(session("hdfs:///scratch/")) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster(None))
+        shared_folder(session(None))

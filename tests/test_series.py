@@ -98,12 +98,11 @@ def test_percentiles_are_exact(spark):
     assert_rows(exact_percentiles(rows, ["name"], "x", shares), expected)
 
 
-@pytest.mark.parametrize("finish_below", [0, 20, 10_000])
-def test_components_of_a_long_chain_and_a_star(spark, finish_below):
+def test_components_of_a_long_chain_and_a_star(spark):
     chain = [f"link {number:03}" for number in range(120)]
     star = [f"ray {number}" for number in range(40)]
     edges = [*zip(chain, chain[1:]), *(("hub", ray) for ray in star), ("a", "b"), ("b", "a"), ("a", "a")]
     members = {}
-    for node, component in connected_components(frame(spark, "a string, b string", edges), finish_below).collect():
+    for node, component in connected_components(frame(spark, "a string, b string", edges)).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [["a", "b"], sorted(["hub", *star]), chain]
