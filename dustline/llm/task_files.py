@@ -1,0 +1,86 @@
+"""Files that tasks write and read themselves, for formats that Spark has no writer or range reader for.
+
+They go through Arrow's file systems, so a folder may be on a shared mount, HDFS, S3, GCS or Azure.
+"""
+
+import re
+import uuid
+import zlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from dustline.paths import Location
+
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_BATCH_ROWS = 1_000
+_BATCH_BYTES = 8 << 20
+
+
+def map_records(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through a function that reads or writes one record of a file after another.
+
+    Rows travel in Arrow batches both ways, and a batch of results is bounded in rows and bytes.
+    """
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(at, _BATCH_ROWS) for batch in batches for at in range(0, len(batch), _BATCH_ROWS))
+        results, size = [], 0
+        for result in function(row for each in slices for row in zip(*(cells.to_pylist() for cells in each.columns))):
+            results.append(result)
+            size += sum(len(cell) for cell in result if type(cell) is bytes)
+            if len(results) == _BATCH_ROWS or size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(results, fields))
+                results, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(results, fields))
+
+    return rows.mapInArrow(apply, schema)
+
+
+def gzip_member(data: bytes, level: int) -> bytes:
+    """``data`` as a gzip member without a time stamp. Members can be joined, and each read by itself."""
+    return zlib.compress(data, level, _GZIP_FORMAT)
+
+
+def gunzip_member(member: bytes) -> bytes:
+    return zlib.decompress(member, _GZIP_FORMAT)
+
+
+class SharedFolder:
+    """A folder that is named on the driver and used inside tasks."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._uri = Location(spark, path).qualified()
+        self._connection: tuple[fs.FileSystem, str] | None = None
+        self._open: tuple[str, pa.NativeFile] | None = None
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file that appears only once it is whole. A task's next attempt replaces it."""
+        files, folder = self._connect()
+        files.create_dir(folder)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        files.move(draft, f"{folder}/{name}")
+
+    def read(self, name: str, offset: int = 0, length: int | None = None) -> bytes:
+        """A range of a file, or all of it. The last file stays open for the next range."""
+        if not self._open or self._open[0] != name:
+            files, folder = self._connect()
+            self._open = name, files.open_input_file(f"{folder}/{name}")
+        file = self._open[1]
+        return file.read_at(file.size() - offset if length is None else length, offset)
+
+    def _connect(self) -> tuple[fs.FileSystem, str]:
+        if not self._connection:
+            scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", self._uri, re.DOTALL).groups()
+            files, root = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority or ''}/")
+            self._connection = files, root.rstrip("/") + path
+        return self._connection
