@@ -20,9 +20,9 @@ from dustline.plans import audit, extract, ingest, report, upkeep
 from dustline.queries import analysis, consolidation, extracts, learning, quality, reports
 from dustline.queries import live as live_runs
 from dustline.schema import DEFAULT_SITE, FIELDS, Site
-from dustline.session import build_session
+from dustline.session import SHARED_FOLDER_SETTING, build_session
 from dustline.sources.partitioned import write_table
-from dustline.sources.store import import_readings, open_store, read_store
+from dustline.sources.store import import_readings, read_store
 from dustline.sources.tables import stream_points, stream_readings
 from dustline.streaming import live
 from dustline.streaming import ingest as watch
@@ -54,9 +54,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("dustline").setLevel(logging.INFO)
+    scratch = {SHARED_FOLDER_SETTING: options.scratch} if options.scratch else {}
     try:
         options.site = Site(options.zone, options.outdoor_device)
-        result = options.command(spark or build_session(), options)
+        result = options.command(spark or build_session(settings=scratch), options)
     except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
     if result is not None and options.save:
@@ -124,9 +125,9 @@ def _import_devices(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest.migrate_legacy_files(spark, options.folder, options.store)
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files that repeated ingests leave in the store."""
-    open_store(spark, options.store).compact()
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Clear replaced rows out of the store and merge its small files."""
+    return upkeep.compact_store(spark, options.store, options.shards)
 
 
 def _roll_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -221,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--zone", default=DEFAULT_SITE.zone, help="zone of local days and room clocks")
     shared.add_argument("--outdoor-device", default=DEFAULT_SITE.outdoor_device, metavar="ID")
+    shared.add_argument("--scratch", metavar="FOLDER", help=f"sets {SHARED_FOLDER_SETTING}, which most jobs need")
     shared.add_argument("--save", metavar="PATH", help="write the resulting table as Parquet")
     parser = argparse.ArgumentParser(prog="dustline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -258,7 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     add("correct", _correct, "folder", "store")
     add("import-table", _import_table, "table", "store")
     add("import-devices", _import_devices, "folder", "store")
-    add("compact", _compact, "store")
+    add("compact", _compact, "store").add_argument("--shards", type=int, help="by default, what suits its size")
     add("roll-up", _roll_up, "store", "output", "cutoff")
     add("export-devices", _export_devices, "store", "output").add_argument("--devices", nargs="+")
 

@@ -30,6 +30,11 @@ def counted_lookup(aggregated: DataFrame) -> DataFrame:
     return F.broadcast(aggregated) if aggregated.count() <= MAX_BROADCAST_ROWS else lookup(aggregated)
 
 
+def sized_lookup(stored: DataFrame, rows: int) -> DataFrame:
+    """A stored side of a join that is known to have so many rows, broadcast only if it is short."""
+    return F.broadcast(stored) if rows <= MAX_BROADCAST_ROWS else never_broadcast(stored)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a side of a join that grows with the readings.
 

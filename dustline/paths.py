@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._hadoop_path(path)
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -38,6 +39,11 @@ class Location:
         """The names in this folder that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
+    def files(self, pattern: str) -> list[tuple[str, int, int]]:
+        """Name, size and time in milliseconds of each file in this folder that matches a glob pattern."""
+        matches = (status for status in self._matches(pattern) if status.isFile())
+        return [(status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in matches]
+
     def count(self, pattern: str) -> int:
         """How many names in this folder match a glob pattern."""
         return len(self._matches(pattern))
@@ -75,5 +81,7 @@ class Location:
         self._files.delete(self._path, True)
 
     def _matches(self, pattern: str) -> Sequence:
-        folder = self._hadoop_path(verbatim(self._path.toString()))
-        return self._files.globStatus(self._hadoop_path(folder, pattern)) or []
+        # Hadoop's own globbing fails on a folder in which any name holds a colon.
+        if not self._files.isDirectory(self._path):
+            return []
+        return self._files.listStatus(self._path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern))

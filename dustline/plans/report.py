@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.functions.devices import has_device, is_indoor
-from dustline.functions.sql import literal
 from dustline.operators import reports
 from dustline.operators.extract import Extract
 from dustline.operators.filters import TimeRange, filter_points
@@ -15,7 +14,7 @@ from dustline.plans.extract import extract_to_csv
 from dustline.plans.ingest import ingest_node_exports
 from dustline.schema import DEFAULT_SITE, METRICS, Site
 from dustline.sources.partitioned import write_table
-from dustline.sources.store import read_store, with_extra_numbers
+from dustline.sources.store import extra_columns, read_store, with_extra_numbers
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,7 @@ def daily_report(spark: SparkSession, store: str, selection: Selection) -> DataF
 
 def series_report(spark: SparkSession, store: str, selection: Selection, metric: str) -> DataFrame:
     """One metric over time, indoors and outdoors. It may be any column that an export had."""
-    readings = _with_metrics(selection.with_outdoor(spark, store), [metric])
+    readings = _with_metrics(spark, store, selection, [metric])
     return reports.indoor_outdoor_series(readings, metric, selection.site)
 
 
@@ -71,7 +70,7 @@ def hourly_report(
     metrics: Sequence[str] = reports.REPORT_METRICS,
 ) -> DataFrame:
     """Hour-of-day profiles, indoors and outdoors. A metric may be any column that an export had."""
-    readings = _with_metrics(selection.with_outdoor(spark, store), metrics)
+    readings = _with_metrics(spark, store, selection, metrics)
     return reports.indoor_outdoor_hourly(readings, metrics, selection.site)
 
 
@@ -86,12 +85,9 @@ def points_to_report(spark: SparkSession, table: str, store: str, output: str, s
     return write_table(summary_report(spark, store, selection), f"{output}/summary")
 
 
-def _with_metrics(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Bring out those of the metrics, such as ``co2``, that the store keeps among its extras."""
-    kept = [
-        name
-        for name in metrics
-        if name not in (*METRICS, *reports.METRIC_COLUMNS)
-        and not readings.where(f"map_contains_key(extras, {literal(name)})").isEmpty()
-    ]
+def _with_metrics(spark: SparkSession, store: str, selection: Selection, metrics: Sequence[str]) -> DataFrame:
+    """The selected readings with those of the metrics, such as ``co2``, that the store keeps among its extras."""
+    readings = selection.with_outdoor(spark, store)
+    others = set(metrics) - {*METRICS, *reports.METRIC_COLUMNS}
+    kept = others and others & extra_columns(spark, store)
     return with_extra_numbers(readings, **{name: name for name in kept}) if kept else readings

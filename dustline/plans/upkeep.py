@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.times import local_date
+from dustline.functions.times import local_date, micros
 from dustline.operators.audits import winning_records
 from dustline.operators.exports import NODE, normalize_exports
 from dustline.operators.faults import with_broken_rules
+from dustline.operators.filters import to_instant
 from dustline.operators.reports import REPORT_COLUMNS, daily_averages
 from dustline.operators.thinning import roll_up_old_readings
 from dustline.paths import Location
@@ -17,9 +18,10 @@ from dustline.schema import DEFAULT_SITE, READING_KEY, Site
 from dustline.session import cut_lineage
 from dustline.sources.device_csv import write_device_csv
 from dustline.sources.folders import read_export_folders
-from dustline.sources.partitioned import Layout, PartitionedTable, write_table
-from dustline.sources.store import as_store_rows, open_store, read_store, shards_for, write_store
-from dustline.sources.tables import read_points
+from dustline.sources.logged import LoggedTable, Version
+from dustline.sources.partitioned import Layout, write_table
+from dustline.sources.store import as_store_rows, open_store, read_store, rolled_up_before, shards_for, write_store
+from dustline.sources.tables import read_points, small_table
 
 DAILY_SCHEMA = (
     "device string, local_date date, readings bigint, "
@@ -37,16 +39,16 @@ def validate_points(spark: SparkSession, table: str, clean: str, quarantine: str
     return failed.selectExpr("point_id", "explode(broken_rules) AS rule_name", "device", "ts")
 
 
-def open_daily_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table of daily means, with one folder per month."""
+def open_daily_table(spark: SparkSession, path: str) -> LoggedTable:
+    """The table of daily means, with one partition per month."""
     layout = Layout("local_month", "date", F.trunc("local_date", "month"), _DEVICE_DAY)
-    return PartitionedTable(spark, path, DAILY_SCHEMA, layout)
+    return LoggedTable(spark, path, DAILY_SCHEMA, layout, Version.latest(spark, path) or Version.first(spark, path))
 
 
 def build_daily_averages(spark: SparkSession, store_path: str, daily_path: str, site: Site = DEFAULT_SITE) -> None:
     """Write the daily means of every device afresh."""
     days = daily_averages(read_store(spark, store_path), site).selectExpr("*", "false AS refreshed")
-    open_daily_table(spark, daily_path).layout.write(days, daily_path, "overwrite")
+    open_daily_table(spark, daily_path).rewrite(days)
 
 
 def refresh_daily_averages(
@@ -76,12 +78,27 @@ def roll_up_store(spark: SparkSession, source: str, target: str, cutoff: str | d
     """Write a store to ``target`` with its old readings thinned to hours, and return the new store.
 
     The source is left as it is; switch over to the target once it has been checked. Reports count an
-    hourly mean as one reading, and an old export that is merged again adds its readings a second time.
+    hourly mean as one reading. Records of such an hour that are merged later are set aside, not counted.
     """
     if Location(spark, source).qualified() == Location(spark, target).qualified():
         raise ValueError("the thinned store must be written beside its source, not over it")
     thinned = roll_up_old_readings(read_store(spark, source), cutoff)
-    return write_store(thinned, target, shards_for(spark, source))
+    cutoffs = micros(to_instant(cutoff)), rolled_up_before(spark, source)
+    return write_store(thinned, target, shards_for(spark, source), max(each for each in cutoffs if each is not None))
+
+
+def compact_store(spark: SparkSession, store_path: str, shards: int | None = None) -> DataFrame:
+    """Clear out replaced rows and merge small files; return the ``files`` and ``stored_rows`` before and after.
+
+    Each of the ``shards`` becomes one file, unless it is too large for one task. Readers see the same rows.
+    """
+    if not Version.latest(spark, store_path):
+        raise ValueError(f"there is no store at {store_path}")
+    store = open_store(spark, store_path)
+    before = store.footprint()
+    store.compact(shards)
+    stages = [("before", *before), ("after", *store.footprint())]
+    return small_table(spark, stages, "stage string, files bigint, stored_rows bigint")
 
 
 def export_device_files(

@@ -12,8 +12,7 @@ from dustline.queries.study import Study
 from dustline.schema import DEFAULT_SITE, METRICS, READING_COLUMNS
 from dustline.sources.device_csv import read_device_csv
 from dustline.sources.partitioned import write_table
-from dustline.sources.store import IMPORTED, read_store, with_extra_numbers
-from dustline.sources.tables import read_readings
+from dustline.sources.store import IMPORTED, read_readings, read_store, with_extra_numbers
 
 ROLL_UP_CUTOFF = "2024-10-01T00:00:00Z"
 
@@ -92,6 +91,16 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(spark, store).selectExpr(*READING_COLUMNS, outcome)
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after corrections and a rebuild of the room monitors, compacted."""
+    study = Study(spark, data_dir)
+    store = study.working_store()
+    ingest.upsert_corrections(spark, study.export_path(NODE), store)
+    ingest.ingest_room_exports(spark, study.export_path(ROOM), store)
+    write_table(upkeep.compact_store(spark, store), study.output("compaction"))
+    return read_readings(spark, store)
+
+
 def load_legacy_device_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-device CSV files of retired devices, loaded into one table."""
     study = Study(spark, data_dir)

@@ -78,6 +78,9 @@ UPSERT_CORRECTIONS = f"""
     UNION ALL
     SELECT {READING}, 'kept' FROM stored ANTI JOIN newest USING (device, ts)"""
 
+COMPACT_STORE = f"""
+    WITH {EXPORTS}, corrected AS ({UPSERT_CORRECTIONS}) SELECT {READING} FROM {_rebuilt("corrected", "room")}"""
+
 LOAD_LEGACY_DEVICE_FILES = f"""
     WITH {csv_tables("SELECT 'legacy' AS source, * FROM legacy_device_files")}
     SELECT file_name[:-5] AS device, record_no, {INSTANT} AS ts, {_numbers(METRIC_NAMES)}

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dustline.operators.exports import NODE, OUTDOOR, ROOM, normalize_exports
 from dustline.session import new_work_folder
 from dustline.sources.folders import read_export_folders
-from dustline.sources.store import import_readings
-from dustline.sources.tables import read_points, read_readings
+from dustline.sources.store import import_readings, read_readings
+from dustline.sources.tables import read_points
 
 
 @dataclass(frozen=True)

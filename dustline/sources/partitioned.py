@@ -3,6 +3,7 @@
 import json
 import logging
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -56,53 +57,47 @@ def _small_write_settings(rows: DataFrame) -> dict[str, str]:
 class Layout:
     """How a table's rows are spread over folders, and how they are sorted within a file.
 
-    A *partition* holds the rows with one ``value``, which is computed from their key. ``split_by``
-    divides it into subfolders by further columns, whose values must be plain words.
+    A *partition* holds the rows with one ``value``, which is computed from their key.
     """
 
     column: str
     data_type: str
     value: Column
     order: Sequence[str]
-    split_by: Sequence[str] = ()
 
     @staticmethod
     def shard_of(device: str, shards: int) -> Column:
         return F.expr(f"pmod(xxhash64({device}), {shards})")
 
     @classmethod
-    def by_device(cls, shards: int, time_column: str = "ts", split_by: Sequence[str] = ()) -> "Layout":
+    def by_device(cls, shards: int, time_column: str = "ts") -> "Layout":
         """Each device in one of ``shards`` partitions, in time order."""
-        return cls("shard", "bigint", cls.shard_of("device", shards), ("device", time_column), split_by)
+        return cls("shard", "bigint", cls.shard_of("device", shards), ("device", time_column))
 
     @classmethod
     def by_day(cls, time_column: str = "ts") -> "Layout":
         """One partition per UTC date, in time order."""
         return cls("utc_date", "date", utc_date(time_column), (time_column,))
 
-    @property
-    def levels(self) -> list[str]:
-        return [self.column, *self.split_by]
+    def write(
+        self, rows: DataFrame, path: str, mode: str, keep_others: bool = False, within: Sequence[str] = ()
+    ) -> None:
+        """Write in this layout, below folders for the columns ``within``.
 
-    @property
-    def folder(self) -> str:
-        """SQL for the path of a stored row's folder within the table."""
-        return " || '/' || ".join(f"'{name}=' || string({name})" for name in self.levels)
-
-    def write(self, rows: DataFrame, path: str, mode: str, keep_others: bool = False) -> None:
-        """Write in this layout. With ``keep_others``, overwriting spares folders without rows."""
-        Location(rows.sparkSession, path).require_replaceable("parquet", self.column)
+        With ``keep_others``, overwriting spares folders without rows.
+        """
+        levels = [*within, self.column]
+        Location(rows.sparkSession, path).require_replaceable("parquet", levels[0])
         # Rebalancing gives a small folder one file and lets many tasks share a crowded one.
-        arranged = rows.withColumn(self.column, self.value).hint("rebalance", *self.levels)
-        writer = _writer(arranged.sortWithinPartitions(*self.levels, *self.order), mode).partitionBy(*self.levels)
+        arranged = rows.withColumn(self.column, self.value).hint("rebalance", self.column)
+        writer = _writer(arranged.sortWithinPartitions(*levels, *self.order), mode).partitionBy(*levels)
         with overridden(rows.sparkSession, _FILTERABLE_TIMES | _small_write_settings(rows)):
             writer.option("partitionOverwriteMode", "DYNAMIC" if keep_others else "STATIC").parquet(path)
 
 
-class PartitionedTable:
-    """A table that jobs change a few folders at a time. It takes one writer at a time.
+class KeyedTable(ABC):
+    """A table whose rows are added and replaced by key. It takes one writer at a time.
 
-    Any Parquet reader can read it. Opening it completes a change that a stopped run had staged.
     Rows handed to its methods are evaluated more than once, so cache them if they are costly. All that
     is collected of them is folder names, of which Spark holds a list anyway when it opens the table.
     """
@@ -113,24 +108,34 @@ class PartitionedTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.layout = layout
-        self._publish_leftovers()
 
+    @abstractmethod
     def is_new(self) -> bool:
         """True until the first row is written."""
-        return not Location(self.spark, self.path).count(f"{self.layout.column}=*")
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
+        """Add new files; no existing file is touched."""
+
+    @abstractmethod
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Remove the rows that equal a row of ``scope`` in its columns, and add ``rows``, which lie within it."""
+
+    @abstractmethod
+    def read_where(self, condition: Column) -> DataFrame:
+        """The rows that meet a condition, which may name the layout's column."""
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read_where(F.lit(True))
+        return self.read_where(F.lit(True))
 
     def read_partitions(self, values: Sequence[str]) -> DataFrame:
         """The rows of the partitions with these values."""
-        return self._read_where(is_among(f"string({self.layout.column})", values))
+        return self.read_where(is_among(f"string({self.layout.column})", values))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The contents of those partitions only that ``rows`` belong in."""
-        homes = rows.select(self.layout.value).distinct().collect()
-        return self.read_partitions([str(home) for (home,) in homes])
+        return self.read_partitions(self._homes_of(rows))
 
     def read_rivals(self, rows: DataFrame) -> DataFrame:
         """The stored rows that lie in the partitions of ``rows`` and in the stretches of time they cover.
@@ -144,10 +149,6 @@ class PartitionedTable:
         days = [(first, last) for home, first, last in found if home is None]
         return filter_ranges(self.read_partitions(homes), covering_ranges(days))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add new files; no existing file is touched."""
-        self.layout.write(rows.selectExpr(*self.columns), self.path, "append")
-
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not there yet. Doing so again adds nothing."""
         if not self.is_new():
@@ -174,60 +175,68 @@ class PartitionedTable:
         """Put ``rows`` in the place of all rows that share a value of ``key`` with one of them."""
         self.replace(rows.select(*key).distinct(), rows)
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Remove the rows that equal a row of ``scope`` in its columns, and add ``rows``.
+    def _homes_of(self, rows: DataFrame) -> list[str]:
+        return [home for (home,) in rows.select(self.layout.value.cast("string")).distinct().collect()]
 
-        ``rows`` must lie within the scope. Only the folders that the scope reaches are rewritten.
-        """
+
+class PartitionedTable(KeyedTable):
+    """A table that any Parquet reader can read, for changes that fall into a few of its partitions.
+
+    Replacing rows rewrites their partitions. Opening it completes a change that a stopped run had staged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout) -> None:
+        super().__init__(spark, path, schema, layout)
+        self._publish_leftovers()
+
+    def is_new(self) -> bool:
+        return not Location(self.spark, self.path).count(f"{self.layout.column}=*")
+
+    def append(self, rows: DataFrame) -> None:
+        self.layout.write(rows.selectExpr(*self.columns), self.path, "append")
+
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         if self.is_new():
             self.append(rows)
             return
-        rows = rows.selectExpr(*self.columns)
         # Once the scope is cached Spark knows its true size, and broadcasts it only if that is small.
         with cached(scope):
-            affected = scope
-            if self.layout.split_by:
-                affected = self.read_around(scope).join(scope, scope.columns, "left_semi").unionByName(rows)
-            if folders := self._folders_of(affected):
-                kept = self._read_folders(folders).join(scope, scope.columns, "left_anti")
-                self._rewrite(folders, kept.unionByName(rows))
+            if homes := self._homes_of(scope):
+                kept = self.read_partitions(homes).join(scope, scope.columns, "left_anti")
+                self._rewrite(homes, kept.unionByName(rows.selectExpr(*self.columns)))
+
+    def read_where(self, condition: Column) -> DataFrame:
+        return self._scan().where(condition).selectExpr(*self.columns)
 
     def compact(self, max_small_files: int = 8) -> None:
-        """Rewrite the folders in which appends have piled up more small files than that."""
+        """Rewrite the partitions in which appends have piled up more small files than that."""
         if self.is_new():
             return
         small = self._scan().where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
-        files = small.selectExpr(f"{self.layout.folder} AS folder", "_metadata.file_name").distinct()
-        crowded = files.groupBy("folder").count().where(f"count > {max_small_files}")
-        folders = [folder for folder, _ in crowded.collect()]
-        if folders:
-            self._rewrite(folders, self._read_folders(folders))
+        files = small.selectExpr(f"string({self.layout.column}) AS home", "_metadata.file_name").distinct()
+        crowded = files.groupBy("home").count().where(f"count > {max_small_files}")
+        if homes := [home for home, _ in crowded.collect()]:
+            self._rewrite(homes, self.read_partitions(homes))
 
     def _scan(self) -> DataFrame:
         schema = f"{self.schema}, {self.layout.column} {self.layout.data_type}"
         return no_rows(self.spark, schema) if self.is_new() else read_table(self.spark, self.path, schema)
 
-    def _read_where(self, condition: Column) -> DataFrame:
-        return self._scan().where(condition).selectExpr(*self.columns)
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        return self._read_where(is_among(self.layout.folder, folders))
-
-    def _rewrite(self, folders: Sequence[str], rows: DataFrame) -> None:
+    def _rewrite(self, homes: Sequence[str], rows: DataFrame) -> None:
         """Spark swaps folders one by one, so their new contents are staged in full beforehand."""
         staged = f"{self.path}/{_STAGED}{uuid.uuid4().hex}"
         with Location(self.spark, staged).temporary():
             write_table(rows, f"{staged}/rows")
             # The marker comes last and goes first, so that only a whole copy is ever published.
             with Location(self.spark, f"{staged}/{_READY}").temporary() as ready:
-                ready.create_text(json.dumps(folders))
-                self._publish(staged, folders)
+                ready.create_text(json.dumps(homes))
+                self._publish(staged, homes)
 
-    def _publish(self, staged: str, folders: Sequence[str]) -> None:
+    def _publish(self, staged: str, homes: Sequence[str]) -> None:
         rows = read_table(self.spark, f"{staged}/rows", self.schema)
         self.layout.write(rows, self.path, "overwrite", keep_others=True)
-        for emptied in set(folders) - set(self._folders_of(rows)):
-            write_table(rows.drop(*self.layout.split_by).limit(0), f"{self.path}/{emptied}")
+        for emptied in set(homes) - set(self._homes_of(rows)):
+            write_table(rows.limit(0), f"{self.path}/{self.layout.column}={emptied}")
 
     def _publish_leftovers(self) -> None:
         for name in Location(self.spark, self.path).names(f"{_STAGED}*"):
@@ -238,7 +247,3 @@ class PartitionedTable:
                 self._publish(staged, json.loads(ready.read_text()))
                 published.create_text("")
                 log.warning("completed the change of a stopped run; %s is no longer needed", staged)
-
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        homes = rows.select(self.layout.value.alias(self.layout.column), *self.layout.split_by)
-        return ["/".join(map("{}={}".format, self.layout.levels, home)) for home in homes.distinct().collect()]

@@ -2,11 +2,8 @@
 
 Devices are hashed into shards, and files are sorted by device and time. Reading one device opens
 one shard and skips the other devices' row groups, yet a fleet of small devices does not become a
-fleet of small files. The number of shards is fixed when the store is created; a very large number
-gives every device a shard of its own.
-
-Within a shard, each origin has its own folder. Rebuilding the room monitors therefore leaves the
-files that came from the nodes and from the outdoor sensor untouched, and likewise for them.
+fleet of small files. A change writes its own rows and no others, as ``LoggedTable`` describes.
+Compacting clears out what was replaced, and chooses the number of shards anew.
 """
 
 from collections.abc import Sequence
@@ -16,10 +13,13 @@ from pyspark.sql import functions as F
 
 from dustline.functions.numbers import parse_numbers
 from dustline.functions.sql import is_among, literal, literals, quoted
+from dustline.functions.times import HOUR, bucket_start
+from dustline.operators.joins import never_broadcast
 from dustline.paths import Location
 from dustline.schema import METRICS, POOLED_TYPE, READING_COLUMNS, READING_KEY, READING_SCHEMA
+from dustline.sources.logged import LoggedTable, Version
 from dustline.sources.partitioned import Layout, PartitionedTable
-from dustline.sources.tables import read_readings, read_table, with_finite
+from dustline.sources.tables import read_table, with_finite
 
 BYTES_PER_SHARD = 256 * 1024 * 1024
 MAX_DEFAULT_SHARDS = 65_536
@@ -37,10 +37,63 @@ _DETAILS = {
 }
 STORE_SCHEMA = ", ".join([READING_SCHEMA, *(f"{name} {kind}" for name, kind in _DETAILS.items())])
 IMPORTED = "stored"
+SET_ASIDE = "_set_aside"
 
 _SHARD_COUNT_FILE = "_shards"
 
 
+class Store(LoggedTable):
+    """Beside its rows, the store records the names of their extra columns and up to when it is rolled up.
+
+    A record of an hour that is rolled up may already be part of that hour's mean. It is therefore
+    not merged, but kept in the table ``_set_aside``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, version: Version) -> None:
+        super().__init__(spark, path, STORE_SCHEMA, Layout.by_device(version.properties["shards"]), version)
+
+    def read_devices(self, devices: Sequence[str]) -> DataFrame:
+        """The rows of these devices, from their own shards only."""
+        homes = [Layout.shard_of(literal(device), self.version.properties["shards"]) for device in devices]
+        return self.read_where(F.col("shard").isin(homes) & is_among("device", devices))
+
+    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        super().insert_missing(self._admitted(rows), key)
+
+    def keep_lowest(self, rows: DataFrame, key: Sequence[str], rank: str) -> None:
+        super().keep_lowest(self._admitted(rows), key, rank)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        super().upsert(self._admitted(rows) if "ts" in key else rows, key)
+
+    def compact(self, shards: int | None = None) -> None:
+        """Keep each reading once, in ``shards`` shards: by default, as many as suit the store's size."""
+        shards = shards or shards_for(self.spark, self.path)
+        if not self.is_compact() or shards != self.version.properties["shards"]:
+            self.reshard(self.read(), shards)
+
+    def reshard(self, rows: DataFrame, shards: int, **properties: object) -> None:
+        """Replace all rows, and spread them over that many shards."""
+        if shards < 1:
+            raise ValueError(f"a store needs at least one shard, not {shards}")
+        self.layout = Layout.by_device(shards)
+        self.rewrite(rows, shards=shards, **properties)
+
+    def _describe(self, written: DataFrame) -> dict[str, object]:
+        return {"extra_columns": sorted({*self.version.properties.get("extra_columns", ()), *_extra_names(written)})}
+
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        cutoff = self.version.properties.get("rolled_up_before")
+        if cutoff is None:
+            return rows
+        placed = rows.withColumn("hour", bucket_start("ts", HOUR))
+        old_hours = placed.where(f"ts < timestamp_micros({cutoff})").selectExpr("device", "hour AS ts")
+        pooled = self.read_rivals(old_hours).where("pooled IS NOT NULL").selectExpr("device", "ts AS hour")
+        aside = PartitionedTable(self.spark, f"{self.path}/{SET_ASIDE}", STORE_SCHEMA, Layout.by_day())
+        aside.insert_missing(placed.join(never_broadcast(pooled), pooled.columns, "left_semi"), READING_KEY)
+        return placed.join(never_broadcast(pooled), pooled.columns, "left_anti").drop("hour")
+
+
 def shards_for(spark: SparkSession, *inputs: str) -> int:
     """A shard for every core, and enough to keep each small if the store is as big as the inputs."""
     size = sum(Location(spark, path).size() for path in inputs)
@@ -56,9 +109,10 @@ def shard_count(spark: SparkSession, path: str, if_new: int | None = None) -> in
     return int(record.read_text())
 
 
-def open_store(spark: SparkSession, path: str, shards: int | None = None) -> PartitionedTable:
+def open_store(spark: SparkSession, path: str, shards: int | None = None) -> Store:
     """Open the store for writing, creating it with ``shards`` shards if it does not exist."""
-    return PartitionedTable(spark, path, STORE_SCHEMA, _store_layout(shard_count(spark, path, shards)))
+    version = Version.latest(spark, path) or Version.first(spark, path, shards=shards or shards_for(spark))
+    return Store(spark, path, version)
 
 
 def as_store_rows(readings: DataFrame, **constants: str) -> DataFrame:
@@ -70,18 +124,15 @@ def as_store_rows(readings: DataFrame, **constants: str) -> DataFrame:
 
 
 def import_readings(spark: SparkSession, table: str, path: str, shards: int | None = None) -> None:
-    """Add a Parquet table with one reading per device and instant to the store."""
-    store = open_store(spark, path, shards or shards_for(spark, table))
-    rows = as_store_rows(read_readings(spark, table), origin=IMPORTED)
-    store.insert_missing(rows, READING_KEY)
+    """Add a Parquet table with one reading per device and instant, or another store, to the store."""
+    open_store(spark, path, shards or shards_for(spark, table)).insert_missing(read_store(spark, table), READING_KEY)
 
 
-def write_store(readings: DataFrame, path: str, shards: int) -> DataFrame:
+def write_store(readings: DataFrame, path: str, shards: int, rolled_up_before: int | None = None) -> DataFrame:
     """Replace the whole store at ``path`` by readings that have an ``origin``, and return what it holds."""
-    spark = readings.sparkSession
-    _store_layout(shards).write(as_store_rows(readings), path, "overwrite")
-    shard_count(spark, path, shards)
-    return read_store(spark, path)
+    store = open_store(readings.sparkSession, path, shards)
+    store.reshard(as_store_rows(readings), shards, rolled_up_before=rolled_up_before)
+    return read_store(readings.sparkSession, path)
 
 
 def read_store(spark: SparkSession, path: str, devices: Sequence[str] | None = None) -> DataFrame:
@@ -89,15 +140,31 @@ def read_store(spark: SparkSession, path: str, devices: Sequence[str] | None = N
 
     A plain table of readings is read the same way; its rows count as imported.
     """
-    rows = read_table(spark, path, f"{STORE_SCHEMA}, shard bigint")
-    if devices is not None:
-        rows = rows.where(is_among("device", devices))
-        record = Location(spark, f"{path}/{_SHARD_COUNT_FILE}")
-        if devices and record.exists():
-            shards = int(record.read_text())
-            homes = [Layout.shard_of(literal(device), shards) for device in devices]
-            rows = rows.where(F.col("shard").isin(homes))
-    return with_finite(rows.drop("shard").fillna(IMPORTED, ["origin"]), METRICS)
+    if version := Version.latest(spark, path):
+        store = Store(spark, path, version)
+        rows = store.read() if devices is None else store.read_devices(devices)
+    else:
+        rows = read_table(spark, path, STORE_SCHEMA).fillna(IMPORTED, ["origin"])
+        rows = rows if devices is None else rows.where(is_among("device", devices))
+    return with_finite(rows, METRICS)
+
+
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The key and the metrics, from a store or from any table with those columns."""
+    return read_store(spark, path).selectExpr(*READING_COLUMNS)
+
+
+def extra_columns(spark: SparkSession, path: str) -> set[str]:
+    """The names that any export has brought into the store's ``extras``."""
+    if version := Version.latest(spark, path):
+        return set(version.properties.get("extra_columns", ()))
+    return _extra_names(read_store(spark, path))
+
+
+def rolled_up_before(spark: SparkSession, path: str) -> int | None:
+    """The cutoff, in microseconds since the epoch, if the store has been thinned."""
+    version = Version.latest(spark, path)
+    return version and version.properties.get("rolled_up_before")
 
 
 def load_device(spark: SparkSession, path: str, device: str) -> DataFrame:
@@ -112,5 +179,5 @@ def with_extra_numbers(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumn("_numbers", parse_numbers(cells)).selectExpr("* EXCEPT (_numbers)", *numbers)
 
 
-def _store_layout(shards: int) -> Layout:
-    return Layout.by_device(shards, split_by=["origin"])
+def _extra_names(rows: DataFrame) -> set[str]:
+    return set(rows.selectExpr("explode(map_keys(extras)) AS name").agg(F.collect_set("name")).first()[0])

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from dustline.functions.numbers import finite
 from dustline.functions.sql import quoted
 from dustline.paths import Location, verbatim
-from dustline.schema import FIELDS, METRICS, POINT_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from dustline.schema import FIELDS, METRICS, POINT_SCHEMA, READING_SCHEMA
 from dustline.session import overridden
 
 REPORT_REQUEST_SCHEMA = (
@@ -29,13 +29,18 @@ def with_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet", **options: object
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: str | StructType,
+    file_format: str = "parquet",
+    **options: object,
 ) -> DataFrame:
-    """A file, or a folder with any partition folders in it."""
+    """A file, or one or more folders with any partition folders in them."""
+    paths = [verbatim(each) for each in ([path] if isinstance(path, str) else path)]
     # By default Spark starts a task for every folder that it lists, and that takes most of the time.
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return spark.read.load(verbatim(path), file_format, schema, **options)
+        return spark.read.load(paths, file_format, schema, **options)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -90,11 +95,6 @@ def read_measurement(spark: SparkSession, path: str) -> DataFrame:
     return with_finite(points, floats)
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Consolidated readings, from a store or from any table with a store's columns."""
-    return with_finite(read_table(spark, path, READING_SCHEMA), METRICS).select(*READING_COLUMNS)
-
-
 def stream_readings(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Consolidated readings as they arrive."""
     return with_finite(stream_table(spark, path, READING_SCHEMA, files_per_batch), METRICS)

@@ -11,7 +11,8 @@ from dustline.functions.times import DAY, HOUR, micros
 from dustline.operators import coverage, exposure, fleet, outdoor, thinning, trends
 from dustline.queries.shared_sql import DAILY, INDOOR, UTC_DATE, VALUES
 from dustline.schema import READING_SCHEMA
-from dustline.sources.tables import read_points, read_readings
+from dustline.sources.store import read_readings
+from dustline.sources.tables import read_points
 from tests.support import assert_rows, at, frame, generated, rows_of, run_sql
 
 NOON = at("2024-10-07T16:00")

@@ -1,23 +1,47 @@
 """From folders of real files into a store, and the upkeep of that store."""
 
+from contextlib import contextmanager
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from dustline import Site
+from dustline.functions.sql import is_among
+from dustline.operators import joins
 from dustline.operators.dedup import merge_keep_existing
 from dustline.operators.thinning import with_counts
 from dustline.plans import ingest, upkeep
 from dustline.schema import POINT_SCHEMA, READING_COLUMNS, READING_SCHEMA
-from dustline.sources.partitioned import PartitionedTable
-from dustline.sources.store import import_readings, load_device, open_store, read_store
-from dustline.sources.tables import read_readings
+from dustline.sources.logged import Version
+from dustline.sources.store import import_readings, load_device, read_readings, read_store
+from dustline.streaming import ingest as watch
 from tests.awkward_study import NODE_FILES, OUTDOOR_FILES, ROOM_FILES
 from tests.support import assert_rows, at, data_files, frame, rows_of, write_files, write_parquet
 
 NOON = at("2024-10-07T12:00")
 STORED = [("d1", NOON, 1.0), ("room", NOON, 2.0), ("88439", NOON, 3.0), ("88439-b7", NOON, 4.0)]
 NODE_EXPORT = {"a.csv": "device,time,pm.2.5,TVOC,\nd1,2024-10-07T12:00Z,9,5,\nd1,2023-10-07T12:00Z,8,6,\n"}
+EVERY_KIND = {
+    **NODE_EXPORT,
+    "roof.csv": "time_stamp,pm2.5_alt\n2024-01-01T00:00Z,6\n",
+    "room.csv": "timestamp(America/New_York),pm25\n2024-10-07 08:00,5\n",
+}
+
+
+@contextmanager
+def stopping_after(monkeypatch, commits):
+    """Expect the block to be cut short just before it records one version more than ``commits``."""
+    record, allowed = Version.record, iter(range(commits))
+
+    def record_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        return record(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Version, "record", record_or_stop)
+        yield
 
 
 @pytest.fixture
@@ -55,15 +79,65 @@ def test_outdoor_exports_replace_exactly_one_device(spark, tmp_path, store):
     assert_rows(levels(spark, store), [*rebuilt, STORED[1], STORED[3]])
 
 
-def test_rebuilding_rooms_touches_no_file_of_the_other_kinds(spark, tmp_path):
-    store = str(tmp_path / "store")
-    open_store(spark, store, shards=1)
-    kinds = {"node": NODE_EXPORT, "outdoor": OUTDOOR_FILES, "room": ROOM_FILES}
-    folders = [write_files(tmp_path / kind, files) for kind, files in kinds.items()]
-    ingest.consolidate(spark, store, *folders)
+def watch_rooms(spark, folder, store):
+    watch.ingest_room_exports(spark, folder, store, f"{store}-state").awaitTermination()
+
+
+def consolidate_all(spark, folder, store):
+    ingest.consolidate(spark, store, folder, folder, folder)
+
+
+def written_rows(files, *columns):
+    """What the files hold, read without the library."""
+    return [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read(columns).to_pylist()]
+
+
+@pytest.mark.parametrize(
+    ("job", "changed"),
+    [
+        (ingest.ingest_outdoor_exports, {"88439"}),
+        (ingest.ingest_room_exports, {"room"}),
+        (watch_rooms, {"room"}),
+        (ingest.upsert_corrections, {"d1"}),
+        (consolidate_all, {"d1", "room", "88439"}),
+    ],
+)
+def test_a_change_writes_no_other_device_of_its_shard(spark, tmp_path, store, job, changed):
     before = data_files(store)
-    ingest.ingest_room_exports(spark, folders[-1], store)
-    assert {file.parent.name for file in before & data_files(store)} == {"origin=node", "origin=outdoor"}
+    job(spark, write_files(tmp_path / "in", EVERY_KIND), store)
+    assert before < data_files(store)
+    assert {device for (device,) in written_rows(data_files(store) - before, "device")} == changed
+    others = levels(spark, store).where(~is_among("device", changed))
+    assert_rows(others, [row for row in STORED if row[0] not in changed])
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_compaction_leaves_each_reading_once_and_can_reshard(spark, tmp_path, store, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    folder = write_files(tmp_path / "in", EVERY_KIND)
+    ingest.upsert_corrections(spark, folder, store)
+    ingest.ingest_room_exports(spark, folder, store)
+    expected = [("d1", NOON, 9.0), ("d1", at("2023-10-07T12:00"), 8.0), ("room", NOON, 5.0), *STORED[2:]]
+    assert_rows(levels(spark, store), expected)
+
+    report = upkeep.compact_store(spark, store, shards=3)
+    assert_rows(report, [("before", 3, 7), ("after", len(data_files(store)), 5)])
+    assert sorted(written_rows(data_files(store), "device", "ts", "pm_2_5")) == sorted(expected)
+    assert len({file.parent for file in data_files(store)}) == len(data_files(store)) > 1
+    assert [row.extras for row in load_device(spark, store, "d1").collect()] == [{"TVOC": "6"}, {"TVOC": "5"}]
+    compacted = data_files(store)
+    upkeep.compact_store(spark, store, shards=3)
+    assert data_files(store) == compacted
+
+
+@pytest.mark.parametrize("commits", [0, 1])
+def test_a_stopped_compaction_loses_nothing(spark, store, monkeypatch, commits):
+    with stopping_after(monkeypatch, commits):
+        upkeep.compact_store(spark, store, shards=5)
+    assert_rows(levels(spark, store), STORED)
+    assert_rows(load_device(spark, store, "room").select("pm_2_5"), [(2.0,)])
+    upkeep.compact_store(spark, store, shards=5)
+    assert sorted(written_rows(data_files(f"{store}/data"), "device", "ts", "pm_2_5")) == sorted(STORED)
 
 
 def test_a_device_without_usable_records_keeps_its_rows(spark, tmp_path, store):
@@ -96,9 +170,9 @@ def test_a_stopped_consolidation_ends_like_an_unbroken_one(spark, tmp_path, monk
     unbroken, stopped = str(tmp_path / "unbroken"), str(tmp_path / "stopped")
     ingest.consolidate(spark, unbroken, *folders)
 
-    with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(PartitionedTable, "_publish")
+    with stopping_after(monkeypatch, commits=2):
         ingest.consolidate(spark, stopped, *folders)
+    assert_rows(read_store(spark, stopped).select("origin").distinct(), [("node",)])
     ingest.consolidate(spark, stopped, *folders)
     assert rows_of(read_readings(spark, stopped)) == rows_of(read_readings(spark, unbroken)) != []
 
@@ -143,6 +217,17 @@ def test_daily_means_catch_up_once(spark, tmp_path, store, already_merged):
     assert before < data_files(daily)
 
 
+def test_refreshing_writes_no_other_day_of_the_month(spark, tmp_path, store):
+    folder = write_files(tmp_path / "in", {"a.csv": "device,time,pm.2.5\nd1,2024-10-07 13:00,3\n"})
+    daily = str(tmp_path / "daily")
+    upkeep.build_daily_averages(spark, store, daily)
+    before = data_files(daily)
+    days = upkeep.refresh_daily_averages(spark, folder, store, daily)
+    assert_rows(days.where("device = 'd1'").select("readings", "pm_2_5"), [(2, 2.0)])
+    assert before < data_files(daily) and days.count() == len(STORED)
+    assert set(written_rows(data_files(daily) - before, "device", "local_date")) == {("d1", date(2024, 10, 7))}
+
+
 def test_rolling_up_again_changes_nothing_and_can_go_further(spark, tmp_path, awkward):
     def roll(source, name, cutoff):
         return with_counts(upkeep.roll_up_store(spark, source, str(tmp_path / name), cutoff)).drop("pooled")
@@ -156,13 +241,19 @@ def test_rolling_up_again_changes_nothing_and_can_go_further(spark, tmp_path, aw
         roll(once, "once", "2024-07-01 00:00")
 
 
-def test_a_thinned_store_goes_on_taking_exports(spark, tmp_path, store):
+def test_a_thinned_store_takes_exports_but_counts_no_reading_twice(spark, tmp_path, store):
     thinned, again = str(tmp_path / "thinned"), str(tmp_path / "again")
+    folder = write_files(tmp_path / "in", {"a.csv": "device,time,pm.2.5\nd1,2024-10-07 12:30,5\n"})
+    ingest.ingest_node_exports(spark, folder, store)
     upkeep.roll_up_store(spark, store, thinned, "2024-11-01 00:00")
-    late = write_files(tmp_path / "late", {"a.csv": "device,time,pm.2.5\nd1,2024-10-07 12:30,5\n"})
-    ingest.consolidate(spark, thinned, late, write_files(tmp_path / "outdoor", OUTDOOR_FILES))
+
+    write_files(tmp_path / "in", {"b.csv": "device,time,pm.2.5\nd1,2024-10-07 13:10,7\n"})
+    ingest.consolidate(spark, thinned, folder, write_files(tmp_path / "outdoor", OUTDOOR_FILES))
+    ingest.upsert_corrections(spark, folder, thinned)
     hours = with_counts(upkeep.roll_up_store(spark, thinned, again, "2024-11-01 00:00")).where("device = 'd1'")
-    assert_rows(hours.select("ts", "readings", "pm_2_5", "pm_2_5_max"), [(NOON, 2, 3.0, 5.0)])
+    expected = [(NOON, 2, 3.0, 5.0), (at("2024-10-07T13:00"), 1, 7.0, 7.0)]
+    assert_rows(hours.select("ts", "readings", "pm_2_5", "pm_2_5_max"), expected)
+    assert written_rows(data_files(f"{thinned}/_set_aside"), "device", "pm_2_5") == [("d1", 5.0)]
 
 
 def test_validation_puts_each_point_in_one_table(spark, tmp_path):

@@ -73,6 +73,10 @@ def test_any_column_of_an_export_is_a_metric(spark, store):
         report.series_report(spark, store, HALL, "ozone")
 
 
+def test_a_stored_metric_over_an_empty_range_gives_no_rows(spark, store):
+    assert report.series_report(spark, store, Selection("2020-08-01", "2020-09-01"), "co2").isEmpty()
+
+
 @pytest.mark.parametrize("devices", [["unknown"], ["88439"], []])
 def test_no_indoor_device_gives_no_rows(spark, store, devices):
     assert report.summary_report(spark, store, Selection("2024-10-07", "2024-10-08", devices)).isEmpty()
