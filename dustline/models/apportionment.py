@@ -6,6 +6,7 @@ factorization under a Poisson loss. That loss is unchanged when hours of equal c
 added up, so Spark first sums all hours onto a grid of compositions whose size is fixed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,12 +33,14 @@ STARTING_SIGNATURES = {
     "coarse_dust": (0.2, 0.2, 1, 4, 8, 8, 0.2),
 }
 SOURCES = tuple(STARTING_SIGNATURES)
+UNATTRIBUTED = "unattributed"
 
 # Shares of seven species in twelfths allow at most 50,388 compositions.
 _GRID_STEPS = 12
 _LEARNING_STEPS = 500
 _MIXING_STEPS = 100
 _PUREST_SHARE = 0.02
+_HALF_WEIGHT_FACTOR = 1_000
 _TINY = 1e-12
 _SIGNATURE_SCHEMA = "source string, " + ", ".join(f"{name} double" for name in SPECIES)
 
@@ -68,56 +71,58 @@ class SourceModel:
 
 
 def room_hours(points: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Hourly means per indoor node of the points with a plausible mass and all six counts.
+    """Hourly means per indoor node of all points with a PM2.5 value.
 
-    Volatile compounds are taken above the room's own background, which is no source of dust.
+    ``counted_pm_2_5`` is the part of the mean that comes from points with all six counts, none negative,
+    and the species are the means of those points. Volatile compounds are taken above the room's own
+    background, which is no source of dust.
     """
-    plausible = " AND ".join(f"{name} BETWEEN 0 AND 1e6" for name in (*DUST_COUNTS, "pm_2_5"))
-    measured = distinct_points(
-        points.where(is_indoor(site)).where(plausible),
-        "device",
-        "ts",
-        "pm_2_5",
-        *DUST_COUNTS,
-        "IF(tvoc BETWEEN 0 AND 1e6, tvoc, NULL) AS tvoc",
+    indoor = points.where(is_indoor(site)).where("pm_2_5 IS NOT NULL")
+    measured = distinct_points(indoor, "device", "ts", "pm_2_5", *SPECIES)
+    is_counted = " AND ".join(f"{name} >= 0" for name in (*DUST_COUNTS, "pm_2_5"))
+    hours = measured.groupBy("device", bucket_start("ts", HOUR).alias("ts")).agg(
+        *exprs(
+            "avg(pm_2_5) AS pm_2_5",
+            f"avg(IF({is_counted}, pm_2_5, 0)) AS counted_pm_2_5",
+            f"avg(IF({is_counted}, pm_2_5, NULL)) AS mass",
+            *(f"avg(IF({is_counted} AND {name} >= 0, {name}, NULL)) AS {name}" for name in SPECIES),
+        )
     )
-    hours = measured.groupBy("device", bucket_start("ts", HOUR).alias("ts"))
-    above_background = F.expr("tvoc - min(tvoc) OVER (PARTITION BY device)")
-    return hours.agg(*means(["pm_2_5", *SPECIES])).withColumn("tvoc", above_background)
+    return hours.withColumn("tvoc", F.expr("tvoc - min(tvoc) OVER (PARTITION BY device)"))
 
 
 def learn_sources(hours: DataFrame) -> SourceModel:
     """Learn the signatures from ``room_hours``."""
+    hours = _damped(hours.where("mass IS NOT NULL"), ("mass", *SPECIES))
     average = np.array([value or 1.0 for value in hours.agg(*means(SPECIES)).first()])
     relative = [f"{name} / {size!r}D" for name, size in zip(SPECIES, average.tolist())]
     total = " + ".join(f"coalesce({amount}, 0)" for amount in relative)
     cell = (f"floor({_GRID_STEPS} * try_divide({amount}, {total}))" for amount in relative)
-    sums = exprs(*(f"sum({name}) AS {name}" for name in ("pm_2_5", *SPECIES)))
-    grid = hours.groupBy(*exprs(*cell)).agg(*sums).select("pm_2_5", *SPECIES).toArrow().to_pandas()
+    sums = exprs(*(f"sum({name}) AS {name}" for name in ("mass", *SPECIES)))
+    grid = hours.groupBy(*exprs(*cell)).agg(*sums).select("mass", *SPECIES).toArrow().to_pandas()
 
     scale = np.sqrt(average)
     observed = grid[list(SPECIES)].to_numpy(dtype=float) / scale
     signatures = _factorize(observed, np.array(list(STARTING_SIGNATURES.values())) * scale)
     strengths = _amounts(observed, signatures)
-    (mass,) = _amounts(grid["pm_2_5"].to_numpy()[None, :], strengths.T)
+    (mass,) = _amounts(grid["mass"].to_numpy()[None, :], strengths.T)
     return SourceModel(signatures * scale / np.maximum(mass, _TINY)[:, None], scale)
 
 
 def apportion(hours: DataFrame, model: SourceModel, readings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per room and source: its part of the room's mean PM2.5, and how it follows the outdoor air.
 
-    Each hour's measured PM2.5 is split in proportion to the model, so the parts add up to it.
+    Each hour's measured PM2.5 is split in proportion to the model. What comes without counts, or with
+    counts that no source explains, is ``unattributed``. So a room's parts add up to all of its PM2.5.
     """
+    split = "transform(modeled, amount -> IF(explained = 0, 0, explained * (amount / total)))"
     parts = (
         hours.withColumn("modeled", model.contributions())
         .selectExpr("*", "aggregate(modeled, 0D, (total, part) -> total + part) AS total")
         .join(lookup(outdoor_hours(readings, site)), "ts", "left")
-        .selectExpr("*", "posexplode(modeled) AS (place, amount)")
-        .selectExpr(
-            "*",
-            f"array({literals(SOURCES)})[place] AS source",
-            f"pm_2_5 * coalesce(try_divide(amount, total), 1 / {len(SOURCES)}) AS part",
-        )
+        .selectExpr("*", "IF(total > 0 AND total < double('inf'), counted_pm_2_5, 0) AS explained")
+        .selectExpr("*", f"posexplode({split} || array(pm_2_5 - explained)) AS (place, part)")
+        .selectExpr("*", f"array({literals([*SOURCES, UNATTRIBUTED])})[place] AS source")
     )
     spreads = "sqrt(regr_sxx(part, outdoor_pm_2_5) * regr_syy(part, outdoor_pm_2_5))"
     return parts.groupBy("device", "source").agg(
@@ -130,6 +135,14 @@ def apportion(hours: DataFrame, model: SourceModel, readings: DataFrame, site: S
     )
 
 
+def _damped(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Weigh down hours with a value far above its usual level, so that one fault cannot become a source."""
+    logs = hours.agg(*exprs(*(f"round(avg(ln({name})), 2)" for name in columns))).first()
+    excess = ", ".join(f"{name} / exp({log or 0}D) / {_HALF_WEIGHT_FACTOR}" for name, log in zip(columns, logs))
+    weighed = hours.withColumn("weight", F.expr(f"1 / (1 + pow(greatest({excess}), 2))"))
+    return weighed.selectExpr(*(f"{name} * weight AS {name}" for name in columns))
+
+
 def _improved(amounts: np.ndarray, observed: np.ndarray, signatures: np.ndarray) -> np.ndarray:
     """One multiplicative step towards ``amounts @ signatures = observed``; NaN is unobserved."""
     misfit = np.nan_to_num(observed) / (amounts @ signatures + _TINY)

@@ -1,20 +1,18 @@
 """k-means: seeded from a bounded sample, then refined by passes over all rows."""
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.sql import exprs
 
-log = logging.getLogger(__name__)
-
 SEED_SAMPLE = 5_000
 
 _RESTARTS = 20
-_MAX_PASSES = 100
+_SAMPLE_STEPS = 100
+_MAX_PASSES = 1_000
 _SETTLED_SHARE = 0.002
+_DISTANCES_AT_ONCE = 4_000_000
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -23,10 +21,22 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.maximum(norms - 2 * points @ centers.T, 0)
 
 
+def blocks(points: int, centers: int) -> list[slice]:
+    """Runs of points that are short enough for their distances to all centers to be held at once."""
+    size = max(_DISTANCES_AT_ONCE // centers, 1)
+    return [slice(first, first + size) for first in range(0, points, size)]
+
+
+def nearest_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest center."""
+    runs = blocks(len(points), len(centers))
+    return np.concatenate([squared_distances(points[run], centers).argmin(axis=1) for run in runs])
+
+
 def refine(points: np.ndarray, weights: np.ndarray, centers: np.ndarray, steps: int) -> np.ndarray:
     """Lloyd's steps on a sample. A center that nothing is nearest to stays where it is."""
     for _ in range(steps):
-        nearest = squared_distances(points, centers).argmin(axis=1)
+        nearest = nearest_centers(points, centers)
         sums = np.zeros_like(centers)
         np.add.at(sums, nearest, points * weights[:, None])
         sizes = np.bincount(nearest, weights, len(centers))[:, None]
@@ -58,7 +68,7 @@ def cluster(vectors: DataFrame, column: str, k: int, seed_sample: int = SEED_SAM
         if np.isnan(centers).any():
             earlier, centers = None, _restocked(vectors, column, centers)
     else:
-        log.warning("k-means had not settled after %d passes", _MAX_PASSES)
+        raise ArithmeticError(f"k-means had not settled after {_MAX_PASSES} passes")
     # ``centers`` are now the means of the clusters that ``earlier`` defines.
     return (
         vectors.withColumn("cluster", _nearest(column, centers if earlier is None else earlier))
@@ -89,7 +99,7 @@ def _seeds(vectors: DataFrame, column: str, k: int, size: int) -> np.ndarray:
         for _ in range(k):
             chosen.append(points[random.choice(len(points), p=weights * gaps / (weights @ gaps))])
             gaps = np.min([((points - center) ** 2).sum(axis=1) for center in chosen], axis=0)
-        return refine(points, weights, np.array(chosen), _MAX_PASSES)
+        return refine(points, weights, np.array(chosen), _SAMPLE_STEPS)
 
     attempts = [attempt() for _ in range(_RESTARTS)]
     return min(attempts, key=lambda centers: weights @ squared_distances(points, centers).min(axis=1))

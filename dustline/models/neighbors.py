@@ -1,63 +1,79 @@
-"""Approximate nearest neighbors with an inverted-file search that tunes itself.
+"""Approximate nearest neighbors with an inverted-file search.
 
-Vectors are filed in cells around centers, and each looks for neighbors in its nearest cells only.
-How many cells that takes is measured first, by finding the exact neighbors of a fixed number of
-vectors. A crowded cell is searched in tiles, and only a tile's best matches ever become rows.
+Vectors are filed in cells around centers, and the number of cells grows with the fleet. Each vector
+searches its own cell first. The distance to the neighbors found there rules out every cell whose
+border is farther away, so each vector sets its own depth of search. A crowded cell is searched in
+tiles, and only a tile's best matches ever become rows.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.sql import exprs
-from dustline.models.kmeans import refine, squared_distances
+from dustline.models.kmeans import blocks, nearest_centers, refine, squared_distances
+from dustline.operators.joins import never_broadcast, sized_lookup
 from dustline.session import cut_lineage
 
-MAX_CELLS = 2_048
 TILE_ROWS = 3_000
-CHECKED_VECTORS = 500
+REACH = 0.35
 
-_SAMPLE_PER_CELL = 12
+_SMALLEST_CELL = 64
+_SAMPLE_PER_CELL = 24
 _MATCH_SCHEMA = "device string, neighbor string, distance double"
 
 
-def nearest_neighbors(profiles: DataFrame, k: int = 3, recall: float = 0.98, tile_rows: int = TILE_ROWS) -> DataFrame:
+def nearest_neighbors(profiles: DataFrame, k: int = 3, reach: float = REACH, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The ``k`` devices with the nearest ``profile`` for each ``device``, at their true distances.
 
-    About ``recall`` of the true neighbors are found, and the others are replaced by the next best.
+    Another cell is searched if its border is within ``reach`` times the distance to beat. At 1 the search
+    is exact. Neighbors rarely lie straight across a border, so the default misses only a few in a hundred,
+    which are replaced by the next best.
     """
     profiles = cut_lineage(profiles)
     total = profiles.count()
     if total < 2:
         return _ranked(profiles.selectExpr("device", "device AS neighbor", "0D AS distance"), 0)
-    cells = min(math.ceil(math.sqrt(total) / 4), MAX_CELLS)
-    shuffled = profiles.orderBy(F.xxhash64("device"), "device")
-    sample = pd.DataFrame(shuffled.take(CHECKED_VECTORS + cells * _SAMPLE_PER_CELL), columns=profiles.columns)
-    centers = _cell_centers(_stacked(sample), cells, k)
+    cells = cell_count(total)
+    sample = profiles.orderBy(F.xxhash64("device"), "device").select("profile").take(cells * _SAMPLE_PER_CELL)
+    centers = profiles.sparkSession.sparkContext.broadcast(cell_centers(np.array([row[0] for row in sample]), cells, k))
+    homed = cut_lineage(_in_own_cells(profiles, centers))
     # Of many devices with the very same profile, only the first few can be anyone's neighbors.
     copy_no = "row_number() OVER (PARTITION BY profile ORDER BY device) AS copy_no"
-    candidates = profiles.selectExpr("*", copy_no).where(f"copy_no <= {k + 1}").drop("copy_no")
-    filed = cut_lineage(_in_nearest_cells(candidates, centers, 1))
-    probes = _probes_needed(sample.head(CHECKED_VECTORS), filed, centers, k, recall)
-    seekers = _in_nearest_cells(profiles, centers, probes)
+    filed = homed.selectExpr("*", copy_no).where(f"copy_no <= {k + 1}").drop("copy_no")
 
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        matches = _best_matches(tile[tile["seeks"]], tile[~tile["seeks"]], k)
-        return matches.drop(columns="cell")
+    def search_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        return _best_matches(tile[tile["seeks"]], tile[~tile["seeks"]], k)
 
-    tiles = _tiled(seekers, filed, tile_rows).groupBy("cell", "tile")
-    return _ranked(tiles.applyInPandas(search, _MATCH_SCHEMA), k)
+    def search(seekers: DataFrame) -> DataFrame:
+        tiles = _tiled(seekers, filed, cells, tile_rows).groupBy("cell", "tile")
+        return tiles.applyInPandas(search_tile, _MATCH_SCHEMA)
 
+    at_home = cut_lineage(_ranked(search(homed), k))
+    to_beat = at_home.where(f"neighbor_no = {k}").select("device", "distance")
+    bounded = homed.join(never_broadcast(to_beat), "device", "left").fillna(math.inf, ["distance"])
+    return _ranked(at_home.drop("neighbor_no").unionByName(search(_in_other_cells(bounded, centers, reach))), k)
 
-def _stacked(rows: pd.DataFrame) -> np.ndarray:
-    return np.array(rows["profile"].tolist())
 
+def cell_count(vectors: int) -> int:
+    """Twice the root of the number of vectors, so that a cell holds an ever smaller share of them."""
+    return max(min(vectors // _SMALLEST_CELL, 2 * math.isqrt(vectors)), 1)
 
-def _cell_centers(sample: np.ndarray, cells: int, k: int) -> np.ndarray:
+
+def cells_in_reach(vectors: np.ndarray, homes: np.ndarray, radii: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For each vector and other cell, whether the plane halfway between the two centers is within its radius."""
+    distances = squared_distances(vectors, centers)
+    beyond = distances - distances[np.arange(len(vectors)), homes, None]
+    spans = np.sqrt(squared_distances(centers[homes], centers))
+    spans[np.arange(len(vectors)), homes] = np.nan
+    return beyond < 2 * spans * radii[:, None]
+
+
+def cell_centers(sample: np.ndarray, cells: int, k: int) -> np.ndarray:
     """Centers of cells that each hold enough distinct vectors to give a member its neighbors."""
     distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     centers = refine(distinct, np.ones(len(distinct)), distinct[:cells], steps=5)
@@ -65,32 +81,30 @@ def _cell_centers(sample: np.ndarray, cells: int, k: int) -> np.ndarray:
     return centers[sizes > k] if sizes.max() > k else centers[:1]
 
 
-def _cell_order(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return squared_distances(vectors, centers).argsort(axis=1, kind="stable")
+def _stacked(profiles: pd.Series) -> np.ndarray:
+    return np.array(profiles.tolist())
 
 
-def _in_nearest_cells(profiles: DataFrame, centers: np.ndarray, count: int) -> DataFrame:
-    @F.pandas_udf("array<bigint>")
-    def nearest_cells(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(_cell_order(np.array(vectors.tolist()), centers)[:, :count]))
-
-    return profiles.withColumn("cell", F.explode(nearest_cells("profile")))
+def _in_own_cells(profiles: DataFrame, centers: Broadcast) -> DataFrame:
+    @F.pandas_udf("bigint")
+    def own_cell(vectors: pd.Series) -> pd.Series:
+        return pd.Series(nearest_centers(_stacked(vectors), centers.value))
 
+    return profiles.withColumn("cell", own_cell("profile"))
 
-def _probes_needed(checked: pd.DataFrame, filed: DataFrame, centers: np.ndarray, k: int, recall: float) -> int:
-    """How many cells the checked vectors must search to find ``recall`` of their true neighbors."""
-    if len(centers) == 1:
-        return 1
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_best_matches(checked, batch, k) for batch in batches)
+def _in_other_cells(bounded: DataFrame, centers: Broadcast, reach: float) -> DataFrame:
+    @F.pandas_udf("array<bigint>")
+    def other_cells(vectors: pd.Series, homes: pd.Series, distances: pd.Series) -> pd.Series:
+        seekers = _stacked(vectors), homes.to_numpy(), reach * distances.to_numpy()
+        runs = blocks(len(vectors), len(centers.value))
+        reached = (cells_in_reach(*(column[run] for column in seekers), centers.value) for run in runs)
+        return pd.Series([np.flatnonzero(row) for rows in reached for row in rows])
 
-    exact = _ranked(filed.mapInPandas(search, f"{_MATCH_SCHEMA}, cell bigint"), k).collect()
-    ranks = dict(zip(checked["device"], _cell_order(_stacked(checked), centers).argsort(axis=1)))
-    return int(np.quantile([ranks[row.device][row.cell] for row in exact], recall, method="higher")) + 1
+    return bounded.select("device", "profile", F.explode(other_cells("profile", "cell", "distance")).alias("cell"))
 
 
-def _tiled(seekers: DataFrame, filed: DataFrame, tile_rows: int) -> DataFrame:
+def _tiled(seekers: DataFrame, filed: DataFrame, cells: int, tile_rows: int) -> DataFrame:
     """Cut each cell's seekers and members into parts, so that every two parts meet in one tile."""
     visits = cut_lineage(seekers.selectExpr("*", "true AS seeks").unionByName(filed.selectExpr("*", "false AS seeks")))
     parts = visits.groupBy("cell").agg(
@@ -99,9 +113,8 @@ def _tiled(seekers: DataFrame, filed: DataFrame, tile_rows: int) -> DataFrame:
             f"count_if(NOT seeks) DIV {tile_rows} + 1 AS member_parts",
         )
     )
-    # There are at most MAX_CELLS rows of parts.
     return (
-        visits.join(F.broadcast(parts), "cell")
+        visits.join(sized_lookup(parts, cells), "cell")
         .selectExpr(
             *visits.columns,
             "pmod(xxhash64(device), IF(seeks, seeker_parts, member_parts)) AS own",
@@ -112,11 +125,11 @@ def _tiled(seekers: DataFrame, filed: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
-    """At least the ``k`` nearest other members for each seeker, with the cells they are filed in."""
+    """At least the ``k`` nearest other members for each seeker."""
     if seekers.empty or members.empty:
-        return pd.DataFrame(columns=["device", "neighbor", "distance", "cell"])
+        return pd.DataFrame(columns=["device", "neighbor", "distance"])
     members = members.sort_values("device")
-    sought, offered = _stacked(seekers), _stacked(members)
+    sought, offered = _stacked(seekers["profile"]), _stacked(members["profile"])
     remaining = squared_distances(sought, offered)
     matches = []
     for _ in range(min(k + 1, len(members))):
@@ -126,7 +139,6 @@ def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.Da
             "device": seekers["device"].to_numpy(),
             "neighbor": members["device"].to_numpy()[best],
             "distance": np.linalg.norm(sought - offered[best], axis=1),
-            "cell": members["cell"].to_numpy()[best],
         }
         matches.append(pd.DataFrame(match))
     found = pd.concat(matches)

@@ -6,7 +6,6 @@ That has one unknown per hour of the calendar however large the fleet is, and is
 conjugate gradients with one Spark pass per step.
 """
 
-import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,15 +21,14 @@ from dustline.operators.buckets import hourly_pm25
 from dustline.schema import DEFAULT_SITE, Site
 from dustline.session import cut_lineage
 
-log = logging.getLogger(__name__)
-
-_MAX_STEPS = 1_000
+# Exact arithmetic would need one step per unknown at most. Rounding makes it a few more.
+_STEPS_PER_UNKNOWN = 20
 
 
 def device_offsets(readings: DataFrame, site: Site = DEFAULT_SITE, tolerance: float = 0.005) -> DataFrame:
     """Each indoor device's ``pm_offset``. The offsets average 0.
 
-    No device's mean residual is larger than ``tolerance``.
+    No device's mean residual is larger than ``tolerance``. If rounding rules that out, the fit raises.
     """
     devices = cut_lineage(
         hourly_pm25(readings.where(is_indoor(site)))
@@ -86,7 +84,7 @@ def _conjugate_gradients(
     """Solve ``apply(x) = target`` until no residual, divided by its scale, exceeds the tolerance."""
     solution, residual = np.zeros(len(target)), target
     direction = residual / scale
-    for _ in range(_MAX_STEPS):
+    for _ in range(_STEPS_PER_UNKNOWN * len(target) + 1):
         if not np.any(np.abs(residual) > tolerance * scale):
             return solution
         image, energy = apply(direction), residual @ (residual / scale)
@@ -95,5 +93,4 @@ def _conjugate_gradients(
             break
         solution, residual = solution + step * direction, residual - step * image
         direction = residual / scale + direction * (residual @ (residual / scale)) / energy
-    log.warning("the device offsets have not reached the tolerance of %s", tolerance)
-    return solution
+    raise ArithmeticError(f"the device offsets cannot be fitted to within {tolerance}")

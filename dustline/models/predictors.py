@@ -22,6 +22,8 @@ from dustline.operators.dedup import distinct_points
 from dustline.operators.filters import pm25_values, to_date, to_instant
 from dustline.schema import DEFAULT_SITE, DUST_COUNTS, Site
 
+_TOLERATED_FACTOR = 2
+
 
 class Predictor(Protocol):
     def examples(self, rows: DataFrame) -> DataFrame: ...
@@ -163,10 +165,6 @@ class MassFromCounts:
 
     cutoff: str | datetime
 
-    # The most that a node's dust sensor can report; anything beyond is a fault and is capped.
-    MAX_COUNT = 65_535
-    MAX_MASS = 1_000
-
     def examples(self, rows: DataFrame) -> DataFrame:
         counted = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in DUST_COUNTS))
         cutoff = f"timestamp_micros({micros(to_instant(self.cutoff))})"
@@ -175,14 +173,19 @@ class MassFromCounts:
             "device",
             "pm_2_5 AS measured",
             f"pm_2_5 IS NOT NULL AND ts < {cutoff} AS is_training",
-            *(f"least(greatest({name}, 0), {self.MAX_COUNT}) AS {name}" for name in DUST_COUNTS),
+            *DUST_COUNTS,
         )
 
     def fit(self, training: DataFrame) -> LinearModel:
-        # Counting noise grows with the count, so dusty points weigh less.
-        weight = f"100 / (100 + {' + '.join(DUST_COUNTS)})"
-        mass = f"least(greatest(measured, 0), {self.MAX_MASS})"
-        return fit_least_squares(training, DUST_COUNTS, mass, weight)
+        """Least squares, with weights that follow the data's own level so that no value needs a limit."""
+        total = f"({' + '.join(f'abs({name})' for name in DUST_COUNTS)})"
+        logs = training.agg(*exprs(*(f"round(avg(ln({size})), 2)" for size in (total, "abs(measured)")))).first()
+        usual_total, usual_mass = (f"exp({log or 0}D)" for log in logs)
+        # Counting noise grows with the count, so dusty points weigh less. A point whose mass is many
+        # times more or less than its counts suggest has a faulty sensor, and weighs next to nothing.
+        dustiness, mass = f"({total} / {usual_total})", f"(abs(measured) / {usual_mass})"
+        misfit = f"({mass} - {dustiness}) / ({_TOLERATED_FACTOR} * (1 + least({mass}, {dustiness})))"
+        return fit_least_squares(training, DUST_COUNTS, "measured", f"1 / (1 + {dustiness}) / (1 + pow({misfit}, 4))")
 
     def predict(self, examples: DataFrame, model: LinearModel) -> DataFrame:
         return examples.withColumn("mass", model.score()).selectExpr(
@@ -190,7 +193,7 @@ class MassFromCounts:
             "device",
             "IF(measured IS NULL, 'imputed', 'test') AS kind",
             "measured",
-            "IF(mass < 0, 0, mass) AS estimated",
+            "CASE WHEN mass < 0 OR mass >= double('inf') THEN 0 ELSE mass END AS estimated",
         )
 
     def evaluate(self, predictions: DataFrame, training: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dustline.functions.times import DAY, HOUR
-from dustline.models import kmeans
+from dustline.models import kmeans, neighbors
 from dustline.models.anomalies import SCORED_FIELDS, score_point_anomalies
 from dustline.models.apportionment import SOURCES, SPECIES
 from dustline.models.neighbors import nearest_neighbors
@@ -72,6 +72,23 @@ def test_neighbors_are_found_in_shapeless_data_with_many_copies(spark):
     assert recall_of(nearest_neighbors(as_frame(spark, vectors), tile_rows=150), vectors) >= 0.95
 
 
+def test_a_full_reach_makes_the_search_exact(spark):
+    vectors = named(np.random.default_rng(5).normal(size=(1000, 3)))
+    assert recall_of(nearest_neighbors(as_frame(spark, vectors), reach=1), vectors) == 1
+
+
+def test_the_share_of_cells_searched_falls_as_the_fleet_grows():
+    def share(size):
+        vectors, cells = np.random.default_rng(6).normal(size=(size, 24)), neighbors.cell_count(size)
+        centers = neighbors.cell_centers(vectors[: 24 * cells], cells, 3)
+        homes = kmeans.nearest_centers(vectors, centers)
+        radii = [np.sort(np.linalg.norm(vectors[homes == homes[no]] - vectors[no], axis=1))[3] for no in range(200)]
+        return neighbors.cells_in_reach(vectors[:200], homes[:200], neighbors.REACH * np.array(radii), centers).mean()
+
+    small, medium, large = map(share, (2_000, 20_000, 200_000))
+    assert small > medium > large and large < small / 2
+
+
 @pytest.mark.parametrize("points", [[[0], [1]], [[1], [1], [1]], [[n % 2] for n in range(40)]])
 def test_few_distinct_profiles_still_get_all_their_neighbors(spark, points):
     assert recall_of(nearest_neighbors(as_frame(spark, named(points))), named(points)) == 1
@@ -109,6 +126,16 @@ def test_passes_over_all_rows_repair_poor_seeds(spark, monkeypatch):
     assert found.groupby("cluster").size().tolist() == [100] * 4 and found.distance.max() < 5
 
 
+def test_fits_that_do_not_converge_raise(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_PASSES", 1)
+    monkeypatch.setattr(kmeans, "_seeds", lambda *_: np.array([[0.0], [1.0]]))
+    with pytest.raises(ArithmeticError):
+        kmeans.cluster(as_frame(spark, named([[number] for number in range(50)])), "profile", 2)
+    rows = [(room, CUTOFF + hour * HOUR, 1e200 * hour) for room in "ab" for hour in range(3)]
+    with pytest.raises(ArithmeticError), np.errstate(all="ignore"):
+        device_offsets(frame(spark, READING_SCHEMA, rows))
+
+
 def test_equal_profiles_make_one_cluster(spark):
     found = table(kmeans.cluster(as_frame(spark, named([[1, 2]] * 5 + [[3, 4]])), "profile", 4))
     assert found.cluster.nunique() == 2 and found.distance.max() == 0
@@ -210,6 +237,28 @@ def test_mass_is_estimated_from_counts(spark, study, tmp_path):
     assert scores.mean_absolute_error < 0.15 * scores.median_mean_absolute_error
 
 
+def with_counts_times(points, factor):
+    return points.withColumns({name: F.col(name) * factor for name in DUST_COUNTS})
+
+
+@pytest.mark.parametrize("factor", [0.001, 1000])
+def test_mass_is_estimated_whatever_the_unit_of_the_counts(spark, tmp_path, factor):
+    points = with_counts_times(Study(spark, generated("sf0.01")).points(), factor)
+    faulty = points.withColumn("pm_2_5", F.expr("IF(point_id % 500 = 0 AND ts < '2024-10-01', 1e9, pm_2_5)"))
+    _, scores = trained(spark, MassFromCounts(CUTOFF), faulty, tmp_path)
+    assert scores.mean_absolute_error < 0.15 * scores.median_mean_absolute_error
+
+
+def test_the_parts_of_a_room_add_up_to_all_of_its_pm25(spark, tmp_path):
+    study = Study(spark, generated("sf0.01"))
+    found = learn.apportion_dust(with_counts_times(study.points(), 1000), study.readings(), str(tmp_path))
+    sql = f"""WITH {DISTINCT_POINTS} SELECT device, count(*), avg(level) FROM (
+        SELECT device, epoch_us(ts) // 3600000000, avg(pm_2_5) AS level
+        FROM points WHERE {INDOOR} AND pm_2_5 IS NOT NULL GROUP BY ALL) GROUP BY ALL"""
+    assert_rows(found.groupBy("device", "hour_count").sum("pm_2_5"), run_sql(study.data_dir, sql))
+    assert 0 < table(found.where("source = 'unattributed'")).pm_share.mean() < 0.2
+
+
 @pytest.mark.parametrize(
     ("predictor", "until", "outcome"),
     [
@@ -264,7 +313,8 @@ def test_planted_sources_are_recovered(spark, tmp_path):
 
     inputs = frame(spark, POINT_SCHEMA, points), frame(spark, READING_SCHEMA, outdoor)
     found = table(learn.apportion_dust(*inputs, str(tmp_path))).set_index(["device", "source"])
-    assert found.pm_share.to_dict() == pytest.approx(planted, abs=0.08)
+    assert found.pm_share.xs("unattributed", level="source").eq(0).all()
+    assert found.pm_share.drop("unattributed", level="source").to_dict() == pytest.approx(planted, abs=0.08)
     assert found.pm_share.groupby("device").sum().tolist() == pytest.approx([1, 1, 1])
     assert found.outdoor_correlation.unstack().idxmax(axis=1).eq("outdoor_smoke").all()
     assert spark.read.parquet(str(tmp_path)).count() == len(SOURCES)
