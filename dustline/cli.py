@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from dustline.functions.times import DAY, HOUR, MILLISECOND, MINUTE
+from dustline.functions.times import DURATION_UNITS
 from dustline.operators.exports import NODE, OUTDOOR, ROOM
 from dustline.operators.extract import FILL_MODES, Extract
 from dustline.operators.filters import DEFAULT_LOOKBACK, TimeRange
@@ -34,7 +34,6 @@ STANDARD_RUNS = {
     if run.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_UNITS = {"ms": MILLISECOND, "s": timedelta(seconds=1), "m": MINUTE, "h": HOUR, "d": DAY, "w": 7 * DAY}
 _LIVE_TABLES = {
     "readings": live.keep_readings,
     "hourly-means": live.keep_hourly_means,
@@ -71,7 +70,7 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.range:
         span = TimeRange.between(*options.range)
     else:
-        span = TimeRange.looking_back(options.lookback, options.now)
+        span = None if options.all_time else TimeRange.looking_back(options.lookback, options.now)
     select = [tuple(item.split("=", 1)) if "=" in item else item for item in options.select]
     settings = Extract(span, select, options.where, options.tags, options.every, options.fill)
     extract.extract_to_csv(spark, options.points, options.output, settings)
@@ -92,6 +91,11 @@ def _flatten(spark: SparkSession, options: argparse.Namespace) -> None:
     extract.responses_to_flat_csv(spark, options.folder, options.output)
 
 
+def _import_responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Carry a folder of saved JSON answers through a flat CSV export into the store."""
+    return _reported(ingest.ingest_responses(spark, options.folder, options.export, options.store))
+
+
 def _consolidate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring export folders into the store."""
     folders = (options.node, options.outdoor, options.room)
@@ -121,7 +125,7 @@ def _import_table(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import_devices(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add a folder of <device>.csv files to the store."""
+    """Add a folder of <device>.csv files, or one that export-devices wrote, to the store."""
     ingest.migrate_legacy_files(spark, options.folder, options.store)
 
 
@@ -137,7 +141,7 @@ def _roll_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export_devices(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the store as CSV per device."""
-    upkeep.export_device_files(spark, options.store, options.output, options.devices, options.site)
+    upkeep.export_device_files(spark, options.store, options.output, options.devices, options.site, options.all_columns)
 
 
 def _devices(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -205,10 +209,10 @@ def _reported(outcome: ingest.IngestReport) -> DataFrame:
 def _bucket_width(text: str) -> timedelta | None:
     if text == "all":
         return None
-    match = re.fullmatch(rf"([0-9]+)({'|'.join(_UNITS)})", text)
+    match = re.fullmatch(rf"([0-9]+)({'|'.join(DURATION_UNITS)})", text)
     if not match:
         raise argparse.ArgumentTypeError(f"{text!r} is neither a width such as 15m nor 'all'")
-    return int(match[1]) * _UNITS[match[2]]
+    return int(match[1]) * DURATION_UNITS[match[2]]
 
 
 def _fill_mode(text: str) -> str | float:
@@ -236,8 +240,9 @@ def _parser() -> argparse.ArgumentParser:
 
     extracting = add("extract", _extract, "points", "output")
     when = extracting.add_mutually_exclusive_group()
-    when.add_argument("--lookback", default=DEFAULT_LOOKBACK, help="such as 2h or 36d; default %(default)s")
+    when.add_argument("--lookback", default=DEFAULT_LOOKBACK, help="such as 30m, 2h, 36d or 2w; default %(default)s")
     when.add_argument("--range", nargs=2, metavar=("START", "END"), help="half-open; UTC without an offset")
+    when.add_argument("--all-time", action="store_true", help="no range beside any that --where sets")
     extracting.add_argument("--now", help="the instant to look back from")
     extracting.add_argument("--select", nargs="+", default=FIELDS, metavar="FIELD|LABEL=SQL")
     extracting.add_argument("--where", metavar="SQL", help="a condition on points")
@@ -258,11 +263,14 @@ def _parser() -> argparse.ArgumentParser:
         for source in sources:
             reading_exports.add_argument(f"--{source}", metavar="FOLDER", help=f"folder of {source} exports")
     add("correct", _correct, "folder", "store")
+    add("import-responses", _import_responses, "folder", "export", "store")
     add("import-table", _import_table, "table", "store")
     add("import-devices", _import_devices, "folder", "store")
     add("compact", _compact, "store").add_argument("--shards", type=int, help="by default, what suits its size")
     add("roll-up", _roll_up, "store", "output", "cutoff")
-    add("export-devices", _export_devices, "store", "output").add_argument("--devices", nargs="+")
+    exporting = add("export-devices", _export_devices, "store", "output")
+    exporting.add_argument("--devices", nargs="+")
+    exporting.add_argument("--all-columns", action="store_true", help="not just the five metrics")
 
     add("devices", _devices, "store")
     reporting = add("report", _report, "store", "start_date", "end_date")

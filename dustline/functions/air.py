@@ -1,6 +1,7 @@
 """Temperature, heat index and PM2.5 categories."""
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -45,6 +46,18 @@ _ROTHFUSZ_TERMS = (
     (-0.00000199, 2, 2),
 )
 
+# PM2.5 in µg/m³, and the US air quality index at that level.
+_INDEX_BREAKPOINTS = (
+    (0.0, 0),
+    (12.0, 50),
+    (35.4, 100),
+    (55.4, 150),
+    (150.4, 200),
+    (250.4, 300),
+    (350.4, 400),
+    (500.4, 500),
+)
+
 
 def fahrenheit(celsius: str) -> Column:
     """Degrees Celsius as degrees Fahrenheit."""
@@ -88,3 +101,13 @@ def pm25_color(pm_2_5: str) -> Column:
 def pm25_label(pm_2_5: str) -> Column:
     """A PM2.5 level's category with its symbol and range, for display."""
     return _by_category(pm_2_5, lambda category: category.label)
+
+
+def pm25_index(level: str) -> Column:
+    """The air quality index of a PM2.5 level, unrounded. Its last stretch goes on beyond the scale."""
+    lines = [
+        (f"{level} <= {high}D", f"{low_index} + ({level} - {low}D) * {high_index - low_index} / ({high}D - {low}D)")
+        for (low, low_index), (high, high_index) in pairwise(_INDEX_BREAKPOINTS)
+    ]
+    cases = " ".join(f"WHEN {applies} THEN {line}" for applies, line in lines[:-1])
+    return F.expr(f"CASE {cases} ELSE {lines[-1][1]} END")

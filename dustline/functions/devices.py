@@ -22,6 +22,11 @@ def has_device() -> Column:
     return F.expr("device IS NOT NULL AND device NOT IN ('', 'None')")
 
 
+def percent_decoded(path: str) -> Column:
+    """A path as Spark escapes it, decoded. Spark leaves ``+`` alone, which a URL decoder reads as a space."""
+    return F.expr(f"url_decode(replace({path}, '+', '%2B'))")
+
+
 def file_stem(file_name: str) -> Column:
     """A file name less its final ``.csv``."""
     return F.regexp_replace(F.expr(file_name), r"\.csv\z", "")

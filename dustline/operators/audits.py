@@ -67,16 +67,17 @@ def file_statuses(files: Mapping[str, DataFrame], site: Site = DEFAULT_SITE) ->
         names_devices = has_column(NODE_DEVICE_COLUMN) if source == NODE else F.lit(True)
         return some.withColumns(
             {"has_time": has_column(time_column(source, site)), "has_device": names_devices}
-        ).selectExpr("file_name", "is_csv", "has_time", "has_device", "size(lines) AS records")
+        ).selectExpr("file_name", "is_csv", "has_time", "has_device", "array_size(lines) AS records")
 
     status = """CASE
         WHEN NOT any(is_csv) THEN 'ignored'
+        WHEN any(records IS NULL) THEN 'unreadable'
         WHEN sum(records) = 0 THEN 'empty'
         WHEN NOT any(has_time) THEN 'no_time_column'
         WHEN NOT any(has_device) THEN 'no_device_column'
         ELSE 'ok' END AS status"""
     pieces = union_sources({source: headers(source, some) for source, some in files.items()})
-    return pieces.groupBy(*_FILE).agg(*exprs(status, "sum(records) AS records"))
+    return pieces.groupBy(*_FILE).agg(*exprs(status, "coalesce(sum(records), 0) AS records"))
 
 
 def audit_files(statuses: DataFrame, records: DataFrame) -> DataFrame:

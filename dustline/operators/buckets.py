@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from dustline.functions.sql import any_present, exprs, means, quoted
 from dustline.functions.times import HOUR, MILLISECOND, bucket_start, local_date
 from dustline.operators.filters import pm25_values
-from dustline.operators.ranks import interpolated_percentile
+from dustline.operators.joins import never_broadcast
+from dustline.operators.ranks import exact_percentiles
 from dustline.schema import DEFAULT_SITE, FIELDS, Site
 
 
@@ -63,35 +64,23 @@ def daily_pm25(readings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 def pm25_statistics(points: DataFrame, every: timedelta = HOUR) -> DataFrame:
     """Count, mean, extremes, median, deviation, first and last PM2.5 per device and bucket.
 
-    Points are reduced to a bucket's distinct values before the shuffle, and those are ranked by a
-    sort that can spill, where Spark's own ``median`` would hold them all in memory.
+    The median is found in bands of similar values, where Spark's own would hold a bucket in one task.
     """
+    bucket = F.struct("device", bucket_start("ts", every).alias("ts"))
+    values = points.where("pm_2_5 IS NOT NULL").withColumn("bucket", bucket)
     arrival = "struct(ts, point_id, pm_2_5)"
-    values = (
-        points.where("pm_2_5 IS NOT NULL")
-        .groupBy("device", bucket_start("ts", every).alias("bucket"), "pm_2_5")
-        .agg(*exprs("count(*) AS weight", f"min({arrival}) AS first", f"max({arrival}) AS last"))
-    )
-    ordered = "PARTITION BY bucket, device ORDER BY pm_2_5 ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    ranked = values.selectExpr(
-        "*",
-        f"sum(weight) OVER ({ordered} CURRENT ROW) - weight AS below",
-        f"sum(weight) OVER ({ordered} UNBOUNDED FOLLOWING) AS size",
-        f"sum(weight * pm_2_5) OVER ({ordered} UNBOUNDED FOLLOWING) AS total",
-    )
-    squares = "sum(weight * pow(pm_2_5 - total / size, 2))"
-    statistics = ranked.groupBy("bucket", "device").agg(
+    statistics = values.groupBy("bucket").agg(
         *exprs(
-            "sum(weight) AS value_count",
-            "max(total / size) AS pm_mean",
+            "count(*) AS value_count",
+            "avg(pm_2_5) AS pm_mean",
             "min(pm_2_5) AS pm_min",
             "max(pm_2_5) AS pm_max",
-        ),
-        interpolated_percentile("pm_2_5", 0.5).alias("pm_median"),
-        *exprs(
-            f"sqrt(try_divide({squares}, sum(weight) - 1)) AS pm_stddev",
-            "min(first).pm_2_5 AS pm_first",
-            "max(last).pm_2_5 AS pm_last",
-        ),
+            "stddev_samp(pm_2_5) AS pm_stddev",
+            f"min({arrival}).pm_2_5 AS pm_first",
+            f"max({arrival}).pm_2_5 AS pm_last",
+        )
     )
-    return statistics.selectExpr("device", "bucket AS ts", "* EXCEPT (device, bucket)")
+    medians = exact_percentiles(values, ["bucket"], "pm_2_5", {"pm_median": 0.5})
+    names = ("mean", "min", "max", "median", "stddev", "first", "last")
+    joined = statistics.join(never_broadcast(medians), "bucket")
+    return joined.select("bucket.*", "value_count", *(f"pm_{name}" for name in names))

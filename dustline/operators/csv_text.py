@@ -10,16 +10,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dustline.functions.csv_cells import cells_of
 from dustline.functions.sql import evaluated_once, exprs, literal, literals
 from dustline.session import cut_lineage
 
 LINES_PER_PIECE = 50_000
+IS_CSV = "endswith(file_name, '.csv')"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE_END = r"\r?\n"
-_FINAL_RETURN = r"\r\z"
-_CELL_AND_COMMA = r'"([^"]*+(?:""[^"]*+)*+)",|([^,]*+),'
-_IS_CSV = "endswith(file_name, '.csv')"
+_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?\n"
 _LINE_COLUMNS = ("is_csv", "header", "records_before", "lines")
 
 
@@ -27,55 +27,66 @@ def split_lines(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``header`` names and its other non-empty ``lines``.
 
     In the header, a name that is empty or repeats an earlier one is null. A file whose name does
-    not end in ``.csv`` has ``is_csv`` false, no header and no lines.
+    not end in ``.csv`` has ``is_csv`` false, no header and no lines. Without content, ``lines`` is null.
     """
     text = f"substr(content, IF(startswith(content, {literal(_BYTE_ORDER_MARK)}), 2, 1))"
-    all_lines = f"IF({_IS_CSV}, array_remove(split({text}, {literal(_LINE_END)}), ''), array())"
+    all_lines = f"IF({IS_CSV}, {_lines(text)}, array())"
     return files.select("*", evaluated_once(all_lines=F.expr(all_lines))).selectExpr(
         "file_name",
         "landed_at",
-        f"{_IS_CSV} AS is_csv",
+        f"{IS_CSV} AS is_csv",
         f"{_header('get(all_lines, 0)')} AS header",
         "0 AS records_before",
         "slice(all_lines, 2, size(all_lines)) AS lines",
     )
 
 
-def gather_lines(lines: DataFrame) -> DataFrame:
-    """What ``split_lines`` gives, for files that are too large for one row and were read line by line.
+def gather_lines(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """What ``split_lines`` gives, for a folder whose CSV files were read line by line.
 
-    Such a file comes as several rows, each with the header, a stretch of the lines and the number of
-    ``records_before`` that stretch.
+    ``names`` lists every ``file_name``. Each ``line`` has lost its line feed and nothing else, and is null
+    if its file cannot be read; ``block_start`` and ``line_id`` order the lines of a file of ``size`` bytes.
+    A file comes as several rows, each with the header, a stretch of the lines and the number of
+    ``records_before`` that stretch, so no task ever holds a large file.
     """
+    is_filled = r"line NOT IN ('', '\r')"
     pieces = cut_lineage(
-        lines.withColumn("line", F.regexp_replace("line", _FINAL_RETURN, ""))
-        .groupBy(
-            "file_name",
-            "landed_at",
-            F.expr(f"struct(block_start, line_id DIV {LINES_PER_PIECE} AS stretch) AS piece"),
+        lines.groupBy(
+            "file_name", "landed_at", "size", F.expr(f"(block_start, line_id DIV {LINES_PER_PIECE} AS part) AS piece")
+        ).agg(
+            *exprs(
+                r"make_valid_utf8(array_join(sort_array(collect_list((line_id, line))).line, '\n')) AS text",
+                f"count_if({is_filled}) AS line_count",
+                "sum(octet_length(line) + 1) AS bytes",
+            )
         )
-        .agg(F.expr(f"collect_list(IF({_IS_CSV} AND line != '', (line_id, line), NULL)) AS lines"))
-        .withColumn("lines", F.expr("sort_array(lines).line"))
     )
     so_far = "OVER (PARTITION BY file_name ORDER BY piece ROWS UNBOUNDED PRECEDING)"
-    places = pieces.selectExpr(
-        "file_name", "piece", "size(lines) AS line_count", "get(lines, 0) AS first_line"
-    ).selectExpr(
+    first_line = f"nullif(regexp_extract(text || '\\n', {literal(_FIRST_LINE)}), '') AS first_line"
+    # Counted with a line feed each, the lines are one byte too many if the last had none; a reader skips the mark.
+    overruns = f"sum(bytes) {so_far} - size IN (1, {1 - len(_BYTE_ORDER_MARK.encode())})"
+    places = pieces.selectExpr("* EXCEPT (text)", first_line).selectExpr(
         "file_name",
         "piece",
         f"sum(line_count) {so_far} - line_count AS lines_before",
         f"first(first_line, true) {so_far} AS header_line",
+        f"{overruns} AND lead(piece) OVER (PARTITION BY file_name ORDER BY piece) IS NULL AS is_open",
     )
-    return pieces.join(places, ["file_name", "piece"]).select(
-        "file_name",
-        "landed_at",
-        *exprs(
-            f"{_IS_CSV} AS is_csv",
-            f"{_header('header_line')} AS header",
+    all_lines = F.when(F.col("bytes").isNotNull(), F.expr(_lines(r"text || IF(is_open, '', '\n')")))
+    filled = (
+        pieces.join(places, ["file_name", "piece"])
+        .select("*", evaluated_once(all_lines=all_lines))
+        .selectExpr(
+            "file_name",
+            "landed_at",
+            "true AS is_csv",
+            f"{_header('IF(lines_before = 0, get(all_lines, 0), header_line)')} AS header",
             "int(greatest(lines_before - 1, 0)) AS records_before",
-            "IF(lines_before = 0, slice(lines, 2, size(lines)), lines) AS lines",
-        ),
+            "IF(lines_before = 0, slice(all_lines, 2, size(all_lines)), all_lines) AS lines",
+        )
     )
+    others = names.join(pieces.select("file_name"), "file_name", "left_anti")
+    return filled.unionByName(split_lines(others.selectExpr("*", "timestamp(NULL) AS landed_at", "'' AS content")))
 
 
 def csv_records(csv_files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -101,7 +112,7 @@ def csv_records(csv_files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             f"transform({others}, name -> {place('name')}) AS other_places",
         )
         .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (line_index, line)")
-        .select("*", evaluated_once(cells=F.expr(_cells("line"))))
+        .select("*", evaluated_once(cells=F.expr(cells_of("line"))))
         .selectExpr(
             *carried,
             "records_before + line_index + 1 AS record_no",
@@ -117,14 +128,11 @@ def has_column(name: str) -> Column:
     return F.expr(f"coalesce(array_contains(header, {literal(name)}), false)")
 
 
-def _cells(line: str) -> str:
-    # A line feed cannot occur in a line, so it can stand in for the commas that separate cells.
-    unwrapped = f"regexp_replace({line} || ',', {literal(_CELL_AND_COMMA)}, '$1$2\\n')"
-    with_quotes = f"""split(replace({unwrapped}, '""', '"'), '\\n')"""
-    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+def _lines(text: str) -> str:
+    return f"array_remove(split({text}, {literal(_LINE_END)}), '')"
 
 
 def _header(line: str) -> str:
     counts = "name != '' AND array_position(names, name) = place + 1"
     usable_names = f"transform(names, (name, place) -> IF({counts}, name, NULL))"
-    return f"transform(array({_cells(line)}), names -> {usable_names})[0]"
+    return f"transform(array({cells_of(line)}), names -> {usable_names})[0]"

@@ -8,6 +8,7 @@ from dustline.operators.joins import never_broadcast
 from dustline.schema import READING_KEY
 
 FILE_ORDER = ("file_name", "record_no")
+FETCH_ORDER = ("landed_at", "file_name", "series_no", "row_no")
 NEWEST_FIRST = ("landed_at DESC", "file_name DESC", "record_no DESC")
 
 

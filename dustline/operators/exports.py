@@ -78,12 +78,14 @@ def normalize_responses(rows: DataFrame) -> DataFrame:
     """Flattened server answers as readings, less those without a device or a valid time."""
     others = [field for field in FIELD_NAMES if field not in (*METRICS, "temp_c")]
     cells = ", ".join(f"{literal(FIELD_NAMES[field])}, string({field})" for field in others)
+    own_fahrenheit = literal(NODE_COLUMNS["temp_f"])
+    extras = f"map_filter(map_concat(map({cells}), extras), (name, cell) -> cell != '' AND name != {own_fahrenheit})"
+    temp_f = F.when(F.col("in_celsius"), fahrenheit("temp_c")).otherwise(parse_number(f"extras[{own_fahrenheit}]"))
     return (
         parse_instants(rows.where(has_device()))
         .where("ts IS NOT NULL")
-        .withColumn("temp_f", fahrenheit("temp_c"))
-        .selectExpr("*", f"map_filter(map({cells}), (name, cell) -> cell IS NOT NULL) AS extras")
-        .drop("time_text", "outcome", "temp_c", *others)
+        .withColumns({"temp_f": temp_f, "extras": F.expr(extras)})
+        .drop("time_text", "outcome", "temp_c", "in_celsius", *others)
     )
 
 

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.functions.air import MODERATE_LIMIT, pm25_category
+from dustline.functions.air import MODERATE_LIMIT, pm25_category, pm25_index
 from dustline.functions.devices import is_indoor
 from dustline.functions.sql import exprs
 from dustline.functions.times import DAY, HOUR, bucket_number, further_apart, local_date, micros, midnight
-from dustline.operators.buckets import daily_pm25
+from dustline.operators.buckets import daily_pm25, hourly_pm25
 from dustline.operators.filters import pm25_values
 from dustline.operators.ranks import with_streak
 from dustline.operators.reports import with_heat_index
@@ -38,6 +38,35 @@ def category_days(readings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
+def nowcast_aqi(readings: DataFrame) -> DataFrame:
+    """An hourly air quality index from PM2.5 that is comparable across all kinds of sensor.
+
+    The NowCast is a mean of the last twelve hours, in which older hours count the less the more the
+    air has changed. It needs one of the two hours just before. The window sees one row per hour.
+    """
+    window = "OVER (PARTITION BY device ORDER BY hour RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)"
+
+    def weighted(value: str) -> str:
+        return f"aggregate(recent, 0D, (total, each) -> total + pow(weight, hour - each.hour) * {value})"
+
+    return (
+        hourly_pm25(readings)
+        .withColumns({"pm_2_5": F.expr("greatest(pm_2_5, 0)"), "hour": bucket_number("ts", HOUR)})
+        .selectExpr("*", f"collect_list((hour, pm_2_5)) {window} AS recent")
+        .selectExpr("*", "try_divide(array_min(recent.pm_2_5), array_max(recent.pm_2_5)) AS steadiness")
+        .selectExpr("*", "greatest(coalesce(steadiness, 1), 0.5) AS weight")
+        .selectExpr(
+            "device",
+            "ts",
+            "pm_2_5",
+            "size(recent) AS hour_count",
+            f"""IF(exists(recent, each -> hour - each.hour IN (1, 2)),
+                   {weighted("each.pm_2_5")} / {weighted("1")}, NULL) AS pm_nowcast""",
+        )
+        .withColumn("pm_aqi", pm25_index("pm_nowcast"))
+    )
+
+
 def rolling_24h_pm25(readings: DataFrame) -> DataFrame:
     """The count and mean of PM2.5 over the 24 hours up to and including each reading.
 

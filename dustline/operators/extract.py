@@ -15,13 +15,14 @@ from dustline.functions.time_text import parse_instant
 from dustline.functions.times import DAY, HOUR, MILLISECOND, micros
 from dustline.operators.buckets import bucket_aggregate, bucket_mean
 from dustline.operators.fill import fill_constant, fill_linear, fill_null, fill_previous
-from dustline.operators.filters import LOOKBACK_FORM, TimeRange, filter_points
-from dustline.operators.joins import range_join, time_span
+from dustline.operators.filters import LOOKBACK_FORM, TimeRange, covering_ranges, filter_points, filter_ranges
+from dustline.operators.joins import range_join
 from dustline.schema import FIELDS, FIELD_NAMES
 
 FILL_MODES = {"none": None, "null": fill_null, "previous": fill_previous, "linear": fill_linear}
 
 _FIELD_COLUMNS = {name: column for column, name in FIELD_NAMES.items()}
+_MAX_BLOCKS_PER_REQUEST = 10_000
 
 
 @dataclass(frozen=True)
@@ -105,11 +106,18 @@ def extract_for_requests(points: DataFrame, resolved: DataFrame) -> DataFrame:
     """The export rows of all valid requests, by ``extract_id``, in one pass over the points.
 
     A request sees only the points that the server had received when it was issued.
+    The requests' merged ranges reach the scan, so points that nobody asks for are not read.
     """
+    valid = resolved.where("is_valid")
+    by_day = valid.groupBy(F.expr(f"first_position DIV {micros(DAY)} AS day"))
+    extents = by_day.agg(F.min("first_position"), F.max("last_position")).drop("day").collect()
+    ranges = covering_ranges(extents)
+    limits = (ranges[0][0], ranges[-1][1]) if ranges else (0, 0)
+    block = max([micros(DAY), *((last - first) // _MAX_BLOCKS_PER_REQUEST for first, last in extents)])
     # Packed, the fields are decoded before the join loop, which then stays small enough to compile quickly.
     packed = evaluated_once(values=F.struct(*FIELDS))
-    placed = points.select(*exprs("device", "ts", "received_at", "unix_micros(ts) AS position"), packed)
-    matches = range_join(placed, resolved.where("is_valid"), [], micros(DAY), time_span(points))
+    columns = exprs("device", "ts", "received_at", "unix_micros(ts) AS position")
+    matches = range_join(filter_ranges(points, ranges).select(*columns, packed), valid, [], block, limits)
     visible = matches.where("received_at <= issued_at").selectExpr("extract_id", "device", "ts", "values.*")
     return bucket_mean(visible, tags=("extract_id", "device"))
 

@@ -4,18 +4,18 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 
 from dustline.functions.time_text import DATE_FORM, ISO_FORM, SPREADSHEET_FORM
-from dustline.functions.times import DAY, HOUR, MICROSECOND, micros
+from dustline.functions.times import DURATION_UNITS, MICROSECOND, micros
 from dustline.schema import DEFAULT_SITE, Site
 
 DEFAULT_LOOKBACK = "1d"
 
-# A count of hours or of 24-hour days; a bare count means days.
+# In a saved request: a count of hours or of 24-hour days, where a bare count means days.
 LOOKBACK_FORM = r"([0-9]{1,4})([hd]?)"
 
 
@@ -77,13 +77,13 @@ def to_date(value: str | date) -> date:
 
 
 def to_lookback(value: str | timedelta) -> timedelta:
-    """A parameter such as ``2h``, ``1d`` or ``3`` (days) as a duration."""
+    """A parameter such as ``30m``, ``2h``, ``2w`` or ``3`` (days) as a duration."""
     if isinstance(value, timedelta):
         return value
-    match = re.fullmatch(LOOKBACK_FORM, value) if isinstance(value, str) else None
+    match = re.fullmatch(rf"([0-9]{{1,5}})({'|'.join(DURATION_UNITS)})?", value) if isinstance(value, str) else None
     if not match:
-        raise ValueError(f"{value!r} is not a look-back such as 2h, 1d or 3")
-    return int(match[1]) * (HOUR if match[2] == "h" else DAY)
+        raise ValueError(f"{value!r} is not a look-back such as 30m, 2h, 1d, 2w or 3")
+    return int(match[1]) * DURATION_UNITS[match[2] or "d"]
 
 
 def filter_points(rows: DataFrame, span: TimeRange | None = None, condition: str | Column | None = None) -> DataFrame:
@@ -120,9 +120,10 @@ def covering_ranges(
 ) -> list[tuple[int, int]]:
     """A few closed ranges of microseconds that hold everything within ``reach`` of the extents.
 
-    The extents must not overlap. Only the widest gaps between them are left out.
+    Only the widest gaps between the extents are left out.
     """
     extents = sorted((first - micros(reach), last + micros(reach)) for first, last in extents)
+    extents = list(accumulate(extents, lambda before, own: (own[0], max(before[1], own[1]))))
     gaps = [(last, first) for (_, last), (first, _) in pairwise(extents) if first > last]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: at_most - 1])
     ends = [extents[0][0], *chain(*widest), extents[-1][1]] if extents else []

@@ -7,12 +7,13 @@ the join grows with the calendar and not with how often a device reports or is a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.functions.sql import literal, literals
+from dustline.functions.sql import exprs, literal, literals
 from dustline.functions.time_text import parse_date
 from dustline.functions.times import DAY, micros
-from dustline.operators.joins import lookup, range_join, time_span
+from dustline.operators.joins import MAX_BROADCAST_ROWS, lookup, range_join, time_span
 from dustline.operators.reports import METRIC_COLUMNS, SUMMARY_COLUMNS, hour_totals, pool_hour_totals, summarize
 from dustline.schema import DEFAULT_SITE, Site
+from dustline.session import cut_lineage
 
 SUMMARY = "summary"
 
@@ -32,7 +33,7 @@ def answer_report_requests(requests: DataFrame, readings: DataFrame, site: Site
     """
     parsed = _with_positions(requests)
     selections = parsed.selectExpr(*_SELECTION).distinct()
-    totals = _selected_totals(selections, readings, site, _position_limits(readings))
+    totals = _selected_totals(selections, _asked_for(readings, parsed), site, _position_limits(readings))
     answers = summarize(totals, _SELECTION)
     status = f"""CASE
         WHEN NOT coalesce(device != '' AND start_date != '' AND end_date != '', false)
@@ -65,7 +66,7 @@ def answer_metric_requests(requests: DataFrame, readings: DataFrame, site: Site
         totals = _selected_totals(of.distinct(), among, site, limits)
         return lookup(totals.groupBy(*_SELECTION).agg(F.expr(profile)))
 
-    own = profiles(asked.selectExpr(*_SELECTION), readings, "own")
+    own = profiles(asked.selectExpr(*_SELECTION), _asked_for(readings, asked), "own")
     outdoor = profiles(
         asked.selectExpr(f"{outdoor_id} AS device", *_RANGE),
         readings.where(f"device = {outdoor_id}"),
@@ -95,6 +96,19 @@ def _with_positions(requests: DataFrame) -> DataFrame:
     )
 
 
+def _asked_for(readings: DataFrame, selections: DataFrame) -> DataFrame:
+    """The readings of the selected devices, from a day before each one's first date to a day after its last.
+
+    Too many devices to broadcast are not filtered here, since totals are cheaper to shuffle than readings.
+    """
+    first, last = (f"{end} DIV {_POSITIONS_PER_DAY}" for end in ("min(first_position)", "max(last_position)"))
+    spans = cut_lineage(selections.groupBy("device").agg(*exprs(f"{first} - 1 AS opens", f"{last} + 1 AS closes")))
+    if spans.count() > MAX_BROADCAST_ROWS:
+        return readings
+    is_asked = F.expr(f"device = asked AND unix_micros(ts) BETWEEN opens * {micros(DAY)} AND closes * {micros(DAY)}")
+    return readings.join(F.broadcast(spans.withColumnRenamed("device", "asked")), is_asked, "left_semi")
+
+
 def _position_limits(readings: DataFrame) -> tuple[int, int]:
     """Positions that enclose all readings; a local date is within a day of the UTC date."""
     first, last = (instant // micros(DAY) for instant in time_span(readings))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from dustline.functions.sql import exprs
 from dustline.functions.times import DAY, MILLISECOND, MINUTE, bucket_number, micros
-from dustline.operators.joins import never_broadcast
-from dustline.session import cut_lineage, estimated_bytes
+from dustline.operators.joins import counted_lookup, never_broadcast
+from dustline.session import estimated_bytes
 
 SLICE_ROWS_SETTING = "spark.dustline.sliceRows"
 DEFAULT_SLICE_ROWS = 2_000_000
@@ -23,7 +23,6 @@ DEFAULT_SLICE_ROWS = 2_000_000
 _SLICE = "_slice"
 _NARROWEST_SLICE = 100 * MILLISECOND
 _SAMPLES_PER_SLICE = 200
-_MOST_CROWDED_DAYS = 100_000
 _STORED_BYTES_PER_ROW = 8
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -66,17 +65,8 @@ class Series:
         A large input is sampled at once to find those days. ``as_dense_as`` is a cheaper stand-in to
         sample, such as the rows before they were deduplicated.
         """
-        ts, day = order[0], micros(DAY)
-        crowded = _crowded_days(rows if as_dense_as is None else as_dense_as, keys, ts)
-        width = str(day)
-        if crowded is not None:
-            rows = rows.withColumn("_day", bucket_number(ts, DAY))
-            rows = rows.join(F.broadcast(crowded), [*keys, "_day"], "left")
-            width = f"coalesce(_width, {day})"
-        # Without the coalesce, joins infer a null filter for one pass only, and the two passes no
-        # longer share their shuffle.
-        start = F.expr(f"coalesce(unix_micros({ts}) - pmod(unix_micros({ts}), {day}) % {width}, 0)")
-        return cls(rows.withColumn(_SLICE, start).drop("_day", "_width"), keys, order)
+        crowded = crowded_days(rows if as_dense_as is None else as_dense_as, keys, order[0])
+        return cls(with_time_slices(rows, keys, order[0], crowded, _SLICE), keys, order)
 
     @classmethod
     def cut_by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column) -> "Series":
@@ -220,11 +210,22 @@ def slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _crowded_days(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame | None:
+def with_time_slices(rows: DataFrame, keys: Sequence[str], ts: str, crowded: DataFrame | None, name: str) -> DataFrame:
+    """Add the start of each row's slice in microseconds: its UTC day, or a part of one of the ``crowded_days``."""
+    width = day = micros(DAY)
+    if crowded is not None:
+        rows = rows.withColumn("_day", bucket_number(ts, DAY)).join(crowded, [*keys, "_day"], "left")
+        width = f"coalesce(_width, {day})"
+    # Without the coalesce, joins infer a null filter for one pass only, and the two passes no
+    # longer share their shuffle.
+    start = F.expr(f"coalesce(unix_micros({ts}) - pmod(unix_micros({ts}), {day}) % {width}, 0)")
+    return rows.withColumn(name, start).drop("_day", "_width")
+
+
+def crowded_days(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame | None:
     """The days, if any, on which a series has too many rows for one slice, and a width for each.
 
-    The width follows the busiest minute in a sample. The limit bounds the broadcast; a day beyond
-    it is still computed exactly, as one slice, and holds a negligible share of all rows.
+    The width follows the busiest minute in a sample. The result is ready to be joined.
     """
     if estimated_bytes(rows) <= slice_rows(rows) * _STORED_BYTES_PER_ROW:
         return None
@@ -237,6 +238,5 @@ def _crowded_days(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame |
     days = minutes.groupBy(*keys, "_day").agg(
         *exprs("sum(_seen) AS _total", f"greatest(min({width}), {micros(_NARROWEST_SLICE)}) AS _width")
     )
-    crowded = days.where(f"_total > {per_slice}").orderBy(F.desc("_total")).limit(_MOST_CROWDED_DAYS)
-    crowded = cut_lineage(crowded.drop("_total"))
+    crowded = counted_lookup(days.where(f"_total > {per_slice}").drop("_total"))
     return None if crowded.isEmpty() else crowded

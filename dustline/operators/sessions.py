@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dustline.functions.sql import exprs
-from dustline.functions.times import DAY, HOUR, bucket_number, bucket_start, further_apart
+from dustline.functions.times import DAY, HOUR, bucket_number, bucket_start, further_apart, micros
 
 
 def daily_sessions(points: DataFrame, max_gap: timedelta = HOUR) -> DataFrame:
@@ -31,3 +32,20 @@ def join_sessions(stretches: DataFrame, keys: Sequence[str], max_gap: timedelta)
         .agg(*exprs("min(first_ts) AS first_ts", "max(last_ts) AS last_ts", "sum(points) AS points"))
         .drop("session_no")
     )
+
+
+def by_day(stretches: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """Each stretch once for every UTC ``day`` that it comes within ``margin`` of."""
+    first = bucket_number(f"timestamp_micros(unix_micros(first_ts) - {micros(margin)})", DAY)
+    last = bucket_number(f"timestamp_micros(unix_micros(last_ts) + {micros(margin)})", DAY)
+    numbered = stretches.withColumn("day", F.explode(F.sequence(first, last)))
+    return numbered.withColumn("day", F.timestamp_micros(F.col("day") * micros(DAY)))
+
+
+def stretches_near(stretches: DataFrame, others: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The stretches that overlap one of the ``others`` of their device, or lie within ``max_gap`` of one."""
+    is_before = further_apart("own.last_ts", "other.first_ts", max_gap)
+    is_after = further_apart("other.last_ts", "own.first_ts", max_gap)
+    is_near = F.expr("own.device = other.device AND own.day = other.day") & ~is_before & ~is_after
+    near = by_day(stretches).alias("own").join(by_day(others, max_gap).alias("other"), is_near, "left_semi")
+    return near.drop("day").distinct()

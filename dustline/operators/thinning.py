@@ -1,23 +1,15 @@
 """Smaller stand-ins for long series, for drawing and for keeping."""
 
-from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
-from itertools import chain, groupby, islice, starmap
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.sql import exprs
-from dustline.functions.times import DAY, HOUR, bucket_number, bucket_start, micros
+from dustline.functions.times import HOUR, bucket_number, bucket_start, micros
 from dustline.operators.filters import pm25_values, to_instant
 from dustline.schema import METRICS, POOLED_TYPE
 
-_SEGMENT_SCHEMA = "device string, first_ts bigint, last_ts bigint, readings bigint, pm_level double"
-_SEGMENT_COLUMNS = [field.split()[0] for field in _SEGMENT_SCHEMA.split(", ")]
-_SEGMENTS_PER_BATCH = 10_000
-
 
 def chart_downsample(readings: DataFrame, every: timedelta = 6 * HOUR) -> DataFrame:
     """The first, last, lowest and highest PM2.5 reading per device and bucket.
@@ -40,34 +32,6 @@ def chart_downsample(readings: DataFrame, every: timedelta = 6 * HOUR) -> DataFr
     )
 
 
-def compress_series(readings: DataFrame, max_error: float = 2.0) -> DataFrame:
-    """Cut each PM2.5 series into few segments whose ``pm_level`` is near all of their values.
-
-    Growing each segment for as long as possible is optimal, and has to go value by value. Every
-    UTC day is cut on its own, streaming through constant memory, at a cost of one segment at most.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
-        rows = chain.from_iterable(starmap(zip, columns))
-        segments = (
-            (device, *segment)
-            for (_, device), day in groupby(rows, key=itemgetter(0, 1))
-            for segment in _flat_segments(map(itemgetter(2, 3), day), max_error)
-        )
-        while chunk := list(islice(segments, _SEGMENTS_PER_BATCH)):
-            yield pa.record_batch([pa.array(column) for column in zip(*chunk)], _SEGMENT_COLUMNS)
-
-    return (
-        pm25_values(readings)
-        .select(bucket_number("ts", DAY).alias("day"), *exprs("device", "unix_micros(ts) AS at", "pm_2_5"))
-        .repartition("day", "device")
-        .sortWithinPartitions("day", "device", "at")
-        .mapInArrow(cut, _SEGMENT_SCHEMA)
-        .withColumns({name: F.timestamp_micros(name) for name in ("first_ts", "last_ts")})
-    )
-
-
 def roll_up_old_readings(readings: DataFrame, cutoff: str | datetime) -> DataFrame:
     """Replace a store's readings before the cutoff by hourly means, and keep later ones as they are.
 
@@ -100,21 +64,3 @@ def with_counts(readings: DataFrame) -> DataFrame:
         *(f"coalesce(pooled.{name}_count, int(isnotnull({name}))) AS {name}_count" for name in METRICS),
         "coalesce(pooled.pm_2_5_max, pm_2_5) AS pm_2_5_max",
     )
-
-
-def _flat_segments(values: Iterable[tuple[int, float]], max_error: float) -> Iterator[tuple[int, int, int, float]]:
-    """First time, last time, size and level of each segment of a non-empty series."""
-    values = iter(values)
-    first, level = next(values)
-    last, size, low, high = first, 1, level, level
-    for at, value in values:
-        if not low <= value <= high:
-            low, high = min(low, value), max(high, value)
-            middle = low + (high - low) / 2
-            if high - middle <= max_error and middle - low <= max_error:
-                level = middle
-            else:
-                yield first, last, size, level
-                first, size, low, high, level = at, 0, value, value, value
-        last, size = at, size + 1
-    yield first, last, size, level

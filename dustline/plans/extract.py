@@ -7,9 +7,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.sql import is_among
+from dustline.functions.devices import has_device
+from dustline.functions.sql import is_among, literal
 from dustline.functions.times import DAY, utc_date
 from dustline.operators.buckets import bucket_mean
+from dustline.operators.dedup import FETCH_ORDER, dedup_first
+from dustline.operators.exports import parse_instants
 from dustline.operators.extract import (
     Extract,
     describe_exports,
@@ -18,8 +21,8 @@ from dustline.operators.extract import (
     resolve_extract_requests,
 )
 from dustline.operators.filters import DEFAULT_LOOKBACK, TimeRange, filter_time_range
-from dustline.operators.responses import failed_responses, flatten_responses
-from dustline.schema import FIELDS
+from dustline.operators.responses import failed_responses, flatten_responses, other_columns
+from dustline.schema import FIELDS, METRIC_NAMES
 from dustline.session import cut_lineage
 from dustline.sources.flat_csv import read_flat_csv, write_flat_csv
 from dustline.sources.folders import read_responses
@@ -115,15 +118,33 @@ def extract_history_by_day(spark: SparkSession, table: str, output: str, dates_p
 def responses_to_flat_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Flatten a folder of saved answers into one export, and return its rows with their origin.
 
+    The export has every column that any answer names, and its rows are in the order of fetching.
     Malformed and failed answers are set aside in the export's ``_about/failed`` table.
     """
     responses = read_responses(spark, folder)
-    rows = flatten_responses(responses).drop("landed_at")
-    write_flat_csv(rows.selectExpr("device", "time_text", *FIELDS), output)
-    failed = write_table(failed_responses(responses), f"{output}/{FAILED_RESPONSES}").count()
-    if failed:
+    _write_answers(responses, flatten_responses(responses.orderBy("landed_at", "file_name")), output)
+    return flatten_responses(responses).drop("landed_at", "extras", "in_celsius")
+
+
+def readings_to_flat_csv(spark: SparkSession, folder: str, output: str) -> None:
+    """Like ``responses_to_flat_csv``, but with only the first row fetched for each device and instant."""
+    responses = read_responses(spark, folder)
+    timed = parse_instants(flatten_responses(responses).where(has_device())).where("ts IS NOT NULL")
+    _write_answers(responses, cut_lineage(dedup_first(timed, FETCH_ORDER)), output)
+
+
+def _write_answers(responses: DataFrame, rows: DataFrame, output: str) -> None:
+    others = other_columns(responses)
+    cells = ["device", "time_text", *FIELDS, "extras"]
+    # A file's Celsius column overrides its Fahrenheit one, so series with only the latter get files without it.
+    is_apart = F.expr(f"NOT in_celsius AND extras[{literal(METRIC_NAMES['temp_f'])}] IS NOT NULL")
+    if METRIC_NAMES["temp_f"] in others and not rows.where(is_apart).isEmpty():
+        write_flat_csv(rows.where(~is_apart).select(*cells), output, extras=others)
+        write_flat_csv(rows.where(is_apart).select(*cells).drop("temp_c"), output, extras=others, mode="append")
+    else:
+        write_flat_csv(rows.select(*cells), output, extras=others)
+    if failed := write_table(failed_responses(responses), f"{output}/{FAILED_RESPONSES}").count():
         log.warning("%d answers are malformed or errors; see %s/%s", failed, output, FAILED_RESPONSES)
-    return rows
 
 
 def _write_exports(rows: DataFrame, output: str, export: str, keep_others: bool = False) -> DataFrame:

@@ -18,12 +18,13 @@ from dustline.operators.audits import file_statuses, winning_records
 from dustline.operators.dedup import NEWEST_FIRST, dedup_first
 from dustline.operators.exports import NODE, OUTDOOR, ROOM, normalize_exports, usable
 from dustline.operators.joins import never_broadcast
+from dustline.plans.extract import readings_to_flat_csv
 from dustline.schema import DEFAULT_SITE, READING_KEY, Site
 from dustline.session import cached, cut_lineage
 from dustline.sources.device_csv import read_legacy_files
 from dustline.sources.folders import read_export_folders
-from dustline.sources.partitioned import PartitionedTable, write_table
-from dustline.sources.store import IMPORTED, as_store_rows, open_store, shards_for, write_store
+from dustline.sources.partitioned import write_table
+from dustline.sources.store import IMPORTED, Store, as_store_rows, open_store, shards_for, write_store
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +97,15 @@ def ingest_room_exports(spark: SparkSession, folder: str, store_path: str, site:
     return consolidate(spark, store_path, room_folder=folder, site=site)
 
 
+def ingest_responses(spark: SparkSession, folder: str, export: str, store_path: str) -> IngestReport:
+    """Write saved server answers to ``export`` as flat CSV, with all their columns, and merge that.
+
+    Stored rows win, and then the earliest fetch. Failed answers are listed in the export.
+    """
+    readings_to_flat_csv(spark, folder, export)
+    return ingest_node_exports(spark, export, store_path)
+
+
 def upsert_corrections(spark: SparkSession, folder: str, store_path: str) -> IngestReport:
     """Apply node exports as corrections: the newest download replaces the whole stored row.
 
@@ -123,7 +133,7 @@ def load_legacy_files(spark: SparkSession, folder: str, output: str, devices: Se
 
 
 def migrate_legacy_files(spark: SparkSession, folder: str, store_path: str) -> None:
-    """Merge a folder of ``<device>.csv`` files into the store. Stored rows win, then the first record."""
+    """Merge ``<device>.csv`` files, or an export per device, into the store. Stored rows win, then the first record."""
     store = open_store(spark, store_path, shards_for(spark, folder))
     with cached(as_store_rows(dedup_first(read_legacy_files(spark, folder)), origin=LEGACY)) as rows:
         store.insert_missing(rows, READING_KEY)
@@ -136,7 +146,7 @@ def _without_shadowed_outdoor(rows: DataFrame, site: Site) -> DataFrame:
     return rows.where(f"origin != {literal(OUTDOOR)}")
 
 
-def _written_by(store: PartitionedTable, run_id: str) -> DataFrame:
+def _written_by(store: Store, run_id: str) -> DataFrame:
     written = store.read().where(f"origin != {literal(IMPORTED)} AND run_id = {literal(run_id)}")
     return written.groupBy("device", "origin").agg(
         *exprs("count(*) AS readings", "min(ts) AS first_ts", "max(ts) AS last_ts")

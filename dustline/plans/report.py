@@ -10,11 +10,13 @@ from dustline.functions.devices import has_device, is_indoor
 from dustline.operators import reports
 from dustline.operators.extract import Extract
 from dustline.operators.filters import TimeRange, filter_points
+from dustline.operators.places import place_summary, with_place
 from dustline.plans.extract import extract_to_csv
 from dustline.plans.ingest import ingest_node_exports
 from dustline.schema import DEFAULT_SITE, METRICS, Site
 from dustline.sources.partitioned import write_table
-from dustline.sources.store import extra_columns, read_store, with_extra_numbers
+from dustline.sources.store import extra_columns, read_readings, read_store, with_extra_numbers
+from dustline.sources.tables import read_points
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,12 @@ def hourly_report(
     return reports.indoor_outdoor_hourly(readings, metrics, selection.site)
 
 
+def place_report(spark: SparkSession, store: str, table: str, output: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Write the indoor readings with their place, going by a table of points, and summarize each place."""
+    placed = with_place(read_readings(spark, store).where(is_indoor(site)), read_points(spark, table))
+    return place_summary(write_table(placed, output))
+
+
 def points_to_report(spark: SparkSession, table: str, store: str, output: str, selection: Selection) -> DataFrame:
     """Extract all points to ``export/``, merge that into the store, and write ``summary/``.
 

@@ -16,7 +16,7 @@ from dustline.operators.thinning import roll_up_old_readings
 from dustline.paths import Location
 from dustline.schema import DEFAULT_SITE, READING_KEY, Site
 from dustline.session import cut_lineage
-from dustline.sources.device_csv import write_device_csv
+from dustline.sources.device_csv import write_device_archive, write_device_csv
 from dustline.sources.folders import read_export_folders
 from dustline.sources.logged import LoggedTable, Version
 from dustline.sources.partitioned import Layout, write_table
@@ -107,6 +107,11 @@ def export_device_files(
     output: str,
     devices: Sequence[str] | None = None,
     site: Site = DEFAULT_SITE,
+    all_columns: bool = False,
 ) -> None:
-    """Write all devices of the store, or the given ones, as CSV with local times."""
-    write_device_csv(read_store(spark, store_path, devices), output, site)
+    """Write all devices of the store, or the given ones, as CSV with local times.
+
+    The files hold the five metrics or, with ``all_columns``, everything needed to restore the store.
+    """
+    write = write_device_archive if all_columns else write_device_csv
+    write(read_store(spark, store_path, devices), output, site)

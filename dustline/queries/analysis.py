@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dustline.operators import exposure, outdoor, thinning, trends
+from dustline.operators import compression, exposure, outdoor, thinning, trends
 from dustline.operators.reports import with_heat_index
 from dustline.queries.study import Study
 
@@ -18,6 +18,11 @@ def category_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.category_days(Study(spark, data_dir).readings())
 
 
+def nowcast_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly air quality index for nodes, room monitors and the outdoor sensor alike."""
+    return exposure.nowcast_aqi(Study(spark, data_dir).readings())
+
+
 def rolling_24h_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing 24-hour PM2.5 mean at every reading."""
     return exposure.rolling_24h_pm25(Study(spark, data_dir).readings())
@@ -65,7 +70,7 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compress_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every PM2.5 series as flat segments that are never off by more than 2 µg/m³."""
-    return thinning.compress_series(Study(spark, data_dir).readings())
+    return compression.compress_series(Study(spark, data_dir).readings())
 
 
 def smooth_pm25(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,28 @@ CATEGORY_DAYS = f"""
         max(length) AS longest_streak
     FROM streaks GROUP BY device, category"""
 
+NOWCAST_AQI = f"""
+    WITH {HOURLY},
+    windows AS (
+        SELECT now.device, now.ts, greatest(now.level, 0) AS pm_2_5, greatest(past.level, 0) AS past_level, age,
+            min(past_level) OVER w AS lowest, max(past_level) OVER w AS highest,
+            pow(if(highest = 0, 1, greatest(lowest / highest, 0.5)), age) AS weight
+        FROM (SELECT *, unnest(range(12)) AS age FROM hourly) AS now
+            JOIN hourly AS past ON past.device = now.device AND past.ts = now.ts - to_hours(age)
+        WINDOW w AS (PARTITION BY now.device, now.ts)),
+    nowcasts AS (
+        SELECT device, ts, pm_2_5, count(*)::INT AS hour_count,
+            if(bool_or(age IN (1, 2)), sum(weight * past_level) / sum(weight), NULL) AS pm_nowcast
+        FROM windows GROUP BY ALL)
+    SELECT *, CASE
+            WHEN pm_nowcast <= 12 THEN pm_nowcast * 50 / 12
+            WHEN pm_nowcast <= 35.4 THEN 50 + (pm_nowcast - 12) * 50 / 23.4
+            WHEN pm_nowcast <= 55.4 THEN 100 + (pm_nowcast - 35.4) * 50 / 20
+            WHEN pm_nowcast <= 150.4 THEN 150 + (pm_nowcast - 55.4) * 50 / 95
+            WHEN pm_nowcast <= 350.4 THEN 200 + (pm_nowcast - 150.4)
+            ELSE 400 + (pm_nowcast - 350.4) * 100 / 150 END AS pm_aqi
+    FROM nowcasts"""
+
 ROLLING_24H_PM25 = f"""
     WITH {READINGS}
     SELECT device, ts, count(pm_2_5) OVER w AS value_count, avg(pm_2_5) OVER w AS pm_2_5_24h

@@ -12,7 +12,7 @@ from dustline.queries.study import Study
 from dustline.schema import DEFAULT_SITE, METRICS, READING_COLUMNS
 from dustline.sources.device_csv import read_device_csv
 from dustline.sources.partitioned import write_table
-from dustline.sources.store import IMPORTED, read_readings, read_store, with_extra_numbers
+from dustline.sources.store import IMPORTED, read_readings, read_store, reading_cells, with_extra_numbers
 
 ROLL_UP_CUTOFF = "2024-10-01T00:00:00Z"
 
@@ -124,6 +124,25 @@ def export_device_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_device_csv(spark, output).drop("ts")
 
 
+def archive_and_restore_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate all exports, archive that store as CSV per device, and list the cells of a store restored from it."""
+    study = Study(spark, data_dir)
+    store, archive, restored = map(study.output, ("store", "archive", "restored"))
+    ingest.consolidate(spark, store, *map(study.export_path, (NODE, OUTDOOR, ROOM)))
+    upkeep.export_device_files(spark, store, archive, all_columns=True)
+    ingest.migrate_legacy_files(spark, archive, restored)
+    return reading_cells(read_store(spark, restored))
+
+
+def responses_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the saved answers through flat CSV into the store, and list every number that they added."""
+    study = Study(spark, data_dir)
+    store = study.working_store()
+    ingest.ingest_responses(spark, study.path("query_responses"), study.output("flat"), store)
+    added = read_store(spark, store).where(f"origin = {literal(NODE)}")
+    return reading_cells(added, text_columns=()).drop("cell_text")
+
+
 def refresh_daily_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of daily means, built from the store and then updated for a node ingest."""
     study = Study(spark, data_dir)

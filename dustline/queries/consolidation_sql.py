@@ -10,6 +10,8 @@ from dustline.queries.shared_sql import (
     OUTDOOR,
     READING,
     READINGS,
+    RESPONSES,
+    TIME_COLUMN,
     bucket,
     csv_tables,
     each,
@@ -40,6 +42,13 @@ def _numbers(columns: dict[str, str]) -> str:
     return ", ".join(number(f"c['{name}']") + f" AS {column}" for column, name in columns.items())
 
 
+def _metric_cells(rows: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT device, ts, '{name}' AS column_name, {column} AS cell_value, NULL::VARCHAR AS cell_text FROM {rows}"
+        for column, name in METRIC_NAMES.items()
+    )
+
+
 SCAN_EXPORT_CELLS = f"WITH {EXPORT_CELLS} SELECT * FROM cells"
 
 PARSE_EXPORT_INSTANTS = f"""
@@ -101,6 +110,34 @@ EXPORT_DEVICE_FILES = f"""
         {", ".join(METRICS)}
     FROM readings"""
 
+_OWN_NAMES = each("'{0}'", ("device", "time", *METRIC_NAMES.values()))
+
+ARCHIVE_AND_RESTORE_STORE = f"""
+    WITH {EXPORTS}
+    SELECT * FROM (
+        {_metric_cells("winners")}
+        UNION ALL
+        SELECT device, ts, column_name, if(column_name = 'note', NULL, {number("cell")}),
+            if(column_name = 'note', cell, NULL)
+        FROM winners JOIN cells USING (source, file_name, record_no)
+        WHERE column_name NOT IN ({_OWN_NAMES}, {TIME_COLUMN}) AND NOT list_contains(CASE source
+            WHEN 'node' THEN ['tempC']
+            WHEN 'outdoor' THEN ['pm2.5_alt', 'temperature', 'humidity']
+            ELSE ['pm25', 'pm10', 'temp(°F)', 'humid', 'score'] END, column_name))
+    WHERE cell_value IS NOT NULL OR cell_text IS NOT NULL"""
+
+RESPONSES_TO_STORE = f"""
+    WITH {RESPONSES},
+    added AS (
+        SELECT * FROM fetched ANTI JOIN stored_readings USING (device, ts)
+        QUALIFY row_number() OVER (PARTITION BY device, ts ORDER BY fetched_at, file_name, series_no, row_no) = 1),
+    named AS (SELECT device, ts, names, entry, unnest(list_distinct(names)) AS name FROM added)
+    SELECT device, ts, if(name = 'tempC', 'tempF', name) AS column_name,
+        if(name = 'tempC', amount * 9 / 5 + 32, amount) AS cell_value
+    FROM (SELECT *, {number("entry[list_position(names, name)]")} AS amount FROM named)
+    WHERE amount IS NOT NULL AND name NOT IN ('time', 'device', '')
+        AND NOT (name = 'tempF' AND list_contains(names, 'tempC'))"""
+
 REFRESH_DAILY_AVERAGES = f"""
     WITH {_STORED}
     SELECT device, {LOCAL_DATE} AS local_date, count(*) AS readings,

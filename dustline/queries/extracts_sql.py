@@ -81,7 +81,7 @@ EXTRACT_HISTORY_BY_DAY = f"""
     WITH {POINTS}
     SELECT {UTC_DATE} AS export_date, {_MANIFEST} FROM ({export_rows("points")}) GROUP BY ALL"""
 
-RESPONSES_TO_FLAT_CSV = f"WITH {RESPONSES} SELECT * EXCLUDE (fetched_at) FROM flattened"
+RESPONSES_TO_FLAT_CSV = f"WITH {RESPONSES} SELECT * EXCLUDE (fetched_at, names, entry) FROM flattened"
 
 EXTRACT_FILTERED_EXPRESSION = f"""
     SELECT device, {bucket("1 millisecond")} AS ts, avg(pm_2_5) * 2.5 AS pm_2_5_scaled

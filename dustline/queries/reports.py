@@ -84,6 +84,12 @@ def points_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.points_to_report(spark, study.points_path, store, output, WHOLE_STUDY)
 
 
+def report_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air of each place, whichever nodes stood there at the time."""
+    study = Study(spark, data_dir)
+    return report.place_report(spark, study.readings_path, study.points_path, study.output("placed-readings"))
+
+
 def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indoor device's typical week."""
     return reports.weekly_profile(Study(spark, data_dir).readings())

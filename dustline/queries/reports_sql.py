@@ -16,6 +16,7 @@ from dustline.queries.shared_sql import (
     POINTS,
     READING,
     READINGS,
+    bucket,
     by_level,
     each,
     local_midnight,
@@ -140,6 +141,17 @@ POINTS_TO_REPORT = f"""
     indoor AS (SELECT * FROM merged WHERE {INDOOR} AND {_between("'2024-03-01'", "'2024-11-12'")})
     {summary("indoor", "device")}"""
 
+REPORT_BY_PLACE = f"""
+    WITH {_ENRICHED},
+    names AS (
+        SELECT device, {bucket("1 millisecond")} AS ts, last(display_name ORDER BY ts, point_id) AS place
+        FROM sensor_points WHERE display_name IS NOT NULL GROUP BY ALL)
+    SELECT place, count(DISTINCT device) AS devices, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts,
+        avg(pm_2_5) AS pm_2_5_mean, max(pm_2_5) AS pm_2_5_max,
+        {each("avg({0}) AS {0}_mean", ("temp_f", "rh", "heat_index"))},
+        {by_level("pm_2_5_mean", CATEGORIES)} AS category
+    FROM enriched ASOF LEFT JOIN names USING (device, ts) WHERE {INDOOR} GROUP BY place"""
+
 WEEKLY_PROFILE = f"""
     WITH {READINGS}
     SELECT device, isodow({LOCAL_TIME})::INT AS iso_weekday, {LOCAL_HOUR} AS local_hour,

@@ -225,7 +225,7 @@ RESPONSES = f"""
         FROM (SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS parsed FROM query_responses)),
     flattened AS (
         SELECT file_name, fetched_at, series_no, row_no, one.tags.devID AS device,
-            entry[list_position(one.columns, 'time')] AS time_text, {_RESPONSE_FIELDS}
+            one.columns AS names, entry, entry[list_position(one.columns, 'time')] AS time_text, {_RESPONSE_FIELDS}
         FROM (
             SELECT *, generate_subscripts(one.values, 1)::INT AS row_no, unnest(one.values) AS entry
             FROM (

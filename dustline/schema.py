@@ -30,6 +30,9 @@ DUST_MASSES = tuple(field for field in FIELDS if field.startswith("pm_"))
 METRIC_NAMES = {"pm_2_5": "pm.2.5", "pm_10": "pm.10", "temp_f": "tempF", "rh": "rh", "aqi": "aqi"}
 METRICS = tuple(METRIC_NAMES)
 
+# Columns of the exports that hold remarks, in which even "None" is text.
+FREE_TEXT_COLUMNS = ("note",)
+
 READING_KEY = ("device", "ts")
 READING_COLUMNS = (*READING_KEY, *METRICS)
 

@@ -1,23 +1,29 @@
 """CSV per device: the form of the store that spreadsheets and older tools read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.devices import file_stem
+from dustline.functions.csv_cells import NULL_TEXT, as_cell
+from dustline.functions.devices import file_stem, percent_decoded
 from dustline.functions.numbers import parse_number
-from dustline.functions.sql import evaluated_once, is_among, literal, quoted
+from dustline.functions.sql import evaluated_once, is_among, literal, literals, quoted
 from dustline.functions.time_text import format_local_time, parse_instant
 from dustline.operators.csv_text import csv_records
+from dustline.operators.joins import counted_lookup
 from dustline.operators.series import Series, Total
-from dustline.schema import DEFAULT_SITE, METRICS, METRIC_NAMES, READING_KEY, Site
-from dustline.sources.flat_csv import ROWS_PER_FILE, STANDARD_CSV
+from dustline.schema import DEFAULT_SITE, FREE_TEXT_COLUMNS, METRICS, METRIC_NAMES, READING_KEY, Site
+from dustline.sources.flat_csv import ROWS_PER_FILE, STANDARD_CSV, WHOLE_LINES
 from dustline.sources.folders import read_csv_files
 from dustline.sources.tables import read_table
 
 # Spark numbers a file by the task that wrote it, and then by its turn within that task.
 _PART = r"part-([0-9]+).*c([0-9]+)\.csv"
+_DEVICE_FOLDER = "device="
+_EMPTY_ID_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sort_by_time(readings: DataFrame) -> DataFrame:
@@ -38,6 +44,31 @@ def write_device_csv(readings: DataFrame, folder: str, site: Site = DEFAULT_SITE
     ).csv(folder, mode="overwrite")
 
 
+def write_device_archive(readings: DataFrame, folder: str, site: Site = DEFAULT_SITE) -> None:
+    """Like ``write_device_csv``, but with a further column for each of the ``extras`` that a device has cells in.
+
+    Spark's CSV writer has one header for all files, so each device's header is written as a record.
+    """
+    is_filled = f"cell != {literal(NULL_TEXT)} OR name IN ({literals(FREE_TEXT_COLUMNS)}) AND cell IS NOT NULL"
+    is_other = f"name NOT IN ({literals(['device', 'time', *METRIC_NAMES.values()])})"
+    rows = readings.withColumn("extras", F.expr(f"map_filter(extras, (name, cell) -> {is_other} AND ({is_filled}))"))
+    headers = (
+        rows.selectExpr("device", "explode(map_keys(extras)) AS name")
+        .groupBy("device")
+        .agg(F.expr("sort_array(collect_set(name)) AS names"))
+    )
+    header = f"concat_ws(',', 'time', {literals(METRIC_NAMES.values())}, transform(names, name -> {as_cell('name')}))"
+    metrics = ", ".join(f"coalesce(string({name}), '')" for name in METRICS)
+    record = f"concat_ws(',', time, {metrics}, transform(names, name -> {as_cell('extras[name]')}))"
+    lines = (
+        sort_by_time(rows.join(counted_lookup(headers), "device", "left"))
+        .withColumns({"time": format_local_time("ts", site.zone), "opens_file": _differs_from_previous("device")})
+        .selectExpr(*READING_KEY, f"posexplode(array_compact(array(IF(opens_file, {header}, NULL), {record})))")
+    )
+    writer = lines.sortWithinPartitions(*READING_KEY, "pos").drop("ts", "pos").write.partitionBy("device")
+    writer.options(**WHOLE_LINES, partitionOverwriteMode="DYNAMIC").csv(folder, mode="overwrite", header=False)
+
+
 def read_device_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that ``write_device_csv`` wrote.
 
@@ -65,16 +96,34 @@ def read_device_csv(spark: SparkSession, folder: str) -> DataFrame:
 def read_legacy_files(spark: SparkSession, folder: str, devices: Sequence[str] | None = None) -> DataFrame:
     """Every record with a valid time in a folder of ``<device>.csv`` files, repeats included.
 
-    The file name is the id, since a ``device`` column goes stale when a file is renamed.
+    The file name is the id, since a ``device`` column goes stale when a file is renamed. Files in
+    the ``device=<id>/`` folders of an export per device are read as well.
     """
-    files = read_csv_files(spark, folder)
+    folder_name = f"substr(substring_index(file_name, '/', 1), {len(_DEVICE_FOLDER) + 1})"
+    of_folder = percent_decoded(f"coalesce(nullif({folder_name}, {literal(_EMPTY_ID_FOLDER)}), '')")
+    device = F.when(F.col("file_name").contains("/"), of_folder).otherwise(file_stem("file_name"))
+    files = read_csv_files(spark, folder, _DEVICE_FOLDER).withColumn("device", device)
     if devices is not None:
-        files = files.where(is_among("file_name", [f"{device}.csv" for device in devices]))
+        files = files.where(is_among("device", devices))
     columns = {"time_text": "time", "stale_device": "device", **METRIC_NAMES}
     return (
-        csv_records(files.withColumn("device", file_stem("file_name")), columns)
+        csv_records(files, columns)
         .select("*", evaluated_once(ts=parse_instant("time_text")))
         .where("ts IS NOT NULL")
         .withColumns({metric: parse_number(metric) for metric in METRICS})
         .select("device", "record_no", "ts", *METRICS, "extras", "file_name", "landed_at")
     )
+
+
+def _differs_from_previous(column: str) -> Column:
+    """True where a value is the first of its partition or unlike the one before. A window would shuffle again."""
+
+    @F.arrow_udf("boolean")
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for values in batches:
+            shifted = pa.concat_arrays([pa.array([last], values.type), values])
+            last = shifted[-1].as_py()
+            yield pc.not_equal(values, shifted[:-1]).fill_null(True)
+
+    return differs.asNondeterministic()(column)

@@ -1,13 +1,16 @@
 """Flat CSV, the exchange format of extracts: tags, ``time`` in UTC, then one column per field.
 
-Nulls are written ``None``. So that no text is mistaken for one, text that reads ``None`` after
-any number of backslashes is written with one backslash more.
+A bare ``None`` is a null. Text is written as ``functions.csv_cells`` describes, so that any id comes
+back as it was, from ``read_flat_csv`` and from an ingest alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import MapType, NumericType, StringType, StructField, StructType, TimestampType
 
-from dustline.functions.sql import literal, quoted
+from dustline.functions.csv_cells import NULL_TEXT, as_cell, unescaped
+from dustline.functions.sql import literal, literals, quoted
 from dustline.paths import Location
 from dustline.schema import FIELD_NAMES
 from dustline.sources.tables import read_table
@@ -23,39 +26,48 @@ STANDARD_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Whole lines are handed to the writer as one cell, with a separator and a quote that no line holds.
+WHOLE_LINES = {**STANDARD_CSV, "sep": "\x01", "quote": "\x02", "escape": "\x02"}
+
 _HEADER_NAMES = {"display_name": "displayName", "ts": "time", "time_text": "time", **FIELD_NAMES}
-_NULL_TEXT = "None"
-_UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
-_BACKSLASH = literal("\\")
+_UTC_TIMES = literals(["timeZone", "UTC", "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"])
 
 
-def write_flat_csv(rows: DataFrame, folder: str, split_by: str | None = None, keep_others: bool = False) -> None:
-    """Write ``rows`` as an export, replacing an earlier one in the same folder.
+def write_flat_csv(
+    rows: DataFrame,
+    folder: str,
+    split_by: str | None = None,
+    keep_others: bool = False,
+    extras: Sequence[str] = (),
+    mode: str = "overwrite",
+) -> None:
+    """Write ``rows`` as an export, replacing an earlier one in the same folder unless ``mode`` is append.
 
     With ``split_by``, each value of that column is an export of its own in a subfolder, and
-    ``keep_others`` leaves the exports of values that do not occur as they are.
+    ``keep_others`` leaves the exports of values that do not occur as they are. Each of ``extras``
+    is a further column, whose cells come from the map ``extras``. They may hold any text, so their nulls are empty.
     """
-    Location(rows.sparkSession, folder).require_replaceable("csv", split_by)
+    spark = rows.sparkSession
+    Location(spark, folder).require_replaceable("csv", split_by)
     split = [split_by] if split_by else []
     if split:
         rows = rows.hint("rebalance", *split)
     if "ts" in rows.columns:
         rows = rows.sortWithinPartitions(*split, *rows.columns[: rows.columns.index("ts") + 1])
-    cells = (f"{_as_written(field)} AS {quoted(_header_name(field))}" for field in rows.schema)
-    writer = rows.selectExpr(*cells).write.mode("overwrite").partitionBy(*split)
-    writer.options(
-        **STANDARD_CSV,
-        **_UTC_TIMES,
-        nullValue=_NULL_TEXT,
-        maxRecordsPerFile=ROWS_PER_FILE,
-        partitionOverwriteMode="DYNAMIC" if keep_others else "STATIC",
+    fields = [field for field in rows.schema if field.name != split_by and not isinstance(field.dataType, MapType)]
+    cells = [*map(_as_written, fields), *(as_cell(f"extras[{literal(name)}]") for name in extras)]
+    names = f"array({literals([*map(_header_name, fields), *extras])})"
+    header = ",".join(spark.sql("VALUES (0)").selectExpr(f"transform({names}, name -> {as_cell('name')})").first()[0])
+    lines = rows.selectExpr(f"concat_ws(',', {', '.join(cells)})", *map(quoted, split)).toDF(header, *split)
+    lines.write.mode(mode).partitionBy(*split).options(
+        **WHOLE_LINES, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="DYNAMIC" if keep_others else "STATIC"
     ).csv(folder)
 
 
 def read_flat_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of an export that was written from rows of this schema."""
     in_file = StructType([StructField(_header_name(field), field.dataType) for field in schema])
-    cells = read_table(spark, folder, in_file, "csv", **STANDARD_CSV, nullValue=_NULL_TEXT, multiLine=True)
+    cells = read_table(spark, folder, in_file, "csv", **STANDARD_CSV, nullValue=NULL_TEXT, multiLine=True)
     return cells.selectExpr(*(f"{_as_read(field)} AS {quoted(field.name)}" for field in schema))
 
 
@@ -63,17 +75,15 @@ def _header_name(field: StructField) -> str:
     return _HEADER_NAMES.get(field.name, field.name)
 
 
-def _looks_null(name: str) -> str:
-    return f"trim(LEADING {_BACKSLASH} FROM {name}) = {literal(_NULL_TEXT)}"
-
-
 def _as_written(field: StructField) -> str:
     name = quoted(field.name)
-    is_text = isinstance(field.dataType, StringType)
-    return f"IF({_looks_null(name)}, {_BACKSLASH} || {name}, {name})" if is_text else name
+    if isinstance(field.dataType, NumericType):
+        return f"coalesce(string({name}), {literal(NULL_TEXT)})"
+    if isinstance(field.dataType, TimestampType):
+        return f"IF({name} IS NULL, {literal(NULL_TEXT)}, to_csv(struct({name}), map({_UTC_TIMES})))"
+    return as_cell(f"string({name})", NULL_TEXT)
 
 
 def _as_read(field: StructField) -> str:
     name = quoted(_header_name(field))
-    is_text = isinstance(field.dataType, StringType)
-    return f"IF({_looks_null(name)}, substr({name}, 2), {name})" if is_text else name
+    return unescaped(name) if isinstance(field.dataType, StringType) else name

@@ -5,63 +5,70 @@ themselves, or a *packed folder*, which is a Parquet table with one row per file
 ends in ``.parquet``. Packing is how millions of small downloads are best kept on a cluster.
 """
 
-import logging
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dustline.operators.csv_text import gather_lines, split_lines
+from dustline.functions.devices import percent_decoded
+from dustline.functions.sql import literal
+from dustline.operators.csv_text import IS_CSV, gather_lines, split_lines
 from dustline.operators.responses import parse_responses
 from dustline.paths import Location, verbatim
-from dustline.session import estimated_bytes
-from dustline.sources.tables import file_stream, read_table, small_table, stream_table
-
-log = logging.getLogger(__name__)
+from dustline.session import cut_lineage, estimated_bytes
+from dustline.sources.awkward_files import list_awkward_files, read_awkward_files, read_awkward_lines
+from dustline.sources.tables import file_stream, read_table, stream_table
 
 FILE_COLUMNS = ("file_name", "landed_at", "content")
 FILE_SCHEMA = "file_name string, landed_at timestamp, content string"
 PACKED_RESPONSES_SCHEMA = "file_name string, fetched_at timestamp, body string"
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 128 * 1024
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Spark reports paths percent-encoded, but leaves "+" alone, which url_decode reads as a space.
-_FILE_NAME = "url_decode(replace(substring_index({}, '/', -1), '+', '%2B')) AS file_name"
-_FILE_DETAILS = (_FILE_NAME.format("_metadata.file_path"), "_metadata.file_modification_time AS landed_at")
+_LANDED_AT = "_metadata.file_modification_time AS landed_at"
 
 
 def is_packed(folder: str) -> bool:
     return folder.rstrip("/").endswith(".parquet")
 
 
-def read_files(
-    spark: SparkSession, folder: str, packed_schema: str = FILE_SCHEMA, max_bytes: int | None = None
-) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, packed_schema: str = FILE_SCHEMA) -> DataFrame:
     """One row per file of the folder, without descending into subfolders.
 
     ``packed_schema`` declares a packed folder's name, time and text columns, in that order.
-    ``max_bytes`` leaves out a directory's larger files.
+    An empty file has no time, and one that cannot be opened has no content.
     """
     if is_packed(folder):
         return spread_files(_unpacked(read_table(spark, folder, packed_schema)))
-    _warn_of_hidden_files(spark, folder)
-    listing = read_table(spark, folder, _BINARY_SCHEMA, "binaryFile", recursiveFileLookup=True)
-    scan = listing if max_bytes is None else listing.where(f"_metadata.file_size <= {max_bytes}")
-    return _whole_files(scan, folder).unionByName(_empty_files(listing, folder))
+    scan = read_table(spark, folder, _BINARY_SCHEMA, "binaryFile", recursiveFileLookup=True)
+    empty = _listed(scan, folder).join(_named(scan, folder).select("file_name"), "file_name", "left_anti")
+    files = _whole_files(scan, folder).union(empty.selectExpr("*", "timestamp(NULL)", "''"))
+    awkward = list_awkward_files(spark, folder)
+    return files.union(read_awkward_files(awkward, folder)) if awkward else files
 
 
-def read_csv_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_csv_files(spark: SparkSession, folder: str, subfolders: str | None = None) -> DataFrame:
     """The folder's files, cut into lines as ``split_lines`` describes.
 
-    A directory's file above ``whole_file_bytes`` is never held by one task.
+    A directory's subfolders whose names start with ``subfolders`` count too, as part of the file's name.
     """
-    files = split_lines(read_files(spark, folder, max_bytes=whole_file_bytes))
     if is_packed(folder):
-        return files
-    lines = _lines_of_large_files(spark, folder, whole_file_bytes)
-    return files if lines.isEmpty() else files.unionByName(gather_lines(lines))
+        return split_lines(read_files(spark, folder))
+    scan = read_table(spark, folder, "value string", "text", lineSep="\n", recursiveFileLookup=True)
+    names = _listed(scan, folder, subfolders)
+    lines = _named(scan, folder, subfolders).where(IS_CSV).selectExpr(
+        "file_name",
+        _LANDED_AT,
+        "_metadata.file_size AS size",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS line_id",
+        "value AS line",
+    )
+    if awkward := list_awkward_files(spark, folder):
+        names = names.union(awkward.select("file_name"))
+        lines = lines.union(read_awkward_lines(awkward.where(IS_CSV), folder))
+    return gather_lines(lines, names)
 
 
 def read_export_folders(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, DataFrame]:
@@ -72,8 +79,8 @@ def read_export_folders(spark: SparkSession, folders: Mapping[str, str]) -> dict
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of saved server answers, as ``parse_responses`` describes."""
-    return parse_responses(read_files(spark, folder, PACKED_RESPONSES_SCHEMA))
+    """A folder of saved server answers, parsed once and for all as ``parse_responses`` describes."""
+    return cut_lineage(parse_responses(read_files(spark, folder, PACKED_RESPONSES_SCHEMA)))
 
 
 def stream_files(
@@ -82,7 +89,7 @@ def stream_files(
     packed_schema: str = FILE_SCHEMA,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The folder's files as they land."""
+    """The folder's files as they land, less those that ``awkward_files`` deals with."""
     if is_packed(folder):
         return _unpacked(stream_table(spark, folder, packed_schema, files_per_batch))
     reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
@@ -100,39 +107,24 @@ def _unpacked(table: DataFrame) -> DataFrame:
     return table.select(*table.columns[: len(FILE_COLUMNS)]).toDF(*FILE_COLUMNS)
 
 
-def _top_level(files: DataFrame, folder: str, path: str = "_metadata.file_path") -> DataFrame:
-    steps = [step for step in Location(files.sparkSession, folder).qualified().split("/") if step]
-    return files.where(f"size(split({path}, '/+')) = {len(steps) + 1}")
-
-
-def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
-    text = "make_valid_utf8(string(content)) AS content"
-    return _top_level(scan, folder).selectExpr(*_FILE_DETAILS, text)
-
-
-def _lines_of_large_files(spark: SparkSession, folder: str, min_bytes: int) -> DataFrame:
-    """The lines of a directory's files above ``min_bytes``, each file read by many tasks.
-
-    ``block_start`` and then ``line_id`` put the lines of one file in order.
-    """
-    scan = spark.read.text(verbatim(folder), lineSep="\n", recursiveFileLookup=True)
-    return _top_level(scan.where(f"_metadata.file_size > {min_bytes}"), folder).selectExpr(
-        *_FILE_DETAILS,
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS line_id",
-        "make_valid_utf8(value) AS line",
-    )
+def _named(
+    files: DataFrame, folder: str, subfolders: str | None = None, path: str = "_metadata.file_path"
+) -> DataFrame:
+    """Add each file's path within the folder as ``file_name``, and keep those files that Spark is to read."""
+    depth = len([step for step in Location(files.sparkSession, folder).qualified().split("/") if step])
+    named = files.withColumn("file_name", percent_decoded(f"get(split({path}, '/+', {depth + 1}), {depth})"))
+    below = f"(?:{re.escape(subfolders)}[^/]*/)?" if subfolders else ""
+    return named.where(f"file_name RLIKE {literal(rf'\A{below}[^/:]*\z')}")
 
 
-def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
-    """Files of no bytes, which Spark lists but does not scan. They have no time."""
-    paths = small_table(scan.sparkSession, list(zip(scan.inputFiles())), "path string")
-    listed = _top_level(paths, folder, "path").selectExpr(_FILE_NAME.format("path"))
-    unscanned = listed.join(_top_level(scan, folder).selectExpr(*_FILE_DETAILS), "file_name", "left_anti")
-    return unscanned.selectExpr("file_name", "timestamp(NULL) AS landed_at", "'' AS content")
+def _listed(scan: DataFrame, folder: str, subfolders: str | None = None) -> DataFrame:
+    """The name of every file of a scan. Spark lists files of no bytes, but does not scan them."""
+    spark = scan.sparkSession
+    # The listing stays in the JVM, which holds it for the scan anyway.
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return _named(DataFrame(table.toDF(), spark), folder, subfolders, "value").select("file_name")
 
 
-def _warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
-    hidden = Location(spark, folder).names("[._]*.{csv,json}")
-    if hidden:
-        log.warning("Spark does not read names that start with _ or .; rename %s", hidden)
+def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
+    return _named(scan, folder).selectExpr("file_name", _LANDED_AT, "make_valid_utf8(string(content)) AS content")

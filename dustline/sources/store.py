@@ -11,12 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.numbers import parse_numbers
-from dustline.functions.sql import is_among, literal, literals, quoted
+from dustline.functions.numbers import parse_number, parse_numbers
+from dustline.functions.sql import any_present, evaluated_once, is_among, literal, literals, quoted
 from dustline.functions.times import HOUR, bucket_start
 from dustline.operators.joins import never_broadcast
 from dustline.paths import Location
-from dustline.schema import METRICS, POOLED_TYPE, READING_COLUMNS, READING_KEY, READING_SCHEMA
+from dustline.schema import (
+    FREE_TEXT_COLUMNS,
+    METRIC_NAMES,
+    METRICS,
+    POOLED_TYPE,
+    READING_COLUMNS,
+    READING_KEY,
+    READING_SCHEMA,
+)
 from dustline.sources.logged import LoggedTable, Version
 from dustline.sources.partitioned import Layout, PartitionedTable
 from dustline.sources.tables import read_table, with_finite
@@ -179,5 +187,19 @@ def with_extra_numbers(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumn("_numbers", parse_numbers(cells)).selectExpr("* EXCEPT (_numbers)", *numbers)
 
 
+def reading_cells(rows: DataFrame, text_columns: Sequence[str] = FREE_TEXT_COLUMNS) -> DataFrame:
+    """A store's rows in long form: a row per reading and ``column_name`` that has content.
+
+    Under ``text_columns`` that is any ``cell_text``, and elsewhere a number, as ``cell_value``.
+    """
+    metrics = (f"({literal(name)} AS key, string({column}) AS value)" for column, name in METRIC_NAMES.items())
+    is_other = f"each.key NOT IN ({literals(['device', 'time', *METRIC_NAMES.values()])})"
+    others = f"filter(map_entries(coalesce(extras, map())), each -> {is_other})"
+    cells = rows.selectExpr(*READING_KEY, f"inline(array({', '.join(metrics)}) || {others}) AS (column_name, cell)")
+    is_text = is_among("column_name", text_columns)
+    content = {"cell_value": F.when(~is_text, parse_number("cell")), "cell_text": F.when(is_text, F.col("cell"))}
+    return cells.select(*READING_KEY, "column_name", evaluated_once(**content)).where(any_present(content))
+
+
 def _extra_names(rows: DataFrame) -> set[str]:
     return set(rows.selectExpr("explode(map_keys(extras)) AS name").agg(F.collect_set("name")).first()[0])

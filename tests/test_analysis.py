@@ -1,5 +1,6 @@
 """Operators that SQL cannot state, against plain loops and against their error bounds."""
 
+import random
 import statistics
 from datetime import timedelta
 from fractions import Fraction
@@ -8,7 +9,8 @@ from itertools import groupby
 import pytest
 
 from dustline.functions.times import DAY, HOUR, micros
-from dustline.operators import coverage, exposure, fleet, outdoor, thinning, trends
+from dustline.operators import compression, coverage, exposure, fleet, outdoor, thinning, trends
+from dustline.operators.series import crowded_days, with_time_slices
 from dustline.queries.shared_sql import DAILY, INDOOR, UTC_DATE, VALUES
 from dustline.schema import READING_SCHEMA
 from dustline.sources.store import read_readings
@@ -82,7 +84,7 @@ def test_downsampling_marks_ends_and_extremes(readings, series):
 
 
 def test_segments_cover_each_series_closely_and_are_few(readings, series):
-    compressed = by_device(thinning.compress_series(readings))
+    compressed = by_device(compression.compress_series(readings))
     assert compressed.keys() == series.keys()
     for device, values in series.items():
         remaining = values
@@ -100,6 +102,23 @@ def test_segments_cover_each_series_closely_and_are_few(readings, series):
         assert len(compressed[device]) <= fewest + len({ts.date() for ts, _ in values})
 
 
+def test_a_crowded_day_is_cut_by_many_tasks_as_by_one(strained):
+    draw, start = random.Random(8), at("2024-10-07T01:00")
+    calm, drifting = [10 + draw.random() for _ in range(150)], [9 + step / 20 for step in range(250)]
+    levels = [*calm, *(draw.uniform(5, 12) for _ in range(200)), *drifting, 1e308, -1e308, *calm]
+    rows = [("busy", start + step * HOUR / 60, level) for step, level in enumerate(levels)]
+    segments = [[rows[0]]]
+    for row in rows[1:]:
+        joined = [level for *_, level in (*segments[-1], row)]
+        segments[-1:] = [[*segments[-1], row]] if max(joined) - min(joined) <= 4 else [segments[-1], [row]]
+
+    readings = frame(strained, READING_SCHEMA, rows)
+    slices = with_time_slices(readings, ["device"], "ts", crowded_days(readings, ["device"], "ts"), "slice")
+    assert slices.select("slice").distinct().count() > 20
+    found = compression.compress_series(readings).drop("pm_level")
+    assert_rows(found, [("busy", segment[0][1], segment[-1][1], len(segment)) for segment in segments])
+
+
 def periods(days):
     """Binary segmentation in exact arithmetic."""
     levels = [Fraction(level) for _, level in days]
@@ -150,3 +169,19 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert row_count == len(today)
         for estimate, truth in zip(estimates, truths):
             assert estimate == pytest.approx(len(truth - {None}), rel=0.05)
+
+
+def test_time_weighted_exposure_worked_by_hand(spark):
+    # New York's midnight is at 04:00 UTC. The 40 holds for its full hour, half on each date.
+    levels = {"03:15": 10.0, "03:30": 40.0, "03:45": None, "09:00": 10.0}
+    readings = frame(spark, READING_SCHEMA, [("a", at(f"2024-10-08T{time}"), level) for time, level in levels.items()])
+    days = [("a", at("2024-10-07").date(), 0.75, 30.0, 0.5), ("a", at("2024-10-08").date(), 1.5, 20.0, 0.5)]
+    assert_rows(exposure.time_weighted_exposure(readings), days)
+
+
+def test_the_nowcast_worked_by_hand(spark):
+    levels = {0: 12.0, 1: 12.0, 3: 45.0, 14: -1.0}
+    readings = frame(spark, READING_SCHEMA, [("a", at("2024-10-07") + no * HOUR, pm) for no, pm in levels.items()])
+    # In hour 3, the weights are 1, 1/4 and 1/8: (45 + 3 + 1.5) / 1.375 = 36, which is 0.6 into a stretch of 20.
+    expected = [(12.0, 1, None, None), (12.0, 2, 12.0, 50.0), (45.0, 3, 36.0, 101.5), (0.0, 2, None, None)]
+    assert_rows(exposure.nowcast_aqi(readings).drop("device", "ts"), expected)

@@ -3,7 +3,8 @@ import shlex
 import pytest
 
 from dustline.cli import main
-from tests.support import data_files, generated
+from dustline.schema import POINT_SCHEMA
+from tests.support import at, data_files, generated, write_parquet
 
 
 def test_from_points_to_a_report(spark, tmp_path, capsys):
@@ -26,6 +27,7 @@ def test_from_points_to_a_report(spark, tmp_path, capsys):
         ["extract-requests {points} {data}/extract_requests.parquet {out}"],
         ["extract-history {points} {out}"],
         ["flatten {data}/query_responses.parquet {out}"],
+        ["import-responses {data}/query_responses.parquet {work} {out}"],
         ["audit --room {data}/room_export_files.parquet --quarantine {out}"],
         ["rebuild-impact {readings} --outdoor {data}/outdoor_export_files.parquet --save {out}"],
         ["roll-up {readings} {out} 2024-10-01T00:00Z"],
@@ -48,6 +50,22 @@ def test_commands_write_their_output(spark, tmp_path, commands):
     assert data_files(tmp_path / "out")
 
 
+@pytest.mark.parametrize(
+    ("options", "times"),
+    [
+        ("--lookback 30m --now 2024-10-07T12:00Z", ["2024-10-07T11:45"]),
+        ("--lookback 2w --now 2024-10-07T12:00Z", ["2024-09-30T00:00", "2024-10-07T11:45"]),
+        ("""--all-time --where "ts < '2024-01-01'" """, ["2023-05-01T00:00"]),
+    ],
+)
+def test_short_and_long_look_backs_and_a_condition_with_its_own_range(spark, tmp_path, options, times):
+    instants = ("2023-05-01T00:00", "2024-09-30T00:00", "2024-10-07T11:45")
+    points = write_parquet(tmp_path / "points.parquet", POINT_SCHEMA, [{"ts": at(t), "rh": 1.0} for t in instants])
+    main(["extract", points, str(tmp_path / "out"), *shlex.split(options)], spark)
+    (export,) = data_files(tmp_path / "out")
+    assert [line.split(",")[1][:16] for line in export.read_text().splitlines()[1:]] == times
+
+
 def test_labeled_aggregates_and_fill(spark, tmp_path):
     options = "--range 2024-10-07T00:00Z 2024-10-08T00:00Z --select rh peak=max(pm_2_5) --tags --every 6h --fill 0"
     main(["extract", f"{generated('sf0.001')}/sensor_points.parquet", str(tmp_path), *options.split()], spark)
@@ -58,7 +76,7 @@ def test_labeled_aggregates_and_fill(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "command",
-    ["report store 2024-02-30 2024-03-01", "extract points out --lookback 2w", "run nothing data", "consolidate s"],
+    ["report store 2024-02-30 2024-03-01", "extract points out --lookback 2y", "run nothing data", "consolidate s"],
 )
 def test_bad_arguments_end_with_a_message(spark, capsys, command):
     with pytest.raises(SystemExit, match="2"):

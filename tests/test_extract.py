@@ -55,7 +55,7 @@ def test_a_fine_grid_is_filled_whole(spark):
 def test_ranges_are_half_open_and_look_backs_the_other_way(spark):
     points = frame(spark, POINT_SCHEMA, [point(0 * DAY), point(DAY), point(DAY + MICROSECOND)]).select("ts")
     assert_rows(filter_time_range(points, "2024-10-06T20:00-04:00", "10/8/2024 0:00"), [(START,)])
-    for lookback in ("1d", "1", "24h", DAY):
+    for lookback in ("1d", "1", "24h", "1440m", "86400s", DAY):
         assert_rows(filter_lookback(points, lookback, START + DAY), [(START + DAY,)])
     assert datetime.now(UTC) < TimeRange.looking_back().start + DAY <= datetime.now(UTC) + MICROSECOND
 
@@ -72,7 +72,7 @@ def test_any_table_can_be_extracted_by_tags_alone(spark, tmp_path):
     [
         lambda: Extract(TimeRange.between("yesterday", "2024-10-08 00:00")),
         lambda: Extract(TimeRange.between("2024-10-08 00:00", "2024-10-08 00:00")),
-        lambda: Extract(TimeRange.looking_back("2w")),
+        lambda: Extract(TimeRange.looking_back("2y")),
         lambda: Extract(TimeRange.looking_back("-1d")),
         lambda: Extract(TimeRange.looking_back(), fill="nearest"),
         lambda: Extract(fill="linear"),

@@ -5,12 +5,15 @@ import pytest
 
 from dustline import Site
 from dustline.operators import reports
+from dustline.operators.places import with_place
+from dustline.operators.requests import answer_metric_requests, answer_report_requests
 from dustline.plans import ingest, report
 from dustline.plans.report import Selection
 from dustline.queries.reports import summary_report_text
 from dustline.queries.reports_sql import POINTS_TO_REPORT, SUMMARY_REPORT
-from dustline.schema import READING_SCHEMA
+from dustline.schema import POINT_SCHEMA, READING_SCHEMA
 from dustline.sources.store import import_readings
+from dustline.sources.tables import REPORT_REQUEST_SCHEMA
 from tests.support import assert_matches_sql, assert_rows, at, frame, generated, run_sql, write_files
 
 DEVICE_FILES = {
@@ -107,3 +110,49 @@ def test_end_to_end_gives_the_same_report_when_repeated(spark, tmp_path, awkward
     for _ in range(2):
         report.points_to_report(spark, f"{awkward}/sensor_points.parquet", store, str(tmp_path), whole_study)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "summary")), awkward, POINTS_TO_REPORT)
+
+
+REQUESTED_READINGS = [
+    ("hall", at("2024-10-07T03:59:59"), 500.0),
+    ("hall", at("2024-10-07T04:00"), 10.0),
+    ("hall", at("2024-10-07T13:30"), 50.0),
+    ("hall", at("2024-10-08T04:00"), 30.0),
+    ("hall", at("2024-10-08T04:00:01"), 500.0),
+    ("88439", at("2024-10-07T13:00"), 4.0),
+    ("88439", at("2024-10-07T14:00"), 6.0),
+]
+
+
+def requests_of(spark, *selections):
+    rows = [(number, at("2024-11-01T00:00"), *selection) for number, selection in enumerate(selections)]
+    return frame(spark, REPORT_REQUEST_SCHEMA, rows), frame(spark, READING_SCHEMA, REQUESTED_READINGS)
+
+
+def test_report_requests_worked_by_hand(spark):
+    inputs = requests_of(
+        spark,
+        ("hall", "2024-10-07", "2024-10-08", "summary"),
+        ("hall", "2024-10-08", "2024-10-08", "rh"),
+        ("hall", "2024-10-07", "2024-10-08", "ozone"),
+        ("hall", "2024-10-08", "2024-10-07", "summary"),
+        ("hall", "2024-02-30", "2024-10-08", "summary"),
+        ("", "2024-10-07", "2024-10-08", "summary"),
+    )
+    answers = answer_report_requests(*inputs).select("request_id", "status", "readings", "pm_2_5_mean", "peak_hour")
+    refused = enumerate(["bad_metric", "no_data", "bad_date", "incomplete"], start=2)
+    expected = [(0, "ok", 3, 30.0, 9), (1, "ok", 1, None, None), *((*each, None, None, None) for each in refused)]
+    assert_rows(answers, expected)
+
+
+def test_metric_requests_worked_by_hand(spark):
+    inputs = requests_of(spark, *((device, "2024-10-07", "2024-10-08", "pm.2.5") for device in ("hall", "unknown")))
+    assert_rows(answer_metric_requests(*inputs), [(0, 0, 20.0, None), (0, 9, 50.0, 4.0), (0, 10, None, 6.0)])
+
+
+def test_a_reading_belongs_to_the_place_of_the_latest_point_of_its_millisecond(spark):
+    stays = [(1, "12:00:00.000900", "hall"), (3, "14:00", "attic"), (2, "14:00", "cellar"), (4, "15:00", None)]
+    points = frame(spark, POINT_SCHEMA, [(no, at(f"2024-10-07T{time}"), None, "a", name) for no, time, name in stays])
+    places = {"2024-10-07T11:59": None, "2024-10-07T12:00": "hall", "2024-10-07T14:00": "attic", "2025-01-01": "attic"}
+    readings = frame(spark, READING_SCHEMA, [(device, at(time)) for device in "ab" for time in places])
+    expected = [(device, at(time), places[time] if device == "a" else None) for device in "ab" for time in places]
+    assert_rows(with_place(readings, points).select("device", "ts", "place"), expected)

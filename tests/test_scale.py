@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dustline.cli import STANDARD_RUNS
+from dustline.operators.extract import extract_for_requests, resolve_extract_requests
 from dustline.operators.joins import lookup
 from dustline.plans.report import Selection, summary_report
+from dustline.queries.study import Study
 from dustline.session import overridden, shared_folder
 from dustline.sources.store import import_readings
-from tests.support import generated
+from dustline.sources.tables import EXTRACT_REQUEST_SCHEMA
+from tests.support import at, frame, generated
 
 NATIVE_RUNS = [
     "summary_report",
@@ -49,6 +52,14 @@ def test_an_extract_reads_only_its_columns_and_range(spark, capsys):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts.*EqualTo\(device", plan)
 
 
+def test_the_ranges_of_extract_requests_reach_the_scan(spark, capsys):
+    settings = [(1, at("2024-10-07T12:00"), "2h"), (2, at("2024-10-08T12:00"), "3d"), (3, at("2024-07-10T00:00"), "1")]
+    requests = resolve_extract_requests(frame(spark, EXTRACT_REQUEST_SCHEMA, settings))
+    plan = plan_of(extract_for_requests(Study(spark, generated("sf0.001")).points(), requests), capsys)
+    pushed = re.findall(r"(?:Greater|Less)ThanOrEqual\(ts,([0-9-]+)", re.search("PushedFilters: .*", plan)[0])
+    assert pushed == ["2024-07-09", "2024-07-10", "2024-10-05", "2024-10-08"]
+
+
 def test_a_report_on_one_device_opens_one_shard(spark, tmp_path, capsys):
     import_readings(spark, f"{generated('sf0.001')}/stored_readings.parquet", str(tmp_path))
     report = summary_report(spark, str(tmp_path), Selection("2024-03-06", "2024-11-08", ["node-000000"]))

@@ -1,34 +1,38 @@
 """Reading real folders, and reading back each written format."""
 
-import logging
+import json
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from dustline.operators.audits import file_statuses, profile_columns
 from dustline.operators.exports import export_cells
 from dustline.operators.responses import flatten_responses
+from dustline.paths import Location
 from dustline.schema import READING_COLUMNS, READING_SCHEMA
 from dustline.session import overridden
-from dustline.sources import device_csv
+from dustline.sources import device_csv, folders
 from dustline.sources.device_csv import read_device_csv, read_legacy_files, write_device_csv
 from dustline.sources.flat_csv import read_flat_csv, write_flat_csv
-from dustline.sources.folders import read_csv_files, read_files, read_responses
+from dustline.sources.folders import FILE_SCHEMA, read_csv_files, read_files, read_responses
 from tests.awkward_study import LEGACY_FILES, NODE_FILES, ODD_IDS, RESPONSES
-from tests.support import assert_rows, at, data_files, frame, write_files
+from tests.support import assert_rows, at, data_files, frame, write_files, write_parquet
 
 
 def test_a_folder_lists_its_own_files_by_their_exact_names(spark, tmp_path):
-    files = {"a b+%20é#[1].csv": "x", "empty.csv": "", "zone=3.txt": "y"}
-    nested = {"sub/z.csv": "no", "k=v/z.csv": "no", "sub/empty too.csv": ""}
+    files = {"a b+%20é#[1].csv": "x", "empty.csv": "", "zone=3.txt": "y", "_a.json": "", ".b.csv": "é", "c:d.csv": "z"}
+    nested = {"sub/z.csv": "no", "k=v/z.csv": "no", "sub/empty too.csv": "", "_SUCCESS": "", ".half.csv.tmp": ""}
     folder = write_files(tmp_path / "in [box] {1}", {**files, **nested})
     assert_rows(read_files(spark, folder + "/").select("file_name", "content"), files.items())
 
 
-def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
-    with caplog.at_level(logging.WARNING):
-        read_files(spark, write_files(tmp_path, {"_first.csv": "x", "_SUCCESS": ""}))
-    assert "_first.csv" in caplog.text and "_SUCCESS" not in caplog.text
+def test_a_file_that_cannot_be_opened_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "files", lambda *_: [("_gone.csv", 9, 0)])
+    folder = write_files(tmp_path, {"a.csv": "time,device\n1,2"})
+    statuses = file_statuses({"node": read_csv_files(spark, folder)}).drop("source")
+    assert_rows(statuses, [("_gone.csv", "unreadable", 0), ("a.csv", "ok", 1)])
+    assert read_responses(spark, folder).where("status = 'unreadable'").first().file_name == "_gone.csv"
 
 
 def test_cells_are_named_by_their_own_header(spark, tmp_path):
@@ -46,11 +50,17 @@ def test_cells_are_named_by_their_own_header(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10_000, 2], ids=["whole", "split"])
-def test_a_directory_reads_like_its_packed_form(spark, tmp_path, awkward, whole_file_bytes):
-    packed = {"node": read_csv_files(spark, f"{awkward}/node_export_files.parquet")}
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        loose = {"node": read_csv_files(spark, write_files(tmp_path, NODE_FILES), whole_file_bytes)}
+@pytest.mark.parametrize("block_bytes", [10_000, 50], ids=["whole", "split"])
+def test_a_directory_reads_like_its_packed_form(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(folders, "read_awkward_lines", partial(folders.read_awkward_lines, block_bytes=block_bytes))
+    starts, ends = ("", "\N{BYTE ORDER MARK}", "\r\n" * 40), ("", "\r", "\r\n", "\n\r", "\r\r\n\n\n")
+    texts = (f"{start}x,y\r\n{'1,é\n' * 30}5,6{end}" for start in starts for end in ends)
+    files = {**NODE_FILES, **{f"{number}.csv": text for number, text in enumerate(texts)}, "bare.csv": "x,y\r"}
+    files |= {f"{mark}{name}": text for name, text in files.items() if name.endswith(".csv") for mark in ("_", "a:")}
+    table = write_parquet(tmp_path / "in.parquet", FILE_SCHEMA, [(name, None, text) for name, text in files.items()])
+    packed = {"node": read_csv_files(spark, table)}
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        loose = {"node": read_csv_files(spark, write_files(tmp_path / "in", files))}
     assert_rows(export_cells(loose), export_cells(packed))
     assert_rows(file_statuses(loose), file_statuses(packed))
     times = ["first_landed", "last_landed"]
@@ -75,6 +85,29 @@ def test_only_whole_answers_count(spark, tmp_path, awkward):
     assert_rows(flatten_responses(responses).drop("landed_at"), packed.drop("landed_at"))
 
 
+def test_members_of_the_wrong_type_make_an_answer_malformed(spark, tmp_path):
+    def answer(**members):
+        one = {"tags": {"devID": "a"}, "columns": ["time", "rh"], "values": [["2024-10-07 12:00", 1]], **members}
+        return json.dumps({"results": [{"series": [one]}]})
+
+    # Damaged answers, made up for this test.
+    malformed = [
+        *(answer(tags={"devID": value}) for value in ({"x": 1}, 7, True)),
+        *(answer(values=[None, ["2024-10-07 12:00", cell]]) for cell in ({"x": 1}, [1], False)),
+        *(answer(name=1), answer(columns=["time", 5]), answer(values=[1]), answer(tags=[])),
+        *('{"error":false}', '{"results":[{},{"error":{}}]}', '{"results":[{"statement_id":"0"}]}', "null"),
+        *(answer() + tail for tail in ('],"x":[1', ',{"error":"0"}]}', ",{}")),
+    ]
+    good = [
+        answer(tags={"devID": '{"x":1}', "other": None}, name=None, partial=True),
+        answer(values=[["true", "[1]", "{", None, 1e300]], columns=["time", None]),
+        '{"error":null,' + answer()[1:],
+    ]
+    bodies = {f"{number}.json": body for number, body in enumerate([*malformed, *good])}
+    statuses = read_responses(spark, write_files(tmp_path, bodies)).select("file_name", "status")
+    assert_rows(statuses, [(name, "ok" if body in good else "malformed") for name, body in bodies.items()])
+
+
 def test_flat_csv_has_the_field_names_utc_times_and_none(strained, tmp_path):
     rows = [("007", at("2024-10-07T00:06:00.123"), None, 21.5), (None, at("2024-10-07T00:00"), 8.0, None)]
     table = frame(strained, "device string, ts timestamp, pm_2_5 double, temp_c double", rows)
@@ -87,7 +120,7 @@ def test_flat_csv_has_the_field_names_utc_times_and_none(strained, tmp_path):
 
 
 def test_flat_csv_gives_back_any_id_and_value(strained, tmp_path):
-    ids = [*ODD_IDS, None, "\\None", "\\", '"', '""', "#1", "two\nlines", "two\r\nlines", "\t"]
+    ids = [*ODD_IDS, None, "\\None", "\\", '"', '""', "#1", "two\nlines", "two\r\nlines", "\t", 'e"x"', "\x01"]
     rows = [(device, at("1969-12-31T23:59:59.999"), 10.0**-place / 3) for place, device in enumerate(ids)]
     table = frame(strained, "device string, ts timestamp, rh double", rows)
     write_flat_csv(table, str(tmp_path))
