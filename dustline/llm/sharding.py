@@ -42,8 +42,7 @@ def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> Data
     }
     with overridden(spark, steady):
         rows = rows.drop("shard", "slot")
-        counted = dict(rows.select(F.spark_partition_id().alias("partition")).groupBy("partition").count().collect())
-        supply = np.array([counted.get(partition, 0) for partition in range(max(counted, default=0) + 1)])
+        supply = _partition_sizes(rows)
         pieces_per_shard = -(-len(supply) // shards)
         demand = np.array([_even_split(size, pieces_per_shard) for size in _even_split(supply.sum(), shards)])
 
@@ -91,6 +90,16 @@ def _even_split(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
+def _partition_sizes(rows: DataFrame) -> np.ndarray:
+    """Counted inside the tasks, since the optimizer takes ``spark_partition_id`` of a local table to be 0."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"partition": [TaskContext.get().partitionId()], "size": [sum(map(len, batches))]})
+
+    counted = dict(rows.select(F.lit(True).alias("row")).mapInArrow(count, "partition bigint, size bigint").collect())
+    return np.array([counted.get(partition, 0) for partition in range(max(counted, default=0) + 1)])
+
+
 def _routes(rows: DataFrame, supply: np.ndarray, demand: np.ndarray, seed: int) -> Column:
     """Each row's piece, and its lot for the order there. The rows themselves stay in the JVM."""
     sizes = rows.sparkSession.sparkContext.broadcast((offsets_of(supply), demand))
