@@ -6,6 +6,7 @@ blocks of a few hundred lines, and has a sparse directory with the first and las
 only the blocks that can hold the key.
 """
 
+import gzip
 import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
@@ -16,9 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.llm.task_files import SharedFolder, gunzip_member, gzip_member, map_records
 from dustline.llm.urls import capture_key
 from dustline.sources.tables import read_table
+from dustline.sources.task_files import SharedFolder, map_records
 
 CAPTURE_SCHEMA = (
     "page_id bigint, url string, record_type string, digest string, filename string, offset bigint, length bigint, "
@@ -44,7 +45,7 @@ def write_capture_index(captures: DataFrame, path: str, timestamp: str, lines_pe
         with folder.create(f"{name}.cdxj.gz") as file:
             for block in chain([first], blocks):
                 lines = "".join(f"{key} {timestamp} {fields}\n" for key, fields in block)
-                member = gzip_member(lines.encode(), _GZIP_LEVEL)
+                member = gzip.compress(lines.encode(), _GZIP_LEVEL, mtime=0)
                 directory.append((block[0][0], block[-1][0], file.tell(), len(member)))
                 file.write(member)
         with folder.create(f"{name}.blocks.json") as file:
@@ -89,7 +90,7 @@ def _search(key_ranges: DataFrame, path: str) -> DataFrame:
 
     def read(located: Iterator[tuple]) -> Iterator[tuple]:
         for (name, offset, length), requests in groupby(located, itemgetter(0, 1, 2)):
-            block = gunzip_member(folder.read(f"{name}.cdxj.gz", offset, length)).decode()
+            block = gzip.decompress(folder.read(f"{name}.cdxj.gz", offset, length)).decode()
             keys, _, fields = zip(*(line.split(" ", 2) for line in block[:-1].split("\n")))
             places = set()
             for *_, low, high in requests:

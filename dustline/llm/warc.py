@@ -6,6 +6,7 @@ and names only the files of the attempts that Spark committed, so a lost executo
 """
 
 import base64
+import gzip
 import hashlib
 import string
 import uuid
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 
 from dustline.functions.sql import exprs
 from dustline.llm.capture_index import LINES_PER_BLOCK, find_captures, find_domains, write_capture_index
-from dustline.llm.task_files import SharedFolder, gunzip_member, gzip_member, map_records
 from dustline.operators.joins import counted_lookup, lookup
 from dustline.paths import Location
 from dustline.session import scratch_tables
+from dustline.sources.task_files import SharedFolder, map_records
 
 RESPONSE, REVISIT = "response", "revisit"
 RECORD_SCHEMA = (
@@ -66,11 +67,11 @@ def write_archives(
         for number, first in enumerate(rows):
             name = f"part-{task.partitionId():06}-{task.taskAttemptId()}-{number:04}.warc.gz"
             with folder.create(name) as file:
-                offset = file.write(gzip_member(_file_header(name, date), _GZIP_LEVEL))
+                offset = file.write(gzip.compress(_file_header(name, date), _GZIP_LEVEL, mtime=0))
                 for page_id, url, payload, sha1, original in chain([first], rows):
                     digest = base64.b32encode(sha1).decode()
                     record = _page_record(page_id, url, payload, digest, original, date)
-                    length = file.write(gzip_member(record, _GZIP_LEVEL))
+                    length = file.write(gzip.compress(record, _GZIP_LEVEL, mtime=0))
                     yield page_id, url, REVISIT if original else RESPONSE, digest, name, offset, length
                     offset += length
                     if offset >= max_file_bytes:
@@ -101,10 +102,10 @@ def read_records(captures: DataFrame, path: str) -> DataFrame:
 
     def fetch(rows: Iterator[tuple]) -> Iterator[tuple]:
         for url, filename, offset, length, original in rows:
-            headers, payload = _parse(gunzip_member(folder.read(filename, offset, length)))
+            headers, payload = _parse(gzip.decompress(folder.read(filename, offset, length)))
             refers_to = None
             if headers["WARC-Type"] == REVISIT:
-                response, payload = _parse(gunzip_member(folder.read(*original.values())))
+                response, payload = _parse(gzip.decompress(folder.read(*original.values())))
                 refers_to = _page_id(response)
             digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
             if headers["WARC-Payload-Digest"] != f"sha1:{digest}":
