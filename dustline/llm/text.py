@@ -92,20 +92,8 @@ class Words:
         with_gaps = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
         return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its beginning."""
-        lengths = self.ends - self.starts
-        if first_bytes:
-            lengths = np.minimum(lengths, first_bytes)
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        sums = scrambled(eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
-        long = np.flatnonzero(lengths > 8)
-        blocks = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, blocks), 8 * ranges(np.ones_like(blocks), blocks)
-        rest = eight_from[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        sums[long] += totals(scrambled(rest + skipped.astype(np.uint64) * _GAMMA), offsets_of(blocks))
-        return sums
+    def hashes(self) -> np.ndarray:
+        return hashes_of(self.data, self.starts, self.ends)
 
 
 def whole_text() -> Column:
@@ -137,6 +125,19 @@ def utf8(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def hashes_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes: the sum of its scrambled eight-byte blocks, and its length."""
+    lengths = ends - starts
+    eight_from = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    sums = scrambled(eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    blocks = (lengths[long] - 1) // 8
+    owner, skipped = np.repeat(long, blocks), 8 * ranges(np.ones_like(blocks), blocks)
+    rest = eight_from[starts[owner] + skipped] & _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
+    sums[long] += totals(scrambled(rest + skipped.astype(np.uint64) * _GAMMA), offsets_of(blocks))
+    return sums
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A bijection on unsigned 64-bit integers that spreads every bit over all others."""
     values = (values ^ (values >> 30)) * _MIX_1

@@ -22,8 +22,8 @@ from dustline.llm.training import Sigmoid, labelled_texts, log_odds
 from dustline.operators.joins import counted_lookup, lookup
 from dustline.session import scratch_tables
 
-# A word is known by itself and by its first 4 and 6 bytes, which its inflected forms share.
-STEM_BYTES = (4, 6)
+# A word is known by itself and by each of these beginnings that it goes on from, as its other forms do.
+STEM_BYTES = (4, 5, 6, 7)
 REPORT_TYPE = (
     "struct<score: double, evidence: double, "
     "passages: array<struct<first_word: bigint, end_word: bigint, log_odds: double, p_value: double, words: string>>>"
@@ -54,10 +54,10 @@ class Lexicon:
         may_be_known = np.zeros(1 << _FILTER_BITS, bool)
         may_be_known[self.tokens >> (64 - _FILTER_BITS)] = True
         gains = np.zeros(len(words.starts))
-        for tokens in _tokens(words):
+        for holders, tokens in _tokens(words):
             asked = np.flatnonzero(may_be_known[tokens >> (64 - _FILTER_BITS)])
             places = np.searchsorted(self.tokens, tokens[asked]).clip(max=len(self.tokens) - 1)
-            gains[asked] = np.maximum(gains[asked], self.log_odds[places] * (self.tokens[places] == tokens[asked]))
+            np.maximum.at(gains, holders[asked], self.log_odds[places] * (self.tokens[places] == tokens[asked]))
         hits = np.flatnonzero(gains)
         scored = list(zip((hits - words.offsets[words.owners[hits]]).tolist(), gains[hits].tolist()))
         for first, end in pairwise(np.searchsorted(hits, words.offsets).tolist()):
@@ -140,8 +140,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity_report(docs.sparkSession, model)["score"] < threshold)
 
 
-def _tokens(words: Words) -> list[np.ndarray]:
-    return [words.hashes(), *(words.hashes(size) + np.uint64(size << 32) for size in STEM_BYTES)]
+def _tokens(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For whole words and for each length of stem: the words that have such a token, and its hash."""
+    lengths = words.ends - words.starts
+    yield np.arange(len(lengths)), words.hashes()
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        yield longer, text.scrambled(text.hashes_of(words.data, words.starts[longer], words.starts[longer] + size))
 
 
 def _quote(words: Words, first: int, end: int) -> str:
@@ -187,9 +192,9 @@ def _token_counts(examples: DataFrame) -> DataFrame:
             group_of, weight_of, done = batch["group"].to_numpy(), batch["weight"].to_numpy(), 0
             for texts in text.chunks(batch["text"], _COUNTING_CHUNK_BYTES):
                 words = Words.normalized(texts)
-                for tokens in _tokens(words):
+                for holders, tokens in _tokens(words):
                     coded = pa.array(tokens.view(np.int64)).dictionary_encode()
-                    uses = np.sort((words.owners + done) << 32 | coded.indices.to_numpy())
+                    uses = np.sort((words.owners[holders] + done) << 32 | coded.indices.to_numpy())
                     uses = uses[np.diff(uses, prepend=-1) != 0]
                     rows, size = uses >> 32, len(coded.dictionary)
                     cells = group_of[rows] * size + (uses & 0xFFFFFFFF)
