@@ -113,13 +113,16 @@ EXPORT_DEVICE_FILES = f"""
 _OWN_NAMES = each("'{0}'", ("device", "time", *METRIC_NAMES.values()))
 
 ARCHIVE_AND_RESTORE_STORE = f"""
-    WITH {EXPORTS}
+    WITH {EXPORTS},
+    survivors AS (
+        SELECT *, list_position(['node', 'outdoor', 'room'], source) AS turn FROM winners
+        QUALIFY turn = max(turn) OVER (PARTITION BY device))
     SELECT * FROM (
-        {_metric_cells("winners")}
+        {_metric_cells("survivors")}
         UNION ALL
         SELECT device, ts, column_name, if(column_name = 'note', NULL, {number("cell")}),
             if(column_name = 'note', cell, NULL)
-        FROM winners JOIN cells USING (source, file_name, record_no)
+        FROM survivors JOIN cells USING (source, file_name, record_no)
         WHERE column_name NOT IN ({_OWN_NAMES}, {TIME_COLUMN}) AND NOT list_contains(CASE source
             WHEN 'node' THEN ['tempC']
             WHEN 'outdoor' THEN ['pm2.5_alt', 'temperature', 'humidity']
