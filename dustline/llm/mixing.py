@@ -102,9 +102,10 @@ def _cuts(sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
         "bigint(round(target)) DIV greatest(source_size, 1) AS epochs",
         "bigint(round(target)) % greatest(source_size, 1) AS remainder",
     )
+    # Joined before the range sort, a large source can be split; joined after it, the next join would keep it whole.
+    partial = sizes.join(lookup(quotas.where("remainder > 0").select("origin", "remainder")), "origin")
     crossings = (
-        with_sum_before(sizes, "size", ["key"], ["origin"])
-        .join(lookup(quotas.select("origin", "remainder")), "origin")
+        with_sum_before(partial, "size", ["key"], ["origin"])
         .where("before < remainder AND remainder <= before + size")
         .selectExpr("origin", "key", "remainder - before AS room")
     )
