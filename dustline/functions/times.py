@@ -17,6 +17,7 @@ MILLISECOND = timedelta(milliseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+LONGEST_DAY = timedelta(hours=25)
 DURATION_UNITS = {"ms": MILLISECOND, "s": timedelta(seconds=1), "m": MINUTE, "h": HOUR, "d": DAY, "w": 7 * DAY}
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.devices import has_device
@@ -11,7 +11,15 @@ from dustline.functions.sql import evaluated_once, exprs, literal
 from dustline.functions.time_text import parse_instant
 from dustline.operators.csv_text import has_column
 from dustline.operators.dedup import dedup_first
-from dustline.operators.exports import NODE, NODE_DEVICE_COLUMN, export_cells, time_column, union_sources, usable
+from dustline.operators.exports import (
+    NODE,
+    NODE_DEVICE_COLUMN,
+    export_cells,
+    normalize_exports,
+    time_column,
+    union_sources,
+    usable,
+)
 from dustline.operators.joins import counted_lookup, never_broadcast
 from dustline.operators.responses import flatten_responses
 from dustline.schema import DEFAULT_SITE, METRICS, Site
@@ -62,22 +70,25 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def file_statuses(files: Mapping[str, DataFrame], site: Site = DEFAULT_SITE) -> DataFrame:
     """Each file's number of ``records``, and ``ok`` or the reason why none of them can be used."""
+    pieces = union_sources({source: some.withColumn("status", _status(source, site)) for source, some in files.items()})
+    return pieces.groupBy(*_FILE).agg(*exprs("max(status) AS status", "max(record_count) AS records"))
 
-    def headers(source: str, some: DataFrame) -> DataFrame:
-        names_devices = has_column(NODE_DEVICE_COLUMN) if source == NODE else F.lit(True)
-        return some.withColumns(
-            {"has_time": has_column(time_column(source, site)), "has_device": names_devices}
-        ).selectExpr("file_name", "is_csv", "has_time", "has_device", "array_size(lines) AS records")
 
-    status = """CASE
-        WHEN NOT any(is_csv) THEN 'ignored'
-        WHEN any(records IS NULL) THEN 'unreadable'
-        WHEN sum(records) = 0 THEN 'empty'
-        WHEN NOT any(has_time) THEN 'no_time_column'
-        WHEN NOT any(has_device) THEN 'no_device_column'
-        ELSE 'ok' END AS status"""
-    pieces = union_sources({source: headers(source, some) for source, some in files.items()})
-    return pieces.groupBy(*_FILE).agg(*exprs(status, "coalesce(sum(records), 0) AS records"))
+def winners_and_skipped_files(files: Mapping[str, DataFrame], site: Site = DEFAULT_SITE) -> tuple[DataFrame, DataFrame]:
+    """The ``winning_records`` and the ``file_statuses`` other than ok, computed now in one pass over the files.
+
+    A skipped file is not parsed. It travels along as one blank record.
+    """
+
+    def marked(source: str, some: DataFrame) -> DataFrame:
+        skipped = F.expr("IF(status = 'ok', NULL, struct(status, record_count AS records))")
+        known = some.withColumn("status", _status(source, site)).withColumn("skipped", skipped)
+        return known.withColumn("lines", F.expr("IF(skipped IS NULL, lines, array(''))"))
+
+    records = normalize_exports({source: marked(source, some) for source, some in files.items()}, site)
+    wanted = usable(records.withColumn("problem", F.expr("IF(skipped IS NULL, problem, NULL)")))
+    rows = cut_lineage(dedup_first(wanted, key=[*_SOURCE_KEY, "IF(skipped IS NULL, NULL, file_name)"]))
+    return rows.where("skipped IS NULL").drop("skipped"), rows.where("skipped IS NOT NULL").select(*_FILE, "skipped.*")
 
 
 def audit_files(statuses: DataFrame, records: DataFrame) -> DataFrame:
@@ -199,5 +210,17 @@ def rebuild_impact(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _status(source: str, site: Site) -> Column:
+    names_devices = has_column(NODE_DEVICE_COLUMN) if source == NODE else F.lit(True)
+    return (
+        F.when(F.expr("NOT is_csv"), "ignored")
+        .when(F.expr("lines IS NULL"), "unreadable")
+        .when(F.expr("record_count = 0"), "empty")
+        .when(~has_column(time_column(source, site)), "no_time_column")
+        .when(~names_devices, "no_device_column")
+        .otherwise("ok")
+    )
+
+
 def _prefixed(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("device", "ts", *(f"{name} AS stored_{name}" for name in METRICS))

@@ -20,11 +20,11 @@ IS_CSV = "endswith(file_name, '.csv')"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE_END = r"\r?\n"
 _FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?\n"
-_LINE_COLUMNS = ("is_csv", "header", "records_before", "lines")
+_LINE_COLUMNS = ("is_csv", "header", "record_count", "records_before", "lines")
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``header`` names and its other non-empty ``lines``.
+    """Replace each file's ``content`` by its ``header`` names and its ``record_count`` other non-empty ``lines``.
 
     In the header, a name that is empty or repeats an earlier one is null. A file whose name does
     not end in ``.csv`` has ``is_csv`` false, no header and no lines. Without content, ``lines`` is null.
@@ -36,6 +36,7 @@ def split_lines(files: DataFrame) -> DataFrame:
         "landed_at",
         f"{IS_CSV} AS is_csv",
         f"{_header('get(all_lines, 0)')} AS header",
+        "bigint(greatest(array_size(all_lines) - 1, 0)) AS record_count",
         "0 AS records_before",
         "slice(all_lines, 2, size(all_lines)) AS lines",
     )
@@ -68,6 +69,7 @@ def gather_lines(lines: DataFrame, names: DataFrame) -> DataFrame:
     places = pieces.selectExpr("* EXCEPT (text)", first_line).selectExpr(
         "file_name",
         "piece",
+        "greatest(sum(line_count) OVER (PARTITION BY file_name) - 1, 0) AS record_count",
         f"sum(line_count) {so_far} - line_count AS lines_before",
         f"first(first_line, true) {so_far} AS header_line",
         f"{overruns} AND lead(piece) OVER (PARTITION BY file_name ORDER BY piece) IS NULL AS is_open",
@@ -81,6 +83,7 @@ def gather_lines(lines: DataFrame, names: DataFrame) -> DataFrame:
             "landed_at",
             "true AS is_csv",
             f"{_header('IF(lines_before = 0, get(all_lines, 0), header_line)')} AS header",
+            "record_count",
             "int(greatest(lines_before - 1, 0)) AS records_before",
             "IF(lines_before = 0, slice(all_lines, 2, size(all_lines)), all_lines) AS lines",
         )

@@ -145,6 +145,7 @@ def _common_form(records: DataFrame) -> DataFrame:
         "ts",
         *METRICS,
         "extras",
+        *(["skipped"] if "skipped" in records.columns else []),
         """CASE WHEN outcome = 'invalid' THEN 'bad_time'
                 WHEN outcome = 'ambiguous' THEN 'ambiguous_time'
                 WHEN device IS NULL THEN 'no_device' END AS problem""",

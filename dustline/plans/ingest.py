@@ -5,7 +5,6 @@ downloads of a device's history, so they replace it.
 """
 
 import logging
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.devices import is_outdoor
 from dustline.functions.sql import exprs, literal
-from dustline.operators.audits import file_statuses, winning_records
+from dustline.operators.audits import file_statuses, winners_and_skipped_files
 from dustline.operators.dedup import NEWEST_FIRST, dedup_first
 from dustline.operators.exports import NODE, OUTDOOR, ROOM, normalize_exports, usable
 from dustline.operators.joins import never_broadcast
@@ -23,8 +22,9 @@ from dustline.schema import DEFAULT_SITE, READING_KEY, Site
 from dustline.session import cached, cut_lineage
 from dustline.sources.device_csv import read_legacy_files
 from dustline.sources.folders import read_export_folders
+from dustline.sources.logged import Version
 from dustline.sources.partitioned import write_table
-from dustline.sources.store import IMPORTED, Store, as_store_rows, open_store, shards_for, write_store
+from dustline.sources.store import Store, as_store_rows, open_store, shards_for, write_store
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ LEGACY = "legacy"
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a run did. Both tables are computed when they are first asked for."""
+    """What a run did."""
 
     skipped_files: DataFrame
     devices_written: DataFrame
@@ -64,10 +64,10 @@ def consolidate(
     folders = {source: folder for source, folder in given.items() if folder}
     files = read_export_folders(spark, folders)
     store = open_store(spark, store_path, shards_for(spark, *folders.values()))
-    run_id = uuid.uuid4().hex
+    before = store.version
 
-    winners = winning_records(normalize_exports(files, site)).withColumnRenamed("source", "origin")
-    rows = cut_lineage(as_store_rows(winners, run_id=run_id))
+    winners, skipped = winners_and_skipped_files(files, site)
+    rows = as_store_rows(winners.withColumnRenamed("source", "origin"))
     is_node = F.expr(f"origin = {literal(NODE)}")
     if node_folder:
         store.insert_missing(rows.where(is_node), READING_KEY)
@@ -75,9 +75,7 @@ def consolidate(
         rows = _without_shadowed_outdoor(rows, site)
     if outdoor_folder or room_folder:
         store.upsert(rows.where(~is_node), ["device"])
-
-    skipped = file_statuses(files, site).where("status != 'ok'")
-    return IngestReport(skipped, _written_by(store, run_id))
+    return IngestReport(skipped, _written_since(store, before))
 
 
 def ingest_node_exports(spark: SparkSession, folder: str, store_path: str) -> IngestReport:
@@ -113,14 +111,14 @@ def upsert_corrections(spark: SparkSession, folder: str, store_path: str) -> Ing
     """
     files = read_export_folders(spark, {NODE: folder})
     store = open_store(spark, store_path, shards_for(spark, folder))
-    run_id = uuid.uuid4().hex
+    before = store.version
 
     with cached(dedup_first(usable(normalize_exports(files)), NEWEST_FIRST)) as newest:
         stored = store.read_rivals(newest).selectExpr(*READING_KEY, f"{literal(CORRECTION)} AS origin")
         labeled = newest.join(never_broadcast(stored), list(READING_KEY), "left").fillna(NODE, ["origin"])
-        rows = cut_lineage(as_store_rows(labeled, run_id=run_id))
+        rows = cut_lineage(as_store_rows(labeled))
     store.upsert(rows, READING_KEY)
-    return IngestReport(file_statuses(files).where("status != 'ok'"), _written_by(store, run_id))
+    return IngestReport(file_statuses(files).where("status != 'ok'"), _written_since(store, before))
 
 
 def load_legacy_files(spark: SparkSession, folder: str, output: str, devices: Sequence[str] | None = None) -> DataFrame:
@@ -146,8 +144,7 @@ def _without_shadowed_outdoor(rows: DataFrame, site: Site) -> DataFrame:
     return rows.where(f"origin != {literal(OUTDOOR)}")
 
 
-def _written_by(store: Store, run_id: str) -> DataFrame:
-    written = store.read().where(f"origin != {literal(IMPORTED)} AND run_id = {literal(run_id)}")
-    return written.groupBy("device", "origin").agg(
+def _written_since(store: Store, before: Version) -> DataFrame:
+    return store.read_since(before).groupBy("device", "origin").agg(
         *exprs("count(*) AS readings", "min(ts) AS first_ts", "max(ts) AS last_ts")
     )

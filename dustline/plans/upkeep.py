@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.times import local_date, micros
+from dustline.functions.times import LONGEST_DAY, local_date, micros
 from dustline.operators.audits import winning_records
 from dustline.operators.exports import NODE, normalize_exports
 from dustline.operators.faults import with_broken_rules
@@ -66,7 +66,7 @@ def refresh_daily_averages(
 
     touched = incoming.select("device", local_date("ts", site.zone).alias("local_date")).distinct()
     stale = (
-        daily_averages(store.read_around(incoming), site)
+        daily_averages(store.read_rivals(incoming, LONGEST_DAY), site)
         .join(touched, _DEVICE_DAY, "left_semi")
         .join(daily.read_around(touched), [*_DEVICE_DAY, "readings"], "left_anti")
     )

@@ -10,6 +10,9 @@ from dustline.paths import Location, verbatim
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark and Python each hold several copies of an Arrow batch, which by default may have 64 MB.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # None of these changes a result, so the library also runs on a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **SMALL_ARROW_BATCHES,
 }
 
 

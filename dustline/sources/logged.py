@@ -99,6 +99,10 @@ class LoggedTable(KeyedTable):
             rows = rows.alias("old").join(newer.alias("new"), F.expr(hides), "left_anti")
         return rows.selectExpr(*self.columns)
 
+    def read_since(self, earlier: Version) -> DataFrame:
+        """The live rows that were written after that version."""
+        return self.read_where(F.col("generation") >= (earlier.number + 1) * _TRIES_PER_VERSION)
+
     def append(self, rows: DataFrame) -> None:
         self._add(rows, self._new_generation(), self.version.replaced)
 

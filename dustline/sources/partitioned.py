@@ -6,6 +6,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -137,8 +138,8 @@ class KeyedTable(ABC):
         """The contents of those partitions only that ``rows`` belong in."""
         return self.read_partitions(self._homes_of(rows))
 
-    def read_rivals(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that lie in the partitions of ``rows`` and in the stretches of time they cover.
+    def read_rivals(self, rows: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
+        """The stored rows that lie in the partitions of ``rows`` and within ``reach`` of the times they cover.
 
         Each append covers a short time, so for a routine fetch this skips nearly every file.
         """
@@ -147,7 +148,7 @@ class KeyedTable(ABC):
         found = extents.selectExpr("string(home)", "first_micros", "last_micros").collect()
         homes = [home for home, _, _ in found if home is not None]
         days = [(first, last) for home, first, last in found if home is None]
-        return filter_ranges(self.read_partitions(homes), covering_ranges(days))
+        return filter_ranges(self.read_partitions(homes), covering_ranges(days, reach))
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not there yet. Doing so again adds nothing."""

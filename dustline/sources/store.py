@@ -33,14 +33,13 @@ BYTES_PER_SHARD = 256 * 1024 * 1024
 MAX_DEFAULT_SHARDS = 65_536
 
 # Beside the metrics: the record's other cells by name, the kind of input and the record that the
-# row came from, the batch run that wrote it, and the counts of a row that is an hourly mean.
+# row came from, and the counts of a row that is an hourly mean.
 _DETAILS = {
     "extras": "map<string, string>",
     "origin": "string",
     "file_name": "string",
     "landed_at": "timestamp",
     "record_no": "int",
-    "run_id": "string",
     "pooled": POOLED_TYPE,
 }
 STORE_SCHEMA = ", ".join([READING_SCHEMA, *(f"{name} {kind}" for name, kind in _DETAILS.items())])
