@@ -26,8 +26,7 @@ FEATURES = 1 << FEATURE_BITS
 _PRIOR_COUNTS = 4.0
 # A text on the edge of the margin scores 0.95 or 0.05.
 _MARGIN_TO_SCORE = Sigmoid(3.0, 0.0)
-_GRADIENT_TOLERANCE = 0.05
-_MAX_PASSES = 2_000
+_NEGLIGIBLE_GAIN = 1e-4
 _CAPITALS = text.byte_set(string.ascii_uppercase)
 _DIGITS = text.byte_set(string.digits)
 
@@ -119,14 +118,15 @@ def dual_coordinate_descent(
     """The weights and bias that minimize half their squared length plus ``cost`` times the hinge loss.
 
     A row is its distinct feature numbers and their values. Rows beyond the margin are set aside,
-    and the fit ends only after a pass over all rows has found nothing left to correct.
+    and the fit ends only after a pass over all rows has raised the dual objective by a negligible share.
     """
     weights, bias, duals = np.zeros(width), 0.0, np.zeros(len(rows))
     curvatures = [float(values @ values) + 1 for _, values in rows]
     random = np.random.default_rng(0)
     active = everything = range(len(rows))
-    for _ in range(_MAX_PASSES):
-        worst, supporting = 0.0, []
+    objective = 0.0
+    while True:
+        gain, supporting = 0.0, []
         for row in random.permutation(active).tolist():
             features, values = rows[row]
             gradient = signs[row] * (weights.take(features) @ values + bias) - 1
@@ -135,13 +135,14 @@ def dual_coordinate_descent(
                 duals[row] += change
                 weights[features] += change * signs[row] * values
                 bias += change * signs[row]
-                worst = max(worst, abs(change) * curvatures[row])
+                gain -= change * (gradient + change * curvatures[row] / 2)
             if duals[row] > 0:
                 supporting.append(row)
-        if worst <= _GRADIENT_TOLERANCE and active is everything:
+        objective += gain
+        is_settled = gain <= _NEGLIGIBLE_GAIN * objective
+        if is_settled and active is everything:
             return weights, float(bias)
-        active = everything if worst <= _GRADIENT_TOLERANCE / 2 else supporting
-    raise ArithmeticError("dual coordinate descent did not converge; lower the cost")
+        active = everything if is_settled else supporting
 
 
 def _shapes(tokens: Words, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
