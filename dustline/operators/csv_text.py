@@ -66,13 +66,19 @@ def gather_lines(lines: DataFrame, names: DataFrame) -> DataFrame:
     first_line = f"nullif(regexp_extract(text || '\\n', {literal(_FIRST_LINE)}), '') AS first_line"
     # Counted with a line feed each, the lines are one byte too many if the last had none; a reader skips the mark.
     overruns = f"sum(bytes) {so_far} - size IN (1, {1 - len(_BYTE_ORDER_MARK.encode())})"
-    places = pieces.selectExpr("* EXCEPT (text)", first_line).selectExpr(
+    ends_in_return = r"endswith('\n' || text, '\n\r') AS ends_in_return"
+    places = pieces.selectExpr("* EXCEPT (text)", first_line, ends_in_return).selectExpr(
+        "*", f"{overruns} AND lead(piece) OVER (PARTITION BY file_name ORDER BY piece) IS NULL AS is_open"
+    )
+    # A carriage return with no line feed after it is no line end, and so makes a line by itself.
+    file_lines = "sum(line_count + int(is_open AND ends_in_return)) OVER (PARTITION BY file_name)"
+    places = places.selectExpr(
         "file_name",
         "piece",
-        "greatest(sum(line_count) OVER (PARTITION BY file_name) - 1, 0) AS record_count",
+        "is_open",
+        f"greatest({file_lines} - 1, 0) AS record_count",
         f"sum(line_count) {so_far} - line_count AS lines_before",
         f"first(first_line, true) {so_far} AS header_line",
-        f"{overruns} AND lead(piece) OVER (PARTITION BY file_name ORDER BY piece) IS NULL AS is_open",
     )
     all_lines = F.when(F.col("bytes").isNotNull(), F.expr(_lines(r"text || IF(is_open, '', '\n')")))
     filled = (
