@@ -10,7 +10,7 @@ from dustline.llm.quality_classifier import QualityModel, fit_quality_model
 from dustline.llm.token_files import read_token_files, write_token_files
 from dustline.llm.toxicity import ToxicityModel, fit_toxicity_model
 from dustline.paths import verbatim
-from dustline.session import new_work_folder
+from dustline.session import SMALL_ARROW_BATCHES, new_work_folder
 
 # For each label: into how many folds the ids fall, and which of them is never learned from.
 HELD_OUT_FOLDS = {"quality": (3, 1), "toxic": (5, 0)}
@@ -30,7 +30,12 @@ CRAWL_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """``documents``, ``labels``, ``benchmark`` or ``pages``.
+
+    Their rows are large, so the session is given small Arrow batches unless it has chosen a size.
+    """
+    for setting, value in SMALL_ARROW_BATCHES.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     return spark.read.parquet(verbatim(f"{data_dir}/{name}.parquet"))
 
 

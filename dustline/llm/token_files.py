@@ -23,7 +23,7 @@ from dustline.llm.encoding import Encoder, encodes_word_by_word
 from dustline.llm.text import chunks, whole_text
 from dustline.operators.joins import counted_lookup
 from dustline.paths import verbatim
-from dustline.session import estimated_bytes
+from dustline.session import SMALL_ARROW_BATCHES, estimated_bytes, overridden
 
 _TOKEN_SCHEMA = "start_in_part bigint, n_tokens bigint, token_ids array<int>"
 _OWN_COLUMNS = {"doc_id", "text", "part", "part_start", "start", "start_in_part", "n_tokens", "token_ids"}
@@ -71,7 +71,7 @@ def write_token_files(
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids to the new folder ``path``.
 
-    ``tokenizer_file`` is a definition for the tokenizers library; only the driver needs to have it.
+    ``tokenizer_file`` is a definition for the tokenizers library; executors need no copy of it.
     An empty text is just the end id. Null ids come first, and rows that share an id are ordered by
     text. Of the other columns, only those named in ``metadata`` are stored.
     """
@@ -92,6 +92,7 @@ def write_token_files(
                 added = [written + offsets[:-1], np.diff(offsets), pa.ListArray.from_arrays(offsets, ids)]
                 yield pa.record_batch([*carried.slice(0, len(texts)).columns, *added], names)
                 carried, written = carried.slice(len(texts)), written + len(ids)
+                pa.default_memory_pool().release_unused()
 
     numbered = (F.col(quoted(name)).alias(f"metadata_{place}") for place, name in enumerate(metadata))
     ordered = (
@@ -104,7 +105,8 @@ def write_token_files(
     schema = StructType([*ordered.drop("text").schema, *token_fields])
     names = schema.names
     encoded = ordered.mapInArrow(encode, schema).toDF("doc_id", *metadata, "part", *token_fields.names)
-    encoded.write.options(**layout.writer_options()).parquet(f"{path}/documents")
+    with overridden(spark, SMALL_ARROW_BATCHES):
+        encoded.write.options(**layout.writer_options()).parquet(f"{path}/documents")
 
     sizes = spark.read.parquet(verbatim(f"{path}/documents")).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     starts = sizes.selectExpr("*", "sum(n_tokens) OVER (ORDER BY part) - n_tokens AS part_start")
