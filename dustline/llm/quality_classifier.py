@@ -8,7 +8,6 @@ loss is fitted by dual coordinate descent (Hsieh et al., 2008).
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +53,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``label``), where 1 marks a good document.
 
-    The ratios are counted over all labelled documents. The weights are fitted on the driver, to a
+    The ratios are counted over all labelled documents. The weights are fitted in one process, to a
     hash-random sample of at most ``max_examples`` whole texts with ``max_example_bytes`` together.
     ``cost`` weighs the hinge loss against the size of the weights. With no labels, all texts score 0.5.
     """
@@ -66,9 +65,6 @@ def fit_quality_model(
         zeros, ones = _class_counts(examples)
         indicators = text.per_text(_indicator_lists, "array<int>").alias("features")
         sample = _sample(examples, max_examples, max_example_bytes).select("rank", "label", indicators).toArrow()
-    sample = sample.sort_by("rank")
-    is_good = sample["label"].to_numpy() == 1
-    features, offsets = text.flattened(sample["features"].combine_chunks())
 
     def ratios(ones_left_out: int, zeros_left_out: int) -> np.ndarray:
         share = (ones.sum() + 1) / (ones.sum() + zeros.sum() + 2)
@@ -76,9 +72,13 @@ def fit_quality_model(
         return log_odds(*counts, share, _PRIOR_COUNTS).astype(np.float32)
 
     # An example is scaled as if it had not been counted, or its rare n-grams would give its label away.
-    scaled = np.where(np.repeat(is_good, np.diff(offsets)), ratios(1, 0)[features], ratios(0, 1)[features])
-    rows = [(features[a:b], _unit_length(scaled[a:b], np.array([0, b - a]))) for a, b in pairwise(offsets)]
-    weights, bias = dual_coordinate_descent(rows, np.where(is_good, 1.0, -1.0), FEATURES, cost)
+    scales, rows = (ratios(0, 1), ratios(1, 0)), []
+    order = np.argsort(sample["rank"].to_numpy())
+    classes = sample["label"].to_numpy()[order]
+    for number, label in zip(order, classes):
+        features = sample["features"][number].values.to_numpy()
+        rows.append((features, _unit_length(scales[label][features], np.array([0, len(features)])).astype(np.float32)))
+    weights, bias = dual_coordinate_descent(rows, 2.0 * classes - 1, FEATURES, cost)
     return QualityModel(ratios(0, 0), weights.astype(np.float32), bias)
 
 
