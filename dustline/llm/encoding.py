@@ -12,6 +12,7 @@ from dustline.llm.text import Words, flattened, offsets_of
 
 _REMEMBERED_BYTES = 48 << 20
 _TEXTS_PER_CALL = 256
+_SEPARATOR = " \x00 "
 # Steps of a tokenizer that never look across white space, and those of them that also discard it.
 _LOCAL_NORMALIZERS = (
     *({"type": name} for name in ("NFC", "NFD", "Lowercase", "StripAccents")),
@@ -58,6 +59,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = word_by_word
+        self._separator_ids = self._ids_of(_SEPARATOR)
         self._forget()
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,14 +80,27 @@ class Encoder:
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, distinct.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(distinct.take(new))])
+        words = distinct.take(new)
+        groups = (words[first : first + _TEXTS_PER_CALL] for first in range(0, len(words), _TEXTS_PER_CALL))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize_together, groups)])
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _tokenize_together(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """Words cost less as one text. That works if the separator is one id which none of them has."""
+        ids = self._ids_of(_SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""]))
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self._tokenize(words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
     def _tokenize(self, texts: pa.LargeStringArray) -> pa.ListArray:
         parts, counts = [np.zeros(0, np.int32)], []
         for first in range(0, len(texts), _TEXTS_PER_CALL):

@@ -107,7 +107,7 @@ def fit_toxicity_model(
     """Learn from all documents in ``labels`` (``doc_id``, ``label``), where 1 marks a toxic one.
 
     A quarter of them is scanned with the lexicon of the others, to calibrate on text that the lexicon
-    has not seen. Only the lexicon and a histogram reach the driver. With no labels, nothing is toxic.
+    has not seen. Only the lexicon and a histogram are collected. With no labels, nothing is toxic.
     """
     with scratch_tables(docs.sparkSession) as keep:
         signature = text.per_text(_min_hashes, "array<bigint>")
