@@ -1,7 +1,7 @@
 """The files of a directory that Spark's readers cannot take.
 
 Spark passes over names that start with ``_`` or ``.``, and Hadoop cannot open a name with a colon.
-Such files are listed by the driver and read by the executors, each by its explicit path. Of hidden
+Such files are listed separately and read by the executors, each by its explicit path. Of hidden
 names only those of CSV and JSON files count, since the others are bookkeeping or half-written.
 """
 

@@ -42,7 +42,7 @@ def map_records(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[
 
 
 class SharedFolder:
-    """A folder that is named on the driver and used inside tasks."""
+    """A folder that is named where a job is planned and used inside its tasks."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._uri = Location(spark, path).qualified()
