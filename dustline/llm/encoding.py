@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 
 from dustline.llm.text import Words, flattened, offsets_of
 
-_REMEMBERED_BYTES = 48 << 20
+# Enough for the distinct words of a task of the default size.
+_REMEMBERED_BYTES = 96 << 20
 _TEXTS_PER_CALL = 256
 _SEPARATOR = " \x00 "
 # Steps of a tokenizer that never look across white space, and those of them that also discard it.
