@@ -1,14 +1,21 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dustline.functions.sql import quoted
 from dustline.functions.times import time_extent
 from dustline.session import cut_lineage
 
 MAX_BROADCAST_ROWS = 100_000
+# A Bloom filter is broadcast as a table of at most so many 64-bit words.
+MAX_FILTER_WORDS = 1 << 20
+
+_KEYS_PER_FILTER_WORD = 4
+_BITS_PER_KEY = 3
 
 
 def lookup(aggregated: DataFrame) -> DataFrame:
@@ -30,6 +37,39 @@ def counted_lookup(aggregated: DataFrame) -> DataFrame:
     return F.broadcast(aggregated) if aggregated.count() <= MAX_BROADCAST_ROWS else lookup(aggregated)
 
 
+def selective_join(rows: DataFrame, aggregated: DataFrame, key: str) -> DataFrame:
+    """An inner join for wide ``rows`` of which ``aggregated`` names only a part.
+
+    A short side is broadcast. Of a longer one, a Bloom filter is, so that the rows without a partner
+    are left where they lie and the shuffle costs about what the result does.
+    """
+    aggregated = cut_lineage(aggregated)
+    count = aggregated.count()
+    if count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(aggregated), key)
+    words = min(count // _KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    return never_broadcast(bloom_filtered(rows, aggregated, key, words)).join(lookup(aggregated), key)
+
+
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str, words: int) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and some others: about 1 % with a word for every four keys.
+
+    A key's bits all lie in one word, which makes the test a broadcast equi-join.
+    """
+    common_type = rows.select(quoted(key)).union(wanted.select(quoted(key))).schema[0].dataType
+
+    def word_and_bits(side: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(side[quoted(key)].cast(common_type))
+        places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = word_and_bits(wanted)
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    word, bits = word_and_bits(rows)
+    return rows.join(F.broadcast(bloom), (bloom["word"] == word) & (bloom["bits"].bitwiseAND(bits) == bits), "semi")
+
+
 def sized_lookup(stored: DataFrame, rows: int) -> DataFrame:
     """A stored side of a join that is known to have so many rows, broadcast only if it is short."""
     return F.broadcast(stored) if rows <= MAX_BROADCAST_ROWS else never_broadcast(stored)
