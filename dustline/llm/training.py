@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.operators.joins import counted_lookup
+from dustline.operators.joins import selective_join
 
 _NEWTON_STEPS = 100
 _RIDGE = 1e-3
@@ -16,10 +16,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the documents for which ``labels`` has a 0 or a 1.
 
     Of several labels for one id the majority counts. A tie, or a null id, leaves a document unlabelled.
+    Texts without a label are kept out of any shuffle.
     """
     votes = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("share"))
     agreed = votes.where("share != 0.5").selectExpr("doc_id", "int(share > 0.5) AS label")
-    return docs.select("doc_id", "text").join(counted_lookup(agreed), "doc_id")
+    return selective_join(docs.select("doc_id", "text"), agreed, "doc_id")
 
 
 def log_odds(ones: np.ndarray, zeros: np.ndarray, share: float, prior: float) -> np.ndarray:
