@@ -30,6 +30,8 @@ _OWN_COLUMNS = {"doc_id", "text", "part", "part_start", "start", "start_in_part"
 _ENCODING_CHUNK_BYTES = 4 << 20
 # Spark overestimates the size of a join by orders of magnitude, so the number of files has a ceiling.
 _MAX_FILES_PER_SHUFFLE_PARTITION = 16
+# A boundary between files names an id and the start of a text, so rows that share an id can span files.
+_BOUNDARY_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ def write_token_files(
     numbered = (F.col(quoted(name)).alias(f"metadata_{place}") for place, name in enumerate(metadata))
     ordered = (
         docs.select("doc_id", whole_text().alias("text"), *numbered)
-        .repartitionByRange(_file_count(docs, layout), "doc_id")
+        .repartitionByRange(_file_count(docs, layout), "doc_id", F.left("text", F.lit(_BOUNDARY_CHARACTERS)))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
     )

@@ -47,6 +47,14 @@ def test_odd_rows_and_metadata_come_back(strained, tmp_path, tokenizer_file):
     assert_rows(found.select("doc_id", "source", "`a.b`"), [(no, source, "a.b") for no, _, source in ODD_DOCUMENTS])
 
 
+def test_rows_that_share_an_id_span_several_files_in_order(spark, tmp_path):
+    rows = [(None, text_of(no % 100, 20) + " more" * (no // 100)) for no in range(300)]
+    write_token_files(documents(spark, rows), str(tmp_path), WORD_BPE, 1, layout=Layout(input_bytes_per_file=1_000))
+    found = read_token_files(spark, str(tmp_path)).select("doc_id", "start", "n_tokens", "token_ids")
+    assert_rows(found, expected_stream(WORD_BPE, rows, 1))
+    assert max(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "documents")) < len(rows) / 2
+
+
 @pytest.fixture(scope="module")
 def encoders():
     return Encoder(Path(WORD_BPE).read_text(), word_by_word=True), Tokenizer.from_file(WORD_BPE)
