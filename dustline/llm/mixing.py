@@ -48,7 +48,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
     a source without a positive weight gets nothing. What a source cannot supply within ``max_epochs`` is
     shared among the others by weight. ``taken`` counts repeats, and adds up to the rounded ``target``.
     """
-    planned = _with_take(docs.select("doc_id", "source", "text"), weights, budget, "take")
+    planned = _with_take(docs.select("doc_id", "source", "text"), _key(budget), _SIZE, weights, budget, "take")
     return planned.select("doc_id", "source", "take.*")
 
 
@@ -63,29 +63,45 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: Budget = Budget())
     uses = F.explode(F.when(taken > 0, F.sequence(F.lit(0), taken - 1, size)))
     words = taken - F.col(used)
     return (
-        _with_take(docs, weights, budget, take)
+        _with_take(docs, _key(budget), _SIZE, weights, budget, take)
         .withColumn(used, uses)
         .withColumn("text", F.when(words < size, _first_words(words.cast("int"))).otherwise(F.col("text")))
         .drop(take, used)
     )
 
 
-def _with_take(docs: DataFrame, weights: DataFrame, budget: Budget, name: str) -> DataFrame:
-    key = f"xxhash64({budget.seed}, doc_id, text)"
-    own, cut = spare_name(docs, "own"), spare_name(docs, "cut")
-    cuts = _cuts(docs.selectExpr(f"{_ORIGIN} AS origin", f"{key} AS key", f"{_SIZE} AS size"), weights, budget)
+def _key(budget: Budget) -> str:
+    return f"xxhash64({budget.seed}, doc_id, text)"
+
+
+def _with_take(docs: DataFrame, key: str, size: str, weights: DataFrame, budget: Budget, name: str) -> DataFrame:
+    """Add the struct ``name`` with a document's part in the mix. ``key`` and ``size`` are SQL expressions."""
+    own, cut, before = (spare_name(docs, each) for each in ("own", "cut", "before"))
+    cuts = _cuts(docs.selectExpr(f"{_ORIGIN} AS origin", f"{key} AS key", f"{size} AS size"), weights, budget)
     placed = docs.join(counted_lookup(cuts.select(F.struct("*").alias(cut))), F.expr(f"{_ORIGIN} = {cut}.origin"))
 
+    def sized(condition: Column) -> DataFrame:
+        return placed.where(condition).select("*", evaluated_once(**{own: F.expr(size)}))
+
     def with_take(rows: DataFrame, last_epoch: str) -> DataFrame:
         taken = f"{cut}.epochs * {own} + {last_epoch}"
         take = f"struct({own} AS size, {cut}.source_size, {cut}.target, {taken} AS taken)"
-        return rows.select("*", evaluated_once(**{own: F.expr(_SIZE)})).withColumn(name, F.expr(take)).drop(own, cut)
+        return rows.withColumn(name, F.expr(take)).drop(own, cut, before)
 
-    # Several rows lie on a cut only if they repeat both id and text, and then they fill it one by one.
     is_on_cut = F.expr(f"{key} <=> {cut}.key")
-    earlier = f"(row_number() OVER (PARTITION BY {cut}.origin ORDER BY doc_id) - 1) * {own}"
-    on_cut = with_take(placed.where(is_on_cut), f"least({own}, greatest({cut}.room - {earlier}, 0))")
-    return with_take(placed.where(~is_on_cut), f"IF({key} < {cut}.key, {own}, 0)").union(on_cut)
+    queued = _queued(sized(is_on_cut), F.col(cut)["origin"], F.col(own), before)
+    on_cut = with_take(queued, f"least({own}, greatest({cut}.room - {before}, 0))")
+    return with_take(sized(~is_on_cut), f"IF({key} < {cut}.key, {own}, 0)").union(on_cut)
+
+
+def _queued(rows: DataFrame, origin: Column, size: Column, name: str) -> DataFrame:
+    """Line up the rows on each source's cut, and add as ``name`` the words of those in front.
+
+    Several rows lie on a cut only if they repeat both id and text, but then there may be any number.
+    """
+    place = F.monotonically_increasing_id()
+    packed = cut_lineage(rows.select(F.struct("*"), origin, size, place).toDF("row", "origin", "size", "place"))
+    return with_sum_before(packed, "size", ["place"], ["origin"]).select("row.*", F.col("before").alias(name))
 
 
 def _cuts(sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from dustline.llm import queries
 from dustline.llm.mixing import Budget, cycled_weights, mix_sources, plan_mix
+from dustline.session import overridden
 from tests.llm import support
 from tests.llm.support import ODD_DOCUMENTS, documents, text_of, words_of
 from tests.support import assert_rows, frame, generated, rows_of
@@ -85,3 +86,11 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
         return rows_of(plan_mix(rows, frame(spark, WEIGHTS, [("s", 1.0)]), Budget(0.5, seed=seed)))
 
     assert taken(docs, 1) == taken(docs.repartition(13), 1) != taken(docs, 2)
+
+
+def test_a_large_group_of_identical_rows_on_the_cut_is_spread_over_tasks(strained):
+    docs, weights = documents(strained, [(None, "a b c", "s")] * 4_001), frame(strained, WEIGHTS, [("s", 1.0)])
+    with overridden(strained, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(docs, weights, Budget(share=1 / 3)).selectExpr("taken", "spark_partition_id() AS task").collect()
+    assert Counter(row.taken for row in plan) == {3: 1_333, 2: 1, 0: 2_667}
+    assert max(Counter(row.task for row in plan).values()) < 0.6 * len(plan)
