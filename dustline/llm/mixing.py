@@ -48,8 +48,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
     a source without a positive weight gets nothing. What a source cannot supply within ``max_epochs`` is
     shared among the others by weight. ``taken`` counts repeats, and adds up to the rounded ``target``.
     """
-    planned = _with_take(docs.select("doc_id", "source", "text"), _key(budget), _SIZE, weights, budget, "take")
-    return planned.select("doc_id", "source", "take.*")
+    measured = cut_lineage(docs.selectExpr("doc_id", "source", f"{_key(budget)} AS key", f"{_SIZE} AS size"))
+    return _with_take(measured, "key", "size", weights, budget, "take").select("doc_id", "source", "take.*")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) -> DataFrame:
