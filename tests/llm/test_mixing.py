@@ -91,6 +91,7 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
 def test_a_large_group_of_identical_rows_on_the_cut_is_spread_over_tasks(strained):
     docs, weights = documents(strained, [(None, "a b c", "s")] * 4_001), frame(strained, WEIGHTS, [("s", 1.0)])
     with overridden(strained, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        plan = plan_mix(docs, weights, Budget(share=1 / 3)).selectExpr("taken", "spark_partition_id() AS task").collect()
+        planned = plan_mix(docs, weights, Budget(share=1 / 3))
+        plan = planned.selectExpr("taken", "spark_partition_id() AS task").collect()
     assert Counter(row.taken for row in plan) == {3: 1_333, 2: 1, 0: 2_667}
     assert max(Counter(row.task for row in plan).values()) < 0.6 * len(plan)
