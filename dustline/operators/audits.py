@@ -1,6 +1,6 @@
 """Accounting for what consolidation does with every file, column and record."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from dustline.functions.numbers import disagree, parse_number
 from dustline.functions.sql import evaluated_once, exprs, literal
 from dustline.functions.time_text import parse_instant
 from dustline.operators.csv_text import has_column
-from dustline.operators.dedup import dedup_first
+from dustline.operators.dedup import FILE_ORDER, dedup_first
 from dustline.operators.exports import (
     NODE,
     NODE_DEVICE_COLUMN,
@@ -74,10 +74,12 @@ def file_statuses(files: Mapping[str, DataFrame], site: Site = DEFAULT_SITE) ->
     return pieces.groupBy(*_FILE).agg(*exprs("max(status) AS status", "max(record_count) AS records"))
 
 
-def winners_and_skipped_files(files: Mapping[str, DataFrame], site: Site = DEFAULT_SITE) -> tuple[DataFrame, DataFrame]:
-    """The ``winning_records`` and the ``file_statuses`` other than ok, computed now in one pass over the files.
+def winners_and_skipped_files(
+    files: Mapping[str, DataFrame], site: Site = DEFAULT_SITE, order: Sequence[str] = FILE_ORDER
+) -> tuple[DataFrame, DataFrame]:
+    """The first usable record by ``order`` per source, device and instant, and the ``file_statuses`` other than ok.
 
-    A skipped file is not parsed. It travels along as one blank record.
+    Both are computed now, in one pass. A skipped file is not parsed. It travels along as one blank record.
     """
 
     def marked(source: str, some: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def winners_and_skipped_files(files: Mapping[str, DataFrame], site: Site = DEFAU
 
     records = normalize_exports({source: marked(source, some) for source, some in files.items()}, site)
     wanted = usable(records.withColumn("problem", F.expr("IF(skipped IS NULL, problem, NULL)")))
-    rows = cut_lineage(dedup_first(wanted, key=[*_SOURCE_KEY, "IF(skipped IS NULL, NULL, file_name)"]))
+    rows = cut_lineage(dedup_first(wanted, order, key=[*_SOURCE_KEY, "IF(skipped IS NULL, NULL, file_name)"]))
     return rows.where("skipped IS NULL").drop("skipped"), rows.where("skipped IS NOT NULL").select(*_FILE, "skipped.*")
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from dustline.functions.devices import is_outdoor
 from dustline.functions.sql import exprs, literal
-from dustline.operators.audits import file_statuses, winners_and_skipped_files
+from dustline.operators.audits import winners_and_skipped_files
 from dustline.operators.dedup import NEWEST_FIRST, dedup_first
-from dustline.operators.exports import NODE, OUTDOOR, ROOM, normalize_exports, usable
+from dustline.operators.exports import NODE, OUTDOOR, ROOM
 from dustline.operators.joins import never_broadcast
 from dustline.plans.extract import readings_to_flat_csv
 from dustline.schema import DEFAULT_SITE, READING_KEY, Site
@@ -113,12 +113,11 @@ def upsert_corrections(spark: SparkSession, folder: str, store_path: str) -> Ing
     store = open_store(spark, store_path, shards_for(spark, folder))
     before = store.version
 
-    with cached(dedup_first(usable(normalize_exports(files)), NEWEST_FIRST)) as newest:
-        stored = store.read_rivals(newest).selectExpr(*READING_KEY, f"{literal(CORRECTION)} AS origin")
-        labeled = newest.join(never_broadcast(stored), list(READING_KEY), "left").fillna(NODE, ["origin"])
-        rows = cut_lineage(as_store_rows(labeled))
-    store.upsert(rows, READING_KEY)
-    return IngestReport(file_statuses(files).where("status != 'ok'"), _written_since(store, before))
+    newest, skipped = winners_and_skipped_files(files, order=NEWEST_FIRST)
+    stored = store.read_rivals(newest).selectExpr(*READING_KEY, f"{literal(CORRECTION)} AS origin")
+    labeled = newest.join(never_broadcast(stored), list(READING_KEY), "left").fillna(NODE, ["origin"])
+    store.upsert(cut_lineage(as_store_rows(labeled)), READING_KEY)
+    return IngestReport(skipped, _written_since(store, before))
 
 
 def load_legacy_files(spark: SparkSession, folder: str, output: str, devices: Sequence[str] | None = None) -> DataFrame:

@@ -186,6 +186,13 @@ def test_corrections_take_the_newest_download_whole(spark, tmp_path, store):
         assert_rows(levels(spark, store), [("d1", NOON, None), *STORED[1:]])
 
 
+def test_corrections_report_skipped_files_without_reading_them_again(spark, tmp_path, store):
+    folder = write_files(tmp_path / "in", {**NODE_EXPORT, "untimed.csv": "device,rh\nd1,40\n"})
+    report = ingest.upsert_corrections(spark, folder, store)
+    assert_rows(report.skipped_files.select("file_name", "records"), [("untimed.csv", 1)])
+    assert report.skipped_files.inputFiles() == []
+
+
 def test_merging_tables_keeps_existing_rows_and_first_records(spark):
     incoming = [("d1", NOON, 9.0, "a", 1), ("new", NOON, 7.0, "b", 1), ("new", NOON, None, "a", 2)]
     merged = merge_keep_existing(
