@@ -1,19 +1,25 @@
 """Token ids for many texts at once, inside a task."""
 
 import json
+import re
+import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from dustline.llm.text import Words, flattened, offsets_of
 
 # Enough for the distinct words of a task of the default size.
 _REMEMBERED_BYTES = 96 << 20
 _TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 1_024
 _SEPARATOR = " \x00 "
+_PLAIN_WORD = "^[a-z]+$"
+_PLAIN_SEPARATOR = " 0 "
 # Steps of a tokenizer that never look across white space, and those of them that also discard it.
 _LOCAL_NORMALIZERS = (
     *({"type": name} for name in ("NFC", "NFD", "Lowercase", "StripAccents")),
@@ -48,6 +54,26 @@ def encodes_word_by_word(definition: str) -> bool:
     )
 
 
+def _bare_model(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The model of a word-by-word tokenizer alone, if its other steps leave words of a to z as they are."""
+    splitter, letters = tokenizer.pre_tokenizer, string.ascii_lowercase
+    later_steps = json.loads(splitter.__getstate__()).get("pretokenizers", [])[1:]
+    if (
+        [piece for piece, _ in splitter.pre_tokenize_str(letters)] != [letters]
+        or any(step["type"] == "Split" for step in later_steps)
+        or any(re.match(_PLAIN_WORD, token.content.lower()) or not token.content.isascii()
+               for token in tokenizer.get_added_tokens_decoder().values())
+    ):
+        return None
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    return bare
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+
 class Encoder:
     """Encodes whole texts, without special tokens, padding or truncation.
 
@@ -60,7 +86,12 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = word_by_word
-        self._separator_ids = self._ids_of(_SEPARATOR)
+        if word_by_word and hasattr(self._tokenizer.model, "_resize_cache"):
+            # The model is given only new words, so its own cache would cost more than it saves.
+            self._tokenizer.model._resize_cache(0)
+        bare = _bare_model(self._tokenizer) if word_by_word else None
+        self._for_any_word = self._tokenizer, _SEPARATOR
+        self._for_plain_words = (bare, _PLAIN_SEPARATOR) if bare else self._for_any_word
         self._forget()
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,24 +111,24 @@ class Encoder:
         places = np.full(len(distinct), -1)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        words = distinct.take(new)
-        groups = (words[first : first + _TEXTS_PER_CALL] for first in range(0, len(words), _TEXTS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize_together, groups)])
+        is_plain = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, ids = [self._words], [self._ids]
+        for some, way in ((new[is_plain], self._for_plain_words), (new[~is_plain], self._for_any_word)):
+            places[some] = sum(map(len, words)) + np.arange(len(some))
+            words.append(distinct.take(some))
+            for first in range(0, len(some), _WORDS_PER_CALL):
+                ids.append(self._tokenize_together(words[-1][first : first + _WORDS_PER_CALL], *way))
+        self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(ids)
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def _ids_of(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-
-    def _tokenize_together(self, words: pa.LargeStringArray) -> pa.ListArray:
+    def _tokenize_together(self, words: pa.LargeStringArray, tokenizer: Tokenizer, separator: str) -> pa.ListArray:
         """Words cost less as one text. That works if the separator is one id which none of them has."""
-        ids = self._ids_of(_SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""]))
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        ids = _ids_of(tokenizer, separator.join([*words.to_numpy(zero_copy_only=False), ""]))
+        ends = np.flatnonzero(np.isin(ids, _ids_of(tokenizer, separator)))
         if len(ends) != len(words):
             return self._tokenize(words)
         return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
