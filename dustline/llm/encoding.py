@@ -1,25 +1,25 @@
 """Token ids for many texts at once, inside a task."""
 
 import json
-import re
 import string
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from dustline.llm.text import Words, flattened, offsets_of
+from dustline.llm.text import Words, flattened, offsets_of, utf8
 
 # Enough for the distinct words of a task of the default size.
 _REMEMBERED_BYTES = 96 << 20
 _TEXTS_PER_CALL = 256
 _WORDS_PER_CALL = 1_024
 _SEPARATOR = " \x00 "
-_PLAIN_WORD = "^[a-z]+$"
-_PLAIN_SEPARATOR = " 0 "
+# Latin and Cyrillic letters, which are normalized alike whatever letter stands beside them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
 # Steps of a tokenizer that never look across white space, and those of them that also discard it.
 _LOCAL_NORMALIZERS = (
     *({"type": name} for name in ("NFC", "NFD", "Lowercase", "StripAccents")),
@@ -54,26 +54,83 @@ def encodes_word_by_word(definition: str) -> bool:
     )
 
 
-def _bare_model(tokenizer: Tokenizer) -> Tokenizer | None:
-    """The model of a word-by-word tokenizer alone, if its other steps leave words of a to z as they are."""
-    splitter, letters = tokenizer.pre_tokenizer, string.ascii_lowercase
-    later_steps = json.loads(splitter.__getstate__()).get("pretokenizers", [])[1:]
-    if (
-        [piece for piece, _ in splitter.pre_tokenize_str(letters)] != [letters]
-        or any(step["type"] == "Split" for step in later_steps)
-        or any(re.match(_PLAIN_WORD, token.content.lower()) or not token.content.isascii()
-               for token in tokenizer.get_added_tokens_decoder().values())
-    ):
-        return None
-    bare = Tokenizer(tokenizer.model)
-    bare.pre_tokenizer = WhitespaceSplit()
-    return bare
-
-
 def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
 
+def _joined(words: pa.LargeStringArray, separator: str) -> str:
+    """The words as one text, each followed by the separator."""
+    nothing, after = (pa.scalar(each, pa.large_string()) for each in ("", separator))
+    return utf8(pc.binary_join_element_wise(words, nothing, after))[0].tobytes().decode()
+
+
+@dataclass(frozen=True)
+class _PlainWords:
+    """Takes words of ``letters`` straight to a tokenizer's model, past steps that only respell them.
+
+    ``spelling`` holds the code point that the model sees for each byte, and ``marks`` the punctuation
+    that the tokenizer parts from a word. ``is_last`` tells for each id whether it ends a word.
+    """
+
+    model: Tokenizer
+    letters: str
+    marks: str
+    spelling: np.ndarray
+    is_last: np.ndarray
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_PlainWords | None":
+        """Find out by trial how a word-by-word tokenizer treats letters. Its model must mark word ends."""
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        later_steps = json.loads(tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers", [])[1:]
+        if not suffix or any(step["type"] == "Split" for step in later_steps):
+            return None
+        normalized = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        letters, spelling = "", np.arange(256, dtype="<u4")
+        for letter, small in zip(_LETTERS, pc.utf8_lower(_LETTERS).as_py()):
+            spelled, *others = pieces(2 * small)
+            is_only_lowered = normalized(letter) == normalized(small) == small
+            if is_only_lowered and not others and len(spelled) == 2 * len(small.encode()):
+                letters += letter
+                spelling[list(2 * small.encode())] = list(map(ord, spelled))
+        marks = "".join(mark for mark in string.punctuation if pieces(f"a{mark}") == ["a", mark])
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if not letters or any(not token.isascii() or not token.rstrip(marks).strip(letters) for token in added):
+            return None
+
+        model = Tokenizer(tokenizer.model)
+        model.pre_tokenizer = CharDelimiterSplit(" ")
+        vocabulary = model.get_vocab()
+        is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        is_last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return cls(model, letters, marks, spelling, is_last)
+
+    def accepts(self, words: pa.LargeStringArray) -> np.ndarray:
+        """Which words have letters, and nothing else."""
+        others = pc.binary_length(pc.utf8_ltrim(words, self.letters)).to_numpy()
+        return (others == 0) & (pc.binary_length(words).to_numpy() > 0)
+
+    def halves(self, words: pa.LargeStringArray) -> pa.LargeStringArray:
+        """Two parts for each word, with its ids between them: "Yes!" gives "yes" and "!", "1st" itself and ""."""
+        data, bounds = utf8(words)
+        heads = pc.ascii_rtrim(words, self.marks)
+        is_plain = self.accepts(heads)
+        middles = np.where(is_plain, bounds[:-1] + pc.binary_length(heads).to_numpy(), bounds[1:])
+        edges = np.append(np.column_stack([bounds[:-1], middles]), len(data))
+        parts = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+        return pc.if_else(np.repeat(is_plain, 2), pc.utf8_lower(parts), parts)
+
+    def encode(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of accepted words in lower case, and the offsets at which words end."""
+        data = np.frombuffer(_joined(words, " ").encode(), np.uint8)
+        ids = _ids_of(self.model, self.spelling[data].tobytes().decode("utf-32-le"))
+        return ids, np.flatnonzero(self.is_last[ids]) + 1
+
+
 class Encoder:
     """Encodes whole texts, without special tokens, padding or truncation.
 
@@ -89,9 +146,7 @@ class Encoder:
         if word_by_word and hasattr(self._tokenizer.model, "_resize_cache"):
             # The model is given only new words, so its own cache would cost more than it saves.
             self._tokenizer.model._resize_cache(0)
-        bare = _bare_model(self._tokenizer) if word_by_word else None
-        self._for_any_word = self._tokenizer, _SEPARATOR
-        self._for_plain_words = (bare, _PLAIN_SEPARATOR) if bare else self._for_any_word
+        self._plain = _PlainWords.of(self._tokenizer) if word_by_word else None
         self._forget()
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +155,17 @@ class Encoder:
             return flattened(self._tokenize(texts))
         words = Words.split(texts)
         coded = words.strings().dictionary_encode()
-        ids, offsets = flattened(self._recall(coded.dictionary).take(coded.indices))
+        ids, offsets = flattened(self._encode_words(coded.dictionary).take(coded.indices))
         return ids, offsets[words.offsets]
 
+    def _encode_words(self, distinct: pa.LargeStringArray) -> pa.ListArray:
+        if not self._plain:
+            return self._recall(distinct)
+        # Without capitals and closing punctuation, far fewer words are new.
+        coded = self._plain.halves(distinct).dictionary_encode()
+        ids, offsets = flattened(self._recall(coded.dictionary).take(coded.indices))
+        return pa.ListArray.from_arrays(offsets[::2], ids)
+
     def _recall(self, distinct: pa.LargeStringArray) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
@@ -111,13 +174,14 @@ class Encoder:
         places = np.full(len(distinct), -1)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
-        is_plain = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = self._plain.accepts(distinct.take(new)) if self._plain else np.zeros(len(new), bool)
         words, ids = [self._words], [self._ids]
-        for some, way in ((new[is_plain], self._for_plain_words), (new[~is_plain], self._for_any_word)):
+        for are_plain in (True, False):
+            some = new[is_plain == are_plain]
             places[some] = sum(map(len, words)) + np.arange(len(some))
             words.append(distinct.take(some))
             for first in range(0, len(some), _WORDS_PER_CALL):
-                ids.append(self._tokenize_together(words[-1][first : first + _WORDS_PER_CALL], *way))
+                ids.append(self._tokenize_together(words[-1][first : first + _WORDS_PER_CALL], are_plain))
         self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(ids)
         return self._ids.take(places)
 
@@ -125,13 +189,15 @@ class Encoder:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def _tokenize_together(self, words: pa.LargeStringArray, tokenizer: Tokenizer, separator: str) -> pa.ListArray:
-        """Words cost less as one text. That works if the separator is one id which none of them has."""
-        ids = _ids_of(tokenizer, separator.join([*words.to_numpy(zero_copy_only=False), ""]))
-        ends = np.flatnonzero(np.isin(ids, _ids_of(tokenizer, separator)))
-        if len(ends) != len(words):
-            return self._tokenize(words)
-        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+    def _tokenize_together(self, words: pa.LargeStringArray, are_plain: bool) -> pa.ListArray:
+        """Words cost less as one text. If its ids do not show one end for each, they are taken singly."""
+        ids, ends = self._plain.encode(words) if are_plain else self._encode_separated(words)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._tokenize(words)
+
+    def _encode_separated(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        ids = _ids_of(self._tokenizer, _joined(words, _SEPARATOR))
+        separators = np.flatnonzero(np.isin(ids, _ids_of(self._tokenizer, _SEPARATOR)))
+        return np.delete(ids, separators), separators - np.arange(len(separators))
 
     def _tokenize(self, texts: pa.LargeStringArray) -> pa.ListArray:
         parts, counts = [np.zeros(0, np.int32)], []

@@ -1,6 +1,8 @@
 """Token files against the tokenizer itself, and their Parquet layout."""
 
+import json
 import os
+import string
 import zlib
 from pathlib import Path
 
@@ -69,6 +71,28 @@ def test_remembering_words_never_changes_the_ids(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        {},
+        {"normalizer": None},
+        {"normalizer": {"type": "Sequence", "normalizers": [{"type": "NFD"}, {"type": "StripAccents"}]}},
+        {"pre_tokenizer": {"type": "Whitespace"}},
+        {"pre_tokenizer": {"type": "WhitespaceSplit"}},
+    ],
+    ids=["as it is", "cased", "without accents", "underscore as a letter", "marks stay on the word"],
+)
+def test_capitals_accents_and_closing_marks_keep_their_ids(change):
+    definition = json.dumps(json.loads(Path(WORD_BPE).read_text()) | change)
+    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition, encodes_word_by_word(definition))
+    by_letter = [f"{letter} {letter}b, A{letter}... a{letter}Z" for letter in map(chr, range(0x21, 0x500))]
+    by_mark = [f"{mark} It{mark} Été{mark}{mark}! it{mark}s {mark}it" for mark in string.punctuation + "…\u0301"]
+    for texts in (by_letter, by_mark, ["End<|endoftext|>.", "<|ENDOFTEXT|>"]):
+        ids, offsets = encoder.encode(pa.array(texts, pa.large_string()))
+        found = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_a_full_memory_is_emptied(encoders, monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 2_000)
     encoder, tokenizer = encoders
