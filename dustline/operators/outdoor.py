@@ -11,7 +11,7 @@ from dustline.functions.numbers import ratio
 from dustline.functions.sql import exprs
 from dustline.functions.times import DAY, HOUR, bucket_number, local_date, micros
 from dustline.operators.buckets import hourly_pm25
-from dustline.operators.joins import lookup
+from dustline.operators.joins import lookup, never_broadcast
 from dustline.operators.series import Series, Total
 from dustline.schema import DEFAULT_SITE, Site
 
@@ -21,12 +21,14 @@ MIN_PAIRS = 12
 def outdoor_asof(readings: DataFrame, site: Site = DEFAULT_SITE, max_age: timedelta = HOUR) -> DataFrame:
     """Each indoor reading with the latest outdoor one that has PM2.5 and is not too old.
 
-    Both sides are sorted into one timeline, along which the outdoor reading is carried forward.
-    No pairs are formed, so the cost does not depend on how dense either side is.
+    The distinct indoor instants and the outdoor readings are sorted into one timeline, along which the
+    outdoor reading is carried forward. No pairs are formed, however dense either side is. The indoor
+    readings then look up their instant, in a join that splits one at which many devices report.
     """
     day, age = micros(DAY), micros(max_age)
     rows = readings.withColumn("day", bucket_number("ts", DAY))
-    indoor = rows.where(is_indoor(site)).selectExpr("day", "ts", "device", "pm_2_5", "temp_f")
+    indoor = rows.where(is_indoor(site)).select("device", "ts", "pm_2_5", "temp_f")
+    instants = rows.where(is_indoor(site)).select("day", "ts").distinct()
     # An outdoor reading also opens each later day in which it is still fresh.
     outdoor = (
         rows.where(is_outdoor(site) & F.expr("pm_2_5 IS NOT NULL"))
@@ -36,23 +38,14 @@ def outdoor_asof(readings: DataFrame, site: Site = DEFAULT_SITE, max_age: timede
         )
         .selectExpr("*", f"greatest(outdoor.ts, timestamp_micros(day * {day})) AS ts")
     )
-    # Outdoor rows have no device here, so they sort first among the rows of an instant.
-    timeline = indoor.unionByName(outdoor, allowMissingColumns=True)
-    return (
-        Series.over_time(timeline, ["day"], ["ts", "device"])
+    timeline = instants.unionByName(outdoor, allowMissingColumns=True).selectExpr("*", "outdoor IS NULL AS is_indoor")
+    conditions = (
+        Series.over_time(timeline, ["day"], ["ts", "is_indoor"], as_dense_as=rows)
         .with_totals(before={"latest": Total("max", "outdoor")})
-        .where("outdoor IS NULL")
-        .selectExpr("*", f"IF(unix_micros(ts) - unix_micros(latest.ts) <= {age}, latest, NULL) AS fresh")
-        .selectExpr(
-            "device",
-            "ts",
-            "pm_2_5",
-            "temp_f",
-            "fresh.ts AS outdoor_ts",
-            "fresh.pm_2_5 AS outdoor_pm_2_5",
-            "fresh.temp_f AS outdoor_temp_f",
-        )
+        .where(f"is_indoor AND unix_micros(ts) - unix_micros(latest.ts) <= {age}")
+        .selectExpr("ts", *(f"latest.{name} AS outdoor_{name}" for name in ("ts", "pm_2_5", "temp_f")))
     )
+    return indoor.join(never_broadcast(conditions), "ts", "left").select(*indoor.columns, *conditions.columns[1:])
 
 
 def indoor_outdoor_daily(readings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold on a cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from dustline.cli import STANDARD_RUNS
 from dustline.operators.extract import extract_for_requests, resolve_extract_requests
 from dustline.operators.joins import lookup
+from dustline.operators.outdoor import outdoor_asof
 from dustline.plans.report import Selection, summary_report
 from dustline.queries.study import Study
 from dustline.session import overridden, shared_folder
@@ -32,6 +34,11 @@ NATIVE_RUNS = [
     "fleet_hourly_bands",
     "score_point_anomalies",
 ]
+SMALL_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 def plan_of(rows, capsys):
@@ -75,18 +82,26 @@ def test_copies_are_dropped_before_the_shuffle(spark, capsys):
 
 
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, capsys):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, SMALL_TASKS):
         rows = spark.range(0, 100_000, 1, 8).selectExpr("IF(id % 10 = 0, id, -1) AS key", "id")
         joined = rows.join(lookup(rows.groupBy("key").agg(F.max("id").alias("last"))), "key", "left")
         joined.collect()
         assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_an_instant_at_which_all_devices_report_spans_several_tasks(spark):
+    readings = spark.range(0, 100_000, 1, 8).selectExpr(
+        "IF(id = 0, '88439', 'room ' || id) AS device",
+        "timestamp_seconds(IF(id = 0, 0, 60)) AS ts",
+        "id + 7D AS pm_2_5",
+        "70D AS temp_f",
+    )
+    with overridden(spark, SMALL_TASKS):
+        aligned = outdoor_asof(readings).withColumn("task", F.spark_partition_id()).toArrow()
+    assert aligned["outdoor_pm_2_5"].to_pylist() == [7.0] * 99_999
+    assert max(Counter(aligned["task"].to_pylist()).values()) <= 25_000
+
+
 def test_scratch_space_is_the_folder_that_the_session_names():
     def session(setting):
         context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=print)
