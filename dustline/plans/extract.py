@@ -23,7 +23,7 @@ from dustline.operators.extract import (
 from dustline.operators.filters import DEFAULT_LOOKBACK, TimeRange, filter_time_range
 from dustline.operators.responses import failed_responses, flatten_responses, other_columns
 from dustline.schema import FIELDS, METRIC_NAMES
-from dustline.session import cut_lineage
+from dustline.session import bounded_tasks, cut_lineage
 from dustline.sources.flat_csv import read_flat_csv, write_flat_csv
 from dustline.sources.folders import read_responses
 from dustline.sources.partitioned import write_table
@@ -43,8 +43,10 @@ _MANIFEST_SCHEMA = (
 
 def extract_to_csv(spark: SparkSession, table: str, output: str, extract: Extract) -> DataFrame:
     """Write an extract of any table of points as flat CSV, and return what the export holds."""
-    rows = extract_series(read_measurement(spark, table), extract)
-    write_flat_csv(rows, output)
+    points = read_measurement(spark, table)
+    rows = extract_series(points, extract)
+    with bounded_tasks(points):
+        write_flat_csv(rows, output)
     return read_flat_csv(spark, output, rows.schema)
 
 

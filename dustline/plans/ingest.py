@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.devices import is_outdoor
 from dustline.functions.sql import exprs, literal
-from dustline.operators.audits import winners_and_skipped_files
+from dustline.operators.audits import whole_records, winners_and_skipped_files
 from dustline.operators.dedup import NEWEST_FIRST, dedup_first
 from dustline.operators.exports import NODE, OUTDOOR, ROOM
 from dustline.operators.joins import never_broadcast
@@ -21,7 +21,7 @@ from dustline.plans.extract import readings_to_flat_csv
 from dustline.schema import DEFAULT_SITE, READING_KEY, Site
 from dustline.session import cached, cut_lineage
 from dustline.sources.device_csv import read_legacy_files
-from dustline.sources.folders import read_export_folders
+from dustline.sources.folders import is_packed, read_export_folders
 from dustline.sources.logged import Version
 from dustline.sources.partitioned import write_table
 from dustline.sources.store import Store, as_store_rows, open_store, shards_for, write_store
@@ -66,11 +66,17 @@ def consolidate(
     store = open_store(spark, store_path, shards_for(spark, *folders.values()))
     before = store.version
 
-    winners, skipped = winners_and_skipped_files(files, site)
+    def fetch_nodes(chosen: DataFrame) -> DataFrame:
+        return as_store_rows(whole_records(chosen, NODE, files[NODE], site), origin=NODE)
+
+    # Node records are wide, so only their keys compete, and just the new readings are fetched whole.
+    # That takes unique file names, which a directory has and a packed folder need not.
+    keys_only = [NODE] if node_folder and not is_packed(node_folder) else []
+    winners, skipped = winners_and_skipped_files(files, site, keys_only=keys_only)
     rows = as_store_rows(winners.withColumnRenamed("source", "origin"))
     is_node = F.expr(f"origin = {literal(NODE)}")
     if node_folder:
-        store.insert_missing(rows.where(is_node), READING_KEY)
+        store.insert_missing(rows.where(is_node), READING_KEY, fetch_nodes if keys_only else None)
     if outdoor_folder and room_folder:
         rows = _without_shadowed_outdoor(rows, site)
     if outdoor_folder or room_folder:
