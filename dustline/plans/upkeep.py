@@ -15,7 +15,7 @@ from dustline.operators.reports import REPORT_COLUMNS, daily_averages
 from dustline.operators.thinning import roll_up_old_readings
 from dustline.paths import Location
 from dustline.schema import DEFAULT_SITE, READING_KEY, Site
-from dustline.session import cut_lineage
+from dustline.session import bounded_tasks, cut_lineage
 from dustline.sources.device_csv import write_device_archive, write_device_csv
 from dustline.sources.folders import read_export_folders
 from dustline.sources.logged import LoggedTable, Version
@@ -33,9 +33,11 @@ _DEVICE_DAY = ["device", "local_date"]
 
 def validate_points(spark: SparkSession, table: str, clean: str, quarantine: str) -> DataFrame:
     """Write each point once to the clean or the quarantine table; return the broken rules."""
-    checked = with_broken_rules(read_points(spark, table))
-    write_table(checked.where("size(broken_rules) = 0").drop("broken_rules").distinct(), clean)
-    failed = write_table(checked.where("size(broken_rules) > 0").distinct(), quarantine)
+    points = read_points(spark, table)
+    checked = with_broken_rules(points)
+    with bounded_tasks(points):
+        write_table(checked.where("size(broken_rules) = 0").drop("broken_rules").distinct(), clean)
+        failed = write_table(checked.where("size(broken_rules) > 0").distinct(), quarantine)
     return failed.selectExpr("point_id", "explode(broken_rules) AS rule_name", "device", "ts")
 
 

@@ -13,6 +13,7 @@ from dustline.operators.dedup import merge_keep_existing
 from dustline.operators.thinning import with_counts
 from dustline.plans import ingest, upkeep
 from dustline.schema import POINT_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from dustline.session import overridden
 from dustline.sources.logged import Version
 from dustline.sources.store import import_readings, load_device, read_readings, read_store
 from dustline.streaming import ingest as watch
@@ -274,3 +275,21 @@ def test_validation_puts_each_point_in_one_table(spark, tmp_path):
         [(1,)],
         [(2,)],
     ]
+
+
+def test_validation_splits_its_work_however_coarse_the_session_is(spark, tmp_path):
+    # Names that do not compress, made up for this test.
+    name = " || ".join(f"sha2(id || '-{part}', 512)" for part in range(8))
+    points = spark.range(40_000).selectExpr("id AS point_id", "'a' AS device", f"{name} AS display_name", "50D AS rh")
+    table, clean, quarantine = (str(tmp_path / each) for each in ("points", "clean", "quarantine"))
+    points.union(points.where("point_id < 100")).write.parquet(table)
+    coarse = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.files.maxPartitionBytes": "1g",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g",
+    }
+    with overridden(spark, coarse):
+        assert upkeep.validate_points(spark, table, clean, quarantine).isEmpty()
+        assert {setting: spark.conf.get(setting) for setting in coarse} == coarse
+    per_task = [pq.read_metadata(file).num_rows for file in data_files(clean)]
+    assert sum(per_task) == 40_000 and max(per_task) <= 20_000
