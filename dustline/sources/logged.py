@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,8 +133,12 @@ class LoggedTable(KeyedTable):
     def _root(self) -> str:
         return f"{self.path}/{self.version.root}"
 
-    def _describe(self, written: DataFrame) -> dict[str, object]:
-        """Properties to record together with newly written rows."""
+    def _observed(self, rows: DataFrame, written: Observation) -> DataFrame:
+        """``rows``, which leave in ``written`` what ``_describe`` needs, so that no file is read back for it."""
+        return rows
+
+    def _describe(self, written: Observation | None) -> dict[str, object]:
+        """Properties to record together with newly written rows. A write without rows has no observation."""
         return {}
 
     def _new_generation(self) -> int:
@@ -142,18 +146,21 @@ class LoggedTable(KeyedTable):
         return (self.version.number + 1) * _TRIES_PER_VERSION + random.SystemRandom().randrange(_TRIES_PER_VERSION)
 
     def _add(self, rows: DataFrame, generation: int, replaced: dict) -> None:
-        self.layout.write(rows.selectExpr(*self.columns), f"{self._root}/generation={generation}", "append")
+        written = Observation()
+        observed = self._observed(rows.selectExpr(*self.columns), written)
+        self.layout.write(observed, f"{self._root}/generation={generation}", "append")
         added = self._if_filled(self._root, generation)
         if added or replaced != self.version.replaced:
-            described = self._describe(self._scan(self._root, added))
+            described = self._describe(written if added else None)
             self._record(described, generations=[*self.version.generations, *added], replaced=replaced)
 
     def _overwrite(self, rows: DataFrame, root: str, properties: dict) -> None:
-        generation, folder = self._new_generation(), f"{self.path}/{root}"
+        generation, folder, written = self._new_generation(), f"{self.path}/{root}", Observation()
         numbered = rows.selectExpr(*self.columns, f"{generation}L AS generation")
-        self.layout.write(numbered, folder, "overwrite", within=["generation"])
+        self.layout.write(self._observed(numbered, written), folder, "overwrite", within=["generation"])
         added = self._if_filled(folder, generation)
-        self._record(self._describe(self._scan(folder, added)) | properties, root=root, generations=added, replaced={})
+        described = self._describe(written if added else None)
+        self._record(described | properties, root=root, generations=added, replaced={})
 
     def _record(self, properties: dict, **changes: object) -> None:
         properties = self.version.properties | properties

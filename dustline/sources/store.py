@@ -6,9 +6,9 @@ fleet of small files. A change writes its own rows and no others, as ``LoggedTab
 Compacting clears out what was replaced, and chooses the number of shards anew.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.functions.numbers import parse_number, parse_numbers
@@ -47,6 +47,8 @@ IMPORTED = "stored"
 SET_ASIDE = "_set_aside"
 
 _SHARD_COUNT_FILE = "_shards"
+# One list of names for each form of export, however many rows have that form.
+_EXTRA_HEADERS = "collect_set(map_keys(extras)) AS headers"
 
 
 class Store(LoggedTable):
@@ -86,8 +88,12 @@ class Store(LoggedTable):
         self.layout = Layout.by_device(shards)
         self.rewrite(rows, shards=shards, **properties)
 
-    def _describe(self, written: DataFrame) -> dict[str, object]:
-        return {"extra_columns": sorted({*self.version.properties.get("extra_columns", ()), *_extra_names(written)})}
+    def _observed(self, rows: DataFrame, written: Observation) -> DataFrame:
+        return rows.observe(written, F.expr(_EXTRA_HEADERS))
+
+    def _describe(self, written: Observation | None) -> dict[str, object]:
+        names = _extra_names(written.get["headers"] if written else ())
+        return {"extra_columns": sorted({*self.version.properties.get("extra_columns", ()), *names})}
 
     def _admitted(self, rows: DataFrame, fetch: Fetch | None = None) -> DataFrame:
         cutoff = self.version.properties.get("rolled_up_before")
@@ -165,7 +171,7 @@ def extra_columns(spark: SparkSession, path: str) -> set[str]:
     """The names that any export has brought into the store's ``extras``."""
     if version := Version.latest(spark, path):
         return set(version.properties.get("extra_columns", ()))
-    return _extra_names(read_store(spark, path))
+    return _extra_names(read_store(spark, path).selectExpr(_EXTRA_HEADERS).first()["headers"])
 
 
 def rolled_up_before(spark: SparkSession, path: str) -> int | None:
@@ -200,5 +206,5 @@ def reading_cells(rows: DataFrame, text_columns: Sequence[str] = FREE_TEXT_COLUM
     return cells.select(*READING_KEY, "column_name", evaluated_once(**content)).where(any_present(content))
 
 
-def _extra_names(rows: DataFrame) -> set[str]:
-    return set(rows.selectExpr("explode(map_keys(extras)) AS name").agg(F.collect_set("name")).first()[0])
+def _extra_names(headers: Iterable[Sequence[str]]) -> set[str]:
+    return {name for header in headers for name in header}

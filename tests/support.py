@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -88,6 +90,21 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's counters for each of its stages."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, sorted(ids)))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
