@@ -1,11 +1,12 @@
 """A directory of exports is merged without sending its text through a shuffle."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 
-from dustline.operators import csv_text
+from dustline.operators import csv_text, joins
 from dustline.operators.csv_text import csv_records
 from dustline.plans import ingest
 from dustline.sources.folders import read_csv_files
@@ -49,3 +50,24 @@ def test_chosen_records_keep_their_numbers_across_stretches_and_bitmaps(spark, t
     kept = csv_text.only_records(read_csv_files(spark, write_files(tmp_path, files)), chosen)
     records = csv_records(kept, {"n": "n"}).where("line != ''").select("file_name", "record_no", "n")
     assert_rows(records, [(name, number, str(number)) for name, number in pairs])
+
+
+@pytest.mark.parametrize("limit", [0, 100], ids=["shuffled", "broadcast"])
+def test_files_without_lines_are_found_without_scanning_the_text_again(spark, tmp_path, monkeypatch, capsys, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    texts = {"a.csv": "n\n1\n1\n", "blank.csv": "\n\n", "empty.csv": "", "_hidden.csv": "", "notes.txt": "n\n1"}
+    files = read_csv_files(spark, write_files(tmp_path, texts))
+    expected = [(name, name != "notes.txt", 2 if name == "a.csv" else 0) for name in texts]
+    assert_rows(files.select("file_name", "is_csv", "record_count"), expected)
+    files.explain()
+    assert len(re.findall(r"Scan ExistingRDD\[.*\btext#", capsys.readouterr().out)) == 1
+
+
+@pytest.mark.parametrize("subfolders", [None, "device=", "old é"])
+def test_lines_are_named_by_their_path_within_the_folder(spark, tmp_path, subfolders):
+    own = ["a.csv", "a b+%2F%3Aé#.csv", "device=1.csv"]
+    below = ["device=a%3A +/a.csv", "device=7/a.csv", "old é1/a.csv", "other/a.csv"]
+    texts = dict.fromkeys([*own, *below, "device=7/device=7/a.csv"], "n\n1\n")
+    files = read_csv_files(spark, write_files(tmp_path / "in %41+" / "device=7", texts), subfolders)
+    expected = own + [name for name in below if subfolders and name.startswith(subfolders)]
+    assert_rows(files.select("file_name", "record_count"), [(name, 1) for name in expected])
