Stop shuffling rows that need not move in compact_store

Symptom: compact_store shuffled 562 MB for 39 MB of input.
Evidence: Compaction moved the whole store three times: 111 MB to hide replaced rows, 97 MB to stage it, and 97 MB to copy the staged files back.
Fix: Shuffle for hiding only the rows that a long key list can hide, keep shards apart while staging, and copy the staged files back one per task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1387 -> 1317 s, shuffle 6.35 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.65 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 5752 -> 4974 s, shuffle 40.07 -> 24.87 GB, spill 4.26 -> 2.24 GB, read 12.94 -> 10.27 GB, longest task 78 -> 73 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1397 -> 1298 s, shuffle 6.35 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.65 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -70,9 +70,14 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str, words: int) ->
     return rows.join(F.broadcast(bloom), (bloom["word"] == word) & (bloom["bits"].bitwiseAND(bits) == bits), "semi")
 
 
+def fits_broadcast(rows: int) -> bool:
+    """True if a side of so many rows is short enough to be broadcast."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
 def sized_lookup(stored: DataFrame, rows: int) -> DataFrame:
     """A stored side of a join that is known to have so many rows, broadcast only if it is short."""
-    return F.broadcast(stored) if rows <= MAX_BROADCAST_ROWS else never_broadcast(stored)
+    return F.broadcast(stored) if fits_broadcast(rows) else never_broadcast(stored)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dustline.operators.joins import sized_lookup
+from dustline.operators.joins import fits_broadcast, sized_lookup
 from dustline.paths import Location
 from dustline.session import cached
 from dustline.sources.partitioned import KeyedTable, Layout, write_table
@@ -63,6 +63,14 @@ class Version:
         file.create_text(json.dumps(asdict(self)))
         return self
 
+    def key_count(self, name: str) -> int:
+        """How many keys the list ``name`` replaces."""
+        return sum(count for _, count in self.replaced[name])
+
+    def replacing(self, name: str) -> list[int]:
+        """The generations that replace keys of the list ``name``."""
+        return [generation for generation, _ in self.replaced[name]]
+
     @staticmethod
     def _file(spark: SparkSession, path: str, number: int) -> Location:
         return Location(spark, f"{path}/{_VERSIONS}/{number:09}.json")
@@ -89,15 +97,13 @@ class LoggedTable(KeyedTable):
         return len(scan.inputFiles()), scan.count()
 
     def read_where(self, condition: Column) -> DataFrame:
-        rows = self._scan(self._root, self.version.generations).where(condition)
-        for name, entries in self.version.replaced.items():
-            key = name.split("-")
-            generations, counts = zip(*entries)
-            schema = StructType([rows.schema[column] for column in (*key, "generation")])
-            newer = sized_lookup(self._read(f"{self._root}/_replaced/{name}", generations, schema), sum(counts))
-            hides = " AND ".join([*(f"old.{each} = new.{each}" for each in key), "old.generation < new.generation"])
-            rows = rows.alias("old").join(newer.alias("new"), F.expr(hides), "left_anti")
-        return rows.selectExpr(*self.columns)
+        # A long list of replaced keys costs a shuffle, so the generations that it cannot hide are read apart.
+        version = self.version
+        long_lists = [name for name in version.replaced if not fits_broadcast(version.key_count(name))]
+        last = max((each for name in long_lists for each in version.replacing(name)), default=0)
+        earlier = [each for each in version.generations if each < last]
+        later = self._live_rows([each for each in version.generations if each >= last], condition)
+        return self._live_rows(earlier, condition).union(later) if earlier else later
 
     def read_since(self, earlier: Version) -> DataFrame:
         """The live rows that were written after that version."""
@@ -127,12 +133,25 @@ class LoggedTable(KeyedTable):
         staged = f"_staged-{uuid.uuid4().hex}"
         with Location(self.spark, f"{self.path}/{staged}").temporary():
             self._overwrite(rows, staged, properties)
-            self._overwrite(self.read(), _DATA, {})
+            self._copy_to(_DATA)
 
     @property
     def _root(self) -> str:
         return f"{self.path}/{self.version.root}"
 
+    def _live_rows(self, generations: Sequence[int], condition: Column) -> DataFrame:
+        """The rows of these generations that are not replaced. Short lists go first, so less reaches a shuffle."""
+        rows = self._scan(self._root, generations).where(condition)
+        for name in sorted(self.version.replaced, key=self.version.key_count):
+            key, replacing, count = name.split("-"), self.version.replacing(name), self.version.key_count(name)
+            if not generations or min(generations) >= max(replacing):
+                continue
+            schema = StructType([rows.schema[column] for column in (*key, "generation")])
+            newer = sized_lookup(self._read(f"{self._root}/_replaced/{name}", replacing, schema), count)
+            hides = " AND ".join([*(f"old.{each} = new.{each}" for each in key), "old.generation < new.generation"])
+            rows = rows.alias("old").join(newer.alias("new"), F.expr(hides), "left_anti")
+        return rows.selectExpr(*self.columns)
+
     def _observed(self, rows: DataFrame, written: Observation) -> DataFrame:
         """``rows``, which leave in ``written`` what ``_describe`` needs, so that no file is read back for it."""
         return rows
@@ -157,11 +176,16 @@ class LoggedTable(KeyedTable):
     def _overwrite(self, rows: DataFrame, root: str, properties: dict) -> None:
         generation, folder, written = self._new_generation(), f"{self.path}/{root}", Observation()
         numbered = rows.selectExpr(*self.columns, f"{generation}L AS generation")
-        self.layout.write(self._observed(numbered, written), folder, "overwrite", within=["generation"])
+        self.layout.write(self._observed(numbered, written), folder, "overwrite", within=["generation"], few_files=True)
         added = self._if_filled(folder, generation)
         described = self._describe(written if added else None)
         self._record(described | properties, root=root, generations=added, replaced={})
 
+    def _copy_to(self, root: str) -> None:
+        generation, folder = self._new_generation(), f"{self.path}/{root}"
+        self.layout.copy(self.read().selectExpr("*", f"{generation}L AS generation"), folder, within=["generation"])
+        self._record({}, root=root, generations=self._if_filled(folder, generation))
+
     def _record(self, properties: dict, **changes: object) -> None:
         properties = self.version.properties | properties
         following = replace(self.version, number=self.version.number + 1, properties=properties, **changes)

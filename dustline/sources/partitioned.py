@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 
 # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
 _FILTERABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Spark packs files into a task until their sizes and opening costs fill it.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "64g"}
+# With more partitions than this, a task by default holds its shuffle output in memory instead of streaming it.
+_MAX_STREAMED_PARTITIONS = 200
 _USUAL_TASK_BYTES = 64 * 1024 * 1024
 _SMALL_FILE_BYTES = 8 * 1024 * 1024
 _STAGED = "_staged-"
@@ -56,6 +60,12 @@ def _small_write_settings(rows: DataFrame) -> dict[str, str]:
     return settings
 
 
+def _roomy_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or more where that takes no memory. Empty ones cost no task."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), _MAX_STREAMED_PARTITIONS)
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are spread over folders, and how they are sorted within a file.
@@ -83,18 +93,39 @@ class Layout:
         return cls("utc_date", "date", utc_date(time_column), (time_column,))
 
     def write(
-        self, rows: DataFrame, path: str, mode: str, keep_others: bool = False, within: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        path: str,
+        mode: str,
+        keep_others: bool = False,
+        within: Sequence[str] = (),
+        few_files: bool = False,
     ) -> None:
         """Write in this layout, below folders for the columns ``within``.
 
-        With ``keep_others``, overwriting spares folders without rows.
+        With ``keep_others``, overwriting spares folders without rows. With ``few_files``, folders more seldom
+        share a shuffle partition, whose tasks would each write a small file to all of them.
+        """
+        partitions = [_roomy_partitions(rows.sparkSession)] if few_files else []
+        # Rebalancing gives a small folder one file and lets many tasks share a crowded one.
+        arranged = rows.withColumn(self.column, self.value).hint("rebalance", *partitions, self.column)
+        with overridden(rows.sparkSession, _small_write_settings(rows)):
+            self._write_sorted(arranged, path, mode, keep_others, within)
+
+    def copy(self, rows: DataFrame, path: str, within: Sequence[str] = ()) -> None:
+        """Overwrite ``path`` with rows that come straight from files in this layout, and so need no shuffle.
+
+        A task takes one file, and thus holds no more rows than the task that wrote it.
         """
+        placed = rows.withColumn(self.column, self.value)
+        with overridden(rows.sparkSession, _ONE_FILE_PER_TASK):
+            self._write_sorted(placed, path, "overwrite", keep_others=False, within=within)
+
+    def _write_sorted(self, rows: DataFrame, path: str, mode: str, keep_others: bool, within: Sequence[str]) -> None:
         levels = [*within, self.column]
         Location(rows.sparkSession, path).require_replaceable("parquet", levels[0])
-        # Rebalancing gives a small folder one file and lets many tasks share a crowded one.
-        arranged = rows.withColumn(self.column, self.value).hint("rebalance", self.column)
-        writer = _writer(arranged.sortWithinPartitions(*levels, *self.order), mode).partitionBy(*levels)
-        with overridden(rows.sparkSession, _FILTERABLE_TIMES | _small_write_settings(rows)):
+        writer = _writer(rows.sortWithinPartitions(*levels, *self.order), mode).partitionBy(*levels)
+        with overridden(rows.sparkSession, _FILTERABLE_TIMES):
             writer.option("partitionOverwriteMode", "DYNAMIC" if keep_others else "STATIC").parquet(path)
 
 

@@ -1,9 +1,18 @@
 """Changing the store goes over its rows no more often than it must."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
+import pytest
+
+from dustline.functions.times import MINUTE
+from dustline.operators import joins
 from dustline.plans import ingest
 from dustline.schema import METRICS, READING_KEY
+from dustline.session import overridden
+from dustline.sources import partitioned
 from dustline.sources.store import as_store_rows, extra_columns, open_store, read_store, write_store
-from tests.support import assert_rows, at, stages_run, write_files
+from tests.support import assert_rows, at, data_files, stages_run, write_files
 
 NOON = at("2024-10-07T12:00")
 ODD_ROWS = [
@@ -56,3 +65,80 @@ def test_a_restore_caches_its_rows_only_if_it_has_stored_ones_to_meet(spark, tmp
         ingest.migrate_legacy_files(spark, folder, path)
         assert len(kept) == caches
         assert_rows(read_store(spark, path).select("device", "ts", "rh"), [("a", NOON, 1.0)])
+
+
+def noted(note, devices, minutes):
+    return [(device, NOON - minute * MINUTE, {"note": note}) for minute in minutes for device in devices]
+
+
+def notes_in(store):
+    return Counter(map(tuple, store.read().select("device", "extras.note").collect()))
+
+
+def test_compaction_shuffles_a_row_twice_only_if_a_long_list_may_hide_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    store = open_store(spark, str(tmp_path / "store"), shards=2)
+    store.append(with_extras(spark, noted("old", ["node", "room"], range(100))))
+    store.upsert(with_extras(spark, noted("corrected", ["node"], range(40))), READING_KEY)
+    store.upsert(with_extras(spark, noted("rebuilt", ["room"], range(70))), ["device"])
+    with stages_run(spark) as stages:
+        store.compact(shards=3)
+    at_risk, replaced_keys, surviving = 100, 40, 170
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == at_risk + replaced_keys + surviving
+    assert notes_in(store) == {("node", "old"): 60, ("node", "corrected"): 40, ("room", "rebuilt"): 70}
+    assert extra_columns(spark, store.path) == {"note"}
+
+
+def test_compaction_copies_one_sorted_file_per_task(spark, tmp_path):
+    store = open_store(spark, str(tmp_path / "store"), shards=1)
+    store.append(with_extras(spark, noted("old", list(map(str, range(300))), range(3))))
+    with stages_run(spark) as stages:
+        store.compact(shards=40)
+    files = data_files(store.path)
+    assert stages[-1].numTasks() == len(files) == len({file.parent for file in files})
+    assert stages[-1].shuffleReadRecords() == 0
+    for file in files:
+        keys = [(row["device"], row["ts"]) for row in pq.ParquetFile(file).read(READING_KEY).to_pylist()]
+        assert keys == sorted(keys)
+
+
+def test_large_shards_are_not_cut_up_together(spark, tmp_path, monkeypatch):
+    store = open_store(spark, str(tmp_path / "store"), shards=7)
+    store.append(with_extras(spark, noted("old", list(map(str, range(300))), [0])))
+    monkeypatch.setattr(partitioned, "_small_write_settings", lambda rows: {})
+    cramped = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with overridden(spark, cramped), stages_run(spark) as stages:
+        store.compact(shards=2)
+    staging = next(stage for stage in stages if stage.outputRecords())
+    assert 2 < len(data_files(store.path)) <= staging.numTasks()
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 3, 100], ids=["both long", "one long", "both short"])
+def test_changes_in_any_order_keep_null_keys_and_repeated_rows(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    store = open_store(spark, str(tmp_path / "store"), shards=2)
+    store.append(with_extras(spark, [*noted("old", ["a", "a", "b", "", None], [0, 1]), ("a", None, None)]))
+    store.upsert(with_extras(spark, [*noted("first", ["a", "b", None], [0]), ("a", None, {})]), READING_KEY)
+    store.upsert(with_extras(spark, noted("rebuilt", ["b", None], [0, 2])), ["device"])
+    store.upsert(with_extras(spark, noted("second", ["b", "c"], [2])), READING_KEY)
+    store.replace(spark.sql("SELECT 'c' AS device"), with_extras(spark, []))
+    expected = {
+        **dict.fromkeys([("a", "old"), ("a", None), ("", "old"), (None, "old"), (None, "rebuilt")], 2),
+        **dict.fromkeys([("a", "first"), (None, "first"), ("b", "rebuilt"), ("b", "second")], 1),
+    }
+    assert notes_in(store) == expected
+    store.compact(shards=3)
+    assert notes_in(store) == expected
+
+
+def test_a_store_whose_rows_are_all_replaced_compacts_to_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    store = open_store(spark, str(tmp_path / "store"), shards=2)
+    store.append(with_extras(spark, noted("old", ["a"], [0])))
+    store.replace(spark.sql("SELECT 'a' AS device"), with_extras(spark, []))
+    store.compact()
+    assert store.read().isEmpty() and not data_files(store.path)
